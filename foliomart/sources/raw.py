@@ -1,11 +1,13 @@
 """The input tables, read from a folder that holds each as ``<name>.parquet``."""
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foliomart.sources.schemas import SCHEMAS
+from foliomart.functions.times import within
+from foliomart.sources.schemas import LOAD_TIMES, SCHEMAS
 
 type Tables = Callable[[str], DataFrame]
 
@@ -25,6 +27,16 @@ def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     return cache(partial(read_table, spark, data_dir))
 
 
+def loaded_between(tables: Tables, since: datetime | None, before: datetime | None) -> Tables:
+    """The tables with only the rows loaded in a period. Registers have no load time and stay whole."""
+
+    def table(name: str) -> DataFrame:
+        rows = tables(name)
+        return rows.where(within(LOAD_TIMES[name], since, before)) if name in LOAD_TIMES else rows
+
+    return table
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:

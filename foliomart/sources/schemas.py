@@ -34,6 +34,7 @@ CLIENTS = "name_ref"
 INSTRUMENTS = "instrument_ref"
 
 FEED_TABLES = {"fx": FX_RATES, "metals": METAL_PRICES, "equity": EQUITY_PRICES}
+LOAD_TIMES = {LEDGER: "_loaded_at", **dict.fromkeys(FEED_TABLES.values(), "loaded_at")}
 
 SCHEMAS = {
     LEDGER: f"{_text_columns(*LEDGER_FIELDS, 'batch_id', 'file_name')}, _loaded_at TIMESTAMP_NTZ",
