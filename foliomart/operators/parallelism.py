@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # Spark gives a scan task at least 4 MiB, so less than this per core leaves half the cores idle.
 _SMALL_BYTES_PER_CORE = 2 * 1024 * 1024
@@ -18,14 +18,14 @@ def has_small_input(rows: DataFrame) -> bool:
     return largest < _SMALL_BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
+def spread(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Deal a small input out to all cores ahead of heavy parsing. A large one is not shuffled."""
     if rows.isStreaming or not has_small_input(rows):
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
 
 
-def cluster_by(rows: DataFrame, *columns: str) -> DataFrame:
+def cluster_by(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Bring rows with equal values together, but let Spark split a value too large for one task."""
     return spread(rows, *columns) if has_small_input(rows) else rows.hint("rebalance", *columns)
 

@@ -1,5 +1,7 @@
 """Small bookkeeping files, on whichever Hadoop file system holds the tables."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -52,3 +54,10 @@ class Folder:
         self._files.mkdirs(self._at(name).getParent())
         if not self._files.rename(self._at(draft), self._at(name)):
             raise OSError(f"Cannot create {self.path}/{name}.")
+
+    @contextmanager
+    def staging(self) -> Iterator[str]:
+        """The name of a new, hidden subfolder to write to. It is removed after success only."""
+        name = f"_staging/{uuid4().hex}"
+        yield name
+        self._files.delete(self._at(name), True)
