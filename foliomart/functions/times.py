@@ -23,6 +23,11 @@ def date_literal(day: date | None) -> Column:
     return F.lit(day and day.isoformat()).cast("date")
 
 
+def on_utc_clock(instant: Column | str) -> Column:
+    """A timestamp with a zone as the zone-less time that a UTC clock shows."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(datetime(1970, 1, 1)))
+
+
 def within(column: str, since: datetime | None, before: datetime | None) -> Column:
     """``since <= column < before``; a missing bound is open."""
     condition = F.lit(True)

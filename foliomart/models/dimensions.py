@@ -7,6 +7,16 @@ from foliomart.domain import DEFAULT_SECTOR, METALS, SECTORS, SOURCE_TYPES
 from foliomart.functions.keys import date_key
 from foliomart.operators.rows import literal_rows, union_all
 
+SCHEMAS = {
+    "dim_asset": (
+        "asset_key STRING, ticker STRING, asset_name STRING, asset_type STRING, sector STRING"
+    ),
+    "dim_client": "client_key STRING, client_id STRING, client_name STRING",
+    "dim_currency": "currency_key STRING, currency_code STRING",
+    "dim_date": "date_key INT, full_date DATE, year INT, month INT, day INT",
+    "dim_source": "source_key STRING, source_name STRING, source_type STRING",
+}
+
 
 def asset_attributes() -> dict[str, Column]:
     """What follows from a ``ticker`` column alone, so that any table can be classified in place."""

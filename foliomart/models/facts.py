@@ -28,6 +28,11 @@ DAILY_SUMMARY = """
     portfolio_summary_key BIGINT, client_key STRING, date_key INT, total_investment DOUBLE,
     portfolio_value_sar DOUBLE, total_fees DECIMAL(38,4), daily_return DOUBLE, pnl_sar DOUBLE,
     currency_exposure_sar DOUBLE"""
+SCHEMAS = {
+    "fact_holdings": HOLDINGS,
+    "fact_market_prices": MARKET_PRICES,
+    "fact_daily_portfolio_summary": DAILY_SUMMARY,
+}
 
 CLIENT_DAY = ("client_key", "date_key")
 

@@ -132,6 +132,14 @@ def equity_prices_sql(source: str, values: Sequence[str] = ALL_BAR_VALUES) -> st
         |> EXTEND '{EQUITY_PROVIDER}' AS source"""
 
 
+VIEWS = {
+    "stg_ledger_transactions": ledger_sql,
+    "stg_exchange_rates": exchange_rates_sql,
+    "stg_precious_metals": precious_metals_sql,
+    "stg_equity_prices": equity_prices_sql,
+}
+
+
 def _run(statement: Callable[[str], str], rows: DataFrame) -> DataFrame:
     spark, view = rows.sparkSession, f"staging_source_{uuid4().hex}"
     rows.createTempView(view)

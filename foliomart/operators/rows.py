@@ -1,4 +1,4 @@
-"""Choosing rows."""
+"""Choosing and combining rows."""
 
 import json
 from collections.abc import Iterable, Sequence
@@ -20,15 +20,21 @@ def latest(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> Data
     return ranked.where("_recency = 1").drop("_recency")
 
 
+def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``changes``, and the ``stored`` rows whose key they do not have; null is a key too."""
+    changed_keys = changes.select(*(F.col(key).alias(f"_{key}") for key in keys))
+    same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
+    unchanged = stored.join(changed_keys, same_key, "left_anti")
+    return unchanged.unionByName(changes.select(stored.columns))
+
+
 def keep(rows: DataFrame, condition: Column) -> DataFrame:
     """``rows.where(condition)`` for conditions on columns that are expensive to compute.
 
     Spark pushes a plain filter towards the scan and takes a copy of each parser along, so that
     every text is parsed twice. A generator of one row or none stays where it is written.
     """
-    return rows.select("*", F.explode(F.when(condition, F.array(F.lit(1)))).alias("_kept")).drop(
-        "_kept"
-    )
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.lit([1])))).drop("_kept")
 
 
 def filled(*columns: str) -> Column:

@@ -148,17 +148,14 @@ KINDS = {
 TESTED_MODELS = frozenset(model for _, suite in KINDS.values() for model in suite)
 
 
-def run_tests(tables: Tables, models: Collection[str] = TESTED_MODELS) -> DataFrame:
-    """The ``failures`` of every test on the given models, at least one of which must have tests."""
+def outcomes_by_kind(tables: Tables, models: Collection[str] = TESTED_MODELS) -> list[DataFrame]:
+    """The ``failures`` of every test on the given models, as one table per kind of test."""
     outcomes = []
     for kind, (run, suite) in KINDS.items():
         if chosen := {model: tests for model, tests in suite.items() if model in models}:
-            outcomes.append(
-                run(tables, chosen).select(
-                    "model", F.lit(kind).alias("test"), "column_name", "failures"
-                )
-            )
-    return union_all(outcomes)
+            results = run(tables, chosen).withColumn("test", F.lit(kind))
+            outcomes.append(results.select("model", "test", "column_name", "failures"))
+    return outcomes
 
 
 def _tests(suite: Suite) -> list[tuple[str, str]]:

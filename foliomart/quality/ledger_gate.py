@@ -1,7 +1,7 @@
 """The gate that a ledger file has to pass before it is loaded.
 
 The functions take landed lines: ``file_name``, ``modified_at``, ``line_no``, ``expected_rows`` and
-``csv_line``. A path can be overwritten, so a file version is a name and a time.
+``csv_line``. Every version of a file is judged on its own.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +13,7 @@ from foliomart.functions.ledger_lines import is_data_line, is_well_formed, split
 from foliomart.operators.joins import lookup
 from foliomart.operators.parallelism import spread
 from foliomart.operators.rows import filled, keep
-from foliomart.sources.schemas import LEDGER_CSV_FIELDS
-
-FILE_VERSION = ("file_name", "modified_at")
+from foliomart.sources.schemas import FILE_VERSION, LEDGER_CSV_FIELDS
 
 MALFORMED = "malformed"
 ROW_COUNT = "row_count"

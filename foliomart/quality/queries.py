@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foliomart.models import staging
 from foliomart.models.catalog import Models
+from foliomart.operators.rows import union_all
 from foliomart.quality import audits, data_tests, ledger_gate, payload_gates
 from foliomart.sources.raw import loaded_between, open_tables, read_table
 from foliomart.sources.schemas import (
@@ -77,7 +78,7 @@ def data_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All data tests in one list, without writing a warehouse: a dry run before a strict build."""
     models = Models.over(spark, data_dir).pin("stg_equity_prices", "sar_rates")
     models.pin("dim_asset", "dim_currency", "dim_date", "fact_holdings", "fact_market_prices")
-    return data_tests.run_tests(models.pin("fact_daily_portfolio_summary").table)
+    return union_all(data_tests.outcomes_by_kind(models.pin("fact_daily_portfolio_summary").table))
 
 
 def source_to_target_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,10 @@ class Folder:
         """The absolute path with its scheme, as Spark reports it."""
         return self._files.makeQualified(self._root).toString()
 
+    def create(self) -> None:
+        """Make the folder exist."""
+        self._files.mkdirs(self._root)
+
     def has(self, name: str = "") -> bool:
         """Whether the named entry exists; without a name, whether the folder does."""
         return self._files.exists(self._at(name))
@@ -51,9 +55,13 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        self._files.mkdirs(self._at(name).getParent())
-        if not self._files.rename(self._at(draft), self._at(name)):
-            raise OSError(f"Cannot create {self.path}/{name}.")
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file a name that is not yet taken."""
+        self._files.mkdirs(self._at(new_name).getParent())
+        if self.has(new_name) or not self._files.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"Cannot create {self.path}/{new_name}; is another job writing there?")
 
     @contextmanager
     def staging(self) -> Iterator[str]:

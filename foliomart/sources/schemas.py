@@ -17,6 +17,9 @@ LEDGER_FIELDS = (
 )
 LEDGER_CSV_FIELDS = (*LEDGER_FIELDS, "total")
 
+# A path can be overwritten, so a landed file is identified by its name and its time.
+FILE_VERSION = ("file_name", "modified_at")
+
 
 def _text_columns(*names: str) -> str:
     return ", ".join(f"{name} STRING" for name in names)

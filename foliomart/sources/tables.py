@@ -68,12 +68,15 @@ class PartitionedTable:
         """Add rows. If the caller is retried they are added again, so readers must allow that."""
         self._write(rows, "append", "static")
 
-    def applied_steps(self) -> list[str]:
-        """The names of all finished steps in sort order, after finishing an interrupted one."""
-        staged = self._folder.names(_STAGED)
-        for step in set(staged).difference(self._folder.names(_APPLIED)):
-            self._publish(step)
-        return staged
+    def has_applied(self, step: str) -> bool:
+        """Whether the step is done, after finishing one that was interrupted."""
+        self._recover()
+        return self._folder.has(f"{_APPLIED}/{step}")
+
+    def last_step(self) -> str | None:
+        """The greatest name of a step that is done, after finishing one that was interrupted."""
+        self._recover()
+        return max(self._folder.names(_APPLIED), default=None)
 
     def merge(
         self, step: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -82,7 +85,7 @@ class PartitionedTable:
 
         ``stored`` is the present content of just those partitions. None of them may end up empty.
         """
-        if step in self.applied_steps():
+        if self.has_applied(step):
             return
         if self.is_empty():
             stored = self.read()
@@ -94,9 +97,9 @@ class PartitionedTable:
     def replace(self, step: str, rows: DataFrame, emptied: Collection = ()) -> None:
         """Once per ``step``, replace the partitions in ``rows`` and clear the ``emptied`` ones.
 
-        ``rows`` may be derived from the table as it was read after :meth:`applied_steps`.
+        ``rows`` may come from this table, if it was read after asking which steps are done.
         """
-        if step in self.applied_steps():
+        if self.has_applied(step):
             return
         with self._folder.staging() as staging:
             rows.select(self.columns).write.parquet(f"{self.path}/{staging}")
@@ -105,6 +108,10 @@ class PartitionedTable:
             self._folder.write_text(f"{_STAGED}/{step}", note)
             self._publish(step)
 
+    def _recover(self) -> None:
+        for step in self._folder.names(_STAGED):
+            self._publish(step)
+
     def _publish(self, step: str) -> None:
         note = json.loads(self._folder.read_text(f"{_STAGED}/{step}"))
         staged = self.spark.read.schema(self.schema).parquet(f"{self.path}/{note['staging']}")
@@ -112,7 +119,7 @@ class PartitionedTable:
         for name in note["emptied"]:
             nothing = staged.drop(self.partition_by).limit(0)
             nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partition_by}={name}")
-        self._folder.write_text(f"{_APPLIED}/{step}")
+        self._folder.move(f"{_STAGED}/{step}", f"{_APPLIED}/{step}")
 
     def _write(self, rows: DataFrame, mode: str, scope: str) -> None:
         writer = cluster_by(rows.select(self.columns), self.partition_by).write

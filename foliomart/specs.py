@@ -1,46 +1,49 @@
 """Independent statements of what the queries return, in DuckDB's SQL, for the tests.
 
 Each package keeps them in its ``sql`` folder, one ``SELECT`` per file. A statement may read another
-by its file name, as if that were a table.
+by its file name, as if that were a table. ``FROM model{table: other}`` reads a statement as it would
+be if an input table held the rows of another statement; several such pairs are separated by commas.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
-_TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_TABLE = re.compile(r"\b(FROM|JOIN) (\w+)(?:\{([^}]*)\})?")
 
 
 class Specs:
     """The package's statements, together with those in any further ``folders``."""
 
     def __init__(self, folders: Iterable[Path] = ()):
-        folders = [*Path(__file__).parent.glob("*/sql"), *folders]
         self._texts = {
             file.stem: file.read_text(encoding="utf-8")
-            for folder in folders
+            for folder in (*Path(__file__).parent.glob("*/sql"), *folders)
             for file in folder.glob("*.sql")
         }
 
     def __contains__(self, name: str) -> bool:
         return name in self._texts
 
-    def sql(self, name: str, **inputs: str) -> str:
-        """The named statement, made self-contained.
+    def sql(self, name: str) -> str:
+        """The named statement, preceded by all that it reads."""
+        steps: dict[str, str] = {}
 
-        ``inputs`` replaces input tables by other self-contained statements.
-        """
-        steps = {f"replaced_{table}": text for table, text in inputs.items()}
+        def include(table: str, inputs: Mapping[str, str]) -> str:
+            if table in inputs:
+                return include(inputs[table], {})
+            if table not in self._texts:
+                return table
 
-        def include(step: str) -> None:
-            text = self._texts[step]
-            for table in _TABLE_NAME.findall(text):
-                if table in self._texts and table not in steps:
-                    include(table)
-            for table in inputs:
-                text = re.sub(rf"\b{table}\b", f"replaced_{table}", text)
-            steps[step] = text
+            def resolve(match: re.Match) -> str:
+                replaced = dict(re.findall(r"(\w+): (\w+)", match[3] or ""))
+                return f"{match[1]} {include(match[2], {**inputs, **replaced})}"
 
-        include(name)
+            step = "_of_".join([table, *inputs.values()])
+            if step not in steps:
+                steps[step] = _TABLE.sub(resolve, self._texts[table])
+            return step
+
+        include(name, {})
         clauses = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items())
         return f"WITH {clauses}\nSELECT * FROM {name}\n"
