@@ -74,7 +74,7 @@ def score_trades(trades: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def _features(trades: DataFrame, quotes: DataFrame) -> DataFrame:
-    priced = facts.with_market_price(trades, quotes, "ticker", "transaction_date")
+    priced = facts.with_market_price(trades, quotes)
     unit_price = F.log(facts.in_sar("price"))
     hours_to_load = F.timestamp_diff("MINUTE", "transaction_ts", "_loaded_at") / 60
     return fees.with_log_amounts(priced).select(

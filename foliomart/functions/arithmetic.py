@@ -20,9 +20,9 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def net(plus: Column, minus: Column) -> Column:
-    """``plus - minus``, where one missing side counts as 0 and two give null."""
-    return F.coalesce(plus - minus, plus, 0 - minus)
+def net(plus: str, minus: str) -> Column:
+    """The difference of two columns, where one missing side counts as 0 and two give null."""
+    return F.expr(f"coalesce({plus} - {minus}, {plus}, 0 - {minus})")
 
 
 def relative_change(new: Column, old: Column) -> Column:
@@ -35,16 +35,18 @@ def rate_moved(old: Column, new: Column) -> Column:
     return F.coalesce(F.abs(new - old) > F.abs(old) * 1e-9, F.lit(False))
 
 
-def to_places(value: Column, places: int) -> Column:
-    """A double rounded half away from zero, without ``F.round``'s detour through text."""
-    scaled = value * 10.0**places
-    nearest = (scaled + F.signum(value) * 0.5).cast("long") / 10.0**places
-    return F.when(F.abs(scaled) < 2.0**52, nearest).otherwise(value)
+def to_places(value: str, places: int) -> Column:
+    """A SQL double rounded half away from zero, without ``F.round``'s detour through text."""
+    scaled = f"({value}) * 1e{places}"
+    nearest = f"bigint({scaled} + sign({value}) / 2) / 1e{places}"
+    return F.expr(f"if(abs({scaled}) < {2**52}, {nearest}, {value})")
 
 
-def sign_color(value: Column) -> Column:
-    """The colour in which a report shows the value; null for null."""
-    return F.when(value < 0, LOSS_COLOR).when(value >= 0, GAIN_COLOR)
+def sign_color(column: str) -> Column:
+    """The colour in which a report shows the column; null for null."""
+    return F.expr(
+        f"CASE WHEN {column} < 0 THEN '{LOSS_COLOR}' WHEN {column} >= 0 THEN '{GAIN_COLOR}' END"
+    )
 
 
 def varies(column: str) -> Column:

@@ -14,8 +14,8 @@ _NULL_PART = "_dbt_utils_surrogate_key_null_"
 
 def composite_key(*columns: str) -> Column:
     """MD5 of the columns joined by '-'; never null."""
-    parts = [F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PART)) for name in columns]
-    return F.md5(F.concat_ws("-", *parts))
+    parts = ", ".join(f"coalesce(string({name}), '{_NULL_PART}')" for name in columns)
+    return F.expr(f"md5(concat_ws('-', {parts}))")
 
 
 def numeric_key(*columns: str) -> Column:

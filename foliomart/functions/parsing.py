@@ -9,7 +9,8 @@ _DIGITS = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)"
 _PLAIN_NUMBER = rf"^ *+{_DIGITS} *+\z"
 _NUMBER = rf"^ *+{_DIGITS}(?:[eE][+-]?+\d++)?+ *+\z"
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
-_TIMESTAMP = rf"^({_DAY}[T ]\d\d:\d\d:\d\d(?:\.\d++)?+)(?:Z|[+-]\d\d:\d\d)?+\z"
+_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d++)?+"
+_TIMESTAMP = rf"^({_DAY}[T ]{_TIME})(?:[+-]\d\d:\d\d|Z)?+\z"
 
 # Epoch seconds of the first moment of year 1 and the last second of year 9999.
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
@@ -65,9 +66,12 @@ def to_date(text: str) -> str:
     return rf"CASE WHEN {text} RLIKE r'^{_DAY}\z' THEN try_cast({text} AS DATE) END"
 
 
-def to_wall_clock(text: str) -> str:
-    """An ISO time as it was written: a trailing offset is dropped, not applied."""
-    return f"try_cast(regexp_extract({text}, r'{_TIMESTAMP}', 1) AS TIMESTAMP_NTZ)"
+def wall_clock(text: str) -> str:
+    """An ISO time without its offset, which is dropped and not applied; empty for any other text.
+
+    ``try_cast`` makes a timestamp or a date of it, and null of a day that does not exist.
+    """
+    return f"regexp_extract({text}, r'{_TIMESTAMP}', 1)"
 
 
 def from_epoch(seconds: str) -> str:

@@ -43,7 +43,7 @@ def summary_incremental_merge(
     stops: Sequence[datetime] = (datetime(2024, 3, 16),),
 ) -> DataFrame:
     """The daily summary after merging the ledger in steps; ``is_new`` marks rows added by them."""
-    models = Models.over(spark, data_dir).pin("sar_rates").pin("fact_market_prices")
+    models = Models.over(spark, data_dir).pin("sar_rates").pin("quotes")
     summary = IncrementalSummary(spark, scratch_path(spark, "summary"))
     for before in (start, *stops, end_of_loads(models.raw, LEDGER)):
         summary.advance(models, before)

@@ -21,7 +21,7 @@ def with_current_rate(fact: DataFrame, rates: DataFrame) -> DataFrame:
     """Give a fact's rows the rate that now applies, keeping the stored one in ``old_`` columns."""
     stored = fact.withColumnsRenamed({name: f"old_{name}" for name in _RATE})
     dated = stored.withColumn("day", key_date())
-    return with_sar_rate(dated, rates, "day", currency="currency_key").drop("day")
+    return with_sar_rate(dated, rates, "day", by_key=True).drop("day")
 
 
 def differs(name: str) -> Column:

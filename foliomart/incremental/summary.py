@@ -36,7 +36,7 @@ class IncrementalSummary:
         if (window := next_window(self.table, before)) is None:
             return
         arrived = models.keyed_trades.where(within("_loaded_at", window.since, window.before))
-        totals = facts.client_day_totals(arrived, models.fact_market_prices).withColumn(
+        totals = facts.client_day_totals(arrived, models.quotes).withColumn(
             "first_loaded_before", time_literal(window.before)
         )
         if window.since is None:

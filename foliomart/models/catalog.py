@@ -20,6 +20,7 @@ class Models:
     def __init__(self, spark: SparkSession, raw: Tables):
         self.spark = spark
         self.raw = raw
+        self._substituted: set[str] = set()
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str) -> Self:
@@ -33,6 +34,7 @@ class Models:
     def substitute(self, name: str, rows: DataFrame) -> None:
         """Make models that are opened from now on read ``rows`` in place of the named one."""
         setattr(self, name, rows)
+        self._substituted.add(name)
         if name == "stg_equity_prices":
             self.equity_closes = rows
 
@@ -127,5 +129,8 @@ class Models:
 
     @cached_property
     def fact_daily_portfolio_summary(self) -> DataFrame:
-        totals = facts.client_day_totals(self.fact_holdings, self.fact_market_prices)
+        if self._substituted & {"fact_holdings", "fact_market_prices"}:
+            totals = facts.client_day_totals_of_facts(self.fact_holdings, self.fact_market_prices)
+        else:
+            totals = facts.client_day_totals(self.keyed_trades, self.quotes)
         return facts.published(facts.daily_summary(totals), facts.DAILY_SUMMARY)

@@ -1,5 +1,7 @@
 """The five dimensions that the facts share."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +22,21 @@ SCHEMAS = {
 
 def asset_attributes() -> dict[str, Column]:
     """What follows from a ``ticker`` column alone, so that any table can be classified in place."""
-    ticker = F.col("ticker")
-    sectors = [F.when(ticker.isin(*members), sector) for sector, members in SECTORS.items()]
     return {
-        "asset_name": ticker,
-        "asset_type": F.when(ticker.isin(*METALS), "METAL").when(ticker.isNotNull(), "EQUITY"),
-        "sector": F.coalesce(*sectors, F.when(ticker.isNotNull(), DEFAULT_SECTOR)),
+        "asset_name": F.col("ticker"),
+        "asset_type": _classified({"METAL": tuple(METALS)}, otherwise="EQUITY"),
+        "sector": _classified(SECTORS, otherwise=DEFAULT_SECTOR),
     }
 
 
+def _classified(classes: Mapping[str, Sequence[str]], otherwise: str) -> Column:
+    cases = " ".join(
+        f"WHEN ticker IN ({', '.join(map(repr, tickers))}) THEN '{name}'"
+        for name, tickers in classes.items()
+    )
+    return F.expr(f"CASE {cases} WHEN ticker IS NOT NULL THEN '{otherwise}' END")
+
+
 def date_attributes(day: Column) -> dict[str, Column]:
     """The calendar attributes of a date."""
     return {"full_date": day, "year": F.year(day), "month": F.month(day), "day": F.day(day)}

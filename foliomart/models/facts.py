@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foliomart.domain import BUY, EQUITY_SOURCE, METAL_SOURCE, METALS, QUOTE_CURRENCY, SELL
-from foliomart.functions.arithmetic import amount_sum, or_zero, relative_change, to_places
+from foliomart.functions.arithmetic import amount_sum, relative_change, to_places
 from foliomart.functions.keys import composite_key, date_key, key_date, numeric_key
 from foliomart.models.fx import with_sar_rate
 from foliomart.operators.joins import asof_join, lookup
@@ -36,26 +36,31 @@ SCHEMAS = {
 
 CLIENT_DAY = ("client_key", "date_key")
 
+_ASSET_AND_CURRENCY_KEYS = ("md5(ticker) AS asset_key", "md5(currency_code) AS currency_key")
+
 
 def published(rows: DataFrame, schema: str) -> DataFrame:
     """Just the columns that the schema names, in its order."""
-    return rows.select(*StructType.fromDDL(schema).names)
+    return rows.selectExpr(*StructType.fromDDL(schema).names)
+
+
+def signed(amount: str) -> str:
+    """SQL for an amount that counts up for a purchase, down for a sale, and is otherwise null."""
+    return f"CASE transaction_type WHEN '{BUY}' THEN {amount} WHEN '{SELL}' THEN -{amount} END"
 
 
 def with_trade_amounts(ledger: DataFrame) -> DataFrame:
-    """Add ``signed_quantity`` (null unless bought or sold) and the unsigned ``transaction_value``."""
-    kind, quantity = F.col("transaction_type"), F.col("quantity")
-    return ledger.withColumns(
-        {
-            "signed_quantity": F.when(kind == BUY, quantity).when(kind == SELL, -quantity),
-            "transaction_value": quantity.cast("double") * F.col("price").cast("double"),
-        }
+    """Add ``signed_quantity`` and the ``transaction_value``, which is not negated for a sale."""
+    return ledger.selectExpr(
+        "*",
+        f"{signed('quantity')} AS signed_quantity",
+        "double(quantity) * double(price) AS transaction_value",
     )
 
 
 def in_sar(amount: str) -> Column:
     """An amount converted at the row's exchange rate."""
-    return F.col(amount).cast("double") * F.col("exchange_rate")
+    return F.expr(f"double({amount}) * exchange_rate")
 
 
 def valued_trades(ledger: DataFrame, rates: DataFrame) -> DataFrame:
@@ -67,89 +72,78 @@ def valued_trades(ledger: DataFrame, rates: DataFrame) -> DataFrame:
 def with_holding_keys(trades: DataFrame, clients: DataFrame) -> DataFrame:
     """Add the dimension keys. Only the client is looked up, as it alone can be unknown."""
     keyed = lookup(trades, clients.select("client_id", "client_key"), ["client_id"])
-    return keyed.withColumns(
-        {
-            "holding_key": F.md5("transaction_id"),
-            "date_key": date_key("transaction_date"),
-            "asset_key": F.md5("ticker"),
-            "currency_key": F.md5("currency_code"),
-        }
-    )
+    return keyed.selectExpr(
+        "*", "md5(transaction_id) AS holding_key", *_ASSET_AND_CURRENCY_KEYS
+    ).withColumn("date_key", date_key("transaction_date"))
 
 
 def market_quotes(equity_prices: DataFrame, metals: DataFrame, rates: DataFrame) -> DataFrame:
     """One price per ticker, ``full_date`` and source, in USD and in SAR, with its keys."""
-    closes = keep(equity_prices, filled("trade_date")).select(
+    closes = keep(equity_prices, filled("trade_date")).selectExpr(
         "ticker",
-        F.col("trade_date").alias("full_date"),
-        F.col("close_price").alias("price"),
+        "trade_date AS full_date",
+        "close_price AS price",
         "loaded_at",
-        F.lit(EQUITY_SOURCE).alias("source_name"),
-    )
-    quotes = closes.unionByName(_daily_metal_prices(metals)).withColumn(
-        "currency_code", F.lit(QUOTE_CURRENCY)
+        f"'{EQUITY_SOURCE}' AS source_name",
     )
+    quotes = closes.unionByName(_daily_metal_prices(metals))
     return (
-        with_sar_rate(quotes, rates, "full_date")
-        .withColumns(
-            {
-                "price_sar": in_sar("price"),
-                "asset_key": F.md5("ticker"),
-                "date_key": date_key("full_date"),
-                "currency_key": F.md5("currency_code"),
-                "source_key": F.md5("source_name"),
-            }
-        )
+        with_sar_rate(quotes.withColumn("currency_code", F.lit(QUOTE_CURRENCY)), rates, "full_date")
+        .selectExpr("*", "md5(source_name) AS source_key", *_ASSET_AND_CURRENCY_KEYS)
+        .withColumns({"price_sar": in_sar("price"), "date_key": date_key("full_date")})
         .withColumn("market_price_key", composite_key("asset_key", "date_key", "source_key"))
     )
 
 
 def _daily_metal_prices(metals: DataFrame) -> DataFrame:
     """The four price columns as rows, the last quote of each metal and day standing for the day."""
-    prices = [F.col(column).cast("double").alias(ticker) for ticker, column in METALS.items()]
+    prices = [f"double({column}) AS {ticker}" for ticker, column in METALS.items()]
     quotes = (
-        keep(metals, F.col("success") & filled("api_timestamp"))
-        .unpivot(["api_timestamp", "loaded_at"], prices, "ticker", "price")
+        keep(metals, F.expr("success AND api_timestamp IS NOT NULL"))
+        .selectExpr("api_timestamp", "loaded_at", "date(api_timestamp) AS full_date", *prices)
+        .unpivot(["api_timestamp", "loaded_at", "full_date"], None, "ticker", "price")
         .where("price IS NOT NULL")
-        .withColumn("full_date", F.col("api_timestamp").cast("date"))
     )
-    return latest(quotes, ["ticker", "full_date"], ["loaded_at", "api_timestamp"]).select(
-        "ticker", "full_date", "price", "loaded_at", F.lit(METAL_SOURCE).alias("source_name")
+    return latest(quotes, ["ticker", "full_date"], ["loaded_at", "api_timestamp"]).selectExpr(
+        "ticker", "full_date", "price", "loaded_at", f"'{METAL_SOURCE}' AS source_name"
     )
 
 
-def with_market_price(rows: DataFrame, prices: DataFrame, asset: str, day: str) -> DataFrame:
-    """Add ``price_sar`` and ``price_date`` of the asset's latest price row on or before ``day``.
+def with_market_price(trades: DataFrame, quotes: DataFrame, asset: str = "ticker") -> DataFrame:
+    """Add ``price_sar`` and ``price_date`` of the asset's latest quote by the transaction's date.
 
-    A null on that row stays null; an older price does not stand in. Where both feeds quote an
+    A null in that quote stays null; an older price does not stand in. Where both feeds quote an
     asset on that date, the metals feed counts.
     """
-    history = prices.select(
+    history = quotes.selectExpr(
         asset,
-        key_date().alias("price_date"),
+        "full_date AS price_date",
         "price_sar",
-        (F.col("source_key") == F.md5(F.lit(METAL_SOURCE))).alias("_preferred"),
+        f"source_key = md5('{METAL_SOURCE}') AS _preferred",
     )
-    return asof_join(rows, history, [asset], day, "price_date", ["_preferred"]).drop("_preferred")
+    priced = asof_join(trades, history, [asset], "transaction_date", "price_date", ["_preferred"])
+    return priced.drop("_preferred")
 
 
-def client_day_totals(holdings: DataFrame, prices: DataFrame) -> DataFrame:
+def client_day_totals(trades: DataFrame, quotes: DataFrame, asset: str = "ticker") -> DataFrame:
     """What each client traded per day, at cost and at market. Totals of two batches add up."""
-    trades = holdings.select(
-        *CLIENT_DAY, "asset_key", "quantity", "value_sar", "fees", key_date().alias("day")
-    )
-    at_market = F.col("quantity").cast("double") * or_zero("price_sar")
     return (
-        with_market_price(trades, prices, "asset_key", "day")
+        with_market_price(trades.selectExpr("*", "double(quantity) AS units"), quotes, asset)
         .groupBy(*CLIENT_DAY)
         .agg(
-            F.sum("value_sar").alias("exact_investment"),
-            F.sum(at_market).alias("exact_value"),
+            F.expr("sum(value_sar) AS exact_investment"),
+            F.expr("sum(units * coalesce(price_sar, 0)) AS exact_value"),
             amount_sum("fees").alias("total_fees"),
         )
     )
 
 
+def client_day_totals_of_facts(holdings: DataFrame, prices: DataFrame) -> DataFrame:
+    """:func:`client_day_totals` of the published facts, which have surrogate keys only."""
+    trades = holdings.withColumn("transaction_date", key_date())
+    return client_day_totals(trades, prices.withColumn("full_date", key_date()), "asset_key")
+
+
 def client_history() -> WindowSpec:
     """A client's days in order. It holds one row per day, however much the client trades."""
     return Window.partitionBy("client_key").orderBy(F.asc_nulls_last("date_key"))
@@ -161,15 +155,15 @@ def daily_summary(totals: DataFrame) -> DataFrame:
     Value and investment cover the day's own trades, purchases and sales alike. The return compares
     that value with the one on the client's previous trading day.
     """
-    value, investment = F.col("exact_value"), F.col("exact_investment")
+    value = F.col("exact_value")
     previous_value = F.lag(value).over(client_history())
     return totals.withColumn("daily_return", relative_change(value, previous_value)).withColumns(
         {
             "portfolio_summary_key": numeric_key(*CLIENT_DAY),
-            "total_investment": to_places(investment, 4),
-            "portfolio_value_sar": to_places(value, 4),
-            "daily_return": to_places(or_zero("daily_return"), 6),
-            "pnl_sar": to_places(value - investment, 4),
-            "currency_exposure_sar": to_places(value, 4),
+            "total_investment": to_places("exact_investment", 4),
+            "portfolio_value_sar": to_places("exact_value", 4),
+            "daily_return": to_places("coalesce(daily_return, 0)", 6),
+            "pnl_sar": to_places("exact_value - exact_investment", 4),
+            "currency_exposure_sar": to_places("exact_value", 4),
         }
     )

@@ -1,11 +1,28 @@
 """Exchange rates into the reporting currency."""
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from foliomart.domain import BRIDGE_CURRENCY, QUOTE_CURRENCY, REPORTING_CURRENCY
 from foliomart.operators.joins import asof_join
 
+# Each quote opens up to three routes to "units per USD", listed in the order of preference.
+_RATES_TO_SAR = """
+    FROM {staged}
+    |> WHERE exchange_rate > 0
+    |> EXTEND double(exchange_rate) AS rate,
+        base_currency = {bridge} AND target_currency = {usd} AS is_bridge
+    |> EXTEND max(if(is_bridge, rate, NULL)) OVER (PARTITION BY rate_date) AS bridge_rate
+    |> SELECT rate_date, inline(array(
+        (1 AS preference, target_currency AS code, if(base_currency = {usd}, rate, NULL) AS per_usd),
+        (2 AS preference, base_currency AS code, if(is_bridge, 1 / rate, NULL) AS per_usd),
+        (3 AS preference, target_currency AS code,
+            if(base_currency = {bridge}, rate / bridge_rate, NULL) AS per_usd)))
+    |> WHERE per_usd IS NOT NULL
+    |> AGGREGATE min_by(per_usd, preference) AS per_usd GROUP BY rate_date, code
+    |> SELECT rate_date, code AS currency_code,
+        max(if(code = {sar}, per_usd, NULL)) OVER (PARTITION BY rate_date) / per_usd AS rate_to_sar
+    |> WHERE rate_to_sar IS NOT NULL"""
+
 
 def rates_to_sar(staged_rates: DataFrame) -> DataFrame:
     """SAR per unit of each currency, on every date that quotes both.
@@ -13,43 +30,23 @@ def rates_to_sar(staged_rates: DataFrame) -> DataFrame:
     The feed is based on USD on some days and on EUR on others. Everything is first expressed in
     units per USD: a USD-based quote if there is one, else through that day's EUR/USD quote.
     """
-    same_day = Window.partitionBy("rate_date")
-    base, target = F.col("base_currency"), F.col("target_currency")
-    rate = F.col("exchange_rate").cast("double")
-    is_bridge = (base == BRIDGE_CURRENCY) & (target == QUOTE_CURRENCY)
-
-    def route(currency: Column, per_usd: Column) -> Column:
-        return F.struct(currency.alias("currency_code"), per_usd.alias("per_usd"))
-
-    routes_by_preference = F.array(
-        route(target, F.when(base == QUOTE_CURRENCY, rate)),
-        route(base, F.when(is_bridge, 1 / rate)),
-        route(target, F.when(base == BRIDGE_CURRENCY, rate / F.col("bridge_rate"))),
-    )
-    sar_per_usd = F.max(F.when(F.col("currency_code") == REPORTING_CURRENCY, F.col("per_usd")))
-    return (
-        staged_rates.where((F.col("exchange_rate") > 0) & base.isin(QUOTE_CURRENCY, BRIDGE_CURRENCY))
-        .withColumn("bridge_rate", F.max(F.when(is_bridge, rate)).over(same_day))
-        .select("rate_date", F.posexplode(routes_by_preference).alias("preference", "route"))
-        .where("route.per_usd IS NOT NULL")
-        .groupBy("rate_date", "route.currency_code")
-        .agg(F.min_by("route.per_usd", "preference").alias("per_usd"))
-        .withColumn("rate_to_sar", sar_per_usd.over(same_day) / F.col("per_usd"))
-        .where("rate_to_sar IS NOT NULL")
-        .drop("per_usd")
+    return staged_rates.sparkSession.sql(
+        _RATES_TO_SAR,
+        staged=staged_rates,
+        usd=QUOTE_CURRENCY,
+        bridge=BRIDGE_CURRENCY,
+        sar=REPORTING_CURRENCY,
     )
 
 
-def with_sar_rate(
-    rows: DataFrame, rates: DataFrame, day: str, currency: str = "currency_code"
-) -> DataFrame:
+def with_sar_rate(rows: DataFrame, rates: DataFrame, day: str, by_key: bool = False) -> DataFrame:
     """Add the latest ``exchange_rate`` on or before ``day`` and its ``fx_rate_date``.
 
-    ``currency`` says how the rows name their currency: by ``currency_code`` or ``currency_key``.
+    The rows name their currency by ``currency_code``, or with ``by_key`` by ``currency_key``.
     """
-    history = rates.withColumn("currency_key", F.md5("currency_code")).select(
-        currency,
-        F.col("rate_to_sar").alias("exchange_rate"),
-        F.col("rate_date").alias("fx_rate_date"),
+    history = rates.selectExpr(
+        "md5(currency_code) AS currency_key" if by_key else "currency_code",
+        "rate_to_sar AS exchange_rate",
+        "rate_date AS fx_rate_date",
     )
-    return asof_join(rows, history, [currency], day, since="fx_rate_date")
+    return asof_join(rows, history, history.columns[:1], day, since="fx_rate_date")

@@ -21,6 +21,7 @@ from foliomart.domain import (
 from foliomart.functions import parsing
 from foliomart.functions.documents import json_object, large_json_object
 from foliomart.operators.parallelism import spread
+from foliomart.operators.rows import recency
 
 BAR_KEY = ("ticker", "trade_date")
 BAR_RANKING = (
@@ -41,9 +42,8 @@ _QUOTES = """STRUCT<
 
 
 def _latest_sql(keys: Sequence[str], ranking: Sequence[str]) -> str:
-    order = ", ".join(f"{column} DESC NULLS LAST" for column in ranking)
     return f"""
-        |> EXTEND row_number() OVER (PARTITION BY {", ".join(keys)} ORDER BY {order}) AS recency
+        |> EXTEND {recency(keys, ranking)} AS recency
         |> WHERE recency = 1
         |> DROP recency"""
 
@@ -52,15 +52,14 @@ def ledger_sql(source: str, passed_on: Sequence[str] = ("batch_id", "_loaded_at"
     """One typed row per ledger row. The trade date comes from the time, not the written date."""
     return f"""
         FROM {source}
+        |> EXTEND {parsing.wall_clock("transaction_ts")} AS wall_clock
         |> SELECT transaction_id, client_id, client_name, portfolio_id, ticker, transaction_type,
             {parsing.to_amount("quantity")} AS quantity,
             {parsing.to_amount("price")} AS price,
             {parsing.to_amount("fee_amount")} AS fees,
             currency AS currency_code,
-            {parsing.to_wall_clock("transaction_ts")} AS transaction_ts,
-            {", ".join(passed_on)}
-        |> SELECT * EXCEPT ({", ".join(passed_on)}),
-            date(transaction_ts) AS transaction_date,
+            try_cast(wall_clock AS TIMESTAMP_NTZ) AS transaction_ts,
+            try_cast(wall_clock AS DATE) AS transaction_date,
             {", ".join(passed_on)}"""
 
 

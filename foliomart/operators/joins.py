@@ -3,12 +3,9 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_BUCKET_DAYS = 7
-_EPOCH = date(1970, 1, 1)
-
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], match_nulls: bool = False
@@ -18,14 +15,14 @@ def lookup(
     Spark broadcasts the table if it is small enough and otherwise splits oversized partitions at
     run time. It can split them only where both sides come straight from a shuffle, which a table
     that was just grouped by the same keys does not. Joining on the keys' hash as well gives that
-    table a shuffle of its own.
+    table a shuffle of its own. The keys must have the same types on both sides.
     """
-    twins = [f"_{key}" for key in keys]
-    equal = F.equal_null if match_nulls else lambda left, right: left == right
-    condition = [equal(F.col(key), F.col(twin)) for key, twin in zip(keys, twins)]
-    condition.append(F.hash(*keys) == F.hash(*twins))
-    renamed = table.withColumnsRenamed(dict(zip(keys, twins)))
-    return rows.join(renamed, condition, "left").drop(*twins)
+    twins = {key: f"_{key}" for key in keys}
+    equals = "<=>" if match_nulls else "="
+    same_keys = " AND ".join(f"{key} {equals} {twin}" for key, twin in twins.items())
+    condition = f"{same_keys} AND hash({', '.join(twins)}) = hash({', '.join(twins.values())})"
+    joined = rows.join(table.withColumnsRenamed(twins), F.expr(condition), "left")
+    return joined.drop(*twins.values())
 
 
 def with_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,7 +30,7 @@ def with_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> Data
     if keys:
         return lookup(rows, totals, keys, match_nulls=True)
     grand_total = totals.select(F.struct(*totals.columns)).scalar()
-    return rows.withColumn("_totals", grand_total).select(*rows.columns, "_totals.*")
+    return rows.withColumn("_totals", grand_total).select("*", "_totals.*").drop("_totals")
 
 
 def asof_join(
@@ -42,7 +39,7 @@ def asof_join(
     keys: Sequence[str],
     day: str,
     since: str,
-    ranking: Sequence[Column | str] = (),
+    ranking: Sequence[str] = (),
 ) -> DataFrame:
     """Add to each row the ``history`` row of its key with the latest ``since`` not after ``day``.
 
@@ -53,30 +50,30 @@ def asof_join(
     makes this one equi-join on key and week: ``rows`` is read once and never sorted by date, may
     be a stream, and meets at most seven candidates however long the history is.
     """
-    in_order = Window.partitionBy(*keys).orderBy(since, *ranking)
-    twins = [f"_{key}" for key in keys]
+    twins = {key: f"_{key}" for key in keys}
     today = date.today()
-    start, end = F.col(since), F.col("_last_day")
+    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join([since, *ranking])}"
     spans = (
-        history.where(start.isNotNull())
-        .withColumn("_last_day", F.date_sub(F.lead(since).over(in_order), 1))
-        .where(end.isNull() | (end >= start))
-        .withColumn("_week", F.explode(F.sequence(_week(start, today), _week(end, today))))
-        .withColumnsRenamed(dict(zip(keys, twins)))
+        history.selectExpr("*", f"lead({since}) OVER ({in_order}) - 1 AS _last_day")
+        .selectExpr(
+            "*",
+            f"""explode(CASE WHEN {since} <= coalesce(_last_day, {since})
+                THEN sequence({_week(since, today)}, {_week("_last_day", today)})
+            END) AS _week""",
+        )
+        .withColumnsRenamed(twins)
     )
-    condition = [
-        *(F.col(key) == F.col(twin) for key, twin in zip(keys, twins)),
-        _week(F.col(day), today) == F.col("_week"),
-        F.col(day).between(start, F.coalesce(end, F.col(day))),
-    ]
-    return rows.join(spans, condition, "left").drop("_last_day", "_week", *twins)
+    condition = f"""
+        {" AND ".join(f"{key} = {twin}" for key, twin in twins.items())}
+        AND {_week(day, today)} = _week
+        AND {day} >= {since} AND {day} <= coalesce(_last_day, {day})"""
+    return rows.join(spans, F.expr(condition), "left").drop("_last_day", "_week", *twins.values())
 
 
-def _week(day: Column, today: date) -> Column:
-    """Week number of a date; null, the open end of a span, counts as today.
+def _week(day: str, today: date) -> str:
+    """SQL for the week number of a date; null, the open end of a span, counts as today.
 
     All days before 1970 share one week and so do all future days. That bounds the copies of a span
     even for absurd dates, and it cannot change a result, as the dates themselves are compared too.
     """
-    clamped = F.greatest(F.least(F.unix_date(day), F.lit((today - _EPOCH).days)), F.lit(0))
-    return F.floor(clamped / _BUCKET_DAYS)
+    return f"greatest(unix_date(least({day}, DATE '{today}')), 0) DIV 7"

@@ -4,7 +4,7 @@ import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -15,11 +15,16 @@ def latest(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> Data
     Spark keeps only the best row per key in each task before it shuffles, so a key with very many
     versions costs no more than any other.
     """
-    best_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, ranking))
-    ranked = rows.withColumn("_recency", F.row_number().over(best_first))
+    ranked = rows.selectExpr("*", f"{recency(keys, ranking)} AS _recency")
     return ranked.where("_recency = 1").drop("_recency")
 
 
+def recency(keys: Sequence[str], ranking: Sequence[str]) -> str:
+    """SQL for a row's place among those of its key; 1 is the one that :func:`latest` keeps."""
+    order = ", ".join(f"{column} DESC NULLS LAST" for column in ranking)
+    return f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
+
+
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``changes``, and the ``stored`` rows whose key they do not have; null is a key too."""
     changed_keys = changes.select(*(F.col(key).alias(f"_{key}") for key in keys))

@@ -44,7 +44,7 @@ def valuation_coverage(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     )
     is_priced = filled("price_sar")
     return (
-        facts.with_market_price(counted, quotes, "ticker", day)
+        facts.with_market_price(counted, quotes)
         .groupBy("currency_code", day)
         .agg(
             F.sum("transactions").alias("transactions"),
@@ -97,7 +97,7 @@ def batch_timeliness(raw_ledger: DataFrame) -> DataFrame:
             F.sum(F.col("loads") - 1).alias("reloads"),
             F.min("first_loaded_at").alias("first_loaded_at"),
         )
-        .withColumn("interval_start", F.expr(parsing.to_wall_clock(as_iso)))
+        .withColumn("interval_start", F.expr(parsing.wall_clock(as_iso)).try_cast("timestamp_ntz"))
     )
     loaded = materialize(keep(batches, start == interval_start(start)).drop("batch_id"))
     deadline = F.timestamp_add("MINUTE", F.lit(2 * LEDGER_INTERVAL_MINUTES), start)

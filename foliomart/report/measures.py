@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from foliomart.domain import BUY, SELL
 from foliomart.functions.arithmetic import amount_sum, net, relative_change, sign_color
 from foliomart.functions.keys import key_date
+from foliomart.models.facts import signed
 from foliomart.operators.joins import asof_join, with_totals
 from foliomart.operators.rows import filled, keep, union_all
 from foliomart.report.star import (
@@ -29,7 +30,7 @@ from foliomart.report.star import (
 
 
 def _colors(**measures: str) -> dict[str, Column]:
-    return {color: sign_color(F.col(measure)) for color, measure in measures.items()}
+    return {color: sign_color(measure) for color, measure in measures.items()}
 
 
 def portfolio_measures(client_days: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -51,7 +52,7 @@ def portfolio_measures(client_days: DataFrame, by: Sequence[str]) -> DataFrame:
             *(F.max_by(name, "date_key").alias(name) for name in balances),
             F.try_divide(F.sum("return_sum"), F.sum("returns")).alias("avg_daily_return"),
         )
-        .withColumn("pnl_sar", net(F.col("portfolio_value_sar"), F.col("total_investment_sar")))
+        .withColumn("pnl_sar", net("portfolio_value_sar", "total_investment_sar"))
         .withColumn("return_ratio", F.try_divide("pnl_sar", "total_investment_sar"))
         .withColumns(
             _colors(
@@ -66,16 +67,14 @@ def portfolio_measures(client_days: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def trade_amounts(holdings: DataFrame) -> DataFrame:
     """Add what each transaction contributes to the additive trading measures."""
-    kind, value = F.col("transaction_type"), F.col("value_sar")
-    return holdings.withColumns(
-        {
-            "buy_value_sar": F.when(kind == BUY, F.abs(value)),
-            "sell_value_sar": F.when(kind == SELL, F.abs(value)),
-            "traded_volume_sar": F.abs(value),
-            "transactions": F.lit(1),
-            "transaction_fees": F.col("fees"),
-            "exposure_sar": F.when(kind == BUY, value).when(kind == SELL, -value),
-        }
+    return holdings.selectExpr(
+        "*",
+        f"if(transaction_type = '{BUY}', abs(value_sar), NULL) AS buy_value_sar",
+        f"if(transaction_type = '{SELL}', abs(value_sar), NULL) AS sell_value_sar",
+        "abs(value_sar) AS traded_volume_sar",
+        "1 AS transactions",
+        "fees AS transaction_fees",
+        f"{signed('value_sar')} AS exposure_sar",
     )
 
 
@@ -93,9 +92,8 @@ def trading_measures(amounts: DataFrame, by: Sequence[str], subtotals: bool = Fa
         groups = amounts.cube(*by).agg(*totals, clients, F.grouping_id().cast("int").alias("level"))
     else:
         groups = amounts.groupBy(*by).agg(*totals)
-    return groups.withColumn(
-        "net_invested_sar", net(F.col("buy_value_sar"), F.col("sell_value_sar"))
-    ).withColumns(_colors(net_color="net_invested_sar", exposure_color="exposure_sar"))
+    netted = groups.withColumn("net_invested_sar", net("buy_value_sar", "sell_value_sar"))
+    return netted.withColumns(_colors(net_color="net_invested_sar", exposure_color="exposure_sar"))
 
 
 def daily_prices(prices: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -165,13 +163,9 @@ def _market(star: Star, by: Sequence[str], slicers: Slicers) -> DataFrame:
             F.max("start_price").alias("start_price"),
             *(value.alias(name) for name, value in landmarks.items()),
         )
-        .withColumns(
-            {
-                "price_index": price_index("avg_price_sar", "start_price"),
-                "price_change": price_change(),
-                "change_color": sign_color(price_change()),
-            }
-        )
+        .withColumn("price_index", price_index("avg_price_sar", "start_price"))
+        .withColumn("price_change", price_change())
+        .withColumns(_colors(change_color="price_change"))
     )
 
 

@@ -3,9 +3,11 @@
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import reduce
+from operator import and_
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliomart.functions.keys import date_key_of, key_date
@@ -13,6 +15,7 @@ from foliomart.models import dimensions
 from foliomart.models.catalog import Models
 from foliomart.models.lineage import FOREIGN_KEYS, KEY_OWNERS
 from foliomart.operators.joins import lookup
+from foliomart.operators.rows import keep
 from foliomart.sources.raw import Tables
 
 HOLDINGS = "fact_holdings"
@@ -54,6 +57,15 @@ class Slicers:
         """These slicers without any restriction in time."""
         return replace(self.without(DATE_ATTRIBUTES), start=None, end=None)
 
+    def conditions(self) -> list[Column]:
+        """What a row must meet."""
+        conditions = [F.col(name).isin(*chosen) for name, chosen in self.values.items() if chosen]
+        if self.start is not None:
+            conditions.append(F.col("date_key") >= date_key_of(self.start))
+        if self.end is not None:
+            conditions.append(F.col("date_key") <= date_key_of(self.end))
+        return conditions
+
 
 NO_SLICERS = Slicers()
 
@@ -61,8 +73,9 @@ NO_SLICERS = Slicers()
 class Star:
     """Access to the dimensions and facts that ``tables`` returns by name."""
 
-    def __init__(self, tables: Tables):
+    def __init__(self, tables: Tables, is_stored: bool = True):
         self._tables = tables
+        self._is_stored = is_stored
 
     @classmethod
     def live(cls, models: Models) -> Self:
@@ -76,7 +89,7 @@ class Star:
             rows = models.table(unpublished[name]).drop(*ATTRIBUTES["client_key"])
             return rows.withColumns(dimensions.asset_attributes())
 
-        return cls(table)
+        return cls(table, is_stored=False)
 
     def rows(self, fact: str, attributes: Iterable[str], slicers: Slicers) -> DataFrame:
         """A fact's sliced rows, with at least the named attributes.
@@ -90,21 +103,16 @@ class Star:
         for key in FOREIGN_KEYS[fact]:
             if lacking := sorted(wanted.intersection(ATTRIBUTES[key]).difference(rows.columns)):
                 rows = lookup(rows, self._tables(KEY_OWNERS[key]).select(key, *lacking), [key])
-        return _sliced(rows, slicers)
+        return self._sliced(rows, slicers)
 
     def dates(self, slicers: Slicers) -> DataFrame:
         """The sliced date dimension."""
         others = set(slicers.values).difference(DATE_ATTRIBUTES)
-        return _sliced(self._tables("dim_date"), slicers.without(others))
-
-
-def _sliced(rows: DataFrame, slicers: Slicers) -> DataFrame:
-    # The range is put on the key because the stored facts are partitioned by it.
-    if slicers.start is not None:
-        rows = rows.where(F.col("date_key") >= date_key_of(slicers.start))
-    if slicers.end is not None:
-        rows = rows.where(F.col("date_key") <= date_key_of(slicers.end))
-    for name, chosen in slicers.values.items():
-        if chosen:
-            rows = rows.where(F.col(name).isin(*chosen))
-    return rows
+        return self._sliced(self._tables("dim_date"), slicers.without(others))
+
+    def _sliced(self, rows: DataFrame, slicers: Slicers) -> DataFrame:
+        """Slicers reach the scan of a stored table, where they prune its date partitions."""
+        if not (conditions := slicers.conditions()):
+            return rows
+        condition = reduce(and_, conditions)
+        return rows.where(condition) if self._is_stored else keep(rows, condition)
