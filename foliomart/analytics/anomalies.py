@@ -1,15 +1,18 @@
 """How unusual each trade is, so that people can look at the oddest first.
 
-Every signal is the distance of a trade from its peers in standard deviations. A trade is left out
-of the profile it is compared with, so that it cannot hide by distorting a small group, and a small
-group borrows the spread of the whole ledger.
+Every signal is the distance of a trade from its peers in standard deviations. An odd trade must not
+hide by distorting the profile that it is compared with: sizes and times are measured against the
+*other* trades of a group, and prices against quartiles. A small group borrows a typical spread.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliomart.analytics import fees
 from foliomart.functions.arithmetic import or_zero
+from foliomart.functions.times import batch_start
 from foliomart.models import facts
 from foliomart.operators.joins import lookup, with_totals
 from foliomart.operators.parallelism import concurrently
@@ -27,10 +30,13 @@ _IDENTITY = (
     "transaction_ts",
     "value_sar",
 )
-# The whole ledger counts in every profile as if it were this many more of the group's trades.
+# What is typical counts in every profile as if it were this many more of the group's trades.
 _PRIOR_TRADES = 10
-# Amounts are compared as logarithms, and differences under about 1% are never unusual.
-_MIN_VARIANCE = 1e-4
+# Amounts are compared as logarithms. Prices typically stray by 5%, and 1% is never unusual.
+_TYPICAL_PRICE_VARIANCE = 0.05**2
+_MIN_VARIANCE = 0.01**2
+# The quartiles of a normal distribution are this many standard deviations apart.
+_QUARTILE_RANGE = 1.349
 _SHIFT_HOURS = 3
 _SHIFTS = 24 // _SHIFT_HOURS
 
@@ -42,111 +48,101 @@ def score_trades(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     - ``price``: the premium over the market's close or, without one, the price among its peers.
     - ``fee``: the fee against the portfolio's schedule.
     - ``hour``: how rarely the client trades at that time of day.
-    - ``delay``: the time from the trade until it was loaded.
+    - ``delay``: how long after its time the desk booked the trade into a batch.
 
     A signal is null where the trade lacks what it needs.
     """
     features = materialize_sized(_features(trades, quotes))
-    amounts = ["size", "premium", "unit_price", "delay"]
-    ledger = features.agg(*_profile("all", amounts), _shift_counts("all"))
-    plans = [
-        features.groupBy("client_id").agg(*_profile("client", ["size"]), _shift_counts("client")),
-        features.groupBy("ticker").agg(*_profile("asset", ["size", "premium", "unit_price"])),
+    profiles = [
+        features.groupBy("client_id").agg(_moments("client", "size"), _shift_counts("client")),
+        features.groupBy("ticker").agg(
+            _moments("asset", "size"), _quartiles("premium"), _quartiles("unit_price")
+        ),
         fees.fit_schedules(features),
-        ledger,
+        features.agg(_moments("all", "size"), _moments("all", "delay"), _shift_counts("all")),
     ]
-    clients, assets, schedules, ledger = concurrently(trades.sparkSession, materialize_sized, plans)
-    profiled = lookup(features, clients, ["client_id"])
-    profiled = lookup(profiled, assets, ["ticker"])
-    profiled = lookup(profiled, schedules, ["portfolio_id"])
+    *groups, overall = concurrently(trades.sparkSession, materialize_sized, profiles)
+    for group in groups:
+        features = lookup(features, group, group.columns[:1])
     signals = {
-        "client_size": _deviation("size", "client"),
-        "asset_size": _deviation("size", "asset"),
-        "price": F.coalesce(_deviation("premium", "asset"), _unquoted_price_deviation()),
+        "client_size": _size_deviation("client"),
+        "asset_size": _size_deviation("asset"),
+        "price": F.coalesce(_price_deviation("premium"), _price_deviation("unit_price")),
         "fee": fees.fee_residual() / _spread(F.col("fee_variance")),
         "hour": _hour_rarity(),
         "delay": (F.col("delay") - _mean("all_delay")) / _spread(_variance("all_delay")),
     }
-    scored = with_totals(profiled, ledger, []).select(
+    scored = with_totals(features, overall, []).select(
         *_IDENTITY, *(signal.alias(f"{name}_z") for name, signal in signals.items())
     )
     return _with_score(scored, list(signals))
 
 
 def _features(trades: DataFrame, quotes: DataFrame) -> DataFrame:
-    priced = facts.with_market_price(trades, quotes)
-    unit_price = F.log(facts.in_sar("price"))
-    hours_to_load = F.timestamp_diff("MINUTE", "transaction_ts", "_loaded_at") / 60
-    return fees.with_log_amounts(priced).select(
+    unit_price, close = F.log(facts.in_sar("price")), F.log("price_sar")
+    hours_late = F.timestamp_diff("HOUR", "transaction_ts", batch_start())
+    return fees.with_log_amounts(facts.with_market_price(trades, quotes)).select(
         *_IDENTITY,
         "log_value",
         "log_fee",
         F.log(F.abs("value_sar")).alias("size"),
-        unit_price.alias("unit_price"),
-        (unit_price - F.log("price_sar")).alias("premium"),
-        F.log1p(F.abs(hours_to_load)).alias("delay"),
+        (unit_price - close).alias("premium"),
+        F.when(close.isNull(), unit_price).alias("unit_price"),
+        F.log1p(F.abs(hours_late)).alias("delay"),
         F.floor(F.hour("transaction_ts") / _SHIFT_HOURS).cast("int").alias("shift"),
     )
 
 
-def _profile(group: str, amounts: list[str]) -> list[Column]:
-    """Aggregates: count, sum and sum of squares, from which one trade can be taken out again."""
-    return [
-        F.struct(
-            F.count(name).alias("n"),
-            F.sum(name).alias("total"),
-            F.sum(F.col(name) * F.col(name)).alias("squares"),
-        ).alias(f"{group}_{name}")
-        for name in amounts
-    ]
+def _moments(group: str, amount: str) -> Column:
+    """Aggregate: count, sum and sum of squares, from which one trade can be taken out again."""
+    sums = f"count({amount}) AS n, sum({amount}) AS total, sum({amount} * {amount}) AS squares"
+    return F.expr(f"struct({sums}) AS {group}_{amount}")
+
+
+def _quartiles(amount: str) -> Column:
+    quartiles = f"percentile_approx({amount}, array(0.25, 0.5, 0.75), 200)"
+    return F.expr(f"struct(count({amount}) AS n, {quartiles} AS quartiles) AS asset_{amount}")
 
 
 def _shift_counts(group: str) -> Column:
-    counts = [F.count_if(F.col("shift") == shift) for shift in range(_SHIFTS)]
-    return F.struct(F.count("shift").alias("n"), F.array(*counts).alias("each")).alias(
-        f"{group}_shifts"
-    )
+    counts = ", ".join(f"count_if(shift = {shift})" for shift in range(_SHIFTS))
+    return F.expr(f"struct(count(shift) AS n, array({counts}) AS each) AS {group}_shifts")
 
 
-def _mean(profile: str) -> Column:
-    return F.try_divide(f"{profile}.total", f"{profile}.n")
+def _mean(moments: str) -> Column:
+    return F.try_divide(f"{moments}.total", f"{moments}.n")
 
 
-def _variance(profile: str) -> Column:
-    return F.try_divide(f"{profile}.squares", f"{profile}.n") - _mean(profile) * _mean(profile)
+def _variance(moments: str) -> Column:
+    return F.try_divide(f"{moments}.squares", f"{moments}.n") - _mean(moments) ** 2
 
 
 def _spread(variance: Column) -> Column:
     return F.sqrt(F.greatest(variance, F.lit(_MIN_VARIANCE)))
 
 
-def _peers(amount: str, group: str) -> tuple[Column, Column, Column]:
-    """Count, sum and summed squared deviation of the group's other trades."""
-    value, profile = F.col(amount), F.col(f"{group}_{amount}")
-    count, total = profile.n - 1, profile.total - value
-    return count, total, profile.squares - value * value - or_zero(F.try_divide(total * total, count))
+def _size_deviation(group: str) -> Column:
+    size, moments = F.col("size"), F.col(f"{group}_size")
+    others, total = moments.n - 1, moments.total - size
+    scatter = moments.squares - size**2 - or_zero(F.try_divide(total**2, others))
+    mean = (total + _mean("all_size")) / (others + 1)
+    variance = (scatter + _PRIOR_TRADES * _variance("all_size")) / (others + _PRIOR_TRADES)
+    return (size - mean) / _spread(variance)
 
 
-def _deviation(amount: str, group: str) -> Column:
-    count, total, scatter = _peers(amount, group)
-    weight, overall = count + _PRIOR_TRADES, f"all_{amount}"
-    mean = (total + _mean(overall)) / (count + 1)
-    variance = (scatter + _PRIOR_TRADES * _variance(overall)) / weight
-    return (F.col(amount) - mean) / _spread(variance)
-
-
-def _unquoted_price_deviation() -> Column:
-    """Other assets say nothing about this one's price level, only about how much prices stray."""
-    count, total, scatter = _peers("unit_price", "asset")
-    variance = (scatter + _PRIOR_TRADES * or_zero(_variance("all_premium"))) / (
-        count + _PRIOR_TRADES
-    )
-    return (F.col("unit_price") - F.try_divide(total, count)) / _spread(variance)
+def _price_deviation(amount: str) -> Column:
+    profile = F.col(f"asset_{amount}")
+    low, median, high = (profile.quartiles[index] for index in range(3))
+    scatter = profile.n * ((high - low) / _QUARTILE_RANGE) ** 2
+    variance = (scatter + _PRIOR_TRADES * _TYPICAL_PRICE_VARIANCE) / (profile.n + _PRIOR_TRADES)
+    return (F.col(amount) - median) / _spread(variance)
 
 
 def _hour_rarity() -> Column:
-    """The deviation at which a normal density is as far below its peak as this time of day is
-    below an even spread of the client's trades; 0 for times that are at least that common."""
+    """How much rarer the time of day is for the client than under an even spread; 0 if it is not.
+
+    The ratio is given as the deviation at which a normal density has fallen by as much.
+    """
     overall = F.get("all_shifts.each", "shift") / F.col("all_shifts.n")
     others = F.get("client_shifts.each", "shift") - 1
     share = (others + _PRIOR_TRADES * overall) / (F.col("client_shifts.n") - 1 + _PRIOR_TRADES)
@@ -154,16 +150,17 @@ def _hour_rarity() -> Column:
     return F.when(surprise > 0, F.sqrt(surprise)).when(surprise <= 0, 0.0)
 
 
-def _with_score(scored: DataFrame, signals: list[str]) -> DataFrame:
-    sizes = {name: F.abs(f"{name}_z") for name in signals}
-    strongest = F.greatest(*sizes.values())
-    score = F.sqrt(sum(or_zero(size * size) for size in sizes.values()))
+def _with_score(scored: DataFrame, signals: Sequence[str]) -> DataFrame:
+    strengths = {name: F.abs(f"{name}_z") for name in signals}
+    # Both views of the size mostly say the same, so only the stronger one counts.
+    strengths["size"] = F.greatest(strengths.pop("client_size"), strengths.pop("asset_size"))
+    strongest = F.greatest(*strengths.values())
+    causes = [F.when(strength == strongest, name) for name, strength in strengths.items()]
+    score = F.sqrt(sum(or_zero(strength**2) for strength in strengths.values()))
     return scored.withColumns(
         {
             "anomaly_score": score,
-            "main_signal": F.coalesce(
-                *(F.when(size == strongest, name) for name, size in sizes.items())
-            ),
+            "main_signal": F.coalesce(*causes),
             "needs_review": score > REVIEW_THRESHOLD,
         }
     )

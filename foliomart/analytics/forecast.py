@@ -10,6 +10,7 @@ gathered, so the cost is that of two aggregations.
 """
 
 from datetime import date, timedelta
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from foliomart.operators.scratch import materialize
 WEEK = 7
 # Daily decay of the weights: by half in eight weeks for levels, in one for the market's growth.
 _SLOW, _FAST = 0.5 ** (1 / 56), 0.5 ** (1 / 7)
+_ESTABLISHED_DAYS = 28
 # At this many recent trades, an asset's own weekday pattern counts as much as the market's.
 _CREDIBLE_TRADES = 20_000
 # 80% of a normal distribution lies within this many standard deviations of its mean.
@@ -90,8 +92,8 @@ def _faded(value: Column, decay: float = _SLOW) -> Column:
     return or_zero(F.sum(value * decay ** F.col("age")))
 
 
-def _by_horizon(history: DataFrame, *keys: str) -> DataFrame:
-    """Seven rows per key: the faded volume of each weekday, and sums over all days."""
+def _asset_weekdays(volumes: DataFrame, origin: date | None) -> DataFrame:
+    """Seven rows per ticker: the ``usual`` volume on each horizon's weekday, and overall sums."""
     volume = F.col("volume")
     weekdays = [
         F.struct(
@@ -101,7 +103,8 @@ def _by_horizon(history: DataFrame, *keys: str) -> DataFrame:
         for horizon in range(1, WEEK + 1)
     ]
     return (
-        history.groupBy(*keys)
+        volumes.withColumn("age", F.datediff(date_literal(origin), "day"))
+        .groupBy("ticker")
         .agg(
             F.max("age").alias("oldest"),
             _faded(volume).alias("volume"),
@@ -111,34 +114,54 @@ def _by_horizon(history: DataFrame, *keys: str) -> DataFrame:
             F.array(*weekdays).alias("weekdays"),
         )
         .select("*", F.inline("weekdays"))
+        .drop("weekdays")
         .withColumn("weight", _weekday_weight(_SLOW))
+        .withColumn("usual", F.try_divide("weekday_volume", "weight"))
     )
 
 
-def _market_week(history: DataFrame) -> DataFrame:
-    """Per horizon, the market's usual volume on that weekday, and its recent ``growth``."""
-    usual = F.try_divide("weekday_volume", "weight").alias("usual")
+def _market_week(assets: DataFrame) -> DataFrame:
+    """Per horizon, the ``market``'s usual volume on that weekday, and its ``growth`` until then.
+
+    Newly listed assets are left out, since their arrival would look like growth of the others.
+    Without any older ones, the week is flat.
+    """
     week = (
-        _by_horizon(history)
-        .select("horizon", usual, _weekday_weight(_FAST).alias("recent_weight"), "recent_volume")
+        assets.where(F.col("oldest") >= _ESTABLISHED_DAYS)
+        .groupBy("horizon")
+        .agg(
+            F.sum("usual").alias("usual"),
+            F.sum(F.col("usual") * _weekday_weight(_FAST)).alias("usually_recent"),
+            F.sum("recent_volume").alias("recent"),
+            F.max("oldest").alias("oldest"),
+        )
         .collect()
     )
-    seen = [day for day in week if day.usual is not None]
-    mean = sum(day.usual for day in seen) / len(seen) if seen else 0.0
-    expected = sum(day.usual * day.recent_weight for day in seen)
-    growth = week[0].recent_volume / expected if expected else 1.0
-    rows = [(day.horizon, mean if day.usual is None else day.usual, growth) for day in week]
-    return literal_rows(history.sparkSession, rows, "horizon INT, market DOUBLE, growth DOUBLE")
+    if expected := sum(day.usually_recent for day in week):
+        rows = [
+            (day.horizon, day.usual, _extrapolated(day.recent / expected, day.oldest, day.horizon))
+            for day in week
+        ]
+    else:
+        rows = [(horizon, 1.0, 1.0) for horizon in range(1, WEEK + 1)]
+    return literal_rows(assets.sparkSession, rows, "horizon INT, market DOUBLE, growth DOUBLE")
+
+
+def _extrapolated(recent_growth: float, oldest: int, horizon: int) -> float:
+    """Carry the growth between the slow and the fast mean, which both lag, on to the horizon."""
+    ages = range(oldest + 1)
+    slow_lag, fast_lag = (fmean(ages, [decay**age for age in ages]) for decay in (_SLOW, _FAST))
+    return recent_growth ** ((slow_lag + horizon) / (slow_lag - fast_lag))
 
 
 def _forecast(volumes: DataFrame, origin: date | None) -> DataFrame:
-    history = volumes.withColumn("age", F.datediff(date_literal(origin), "day"))
+    assets = materialize(_asset_weekdays(volumes, origin))
     week = Window.partitionBy("ticker")
     weight, market, share = F.col("weight"), F.col("market"), F.col("share")
     exposure = F.sum(weight * market).over(week)
 
     like_market = share * market
-    own = F.coalesce(F.try_divide("weekday_volume", weight), like_market)
+    own = F.coalesce("usual", like_market)
     credibility = F.col("trades") / (F.col("trades") + _CREDIBLE_TRADES)
     expected = (credibility * own + (1 - credibility) * like_market) * F.col("growth")
 
@@ -148,8 +171,7 @@ def _forecast(volumes: DataFrame, origin: date | None) -> DataFrame:
     forecast = F.col("forecast_volume_sar")
     margin = _Z_80 * F.sqrt(F.col("dispersion") * forecast)
     return (
-        _by_horizon(history, "ticker")
-        .join(F.broadcast(_market_week(history)), "horizon")
+        assets.join(F.broadcast(_market_week(assets)), "horizon")
         .withColumn("share", or_zero(F.try_divide("volume", exposure)))
         .withColumns({"forecast_volume_sar": expected, "dispersion": dispersion})
         .select(

@@ -47,3 +47,11 @@ def interval_start(moment: Column) -> Column:
     """Start of the ledger interval in which a time lies."""
     minutes = F.hour(moment) * 60 + F.minute(moment)
     return interval_of_day(moment.cast("date"), F.floor(minutes / LEDGER_INTERVAL_MINUTES))
+
+
+def batch_start() -> Column:
+    """The time that a ``batch_id`` column names as yyyyMMddTHHmmss; null if it names none."""
+    is_stamp = F.col("batch_id").rlike(r"^(?!0000)\d{8}T(?:[01]\d|2[0-3])[0-5]\d[0-5]\d\z")
+    fields = ((1, 4), (5, 2), (7, 2), (10, 2), (12, 2), (14, 2))
+    parts = ", ".join(f"int(substr(batch_id, {start}, {length}))" for start, length in fields)
+    return F.when(is_stamp, F.expr(f"try_make_timestamp_ntz({parts})"))

@@ -13,14 +13,29 @@ from foliomart.ingest.refusals import require_no_refusals
 from foliomart.operators.rows import latest
 from foliomart.operators.scratch import materialize
 from foliomart.quality.payload_gates import INVALID_JSON
+from foliomart.sources.files import Folder
 from foliomart.sources.landing import LandingZone
 from foliomart.sources.loads import FILES_PER_LOAD, RawTable
 from foliomart.sources.schemas import DOCUMENTS, FILE_VERSION
 from foliomart.sources.tables import PartitionedTable
 
+# The folder in which each feed's paths begin.
+FEED_FOLDERS = {"fx": "exchange_rates", "metals": "metal_prices", "equity": "equity_prices"}
+
 _VERSION = (*FILE_VERSION, "content_md5")
 
 
+def fetched_responses(spark: SparkSession, inbox: str) -> dict[str, DataFrame]:
+    """The JSON files that the fetchers left below ``inbox``, by feed, dated by their file times."""
+    return {
+        feed: LandingZone(spark, inbox, "*.json", names=[folder])
+        .files()
+        .selectExpr("string(content) AS raw", "file_name", "modified_at AS loaded_at")
+        for feed, folder in FEED_FOLDERS.items()
+        if Folder(spark, inbox).has(folder)
+    }
+
+
 def landed_responses(spark: SparkSession, landing: str, feed: str) -> PartitionedTable:
     """Where a feed's responses are landed: one folder per logical date.
 

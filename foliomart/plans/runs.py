@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliomart.functions.times import time_literal, utc_now
+from foliomart.functions.times import utc_now
 from foliomart.ingest import documents
 from foliomart.ingest.ledger import load_ledger_files
 from foliomart.ingest.rebase import rebase_to_usd
@@ -61,6 +61,8 @@ def run_market_daily(
 
     ``responses`` holds, by feed, the ``raw`` text fetched for a ``file_name`` at ``loaded_at``.
     """
+    if not responses:
+        raise ValueError("There are no responses of any feed.")
     spark = warehouse.spark
     gates = {
         "fx": payload_gates.check_fx,
@@ -81,7 +83,7 @@ def run_market_daily(
         )
 
     rejected = union_all(concurrently(spark, take_in, responses))
-    warehouse.record(REJECTION_LOG, rejected.withColumn("rejected_at", time_literal(utc_now())))
+    warehouse.record(REJECTION_LOG, rejected, once=True)
     return RunResult(rejected, build(warehouse, [FEED_TABLES[feed] for feed in responses]))
 
 

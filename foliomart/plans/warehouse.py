@@ -80,8 +80,10 @@ class Warehouse:
             rows.write.mode("overwrite").parquet(self._model_path(name))
         self._folder.write_text(f"analytics/{name}/{_COMPLETE}")
 
-    def record(self, log: str, entries: DataFrame) -> None:
-        """Add entries to one of the logs."""
+    def record(self, log: str, entries: DataFrame, once: bool = False) -> None:
+        """Add entries to one of the logs; with ``once``, only those that it does not have yet."""
+        if once and self._folder.names(f"logs/{log}"):
+            entries = entries.join(self.log(log), entries.columns, "left_anti")
         entries.write.mode("append").parquet(f"{self.root}/logs/{log}")
 
     def log(self, log: str) -> DataFrame:

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliomart.domain import BUY, LEDGER_INTERVAL_MINUTES, QUOTE_CURRENCY, SELL
-from foliomart.functions import parsing
 from foliomart.functions.arithmetic import amount_sum, or_zero, relative_change
-from foliomart.functions.times import interval_of_day, interval_start
+from foliomart.functions.times import batch_start, interval_of_day, interval_start
 from foliomart.models import facts, staging
 from foliomart.operators.joins import lookup
 from foliomart.operators.rows import filled, keep
@@ -80,8 +79,6 @@ def batch_timeliness(raw_ledger: DataFrame) -> DataFrame:
 
     An interval is late if nothing of it had been loaded when the following interval ended.
     """
-    stamp = r"regexp_extract(batch_id, r'^\d{8}T\d{6}\z', 0)"
-    as_iso = f"regexp_replace({stamp}, '(....)(..)(..)T(..)(..)(..)', '$1-$2-$3T$4:$5:$6')"
     start = F.col("interval_start")
     batches = (
         raw_ledger.groupBy("batch_id", "file_name")
@@ -97,7 +94,7 @@ def batch_timeliness(raw_ledger: DataFrame) -> DataFrame:
             F.sum(F.col("loads") - 1).alias("reloads"),
             F.min("first_loaded_at").alias("first_loaded_at"),
         )
-        .withColumn("interval_start", F.expr(parsing.wall_clock(as_iso)).try_cast("timestamp_ntz"))
+        .withColumn("interval_start", batch_start())
     )
     loaded = materialize(keep(batches, start == interval_start(start)).drop("batch_id"))
     deadline = F.timestamp_add("MINUTE", F.lit(2 * LEDGER_INTERVAL_MINUTES), start)

@@ -1,5 +1,6 @@
 -- Null counts of the columns that must be filled.
-SELECT model, column_name, count(*) AS checked_rows, count(*) - count(value) AS failures
-FROM tested_cells
-WHERE suffix(column_name, '_key') OR (prefix(model, 'stg_') AND column_name <> 'ticker,trade_date')
+SELECT model, column_name, count(cell.model) AS checked_rows,
+    count(cell.model) - count(value) AS failures
+FROM required_columns
+LEFT JOIN tested_cells cell USING (model, column_name)
 GROUP BY ALL

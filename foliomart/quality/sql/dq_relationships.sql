@@ -24,7 +24,8 @@ WITH sightings(column_name, value, loaded_at) AS (
 SELECT model, column_name, 'dim_' || column_name[:-5] AS dimension, count(value) AS checked_rows,
     count(value) FILTER (first_seen IS NULL) AS failures,
     count(value) FILTER (first_seen IS NULL OR first_seen >= '2024-03-01') AS stale_failures
-FROM tested_cells
+FROM required_columns
+LEFT JOIN tested_cells USING (model, column_name)
 LEFT JOIN (
     SELECT column_name, value, min(loaded_at) AS first_seen FROM sightings GROUP BY ALL
 ) USING (column_name, value)

@@ -98,6 +98,10 @@ def trading_cube(star: Star, slicers: Slicers = NO_SLICERS) -> DataFrame:
     axes = ["month", "sector", "currency_code"]
     holdings = star.rows(HOLDINGS, axes, slicers).withColumn("month", F.trunc("full_date", "month"))
     cells = measures.trading_measures(measures.trade_amounts(holdings), [*axes, "client_key"])
-    return measures.trading_measures(cells, axes, subtotals=True).select(
-        "level", *axes, *_TRADING_COLUMNS, "active_clients"
+    # A blank cell keeps the grand total in the result even if there are no trades.
+    blank = literal_rows(cells.sparkSession, [[None]], "client_key STRING")
+    return (
+        measures.trading_measures(union_all([cells, blank]), axes, subtotals=True)
+        .where(f"transactions IS NOT NULL OR level = {2 ** len(axes) - 1}")
+        .select("level", *axes, *_TRADING_COLUMNS, "active_clients")
     )

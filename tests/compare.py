@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from foliomart.report.visuals import PAGES
 from foliomart.sources.raw import table_path
 from foliomart.sources.schemas import SCHEMAS
 
@@ -27,6 +28,21 @@ SUMS_OF_ROUNDED = {
     "return_ratio": 1e-6,
     "avg_daily_return": 1e-6,
 }
+# Differences of large sums, which leave floating-point noise where they should be 0.
+DIFFERENCES = dict.fromkeys(
+    ("open_cost_sar", "realized_pnl_sar", "market_value_sar", "fx_effect_sar", "price_effect_sar"),
+    1e-6,
+)
+
+_SUMMARIES = {"fact_daily_portfolio_summary", "summary_incremental_merge", "ledger_batch_run"}
+_SUMMARY_REPORTS = {*PAGES["overview"], "overview_page_sliced", "report_adhoc_query"}
+
+
+def slack_for(query: str) -> Mapping[str, float]:
+    """The absolute differences that the named query's columns may show between two engines."""
+    if query in _SUMMARIES:
+        return ROUNDED
+    return SUMS_OF_ROUNDED if query in _SUMMARY_REPORTS else DIFFERENCES
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
