@@ -139,15 +139,17 @@ def _price_deviation(amount: str) -> Column:
 
 
 def _hour_rarity() -> Column:
-    """How much rarer the time of day is for the client than under an even spread; 0 if it is not.
+    """How much rarer the time of day is for the client than their usual one.
 
-    The ratio is given as the deviation at which a normal density has fallen by as much.
+    The ratio is given as the deviation at which a normal density has fallen as far from its peak.
     """
-    overall = F.get("all_shifts.each", "shift") / F.col("all_shifts.n")
-    others = F.get("client_shifts.each", "shift") - 1
-    share = (others + _PRIOR_TRADES * overall) / (F.col("client_shifts.n") - 1 + _PRIOR_TRADES)
-    surprise = -2 * F.log(share * _SHIFTS)
-    return F.when(surprise > 0, F.sqrt(surprise)).when(surprise <= 0, 0.0)
+
+    def smoothed(own: Column, overall: Column) -> Column:
+        return own + _PRIOR_TRADES * F.try_divide(overall, "all_shifts.n")
+
+    counts = F.zip_with("client_shifts.each", "all_shifts.each", smoothed)
+    others = F.get(counts, "shift") - 1
+    return F.sqrt(2 * F.log(F.try_divide(F.array_max(counts), others)))
 
 
 def _with_score(scored: DataFrame, signals: Sequence[str]) -> DataFrame:

@@ -125,13 +125,14 @@ def holding_days(spans: DataFrame, closes: DataFrame, last_day: Column) -> DataF
     start, end, offset = F.col("start"), F.col("end"), F.col("offset")
     priced = lookup(pieces, _price_pages(closes, last_day), ["ticker", "page"]).select(
         "client_id",
+        "page",
         "quantity",
         start,
         end,
         F.slice("prices", start - page_start + 1, end - start + 2).alias("prices"),
     )
     return (
-        cluster_by(priced, "client_id", F.floor(start / _PAGE_DAYS))
+        cluster_by(priced, "client_id", "page")
         .withColumn("offset", F.explode(F.sequence(F.lit(0), end - start)))
         .select(
             "client_id",
