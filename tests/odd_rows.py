@@ -1,9 +1,15 @@
 """Awkward rows to mix into the sample tables. They are made up, and broken on purpose."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
+
 from foliomart.domain import EQUITY_SERIES
 from foliomart.sources import schemas
+from foliomart.sources.raw import table_path
 from tests.builders import (
     CLIENTS,
+    add_rows,
     csv_line,
     equity,
     fx,
@@ -86,3 +92,11 @@ ODD_ROWS = {
     ],
     schemas.INSTRUMENTS: [{"ticker": "FLAT", "currency": "USD", "watchlist": "w1"}],
 }
+
+
+def write_mixed_tables(samples: Path, data_dir: Path) -> str:
+    """Fill ``data_dir`` with the sample tables and the odd rows, and return its path."""
+    for name, odd_rows in ODD_ROWS.items():
+        add_rows(data_dir, name, pq.read_table(table_path(str(samples), name)).to_pylist())
+        add_rows(data_dir, name, odd_rows)
+    return str(data_dir)

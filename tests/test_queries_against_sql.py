@@ -1,14 +1,11 @@
 """Every query that has a SQL statement returns what DuckDB makes of that statement."""
 
-import pyarrow.parquet as pq
 import pytest
 
 from foliomart.registry import all_queries
-from foliomart.sources.raw import table_path
 from foliomart.specs import Specs
-from tests.builders import add_rows
 from tests.compare import assert_matches_sql, slack_for
-from tests.odd_rows import ODD_ROWS
+from tests.odd_rows import write_mixed_tables
 
 SPECS = Specs()
 QUERIES = all_queries()
@@ -17,13 +14,7 @@ STATED = [name for name in QUERIES if name in SPECS]
 
 @pytest.fixture(scope="module")
 def data_dir(data_root, tmp_path_factory) -> str:
-    """The smallest sample tables with the odd rows mixed in."""
-    folder = tmp_path_factory.mktemp("tables")
-    for name, odd_rows in ODD_ROWS.items():
-        sample = pq.read_table(table_path(str(data_root / "sf0.001"), name))
-        add_rows(folder, name, sample.to_pylist())
-        add_rows(folder, name, odd_rows)
-    return str(folder)
+    return write_mixed_tables(data_root / "sf0.001", tmp_path_factory.mktemp("tables"))
 
 
 @pytest.fixture(scope="module")
