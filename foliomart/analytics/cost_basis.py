@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from foliomart.analytics.positions import POSITION, position_trades
 from foliomart.domain import BUY
-from foliomart.functions.arithmetic import amount_sum, or_zero
-from foliomart.models.facts import in_sar
+from foliomart.functions.arithmetic import or_zero
+from foliomart.models.facts import in_sar, valued_trades
 from foliomart.operators.rows import filled, keep
-from foliomart.operators.sequences import OrderedGroups
+from foliomart.operators.sequences import LARGE_GROUP_ROWS, OrderedGroups
 
 
 def _positions() -> OrderedGroups:
@@ -24,26 +24,35 @@ def _is_purchase() -> Column:
     return F.col("transaction_type") == BUY
 
 
-def _lots(trades: DataFrame, blocks: int | None) -> DataFrame:
-    """Priced trades in order. Those that the order cannot tell apart are merged into one lot."""
+def lots(
+    ledger: DataFrame, rates: DataFrame, limit: int = LARGE_GROUP_ROWS, blocks: int | None = None
+) -> DataFrame:
+    """The trades with a ``unit_value`` in SAR; positions of over ``limit`` trades are split."""
     usable = (F.col("quantity") > 0) & (F.col("price") > 0) & filled("exchange_rate")
-    lots = (
-        keep(position_trades(trades), usable)
-        .withColumn("unit_value", in_sar("price"))
-        .groupBy(*POSITION, "transaction_ts", "transaction_id", "transaction_type", "unit_value")
-        .agg(amount_sum("quantity").alias("quantity"), F.count("*").alias("trades"))
+    priced = keep(position_trades(valued_trades(ledger, rates)), usable).select(
+        *POSITION,
+        "transaction_ts",
+        "transaction_id",
+        "transaction_type",
+        in_sar("price").alias("unit_value"),
+        "quantity",
+        F.lit(1).alias("trades"),
     )
-    return _positions().split(lots, blocks)
+    positions = _positions()
+    return positions.split(priced, positions.large(ledger, limit), ["quantity", "trades"], blocks)
 
 
-def fifo_pnl(trades: DataFrame, blocks: int | None = None) -> DataFrame:
+def fifo_pnl(ordered_lots: DataFrame) -> DataFrame:
     """Realized profit and the cost of what is left, matching the nth unit sold to the nth bought.
 
     As many units are matched as the smaller side has. A lot's matched part is therefore whatever
     of it lies below that mark in its own side's queue; which lot it meets does not matter.
     """
     bought, quantity = _is_purchase(), F.col("quantity")
-    sides = {"bought": or_zero(F.when(bought, quantity)), "sold": or_zero(F.when(~bought, quantity))}
+    sides = {
+        "bought": F.when(bought, quantity).otherwise(0),
+        "sold": F.when(~bought, quantity).otherwise(0),
+    }
     mark = F.least("bought_total", "sold_total")
     ahead = F.when(bought, F.col("bought_before")).otherwise(F.col("sold_before"))
     sign = F.when(bought, 1).otherwise(-1)
@@ -56,7 +65,7 @@ def fifo_pnl(trades: DataFrame, blocks: int | None = None) -> DataFrame:
     cost = or_zero(F.sum(F.when(bought, value(matched))))
     return (
         _positions()
-        .running_totals(_lots(trades, blocks), sides)
+        .running_totals(ordered_lots, sides)
         .withColumn("matched", F.greatest(F.least(mark - ahead, quantity), F.lit(0)))
         .groupBy(*POSITION)
         .agg(
@@ -70,7 +79,7 @@ def fifo_pnl(trades: DataFrame, blocks: int | None = None) -> DataFrame:
     )
 
 
-def average_cost(trades: DataFrame, blocks: int | None = None) -> DataFrame:
+def average_cost(ordered_lots: DataFrame) -> DataFrame:
     """The moving-average cost of each position after its last trade; null once it is closed.
 
     Every trade keeps a share of the old average and takes the rest from its own unit value. The
@@ -87,7 +96,7 @@ def average_cost(trades: DataFrame, blocks: int | None = None) -> DataFrame:
     )
     positions = _positions()
     steps = (
-        positions.running_totals(_lots(trades, blocks), {"change": signed})
+        positions.running_totals(ordered_lots, {"change": signed})
         .withColumn("factor", kept_share)
         .withColumn("addend", (1 - F.col("factor")) * F.col("unit_value"))
     )

@@ -12,14 +12,14 @@ from foliomart.domain import BUY, SELL
 from foliomart.functions.arithmetic import varies
 from foliomart.models.facts import in_sar
 from foliomart.operators.joins import lookup
-from foliomart.operators.rows import filled, keep
-from foliomart.operators.scratch import materialize_sized
+from foliomart.operators.rows import filled
+from foliomart.operators.scratch import materialize, materialize_sized
 
 MIN_TRADES = 30
 
 
 def with_log_amounts(trades: DataFrame) -> DataFrame:
-    """Add ``log_value`` and ``log_fee`` in SAR; null unless a purchase or sale with such amounts."""
+    """Add ``log_value`` and ``log_fee`` in SAR; null unless positive and of a BUY or SELL."""
     is_trade = F.col("transaction_type").isin(BUY, SELL)
     return trades.withColumns(
         {
@@ -30,11 +30,11 @@ def with_log_amounts(trades: DataFrame) -> DataFrame:
 
 
 def _charged(trades: DataFrame) -> DataFrame:
-    return keep(trades, filled("portfolio_id", "log_value", "log_fee"))
+    return trades.where(filled("portfolio_id", "log_value", "log_fee"))
 
 
 def fit_schedules(trades: DataFrame) -> DataFrame:
-    """The least-squares line through :func:`with_log_amounts` for each portfolio that allows one."""
+    """The least-squares line through :func:`with_log_amounts` per portfolio, where there is one."""
     slope = F.regr_slope("log_fee", "log_value")
     unexplained = F.var_pop("log_fee") - slope * F.covar_pop("log_fee", "log_value")
     return (
@@ -58,7 +58,7 @@ def fee_residual() -> Column:
 
 def schedule_report(trades: DataFrame, outlier_factor: float = 3.0) -> DataFrame:
     """Each schedule, how well it fits, and how many fees miss it by more than the given factor."""
-    trades = with_log_amounts(trades)
+    trades = materialize(with_log_amounts(trades).select("portfolio_id", "log_value", "log_fee"))
     schedules = materialize_sized(fit_schedules(trades))
     return (
         lookup(_charged(trades), schedules, ["portfolio_id"])

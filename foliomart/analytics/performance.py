@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from foliomart.analytics.positions import position_spans, position_trades
 from foliomart.analytics.prices import latest_prices
 from foliomart.analytics.valuation import at_market, holding_days, signed_cost
-from foliomart.functions.arithmetic import or_zero
 from foliomart.functions.times import date_literal
 from foliomart.operators.joins import lookup
 from foliomart.operators.parallelism import cluster_by

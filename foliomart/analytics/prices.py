@@ -107,13 +107,13 @@ def watchlist_correlations(
         )
 
     pair = ["watchlist", "ticker_a", "ticker_b"]
+    aligned = F.expr("map_zip_with(returns_a, returns_b, (day, x, y) -> (x AS a, y AS b))")
     return (
         side("a", "row", "column")
         .join(side("b", "column", "row"), ["watchlist", "row", "column"])
         .where("ticker_a < ticker_b")
-        .select(*pair, "returns_b", F.explode("returns_a").alias("day", "a"))
-        .withColumn("b", F.col("returns_b")[F.col("day")])
-        .where("b IS NOT NULL")
+        .select(*pair, F.inline(F.map_values(aligned)))
+        .dropna()
         .groupBy(*pair)
         .agg(
             F.count("*").alias("common_days"),

@@ -21,7 +21,7 @@ from foliomart.models.facts import with_trade_amounts
 from foliomart.operators.scratch import materialize, scratch_path
 from foliomart.sources.raw import read_table
 from foliomart.sources.schemas import INSTRUMENTS, LEDGER
-from foliomart.sources.tables import PartitionedTable
+from foliomart.sources.tables import PartitionedTable, Partitioning
 
 
 def _quantities(models: Models) -> DataFrame:
@@ -59,10 +59,10 @@ def daily_mark_to_market(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_client_statement(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write every client's monthly statement, one partition per month, and return them as stored."""
+    """Write every client's monthly statement, a partition per month, and read them back."""
     models = Models.over(spark, data_dir)
     output = output or scratch_path(spark, "statements")
-    table = PartitionedTable(spark, output, valuation.STATEMENTS, partition_by="month")
+    table = PartitionedTable(spark, output, valuation.STATEMENTS, Partitioning.by_date("month"))
     table.overwrite_partitions(
         valuation.monthly_statements(models.trades, *_closes_and_valuation_date(models))
     )
@@ -106,12 +106,15 @@ def historical_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fifo_realized_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profit that each position has realized, oldest purchases being sold first."""
-    return cost_basis.fifo_pnl(Models.over(spark, data_dir).trades)
+    models = Models.over(spark, data_dir)
+    return cost_basis.fifo_pnl(cost_basis.lots(models.stg_ledger_transactions, models.sar_rates))
 
 
 def average_cost_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a unit of each open position has cost on the moving average."""
-    return cost_basis.average_cost(Models.over(spark, data_dir).trades)
+    models = Models.over(spark, data_dir)
+    lots = cost_basis.lots(models.stg_ledger_transactions, models.sar_rates)
+    return cost_basis.average_cost(lots)
 
 
 def price_volatility_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:

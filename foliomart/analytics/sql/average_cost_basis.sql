@@ -11,7 +11,8 @@ WITH RECURSIVE carried(client_id, ticker, step, held, average) AS (
         ELSE unit_value
     END
     FROM carried c
-    JOIN costed_trades t ON t.client_id = c.client_id AND t.ticker = c.ticker AND t.step = c.step + 1
+    JOIN costed_trades t
+        ON t.client_id = c.client_id AND t.ticker = c.ticker AND t.step = c.step + 1
 )
 SELECT client_id, ticker, step AS trades, held AS open_quantity, average AS average_cost_sar
 FROM carried

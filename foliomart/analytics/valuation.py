@@ -18,7 +18,7 @@ from foliomart.functions.times import date_literal
 from foliomart.models.facts import in_sar
 from foliomart.operators.joins import asof_join, lookup
 from foliomart.operators.parallelism import cluster_by
-from foliomart.operators.rows import filled, keep, union_all
+from foliomart.operators.rows import filled, keep
 from foliomart.operators.scratch import materialize
 
 STATEMENTS = """
@@ -188,32 +188,43 @@ def monthly_statements(
     Only the last day of each month is valued. The current month ends on the valuation date.
     """
     kind, value = F.col("transaction_type"), F.col("value_sar")
-    flows = position_trades(trades).select(
-        "client_id",
-        F.trunc("transaction_date", "month").alias("month"),
-        F.when(kind == BUY, value).alias("bought_sar"),
-        F.when(kind == SELL, value).alias("sold_sar"),
-        in_sar("fees").alias("fees_sar"),
-        F.lit(1).alias("trades"),
-        value.isNull().cast("int").alias("unvalued_trades"),
+    flows = {
+        "bought_sar": F.sum(F.when(kind == BUY, value)),
+        "sold_sar": F.sum(F.when(kind == SELL, value)),
+        "fees_sar": F.sum(in_sar("fees")),
+        "trades": F.count("*"),
+        "unvalued_trades": F.count_if(value.isNull()),
+    }
+    traded = (
+        position_trades(trades)
+        .groupBy(*POSITION, F.trunc("transaction_date", "month").alias("month"))
+        .agg(
+            amount_sum("signed_quantity").alias("change"),
+            *(flow.alias(name) for name, flow in flows.items()),
+        )
     )
-    entries = union_all([flows, _month_end_values(trades, closes, date_literal(valuation_date))])
-    statement = ["client_id", "month"]
-    totals = [or_zero(F.sum(name)).alias(name) for name in entries.columns if name not in statement]
+    held = _carried_to_month_ends(traded, date_literal(valuation_date))
+    in_own_month = F.col("idle_months") == 0
     previous = F.lag("closing_value_sar").over(Window.partitionBy("client_id").orderBy("month"))
-    return entries.groupBy(statement).agg(*totals).withColumn("opening_value_sar", or_zero(previous))
+    return (
+        asof_join(held, closes, ["ticker"], "month_end", since="full_date")
+        .groupBy("client_id", "month")
+        .agg(
+            or_zero(F.sum(at_market("quantity"))).alias("closing_value_sar"),
+            *(or_zero(F.sum(F.when(in_own_month, F.col(name)))).alias(name) for name in flows),
+        )
+        .withColumn("opening_value_sar", or_zero(previous))
+    )
 
 
-def _month_end_values(trades: DataFrame, closes: DataFrame, last_day: Column) -> DataFrame:
-    first_month = F.trunc("first_day", "month")
-    months = F.months_between(F.trunc("last_day", "month"), first_month).cast("int")
-    held = (
-        position_spans(trades, last_day)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), months)))
-        .withColumn("month", F.add_months(first_month, "offset"))
-        .withColumn("day", F.least(F.last_day("month"), last_day))
-        .where("day <= last_day")
-    )
-    return asof_join(held, closes, ["ticker"], "day", since="full_date").select(
-        "client_id", "month", at_market("quantity").alias("closing_value_sar")
+def _carried_to_month_ends(traded: DataFrame, last_day: Column) -> DataFrame:
+    """Repeat each position's month, with its closing ``quantity``, for the idle months after it."""
+    history = Window.partitionBy(*POSITION).orderBy("month")
+    beyond = F.add_months(F.trunc(last_day, "month"), 1)
+    pause = F.months_between(F.coalesce(F.lead("month").over(history), beyond), "month") - 1
+    return (
+        traded.withColumns({"quantity": amount_sum("change").over(history), "pause": pause})
+        .withColumn("idle_months", F.explode(F.sequence(F.lit(0), F.col("pause").cast("int"))))
+        .withColumn("month", F.add_months("month", "idle_months"))
+        .withColumn("month_end", F.least(F.last_day("month"), last_day))
     )

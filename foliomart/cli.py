@@ -13,14 +13,16 @@ from foliomart.ingest import documents, inventory
 from foliomart.models.lineage import SOURCES
 from foliomart.plans import runs
 from foliomart.plans.build import FailedTestsError, Testing, build
+from foliomart.plans.updates import UPDATES
 from foliomart.plans.warehouse import Warehouse
-from foliomart.registry import all_queries
+from foliomart.registry import all_queries, queries_of
 from foliomart.report.measures import MEASURE_DATES, MEASURES, evaluate
 from foliomart.report.star import Slicers, Star
 from foliomart.session import get_session
 from foliomart.sources.landing import LandingZone
 from foliomart.sources.raw import read_table
 from foliomart.sources.schemas import INSTRUMENTS, LEDGER
+from foliomart.streaming import queries as streams
 
 _IMPORTABLE = (*SOURCES, INSTRUMENTS)
 
@@ -77,6 +79,16 @@ def _market_run(options: Namespace) -> None:
     _show_run(runs.run_market_daily(responses, options.landing, warehouse), options)
 
 
+def _update(options: Namespace) -> None:
+    """Merge what was loaded since the last update into an incremental table."""
+    print(f"{UPDATES[options.table](_warehouse(options)).path} is up to date.")
+
+
+def _stream(options: Namespace) -> None:
+    """Let a streaming job catch up with the files added to a folder of input tables."""
+    queries_of(streams)[options.name](_session(options), options.data_dir, options.target)
+
+
 def _inventory(options: Namespace) -> None:
     """List the landed ledger files and whether they still wait to be loaded."""
     warehouse = _warehouse(options)
@@ -128,6 +140,13 @@ def _parser() -> ArgumentParser:
     ledger_run.add_argument("--retry-rejected", action="store_true", help="check them once more")
 
     command("market-run", _market_run, "warehouse", "landing", "inbox")
+    command("update", _update, "warehouse").add_argument("table", choices=UPDATES)
+
+    stream = command("stream", _stream)
+    stream.add_argument("name", choices=queries_of(streams))
+    stream.add_argument("data_dir")
+    stream.add_argument("target")
+
     listing = command("inventory", _inventory, "warehouse", "landing")
     report = command("report", _report, "warehouse", "output")
 

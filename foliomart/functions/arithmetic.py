@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-AMOUNT = "decimal(38,4)"
-
 # Report colours for negative and for other values.
 LOSS_COLOR = "#A4262C"
 GAIN_COLOR = "#2b6136"

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # What stands in for a null part of a composite key.
 _NULL_PART = "_dbt_utils_surrogate_key_null_"
 
+KEY_DATE = "make_date(date_key DIV 10000, date_key DIV 100 % 100, date_key % 100)"
+
 
 def composite_key(*columns: str) -> Column:
     """MD5 of the columns joined by '-'; never null."""
@@ -33,9 +35,9 @@ def date_key_of(day: date) -> int:
     return day.year * 10000 + day.month * 100 + day.day
 
 
-def key_date(key: str = "date_key") -> Column:
-    """The date that a yyyyMMdd column stands for."""
-    return F.expr(f"make_date({key} DIV 10000, {key} DIV 100 % 100, {key} % 100)")
+def key_date() -> Column:
+    """The date that the row's ``date_key`` stands for."""
+    return F.expr(KEY_DATE)
 
 
 def file_stem(path: str = "file_name") -> Column:

@@ -55,9 +55,9 @@ def to_double(text: str) -> str:
 
 def to_flag(text: str) -> str:
     """A boolean from its usual spellings, in any case."""
-    return f"""CASE
-        WHEN lower({text}) IN {_TRUE_WORDS} THEN true
-        WHEN lower({text}) IN {_FALSE_WORDS} THEN false
+    return rf"""CASE
+        WHEN {text} RLIKE r'(?i)^({"|".join(_TRUE_WORDS)})\z' THEN true
+        WHEN {text} RLIKE r'(?i)^({"|".join(_FALSE_WORDS)})\z' THEN false
     END"""
 
 

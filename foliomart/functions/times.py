@@ -25,16 +25,18 @@ def date_literal(day: date | None) -> Column:
 
 def on_utc_clock(instant: Column | str) -> Column:
     """A timestamp with a zone as the zone-less time that a UTC clock shows."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(datetime(1970, 1, 1)))
+    epoch = time_literal(datetime(1970, 1, 1))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
 
 
-def within(column: str, since: datetime | None, before: datetime | None) -> Column:
-    """``since <= column < before``; a missing bound is open."""
+def within(time: Column | str, since: datetime | None, before: datetime | None) -> Column:
+    """``since <= time < before``; a missing bound is open."""
+    time = F.col(time) if isinstance(time, str) else time
     condition = F.lit(True)
     if since is not None:
-        condition &= F.col(column) >= time_literal(since)
+        condition &= time >= time_literal(since)
     if before is not None:
-        condition &= F.col(column) < time_literal(before)
+        condition &= time < time_literal(before)
     return condition
 
 

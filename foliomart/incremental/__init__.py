@@ -1 +1 @@
-"""Keeping stored tables equal to a full rebuild while rewriting only the days that change."""
+"""Keeping stored tables equal to a full rebuild while rewriting only the weeks that change."""

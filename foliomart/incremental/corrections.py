@@ -2,20 +2,20 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomart.functions.times import within
 from foliomart.incremental.progress import StepLog, next_window
 from foliomart.models import staging
 from foliomart.sources.schemas import LEDGER, SCHEMAS
-from foliomart.sources.tables import PartitionedTable
+from foliomart.sources.tables import PartitionedTable, Partitioning
 
 _SCHEMA = """
     transaction_id STRING, client_id STRING, portfolio_id STRING, ticker STRING,
     transaction_type STRING, quantity DECIMAL(38,4), price DECIMAL(38,4), fees DECIMAL(38,4),
     currency_code STRING, transaction_ts TIMESTAMP_NTZ, batch_id STRING, _loaded_at TIMESTAMP_NTZ,
-    copies BIGINT, amended BOOLEAN, shard STRING"""
+    copies BIGINT, amended BOOLEAN"""
 
 # The last load wins. The other columns only make the choice among equal loads repeatable.
 _RANKING = (
@@ -31,20 +31,29 @@ _RANKING = (
     "client_id",
     "portfolio_id",
 )
-_UNDATED_SHARDS = 64
+
+# The partition depends on the id alone, since a correction may change all else. Ids normally start
+# with the day of their batch, so that a load touches few weeks. Others are spread by their hash.
+_ID_DAY = r"regexp_replace(transaction_id, r'(?s)^(?:T(20\d\d)(\d\d)(\d\d)T)?.*', '$1-$2-$3')"
+_SHARDS = Partitioning(
+    "shard",
+    f"""coalesce(
+        string(trunc(try_cast({_ID_DAY} AS DATE), 'week')),
+        concat('other-', pmod(xxhash64(transaction_id), 64)))""",
+    "STRING",
+)
 
 
 class CurrentTransactions:
-    """The transactions at ``path``. Rows without an id cannot be matched and are quarantined."""
+    """The transactions at ``path``: how many ``copies`` came, and whether amounts were ``amended``.
+
+    Rows without an id cannot be matched and go to the ``quarantine``.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = PartitionedTable(spark, path, _SCHEMA, "shard")
+        self.table = PartitionedTable(spark, path, _SCHEMA, _SHARDS)
         self.quarantine = StepLog(self.table, "quarantine", SCHEMAS[LEDGER])
 
-    def read(self) -> DataFrame:
-        """Each transaction, how many ``copies`` came, and whether their amounts were ``amended``."""
-        return self.table.read().drop("shard")
-
     def advance(self, raw_ledger: DataFrame, before: datetime | None) -> None:
         """Merge in the raw rows loaded since the last step and before the given time."""
         if (window := next_window(self.table, before)) is None:
@@ -53,31 +62,20 @@ class CurrentTransactions:
         has_id = F.coalesce("transaction_id", F.lit("")) != ""
         self.quarantine.write(window.step, arrived.where(~has_id))
         versions = staging.ledger(arrived.where(has_id)).withColumns(
-            {"copies": F.lit(1), "amended": F.lit(False), "shard": _shard()}
+            {"copies": F.lit(1), "amended": F.lit(False)}
         )
         self.table.merge(window.step, versions.select(self.table.columns), _current_versions)
 
 
-def _shard() -> Column:
-    """A partition that depends on the id alone, since a correction may change all else.
-
-    Ids normally start with the day of their batch, so a load touches few partitions. Others are
-    spread by their hash.
-    """
-    day = F.regexp_extract("transaction_id", r"^T(20\d\d[01]\d[0-3]\d)T", 1)
-    bucket = F.pmod(F.xxhash64("transaction_id"), F.lit(_UNDATED_SHARDS))
-    return F.when(day != "", day).otherwise(F.concat(F.lit("other-"), bucket))
-
-
 def _current_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     amounts = F.struct("quantity", "price", "fees")
     return (
         stored.unionByName(arrived)
-        .groupBy("transaction_id", "shard")
+        .groupBy("transaction_id")
         .agg(
             F.max(F.struct(*_RANKING)).alias("winner"),
             F.sum("copies").alias("copies"),
             (F.max("amended") | (F.min(amounts) != F.max(amounts))).alias("amended"),
         )
-        .select("transaction_id", "winner.*", "copies", "amended", "shard")
+        .select("transaction_id", "winner.*", "copies", "amended")
     )

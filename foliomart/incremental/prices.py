@@ -16,7 +16,7 @@ from foliomart.incremental.repricing import (
 )
 from foliomart.models import facts
 from foliomart.models.catalog import Models
-from foliomart.operators.rows import union_all
+from foliomart.operators.rows import latest, union_all
 from foliomart.operators.scratch import materialize
 from foliomart.sources.raw import Tables, loaded_between
 from foliomart.sources.tables import PartitionedTable
@@ -32,14 +32,14 @@ class IncrementalPrices:
     """The fact at ``path``, and the ``changes`` that each step after the first made to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = PartitionedTable(spark, path, facts.MARKET_PRICES, "date_key")
+        self.table = PartitionedTable(spark, path, facts.MARKET_PRICES, facts.PARTITIONING)
         self.changes = StepLog(self.table, "changes", _CHANGES)
 
     def advance(self, raw: Tables, before: datetime | None) -> None:
         """Merge in the documents loaded since the last step and before the given time.
 
-        Only the new equity documents are parsed: having been loaded later, their bars beat the
-        stored ones. Rates and metals are a document a day and are staged whole, because a new
+        Only the new equity documents are parsed; a bar replaces the stored one unless that is of a
+        later pull. Rates and metals are a document a day and are staged whole, because a new
         response can also withdraw a price or bring an older one back.
         """
         table = self.table
@@ -53,21 +53,21 @@ class IncrementalPrices:
 
         known.substitute("equity_closes", new.equity_closes)
         fresh = known.pin("sar_rates").pin("fact_market_prices").fact_market_prices
-        stored = table.read()
         from_equity = F.col("source_key") == F.md5(F.lit(EQUITY_SOURCE))
         affected = [
             fresh.where(from_equity),
             new.stg_precious_metals.withColumn("date_key", date_key("api_timestamp")),
-            outdated_rates(stored, known.sar_rates),
+            outdated_rates(table.read(), known.sar_rates),
         ]
-        in_days = table.is_in(table.partitions_of(union_all(affected)))
-        fresh, stored = fresh.where(in_days), stored.where(in_days)
+        weeks = table.partitions_of(union_all(rows.select("date_key") for rows in affected))
+        fresh, stored = fresh.where(table.falls_into(weeks)), table.read(weeks)
 
-        surviving = stored.where(from_equity).join(fresh, list(_KEY), "left_anti")
-        repriced = with_current_rate(surviving, known.sar_rates).withColumn(
+        repriced = with_current_rate(stored.where(from_equity), known.sar_rates).withColumn(
             "price_sar", facts.in_sar("price")
         )
-        merged = materialize(fresh.unionByName(repriced.select(table.columns)))
+        candidates = union_all([fresh.withColumn("is_fresh", F.lit(True)), repriced])
+        winners = latest(candidates, _KEY, ["loaded_at", "is_fresh"])
+        merged = materialize(winners.select(table.columns))
         self.changes.write(window.step, _changes(stored, merged))
         emptied = table.partitions_of(stored) - table.partitions_of(merged)
         table.replace(window.step, merged, emptied)

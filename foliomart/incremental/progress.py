@@ -9,8 +9,7 @@ from pyspark.sql.types import StructType
 
 from foliomart.operators.rows import no_rows, union_all
 from foliomart.sources.files import Folder
-from foliomart.sources.raw import Tables
-from foliomart.sources.schemas import LOAD_TIMES
+from foliomart.sources.raw import Tables, arrival_time
 from foliomart.sources.tables import PartitionedTable
 
 _STEP_NAME = "before-%Y%m%dT%H%M%S.%f"
@@ -40,7 +39,8 @@ def next_window(table: PartitionedTable, before: datetime | None) -> LoadWindow
 
 def end_of_loads(tables: Tables, *names: str) -> datetime | None:
     """The first moment after the last load into the named raw tables, if they have any rows."""
-    times = union_all(tables(name).select(F.col(LOAD_TIMES[name]).alias("time")) for name in names)
+    opened = zip(names, map(tables, names))
+    times = union_all(rows.select(arrival_time(name, rows).alias("time")) for name, rows in opened)
     last = times.agg(F.max("time")).first()[0]
     return last and last + timedelta(microseconds=1)
 

@@ -28,9 +28,11 @@ _START = datetime(2024, 3, 1)
 def fx_backfill_reprice(spark: SparkSession, data_dir: str, start: datetime = _START) -> DataFrame:
     """The transactions whose value changes when the rate documents from ``start`` on arrive."""
     current = Models.over(spark, data_dir)
+    early_rates = Models(spark, loaded_between(current.raw, None, start)).sar_rates
     earlier = Models(spark, current.raw)
-    earlier.substitute("sar_rates", Models(spark, loaded_between(current.raw, None, start)).sar_rates)
-    holdings = PartitionedTable(spark, scratch_path(spark, "holdings"), facts.HOLDINGS, "date_key")
+    earlier.substitute("sar_rates", early_rates)
+    path = scratch_path(spark, "holdings")
+    holdings = PartitionedTable(spark, path, facts.HOLDINGS, facts.PARTITIONING)
     holdings.overwrite(earlier.fact_holdings)
     reprice_holdings(holdings, current.pin("sar_rates").sar_rates, step="backfill")
     return repricings(holdings).read().drop("step")
@@ -74,4 +76,4 @@ def ledger_corrections_merge(
     transactions = CurrentTransactions(spark, scratch_path(spark, "transactions"))
     for before in (start, end_of_loads(raw, LEDGER)):
         transactions.advance(raw(LEDGER), before)
-    return transactions.read()
+    return transactions.table.read()

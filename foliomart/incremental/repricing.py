@@ -37,7 +37,7 @@ def rate_changed() -> Column:
 def outdated_rates(fact: DataFrame, rates: DataFrame) -> DataFrame:
     """The currencies and days of a fact for which ``rates`` gives something else than is stored.
 
-    It reads three highly repetitive columns, and every task reduces them to a few rows.
+    It reads four highly repetitive columns, and every task reduces them to a few rows.
     """
     used = fact.select("currency_key", "date_key", *_RATE).distinct()
     return with_current_rate(used, rates).where(differs("fx_rate_date") | differs("exchange_rate"))
@@ -52,9 +52,8 @@ def reprice_holdings(holdings: PartitionedTable, rates: DataFrame, step: str) ->
     """Make the stored holdings fact agree with ``rates``. The ledger itself is not needed."""
     if holdings.has_applied(step):
         return
-    stored = holdings.read()
-    days = holdings.partitions_of(outdated_rates(stored, rates))
-    repriced = with_current_rate(stored.where(holdings.is_in(days)), rates).withColumns(
+    weeks = holdings.partitions_of(outdated_rates(holdings.read(), rates))
+    repriced = with_current_rate(holdings.read(weeks), rates).withColumns(
         {"old_value_sar": F.col("value_sar"), "value_sar": in_sar("transaction_value")}
     )
     new = {name: f"new_{name}" for name in (*_RATE, "value_sar")}

@@ -26,7 +26,7 @@ class IncrementalSummary:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = PartitionedTable(spark, path, _SCHEMA, "date_key")
+        self.table = PartitionedTable(spark, path, _SCHEMA, facts.PARTITIONING)
 
     def advance(self, models: Models, before: datetime | None) -> None:
         """Add the ledger rows loaded since the last step and before the given time.
@@ -42,10 +42,9 @@ class IncrementalSummary:
         if window.since is None:
             self.table.replace(window.step, facts.daily_summary(totals))
             return
-        stored = self.table.read()
-        changed = materialize(_changed_rows(stored, materialize(totals)))
-        in_days = self.table.is_in(self.table.partitions_of(changed))
-        self.table.replace(window.step, upsert(stored.where(in_days), changed, facts.CLIENT_DAY))
+        changed = materialize(_changed_rows(self.table.read(), materialize(totals)))
+        stored = self.table.read(self.table.partitions_of(changed))
+        self.table.replace(window.step, upsert(stored, changed, facts.CLIENT_DAY))
 
 
 def _changed_rows(stored: DataFrame, totals: DataFrame) -> DataFrame:

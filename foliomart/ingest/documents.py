@@ -17,7 +17,7 @@ from foliomart.sources.files import Folder
 from foliomart.sources.landing import LandingZone
 from foliomart.sources.loads import FILES_PER_LOAD, RawTable
 from foliomart.sources.schemas import DOCUMENTS, FILE_VERSION
-from foliomart.sources.tables import PartitionedTable
+from foliomart.sources.tables import PartitionedTable, Partitioning
 
 # The folder in which each feed's paths begin.
 FEED_FOLDERS = {"fx": "exchange_rates", "metals": "metal_prices", "equity": "equity_prices"}
@@ -42,7 +42,8 @@ def landed_responses(spark: SparkSession, landing: str, feed: str) -> Partitione
     The documents of a date share Parquet files. A file per document would mean millions of them.
     """
     schema = f"{DOCUMENTS}, content_md5 STRING, logical_date DATE"
-    return PartitionedTable(spark, f"{landing}/{feed}", schema, partition_by="logical_date")
+    partitioning = Partitioning.by_date("logical_date")
+    return PartitionedTable(spark, f"{landing}/{feed}", schema, partitioning)
 
 
 def land(responses: DataFrame, landed: PartitionedTable, keep_versions: bool = False) -> None:
@@ -101,6 +102,11 @@ def load_document_files(
 
 def load_landed(landed: PartitionedTable, table: RawTable) -> None:
     """Load what :func:`land` has added. Documents are read only for dates with something new."""
-    documents = landed.read().withColumnRenamed("loaded_at", "modified_at")
-    if dates := landed.partitions_of(table.unseen(documents)):
-        load_documents(table.unseen(documents.where(landed.is_in(dates))), table)
+
+    def unseen(dates: set | None) -> DataFrame:
+        return table.unseen(landed.read(dates).withColumnRenamed("loaded_at", "modified_at"))
+
+    if table.last_load() == 0:
+        load_documents(unseen(None), table)
+    elif pending_dates := landed.partitions_of(unseen(None)):
+        load_documents(unseen(pending_dates), table)

@@ -60,7 +60,7 @@ def publish_batches(
     """Write the newest version of each batch that passes the gate, and leave other batches alone.
 
     A batch becomes one CSV file in a folder of its own. Only a batch of more than
-    ``lines_per_file`` lines, which would tie up one task, is written as several, each with a header.
+    ``lines_per_file`` lines, which would tie up one task, is written as several with headers.
     """
     passed = check_files(lines, clients, instruments).where("passed")
     newest = passed.groupBy("file_name").agg(F.max("modified_at").alias("modified_at"))

@@ -39,7 +39,7 @@ class Models:
             self.equity_closes = rows
 
     def pin(self, *names: str) -> Self:
-        """Compute the named, independent models once, ahead of a plan that reads them repeatedly."""
+        """Compute the named, independent models once, for plans that read them repeatedly."""
         plans = [self.table(name) for name in names]
         for name, rows in zip(names, concurrently(self.spark, materialize, plans)):
             self.substitute(name, rows)
@@ -101,7 +101,7 @@ class Models:
 
     @cached_property
     def dim_asset(self) -> DataFrame:
-        return dimensions.assets(self.equity_closes, self.stg_ledger_transactions)
+        return dimensions.assets(self.equity_closes, self.raw(schemas.LEDGER))
 
     @cached_property
     def dim_client(self) -> DataFrame:
@@ -109,7 +109,7 @@ class Models:
 
     @cached_property
     def dim_currency(self) -> DataFrame:
-        return dimensions.currencies(self.stg_ledger_transactions, self.stg_exchange_rates)
+        return dimensions.currencies(self.raw(schemas.LEDGER), self.stg_exchange_rates)
 
     @cached_property
     def dim_date(self) -> DataFrame:

@@ -66,10 +66,10 @@ def clients(register: DataFrame) -> DataFrame:
     )
 
 
-def currencies(ledger: DataFrame, exchange_rates: DataFrame) -> DataFrame:
+def currencies(raw_ledger: DataFrame, exchange_rates: DataFrame) -> DataFrame:
     """Every currency code that is traded or quoted, exactly as it is spelled."""
     codes = _members(
-        "currency_code", ledger.select("currency_code"), exchange_rates.select("target_currency")
+        "currency_code", raw_ledger.select("currency"), exchange_rates.select("target_currency")
     )
     return codes.select(F.md5("currency_code").alias("currency_key"), "currency_code")
 

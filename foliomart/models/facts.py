@@ -10,10 +10,11 @@ from pyspark.sql.types import StructType
 
 from foliomart.domain import BUY, EQUITY_SOURCE, METAL_SOURCE, METALS, QUOTE_CURRENCY, SELL
 from foliomart.functions.arithmetic import amount_sum, relative_change, to_places
-from foliomart.functions.keys import composite_key, date_key, key_date, numeric_key
+from foliomart.functions.keys import KEY_DATE, composite_key, date_key, key_date, numeric_key
 from foliomart.models.fx import with_sar_rate
 from foliomart.operators.joins import asof_join, lookup
 from foliomart.operators.rows import filled, keep, latest
+from foliomart.sources.tables import Partitioning
 
 HOLDINGS = """
     holding_key STRING, date_key INT, asset_key STRING, client_key STRING, currency_key STRING,
@@ -33,6 +34,7 @@ SCHEMAS = {
     "fact_market_prices": MARKET_PRICES,
     "fact_daily_portfolio_summary": DAILY_SUMMARY,
 }
+PARTITIONING = Partitioning.by_week(KEY_DATE)
 
 CLIENT_DAY = ("client_key", "date_key")
 

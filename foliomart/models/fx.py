@@ -13,8 +13,10 @@ _RATES_TO_SAR = """
         base_currency = {bridge} AND target_currency = {usd} AS is_bridge
     |> EXTEND max(if(is_bridge, rate, NULL)) OVER (PARTITION BY rate_date) AS bridge_rate
     |> SELECT rate_date, inline(array(
-        (1 AS preference, target_currency AS code, if(base_currency = {usd}, rate, NULL) AS per_usd),
-        (2 AS preference, base_currency AS code, if(is_bridge, 1 / rate, NULL) AS per_usd),
+        (1 AS preference, target_currency AS code,
+            if(base_currency = {usd}, rate, NULL) AS per_usd),
+        (2 AS preference, base_currency AS code,
+            if(is_bridge, 1 / rate, NULL) AS per_usd),
         (3 AS preference, target_currency AS code,
             if(base_currency = {bridge}, rate / bridge_rate, NULL) AS per_usd)))
     |> WHERE per_usd IS NOT NULL

@@ -1,8 +1,8 @@
 """Running calculations over ordered groups that may be too large for one task.
 
-A window hands a whole group to one task. Here the rows are first cut into blocks of similar size
-along the sort order. Windows then run within a block, and one row per block carries the state
-across the cuts.
+A window hands a whole group to one task. Here large groups are first cut into blocks of similar
+size along the sort order. Windows then run within a block, and one row per block carries the state
+across the cuts. An ordinary group is a single block and costs what a plain window would.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,27 +12,45 @@ from pyspark.sql import functions as F
 
 from foliomart.functions.arithmetic import amount_sum, or_zero
 from foliomart.operators.joins import lookup
-from foliomart.operators.scratch import materialize
+from foliomart.operators.scratch import materialize, materialize_sized
+
+LARGE_GROUP_ROWS = 50_000
 
 
 class OrderedGroups:
-    """Groups by non-null ``keys``, each a sequence in ``order``, which must not have ties."""
+    """Groups by non-null ``keys``, each a sequence in ``order``."""
 
     def __init__(self, keys: Sequence[str], order: Sequence[Column | str]):
         self.keys = list(keys)
         self.order = list(order)
 
-    def split(self, rows: DataFrame, blocks: int | None = None) -> DataFrame:
-        """Add the ``block`` column that the other methods need; Spark sizes blocks by default.
+    def large(self, rows: DataFrame, limit: int = LARGE_GROUP_ROWS) -> DataFrame:
+        """The keys of the groups that have more than ``limit`` rows."""
+        sizes = rows.groupBy(*self.keys).count()
+        return materialize_sized(sizes.where(F.col("count") > limit).drop("count"))
+
+    def split(
+        self, rows: DataFrame, large: DataFrame, sums: Sequence[str], blocks: int | None = None
+    ) -> DataFrame:
+        """Add the ``block`` that the other methods need: 0, or from 1 up in the ``large`` groups.
 
-        The cuts come from a sample, so the result is stored: every reader sees the same blocks.
+        No cut can part rows that sort alike, so those that differ only in the ``sums`` columns are
+        merged first. Spark sizes the blocks unless their number is given. It takes the cuts from a
+        sample, so the blocks are stored for every reader to see the same.
         """
         count = [] if blocks is None else [blocks]
-        ranged = rows.repartitionByRange(*count, *self.keys, *self.order)
-        return materialize(ranged.withColumn("block", F.spark_partition_id()))
+        cut = (
+            rows.join(large, self.keys, "left_semi")
+            .groupBy(*(name for name in rows.columns if name not in sums))
+            .agg(*(amount_sum(name).alias(name) for name in sums))
+            .repartitionByRange(*count, *self.keys, *self.order)
+            .withColumn("block", F.spark_partition_id() + 1)
+        )
+        whole = rows.join(large, self.keys, "left_anti").withColumn("block", F.lit(0))
+        return whole if large.isEmpty() else whole.unionByName(materialize(cut))
 
     def running_totals(self, rows: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
-        """For each non-null amount, add its group's sum ``<name>_before`` the row and ``_total``."""
+        """Sum each non-null amount over its group: ``<name>_before`` the row, and ``_total``."""
         rows = rows.withColumns(dict(amounts))
         block = Window.partitionBy(*self.keys, "block")
         so_far = block.orderBy(*self.order).rowsBetween(Window.unboundedPreceding, -1)
@@ -50,7 +68,8 @@ class OrderedGroups:
         group = Window.partitionBy(*self.keys)
         earlier = group.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
         return (
-            rows.groupBy(*self.keys, "block")
+            rows.where("block > 0")
+            .groupBy(*self.keys, "block")
             .agg(*(amount_sum(name).alias(name) for name in names))
             .select(
                 *self.keys,

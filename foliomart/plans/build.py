@@ -144,10 +144,9 @@ def _examine(models: Models, names: Sequence[str], tests: Testing, result: Build
     """Count the models' rows and run their tests. Either yields one row per model or test."""
     if not names:
         return
-    counts = union_all(
-        models.table(name).agg(F.lit(name).alias("model"), F.count("*")) for name in names
-    )
+    labelled = union_all(models.table(name).select(F.lit(name).alias("model")) for name in names)
+    counts = labelled.groupBy("model").count()
     suites = [] if tests is Testing.SKIP else data_tests.outcomes_by_kind(models.table, names)
     counted, *tested = concurrently(models.spark, lambda rows: rows.collect(), [counts, *suites])
-    result.row_counts.update(map(tuple, counted))
+    result.row_counts |= dict.fromkeys(names, 0) | dict(counted)
     result.tests += [Outcome(*row) for rows in tested for row in rows]

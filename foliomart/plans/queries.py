@@ -1,4 +1,4 @@
-"""The warehouse jobs over a folder of input tables, each into a new warehouse in the shared folder."""
+"""The warehouse jobs over a folder of input tables, each into a new scratch warehouse."""
 
 from collections.abc import Iterable
 from uuid import uuid4
@@ -41,7 +41,7 @@ def market_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _new_warehouse(spark, data_dir, [LEDGER, CLIENTS, INSTRUMENTS])
     responses = {feed: read_table(spark, data_dir, name) for feed, name in FEED_TABLES.items()}
     run_market_daily(responses, scratch_path(spark, "landing"), warehouse)
-    return warehouse.table("fact_market_prices")
+    return warehouse.fact_table("fact_market_prices").read()
 
 
 def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

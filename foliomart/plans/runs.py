@@ -24,6 +24,7 @@ from foliomart.plans.warehouse import Warehouse
 from foliomart.quality import ledger_gate, payload_gates
 from foliomart.report.star import NO_SLICERS, Slicers, Star
 from foliomart.report.visuals import PAGES
+from foliomart.sources.files import Folder
 from foliomart.sources.landing import LandingZone
 from foliomart.sources.schemas import CLIENTS, FEED_TABLES, INSTRUMENTS, LEDGER
 
@@ -93,6 +94,7 @@ def refresh_report(warehouse: Warehouse, output: str, slicers: Slicers = NO_SLIC
     All tables are opened before the first visual is computed, so all visuals read the same files.
     """
     spark = warehouse.spark
+    Folder(spark, output).claim()
     tables = dict(zip(PRIMARY_KEYS, concurrently(spark, warehouse.table, PRIMARY_KEYS)))
     star = Star(tables.__getitem__)
 

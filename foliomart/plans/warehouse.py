@@ -15,7 +15,7 @@ _COMPLETE = "_complete"
 
 
 class Warehouse:
-    """The tables below ``root``.
+    """The tables below ``root``, which must be new, empty or a warehouse already.
 
     ``external`` gives the paths of input tables that are read where they are instead. With a
     ``namespace``, builds also publish to the catalog databases ``<namespace>_raw``,
@@ -34,6 +34,7 @@ class Warehouse:
         self.spark = spark
         self.namespace = namespace
         self._folder = Folder(spark, root)
+        self._folder.claim()
         self.root = self._folder.qualified_path
         self._external = dict(external or {})
 
@@ -50,26 +51,27 @@ class Warehouse:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._raw_path(name))
 
     def import_table(self, name: str, rows: DataFrame) -> None:
-        """Replace a register, or start the ledger or a feed from rows that were loaded elsewhere."""
+        """Replace a register, or start the ledger or a feed from rows loaded elsewhere."""
         if name in LOAD_TIMES:
             self.raw_table(name).adopt(rows)
         else:
             rows.write.mode("overwrite").parquet(f"{self.root}/raw/{name}")
 
     def fact_table(self, name: str) -> PartitionedTable:
-        """A stored fact. Partitioning by date serves date slicers and partial updates."""
-        return PartitionedTable(self.spark, self._model_path(name), facts.SCHEMAS[name], "date_key")
+        """A stored fact, as the table that incremental jobs can update."""
+        path = self._model_path(name)
+        return PartitionedTable(self.spark, path, facts.SCHEMAS[name], facts.PARTITIONING)
 
     def has(self, name: str) -> bool:
         """Whether a dimension or fact has been written completely."""
         return self._folder.has(f"analytics/{name}/{_COMPLETE}")
 
     def table(self, name: str) -> DataFrame:
-        """The rows of a stored dimension or fact."""
+        """The rows of a stored dimension or fact; a fact also has its partition column."""
         if not self.has(name):
             raise FileNotFoundError(f"{name} has not been built in {self.root}.")
         if name in facts.SCHEMAS:
-            return self.fact_table(name).read()
+            return self.fact_table(name).scan()
         return self.spark.read.schema(dimensions.SCHEMAS[name]).parquet(self._model_path(name))
 
     def write(self, name: str, rows: DataFrame) -> None:
@@ -100,7 +102,7 @@ class Warehouse:
                 raise ValueError(f"The database {name} belongs to {described['Location']}.")
 
     def publish(self, model: str) -> None:
-        """List a built model in the catalog: staging as a view of its raw table, others as tables."""
+        """List a built model in the catalog: staging as a view, any other as a table."""
         if self.namespace is None:
             return
         name = f"{self.namespace}_{lineage.layer(model)}.{model}"
@@ -111,8 +113,9 @@ class Warehouse:
             self._declare(raw, SCHEMAS[source], self._raw_path(source), every_load)
             self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {staging.VIEWS[model](raw)}")
         elif model in facts.SCHEMAS:
-            by_date = "PARTITIONED BY (date_key)"
-            self._declare(name, facts.SCHEMAS[model], self._model_path(model), by_date)
+            table = self.fact_table(model)
+            layout = f"PARTITIONED BY ({table.partitioning.column})"
+            self._declare(name, table.stored_schema, table.path, layout)
             self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
         else:
             self._declare(name, dimensions.SCHEMAS[model], self._model_path(model))

@@ -67,17 +67,12 @@ def not_null(tables: Tables, suite: Suite = NOT_NULL) -> DataFrame:
     """Per test, the ``checked_rows`` and the ``failures``: rows in which the column is null."""
 
     def counts(model: str) -> DataFrame:
-        rows = F.count("*")
-        results = [
-            F.struct(
-                F.lit(model).alias("model"),
-                F.lit(column).alias("column_name"),
-                rows.alias("checked_rows"),
-                (rows - F.count(column)).alias("failures"),
-            )
+        results = ", ".join(
+            f"('{model}' AS model, '{column}' AS column_name, count(*) AS checked_rows, "
+            f"count(*) - count({column}) AS failures)"
             for column in suite[model]
-        ]
-        return tables(model).agg(F.array(*results).alias("results")).select(F.inline("results"))
+        )
+        return tables(model).selectExpr(f"inline(array({results}))")
 
     return union_all(map(counts, suite))
 
@@ -119,10 +114,10 @@ def relationships(tables: Tables, suite: Suite = FOREIGN_KEYS, **also: Tables) -
 
     def members(state: str, dimension: str) -> DataFrame:
         tests = [number for number, owner in enumerate(owners) if owner == dimension]
-        return states[state](dimension).select(
-            F.explode(F.lit(tests)).alias("test"),
-            _as_text(PRIMARY_KEYS[dimension]).alias("value"),
-            F.lit(True).alias(state),
+        return states[state](dimension).selectExpr(
+            f"explode(array({', '.join(map(str, tests))})) AS test",
+            f"{_as_text(PRIMARY_KEYS[dimension])} AS value",
+            f"true AS {state}",
         )
 
     # Dimension keys are grouped together with the fact's keys, so no join is needed.
@@ -163,10 +158,8 @@ def _tests(suite: Suite) -> list[tuple[str, str]]:
     return [(model, column) for model, columns in suite.items() for column in columns]
 
 
-def _as_text(column_name: str) -> Column:
-    if "," in column_name:
-        return F.to_json(F.struct(*column_name.split(",")))
-    return F.col(column_name).cast("string")
+def _as_text(column_name: str) -> str:
+    return f"to_json(struct({column_name}))" if "," in column_name else f"string({column_name})"
 
 
 def _values(tables: Tables, suite: Suite) -> DataFrame:
@@ -174,13 +167,11 @@ def _values(tables: Tables, suite: Suite) -> DataFrame:
     tests = _tests(suite)
 
     def stacked(model: str, columns: Iterable[str]) -> DataFrame:
-        cells = [
-            F.struct(
-                F.lit(tests.index((model, column))).alias("test"), _as_text(column).alias("value")
-            )
+        cells = ", ".join(
+            f"({tests.index((model, column))} AS test, {_as_text(column)} AS value)"
             for column in columns
-        ]
-        return tables(model).select(F.inline(F.array(*cells)))
+        )
+        return tables(model).selectExpr(f"inline(array({cells}))")
 
     return union_all(stacked(*entry) for entry in suite.items()).where("value IS NOT NULL")
 

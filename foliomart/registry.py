@@ -9,7 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 type Query = Callable[[SparkSession, str], DataFrame]
 
-PACKAGES = ("plans", "ingest", "models", "quality", "report", "incremental", "streaming", "analytics")
+PACKAGES = (
+    "plans",
+    "ingest",
+    "models",
+    "quality",
+    "report",
+    "incremental",
+    "streaming",
+    "analytics",
+)
 
 
 def queries_of(module: ModuleType) -> dict[str, Query]:

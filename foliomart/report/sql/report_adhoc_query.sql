@@ -22,7 +22,8 @@ WITH trading AS (
 ), quantities AS (
     SELECT ticker, day, sum(signed_quantity) AS quantity
     FROM valued_trades
-    JOIN (SELECT max(full_date) AS day FROM dim_date GROUP BY year, month) ON transaction_date <= day
+    JOIN (SELECT max(full_date) AS day FROM dim_date GROUP BY year, month)
+        ON transaction_date <= day
     GROUP BY ALL
 ), held AS (
     SELECT last_day(day) AS period, sector, sum(quantity::DOUBLE * price_sar) AS holdings_value_sar

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliomart.functions.keys import date_key_of, key_date
+from foliomart.functions.times import date_literal
 from foliomart.models import dimensions
 from foliomart.models.catalog import Models
 from foliomart.models.lineage import FOREIGN_KEYS, KEY_OWNERS
@@ -111,8 +112,12 @@ class Star:
         return self._sliced(self._tables("dim_date"), slicers.without(others))
 
     def _sliced(self, rows: DataFrame, slicers: Slicers) -> DataFrame:
-        """Slicers reach the scan of a stored table, where they prune its date partitions."""
+        """Slicers reach the scan of a stored table, where they skip other weeks' files."""
         if not (conditions := slicers.conditions()):
             return rows
+        if "week" in rows.columns and slicers.start is not None:
+            conditions.append(F.col("week") >= F.trunc(date_literal(slicers.start), "week"))
+        if "week" in rows.columns and slicers.end is not None:
+            conditions.append(F.col("week") <= date_literal(slicers.end))
         condition = reduce(and_, conditions)
         return rows.where(condition) if self._is_stored else keep(rows, condition)

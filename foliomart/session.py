@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where a join's smaller side fits in memory partition by partition, do not sort the larger one.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A JSON member that is named twice keeps its last value instead of voiding the document.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # One build compiles several hundred stages, most of which the next job needs again.

@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_OWNER_MARK = "_foliomart"
+
 
 class Folder:
     """A folder that need not exist yet."""
@@ -24,9 +26,13 @@ class Folder:
         """The absolute path with its scheme, as Spark reports it."""
         return self._files.makeQualified(self._root).toString()
 
-    def create(self) -> None:
-        """Make the folder exist."""
-        self._files.mkdirs(self._root)
+    def claim(self) -> None:
+        """Create the folder for jobs to replace tables in. One with other content is refused."""
+        if self.has(_OWNER_MARK):
+            return
+        if self.names():
+            raise FileExistsError(f"{self.path} holds files that foliomart did not write.")
+        self.write_text(_OWNER_MARK)
 
     def has(self, name: str = "") -> bool:
         """Whether the named entry exists; without a name, whether the folder does."""

@@ -62,7 +62,7 @@ class Delivery:
 
     def documents(self) -> DataFrame:
         """Each file as one ``raw`` text."""
-        return self._files.select("uri", *FILE_VERSION, F.col("content").cast("string").alias("raw"))
+        return self._files.selectExpr("uri", *FILE_VERSION, "string(content) AS raw")
 
     def lines(self) -> DataFrame:
         """Each line with its ``line_no``. The files are read once, so later overwrites are unseen.
@@ -82,7 +82,7 @@ class Delivery:
         )
         so_far = Window.partitionBy("uri").orderBy("split_start")
         earlier_lines = F.sum("lines").over(so_far) - F.col("lines")
-        # A file that was overwritten since it was listed drops out here and waits for the next load.
+        # A file overwritten since it was listed drops out here and waits for the next load.
         splits = materialize_sized(
             lines.groupBy(split)
             .agg(F.min("position").alias("first"), F.count("*").alias("lines"))

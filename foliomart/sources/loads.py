@@ -81,7 +81,7 @@ class RawTable:
             self.append(rows, files)
 
     def unseen(self, versions: DataFrame) -> DataFrame:
-        """The versions not yet dealt with, told apart by ``uri`` or ``content_md5`` too if given."""
+        """The versions not yet dealt with, also by ``uri`` or ``content_md5`` if they have it."""
         history = self.history()
         if self._retry_refused_before is not None:
             is_recent = F.col("loaded_at") >= time_literal(self._retry_refused_before)
@@ -100,7 +100,7 @@ class RawTable:
         return versions.join(seen, same, "left_anti")
 
     def deliveries(self, zone: LandingZone, files_per_load: int) -> Iterator[Delivery]:
-        """All unseen files of a zone, oldest first. Load each delivery before asking for the next."""
+        """All unseen files of a zone, oldest first. Load each delivery before taking the next."""
         while True:
             files = zone.files()
             versions = (

@@ -4,7 +4,8 @@ from collections.abc import Callable
 from datetime import datetime
 from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foliomart.functions.times import within
 from foliomart.sources.schemas import LOAD_TIMES, SCHEMAS
@@ -27,12 +28,19 @@ def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     return cache(partial(read_table, spark, data_dir))
 
 
+def arrival_time(name: str, rows: DataFrame) -> Column:
+    """When each row entered the named raw table. A warehouse stamps documents a second time."""
+    return F.coalesce(*(time for time in ("stored_at", LOAD_TIMES[name]) if time in rows.columns))
+
+
 def loaded_between(tables: Tables, since: datetime | None, before: datetime | None) -> Tables:
-    """The tables with only the rows loaded in a period. Registers have no load time and stay whole."""
+    """The tables with only the rows loaded in a period. The registers stay whole."""
 
     def table(name: str) -> DataFrame:
         rows = tables(name)
-        return rows.where(within(LOAD_TIMES[name], since, before)) if name in LOAD_TIMES else rows
+        if name not in LOAD_TIMES:
+            return rows
+        return rows.where(within(arrival_time(name, rows), since, before))
 
     return table
 

@@ -9,6 +9,8 @@ Only one job may write to a table at a time.
 
 import json
 from collections.abc import Callable, Collection
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,14 +26,39 @@ _APPLIED = "_journal/applied"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """A partition column and the SQL ``expression`` over a table's own columns that gives it."""
+
+    column: str
+    expression: str
+    kind: str = "DATE"
+
+    @classmethod
+    def by_date(cls, column: str) -> Self:
+        """One partition per value of a date column."""
+        return cls(column, column)
+
+    @classmethod
+    def by_week(cls, day: str) -> Self:
+        """One partition per ``week``, named after its Monday.
+
+        Trades are booked up to weeks late, so a load touches a run of recent days in any case.
+        Weeks rewrite little more than days would, with a seventh of the files.
+        """
+        return cls("week", f"trunc({day}, 'week')")
+
+
 class PartitionedTable:
-    """A table with one partition column, which should have few values, such as a date."""
+    """A table of the given ``schema``. Its partitions should be few enough to list, like dates."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: Partitioning):
         self.spark = spark
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
-        self.partition_by = partition_by
+        self.partitioning = partitioning
+        extra = f", {partitioning.column} {partitioning.kind}"
+        self.stored_schema = schema if partitioning.column in self.columns else schema + extra
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
@@ -39,22 +66,27 @@ class PartitionedTable:
         """Whether no partition has been written yet."""
         return not self._folder.names()
 
-    def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The table, or only the given partitions of it."""
+    def scan(self) -> DataFrame:
+        """The table together with its partition column, by which a filter can skip partitions."""
         if self.is_empty():
-            return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self.path).select(self.columns)
-        return rows if partitions is None else rows.where(self.is_in(partitions))
+            return no_rows(self.spark, self.stored_schema)
+        return self.spark.read.schema(self.stored_schema).parquet(self.path)
+
+    def read(self, partitions: Collection | None = None) -> DataFrame:
+        """The table, or only the given partitions of it, of which null can be one."""
+        rows = self.scan()
+        if partitions is not None:
+            rows = rows.where(_is_in(F.col(self.partitioning.column), partitions))
+        return rows.selectExpr(*self.columns)
 
-    def is_in(self, partitions: Collection) -> Column:
-        """Whether a row belongs to one of the partitions, of which null can be one."""
-        column = F.col(self.partition_by)
-        listed = column.isin([value for value in partitions if value is not None])
-        return listed | column.isNull() if None in partitions else listed
+    def falls_into(self, partitions: Collection) -> Column:
+        """Whether a row that has not been stored yet belongs to one of the partitions."""
+        return _is_in(F.expr(self.partitioning.expression), partitions)
 
     def partitions_of(self, rows: DataFrame) -> set:
         """The partitions into which ``rows`` fall."""
-        return {value for (value,) in rows.select(self.partition_by).distinct().collect()}
+        values = rows.selectExpr(self.partitioning.expression).distinct()
+        return {value for (value,) in values.collect()}
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, which also starts its journal afresh."""
@@ -102,7 +134,7 @@ class PartitionedTable:
         if self.has_applied(step):
             return
         with self._folder.staging() as staging:
-            rows.select(self.columns).write.parquet(f"{self.path}/{staging}")
+            rows.selectExpr(*self.columns).write.parquet(f"{self.path}/{staging}")
             names = [_NULL_PARTITION if value is None else str(value) for value in emptied]
             note = json.dumps({"staging": staging, "emptied": names})
             self._folder.write_text(f"{_STAGED}/{step}", note)
@@ -117,11 +149,20 @@ class PartitionedTable:
         staged = self.spark.read.schema(self.schema).parquet(f"{self.path}/{note['staging']}")
         self.overwrite_partitions(staged)
         for name in note["emptied"]:
-            nothing = staged.drop(self.partition_by).limit(0)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partition_by}={name}")
+            column = self.partitioning.column
+            nothing = staged.drop(column).limit(0)
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{column}={name}")
         self._folder.move(f"{_STAGED}/{step}", f"{_APPLIED}/{step}")
 
     def _write(self, rows: DataFrame, mode: str, scope: str) -> None:
-        writer = cluster_by(rows.select(self.columns), self.partition_by).write
-        writer.mode(mode).option("partitionOverwriteMode", scope)
-        writer.partitionBy(self.partition_by).parquet(self.path)
+        column = self.partitioning.column
+        placed = rows.selectExpr(*self.columns).withColumn(
+            column, F.expr(self.partitioning.expression)
+        )
+        writer = cluster_by(placed, column).write.option("partitionOverwriteMode", scope)
+        writer.parquet(self.path, mode=mode, partitionBy=column)
+
+
+def _is_in(value: Column, values: Collection) -> Column:
+    listed = value.isin([str(each) for each in values if each is not None])
+    return listed | value.isNull() if None in values else listed

@@ -1,8 +1,8 @@
 """Independent statements of what the queries return, in DuckDB's SQL, for the tests.
 
 Each package keeps them in its ``sql`` folder, one ``SELECT`` per file. A statement may read another
-by its file name, as if that were a table. ``FROM model{table: other}`` reads a statement as it would
-be if an input table held the rows of another statement; several such pairs are separated by commas.
+by its file name, as if that were a table. ``FROM model{table: other, ...}`` reads a statement as it
+would be if an input table held the rows of another statement.
 """
 
 import re

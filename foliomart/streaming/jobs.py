@@ -10,9 +10,9 @@ from foliomart.functions.times import interval_start
 from foliomart.ingest.ledger import with_fields
 from foliomart.models import facts, staging
 from foliomart.operators.rows import filled, keep, latest
-from foliomart.operators.scratch import materialize
+from foliomart.operators.scratch import materialize, materialize_sized
 from foliomart.sources.schemas import FILE_VERSION
-from foliomart.sources.tables import PartitionedTable
+from foliomart.sources.tables import PartitionedTable, Partitioning
 from foliomart.streaming.sinks import StreamJob, appending, updating
 
 _POSITION_DAY = ("client_id", "transaction_date", "ticker")
@@ -22,15 +22,14 @@ _POSITIONS = """
     total_fees DECIMAL(38,4)"""
 _BARS = """
     ticker STRING, trade_date DATE, open_price DOUBLE, high_price DOUBLE, low_price DOUBLE,
-    close_price DOUBLE, volume BIGINT, file_name STRING, loaded_at TIMESTAMP_NTZ, month DATE"""
+    close_price DOUBLE, volume BIGINT, file_name STRING, loaded_at TIMESTAMP_NTZ"""
 _DISTINCT_TRADES = """
     transaction_id STRING, transaction_type STRING, ticker STRING, currency_code STRING,
     quantity DECIMAL(38,4), price DECIMAL(38,4), transaction_ts TIMESTAMP_NTZ,
-    transaction_date DATE"""
+    interval_start TIMESTAMP_NTZ"""
 _INTERVALS = """
     interval_start TIMESTAMP_NTZ, ticker STRING, currency_code STRING, trades BIGINT,
-    buy_quantity DECIMAL(38,4), sell_quantity DECIMAL(38,4), average_price DOUBLE,
-    transaction_date DATE"""
+    buy_quantity DECIMAL(38,4), sell_quantity DECIMAL(38,4), average_price DOUBLE"""
 
 
 def ingest_ledger_lines(lines: DataFrame, target: str) -> StreamJob:
@@ -53,8 +52,9 @@ def enrich_holdings(
     raw_ledger: DataFrame, rates: DataFrame, clients: DataFrame, target: str
 ) -> StreamJob:
     """Append each arriving ledger row to a holdings fact, at the rate of its own trade date."""
-    trades = facts.with_holding_keys(facts.valued_trades(staging.ledger(raw_ledger), rates), clients)
-    return appending(facts.published(trades, facts.HOLDINGS), target)
+    trades = facts.valued_trades(staging.ledger(raw_ledger), rates)
+    holdings = facts.published(facts.with_holding_keys(trades, clients), facts.HOLDINGS)
+    return appending(holdings, target)
 
 
 def daily_positions(raw_ledger: DataFrame, rates: DataFrame, target: str) -> StreamJob:
@@ -80,18 +80,14 @@ def daily_positions(raw_ledger: DataFrame, rates: DataFrame, target: str) -> Str
 
 
 def equity_bars(responses: DataFrame, target: str) -> StreamJob:
-    """Upsert the bars of arriving documents; a bar never replaces one that outranks it.
-
-    A document reaches back about five months, so the table is partitioned by month and not by day.
-    """
-    table = _table(responses, f"{target}/table", _BARS, "month")
+    """Upsert the bars of arriving documents; a bar never replaces one that outranks it."""
+    table = _table(responses, f"{target}/table", _BARS, "trade_date")
 
     def best(stored: DataFrame, new: DataFrame) -> DataFrame:
         return latest(stored.unionByName(new), staging.BAR_KEY, staging.BAR_RANKING)
 
     def apply(step: str, batch: DataFrame) -> None:
-        bars = staging.equity_bars(batch).withColumn("month", F.trunc("trade_date", "month"))
-        table.merge(step, bars, best)
+        table.merge(step, staging.equity_bars(batch), best)
 
     return updating(responses, target, table, apply)
 
@@ -99,11 +95,11 @@ def equity_bars(responses: DataFrame, target: str) -> StreamJob:
 def interval_activity(raw_ledger: DataFrame, target: str) -> StreamJob:
     """Keep trade counts, quantities and average prices per ledger interval and asset.
 
-    A line can be resent at any time, so the trades seen are kept by day, and the days that a batch
+    A line can be resent at any time, so the trades seen are kept, and the intervals that a batch
     touches are totalled afresh from their distinct trades. A replayed batch is just more resends.
     """
-    seen = _table(raw_ledger, f"{target}/trades", _DISTINCT_TRADES, "transaction_date")
-    table = _table(raw_ledger, f"{target}/table", _INTERVALS, "transaction_date")
+    seen = _table(raw_ledger, f"{target}/trades", _DISTINCT_TRADES, "date(interval_start)")
+    table = _table(raw_ledger, f"{target}/table", _INTERVALS, "date(interval_start)")
     is_complete = (
         F.col("transaction_type").isin(BUY, SELL)
         & (F.col("quantity") > 0)
@@ -111,10 +107,20 @@ def interval_activity(raw_ledger: DataFrame, target: str) -> StreamJob:
         & filled("transaction_id", "ticker", "currency_code", "transaction_ts")
     )
 
-    def apply(_: str, batch: DataFrame) -> None:
-        trades = materialize(keep(staging.ledger(batch), is_complete).select(seen.columns))
+    def apply(step: str, batch: DataFrame) -> None:
+        if table.has_applied(step):
+            return
+        trades = materialize(
+            keep(staging.ledger(batch), is_complete)
+            .withColumn("interval_start", interval_start(F.col("transaction_ts")))
+            .select(seen.columns)
+        )
+        intervals = materialize_sized(trades.select("interval_start").distinct())
+        weeks = seen.partitions_of(intervals)
+        earlier = seen.read(weeks).join(intervals, "interval_start", "left_semi")
+        untouched = table.read(weeks).join(intervals, "interval_start", "left_anti")
         seen.append(trades)
-        table.overwrite_partitions(_interval_totals(seen.read(seen.partitions_of(trades))))
+        table.replace(step, untouched.unionByName(_interval_totals(earlier.unionByName(trades))))
 
     return updating(raw_ledger, target, table, apply)
 
@@ -124,8 +130,7 @@ def _interval_totals(trades: DataFrame) -> DataFrame:
     turnover = F.sum(quantity.cast("double") * F.col("price").cast("double"))
     return (
         trades.distinct()
-        .withColumn("interval_start", interval_start(F.col("transaction_ts")))
-        .groupBy("transaction_date", "interval_start", "ticker", "currency_code")
+        .groupBy("interval_start", "ticker", "currency_code")
         .agg(
             F.count("*").alias("trades"),
             amount_sum(or_zero(F.when(is_purchase, quantity))).alias("buy_quantity"),
@@ -135,5 +140,5 @@ def _interval_totals(trades: DataFrame) -> DataFrame:
     )
 
 
-def _table(stream: DataFrame, path: str, schema: str, partition_by: str) -> PartitionedTable:
-    return PartitionedTable(stream.sparkSession, path, schema, partition_by)
+def _table(stream: DataFrame, path: str, schema: str, day: str) -> PartitionedTable:
+    return PartitionedTable(stream.sparkSession, path, schema, Partitioning.by_week(day))

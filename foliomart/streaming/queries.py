@@ -46,7 +46,7 @@ def stream_equity_price_upsert(
     """The current daily bar of each ticker, in whatever order the documents arrived."""
     responses = stream_table(spark, data_dir, EQUITY_PRICES)
     target = target or scratch_path(spark, "stream")
-    return jobs.equity_bars(responses, target).catch_up().drop("month")
+    return jobs.equity_bars(responses, target).catch_up()
 
 
 def stream_interval_activity(
@@ -55,4 +55,4 @@ def stream_interval_activity(
     """Trading per 45-minute interval and asset, with resent lines counted once."""
     ledger = stream_table(spark, data_dir, LEDGER)
     target = target or scratch_path(spark, "stream")
-    return jobs.interval_activity(ledger, target).catch_up().drop("transaction_date")
+    return jobs.interval_activity(ledger, target).catch_up()

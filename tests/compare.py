@@ -11,7 +11,7 @@ from foliomart.report.visuals import PAGES
 from foliomart.sources.raw import table_path
 from foliomart.sources.schemas import SCHEMAS
 
-# The daily summary rounds these columns, and two engines may round a tie in different directions.
+# These summary columns keep a fixed number of decimals, and two engines may break a tie either way.
 ROUNDED = {
     "total_investment": 1.1e-4,
     "portfolio_value_sar": 1.1e-4,

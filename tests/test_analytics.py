@@ -61,7 +61,7 @@ def positions():
 
 
 @pytest.fixture(scope="module")
-def position_trades(spark, positions):
+def lots(spark, positions):
     """Every trade is booked as two identical halves. All have the same time; the last has no id."""
     ledger = [
         trade(
@@ -74,10 +74,13 @@ def position_trades(spark, positions):
         for client, history in positions.items()
         for number, (quantity, price) in enumerate(history, start=1)
     ]
-    return models_with(spark, ledger * 2).trades
+    models = models_with(spark, ledger * 2)
+    split = cost_basis.lots(models.stg_ledger_transactions, models.sar_rates, limit=20, blocks=9)
+    assert split.select("block").distinct().count() == 10
+    return split
 
 
-def test_fifo_equals_matching_half_unit_by_half_unit(positions, position_trades):
+def test_fifo_equals_matching_half_unit_by_half_unit(positions, lots):
     expected = []
     for client, history in positions.items():
         bought, sold = [], []
@@ -87,11 +90,11 @@ def test_fifo_equals_matching_half_unit_by_half_unit(positions, position_trades)
         proceeds, cost = math.fsum(sold[:matched]), math.fsum(bought[:matched])
         left = math.fsum(bought[matched:]) - math.fsum(sold[matched:])
         expected.append((client, Decimal(matched) / 2, proceeds, cost, proceeds - cost, left))
-    result = cost_basis.fifo_pnl(position_trades, blocks=9).drop("ticker", "open_quantity")
+    result = cost_basis.fifo_pnl(lots).drop("ticker", "open_quantity")
     assert_same_rows(tuples(result), expected, result.columns, DIFFERENCES)
 
 
-def test_average_cost_equals_carrying_it_trade_by_trade(positions, position_trades):
+def test_average_cost_equals_carrying_it_trade_by_trade(positions, lots):
     expected = []
     for client, history in positions.items():
         held, average = Decimal(0), None
@@ -103,16 +106,16 @@ def test_average_cost_equals_carrying_it_trade_by_trade(positions, position_trad
                 average = unit if after else None
             held = after
         expected.append((client, "AAPL", 2 * len(history), held, average))
-    assert_same_rows(tuples(cost_basis.average_cost(position_trades, blocks=9)), expected)
+    assert_same_rows(tuples(cost_basis.average_cost(lots)), expected)
 
 
 def test_the_money_weighted_return_is_a_root(spark):
     chance = random.Random(3)
-    flows = {
-        f"c{n}": [(chance.randrange(90), chance.randint(-9, 20), chance.randint(60, 160))
-                  for _ in range(1 + n % 6)]
-        for n in range(40)
-    }
+
+    def random_flow():
+        return chance.randrange(90), chance.randint(-9, 20), chance.randint(60, 160)
+
+    flows = {f"c{n}": [random_flow() for _ in range(1 + n % 6)] for n in range(40)}
     flows |= {"today": [(90, 1, 100)], "windfall": [(0, 1, 1)]}
     ledger = [
         trade(day(number), client_id=client, quantity=str(quantity), price=str(price))
@@ -121,7 +124,8 @@ def test_the_money_weighted_return_is_a_root(spark):
     ]
     models = models_with(spark, [*ledger, trade(ticker="UNPRICED")], AAPL={day(90): 121.5})
     closes = prices.closing_prices(models.quotes)
-    rows = performance.money_weighted_returns(models.trades, closes, models.valuation_date).collect()
+    returns = performance.money_weighted_returns(models.trades, closes, models.valuation_date)
+    rows = returns.collect()
 
     def surplus(client, rate):
         period = max(90 - number for number, _, _ in flows[client])
@@ -130,7 +134,9 @@ def test_the_money_weighted_return_is_a_root(spark):
     assert {row.client_id for row in rows} == set(flows)
     for client, period, _, _, solved, rate in rows:
         assert solved == (period > 0 and surplus(client, -0.99) * surplus(client, 10) < 0)
-        assert surplus(client, rate - 1e-9) * surplus(client, rate + 1e-9) < 0 if solved else rate is None
+        assert (rate is not None) == solved
+        if solved:
+            assert surplus(client, rate - 1e-9) * surplus(client, rate + 1e-9) < 0
     assert 20 < sum(row.solved for row in rows) < len(rows)
 
 

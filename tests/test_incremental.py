@@ -36,13 +36,13 @@ def test_a_late_trade_changes_its_own_day_and_the_next_return(spark, tmp_path):
     ).pin("keyed_trades", "quotes")
     summary = IncrementalSummary(spark, str(tmp_path))
     summary.advance(models, FEBRUARY)
-    unaffected = set(tmp_path.glob("date_key=20240125/*"))
+    unaffected = set(tmp_path.glob("week=2024-01-22/*"))
     with stopping_after_the_write():
         summary.advance(models, MARCH)
     for before in (MARCH, FEBRUARY):
         summary.advance(models, before)
     assert_same_tables(summary.table.read(), models.fact_daily_portfolio_summary)
-    assert set(tmp_path.glob("date_key=20240125/*")) == unaffected != set()
+    assert set(tmp_path.glob("week=2024-01-22/*")) == unaffected != set()
 
 
 def test_repricing_follows_added_corrected_and_withdrawn_rates(spark, tmp_path):
@@ -51,8 +51,9 @@ def test_repricing_follows_added_corrected_and_withdrawn_rates(spark, tmp_path):
     early = [fx(f"2024-01-{day}", day / 5) for day in (10, 15, 20, 25)]
     late = [fx("2024-01-01", 1.0, LATE), fx("2024-01-15", 9.0, LATE), fx("2024-01-25", None, LATE)]
     old = models_of(spark, ledger_transactions_raw=ledger, fx_rates_raw=early)
-    new = models_of(spark, ledger_transactions_raw=ledger, fx_rates_raw=early + late).pin("sar_rates")
-    holdings = PartitionedTable(spark, str(tmp_path / "holdings"), facts.HOLDINGS, "date_key")
+    new = models_of(spark, ledger_transactions_raw=ledger, fx_rates_raw=early + late)
+    new.pin("sar_rates")
+    holdings = PartitionedTable(spark, str(tmp_path / "fact"), facts.HOLDINGS, facts.PARTITIONING)
     holdings.overwrite(old.fact_holdings)
     with stopping_after_the_write():
         reprice_holdings(holdings, new.sar_rates, "late")
@@ -110,7 +111,7 @@ def test_corrections_replace_and_count_earlier_copies(spark, tmp_path):
     with stopping_after_the_write():
         transactions.advance(raw, MARCH)
     transactions.advance(raw, MARCH)
-    current = transactions.read().select("transaction_id", "fees", "copies", "amended")
+    current = transactions.table.read().select("transaction_id", "fees", "copies", "amended")
     assert sorted(tuples(current)) == [
         (trade()["transaction_id"], None, 2, True),
         ("resent", 1, 2, False),

@@ -100,7 +100,8 @@ def test_a_file_list_limits_the_load_and_fail_fast_stops_it(spark, root, zone, t
     with pytest.raises(RefusedFilesError, match="bad.csv: malformed"):
         ledger.load_ledger_files(zone, table, fail_fast=True)
     assert table.last_load() == 0
-    ledger.load_ledger_files(LandingZone(spark, str(root), names=["a[1].csv"]), table, fail_fast=True)
+    only_one = LandingZone(spark, str(root), names=["a[1].csv"])
+    ledger.load_ledger_files(only_one, table, fail_fast=True)
     assert loaded_ids(table) == ["a"]
 
 
@@ -175,5 +176,6 @@ def test_rebasing_keeps_other_members_and_is_stable(spark):
     original = fx("2024-01-10", base="EUR", rates=quoted, note={"list": [1, None]}, nothing=None)
     once = rebase_to_usd(frame(spark, schemas.FX_RATES, [original]))
     rates = {"USD": 1, "SAR": 3.75, "GBP": 0.8, "CHF": 0.8}
-    assert json.loads(once.first().raw) == json.loads(original["raw"]) | {"base": "USD", "rates": rates}
+    expected = json.loads(original["raw"]) | {"base": "USD", "rates": rates}
+    assert json.loads(once.first().raw) == expected
     assert rebase_to_usd(once).first().raw == once.first().raw

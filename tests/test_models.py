@@ -32,8 +32,8 @@ def test_trades_take_the_latest_rate_that_still_stands(spark):
         fx("2024-01-14", 7.0, loaded="2024-02-01", success=False),
     ]
     ledger = [trade(day) for day in ("2024-01-09", "2024-01-10", "2024-01-13", "2030-06-01")]
-    holdings = models_of(spark, fx_rates_raw=responses, ledger_transactions_raw=ledger).fact_holdings
-    assert dict(tuples(holdings.select("date_key", "value_sar"))) == {
+    models = models_of(spark, fx_rates_raw=responses, ledger_transactions_raw=ledger)
+    assert dict(tuples(models.fact_holdings.select("date_key", "value_sar"))) == {
         20240109: None,
         20240110: 4000.0,
         20240113: 4000.0,

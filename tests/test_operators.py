@@ -49,7 +49,8 @@ def test_asof_join_matches_a_search_per_row(spark):
     rows = [(key, day) for key in [*keys, "unknown"] for day in days] * 2
 
     def search(key, day):
-        earlier = [(d, n) for k, d, n in history if None not in (k, d, day) and k == key and d <= day]
+        known = [(since, n) for k, since, n in history if k == key and None not in (k, since, day)]
+        earlier = [(since, n) for since, n in known if since <= day]
         return max(earlier, default=(None, None))[1]
 
     joined = asof_join(
@@ -86,7 +87,7 @@ def test_null_keys_match_only_on_request(spark):
 
 
 def test_latest_lets_nulls_lose_and_treats_null_as_a_key(spark):
-    versions = [("a", 1, 9), ("a", 2, None), ("a", 2, 1), ("a", None, 5), (None, 1, 1), (None, 1, 1)]
+    versions = [("a", 1, 9), ("a", 2, None), ("a", 2, 1), ("a", None, 5), (None, 1, 1)] * 2
     rows = literal_rows(spark, versions, "key STRING, time INT, n INT")
     assert_same_rows(tuples(latest(rows, ["key"], ["time", "n"])), [("a", 2, 1), (None, 1, 1)])
 
@@ -114,13 +115,14 @@ def test_a_group_is_split_and_still_totalled_in_order(spark):
     amounts = [n * 7 % 11 - 5 for n in range(300)]
     rows = [("hot", n, amount) for n, amount in enumerate(amounts)] + [("cold", 0, 3)]
     groups = OrderedGroups(["key"], ["n"])
-    blocks = groups.split(literal_rows(spark, rows, "key STRING, n INT, x INT"), blocks=6)
+    table = literal_rows(spark, rows, "key STRING, n INT, x INT")
+    blocks = groups.split(table, groups.large(table, limit=100), sums=["x"], blocks=6)
     assert max(size for _, size in tuples(blocks.groupBy("block").count())) < 100
 
-    totals = groups.running_totals(blocks, {"y": F.col("x")}).select("key", "n", "y_before", "y_total")
+    totals = groups.running_totals(blocks, {"y": F.col("x")})
     before = list(accumulate(amounts, initial=0))
     expected = [("hot", n, before[n], before[-1]) for n in range(300)] + [("cold", 0, 0, 3)]
-    assert_same_rows(tuples(totals), expected)
+    assert_same_rows(tuples(totals.select("key", "n", "y_before", "y_total")), expected)
 
 
 @pytest.mark.parametrize("store", [materialize, materialize_sized])

@@ -50,7 +50,8 @@ def test_each_line_gets_its_first_fault(spark):
         csv_line(quantity="1e30", price="1e30"): "total_mismatch",
     }
     checked = ledger_gate.check_lines(*ledger_inputs(spark, landed("a.csv", "2024-01-10", *faults)))
-    assert_same_rows(tuples(checked.where("line_no > 1").select("csv_line", "reason")), faults.items())
+    found = checked.where("line_no > 1").select("csv_line", "reason")
+    assert_same_rows(tuples(found), faults.items())
 
 
 def test_each_version_of_a_file_is_judged_alone(spark):

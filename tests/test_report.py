@@ -57,13 +57,15 @@ def test_the_exposure_share_ignores_the_currency_slicer_but_no_other(star):
 def test_the_index_starts_on_the_first_priced_date_of_the_range(star):
     apple = {"ticker": ["AAPL"], "source_name": []}
     assert_answer(star, "price_index", ["month"], [(1, 100.0), (2, 137.5)], values=apple)
-    assert_answer(star, "price_index", ["month"], [(2, 110.0)], values=apple, start=date(2024, 2, 1))
+    february = date(2024, 2, 1)
+    assert_answer(star, "price_index", ["month"], [(2, 110.0)], values=apple, start=february)
 
 
 def test_holdings_count_trades_and_prices_from_before_the_range(star):
     assert_answer(star, "holdings_value_sar", ["month"], [(1, 5600.0), (2, 5200.0)])
     range_ = {"start": date(2024, 2, 5), "end": date(2024, 2, 15)}
-    assert_answer(star, "holdings_value_sar", ["ticker"], [("AAPL", 3000.0), ("XPT", 1600.0)], **range_)
+    values = [("AAPL", 3000.0), ("XPT", 1600.0)]
+    assert_answer(star, "holdings_value_sar", ["ticker"], values, **range_)
 
 
 def test_holdings_in_any_currency_are_priced_from_the_dollar_feeds(star):

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrame
 
+from foliomart.cli import main
 from foliomart.sources import schemas
 from foliomart.sources.tables import PartitionedTable
 from foliomart.specs import Specs
@@ -64,6 +65,6 @@ def test_a_restarted_stream_loses_and_doubles_nothing(spark, tmp_path, query, up
 
 def test_malformed_lines_are_kept_in_quarantine(spark, tmp_path):
     add_rows(tmp_path, schemas.LEDGER_LINES, FIRST[schemas.LEDGER_LINES])
-    queries.stream_ledger_ingest(spark, str(tmp_path), str(tmp_path / "target"))
+    main(["stream", "stream_ledger_ingest", str(tmp_path), str(tmp_path / "target")])
     quarantined = spark.read.parquet(str(tmp_path / "target" / "table")).where("quarantined = true")
     assert tuples(quarantined.select("line_no", "csv_line")) == [(3, "made-up, cut-off line")]

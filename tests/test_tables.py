@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from foliomart.operators.rows import literal_rows
 from foliomart.sources.files import Folder
-from foliomart.sources.tables import PartitionedTable
+from foliomart.sources.tables import PartitionedTable, Partitioning
 from tests.compare import tuples
 from tests.crashes import crash
 
@@ -19,7 +19,7 @@ def add(table: PartitionedTable, step: str, counts: dict) -> None:
 
 @pytest.fixture
 def table(spark, tmp_path) -> PartitionedTable:
-    counts = PartitionedTable(spark, str(tmp_path), SCHEMA, "day")
+    counts = PartitionedTable(spark, str(tmp_path), SCHEMA, Partitioning("day", "day"))
     add(counts, "first", {1: 10, 2: 20, None: 30})
     return counts
 

@@ -1,16 +1,19 @@
 """Builds and recurring runs, driven through the command line as a scheduler would."""
 
 import shutil
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from foliomart.cli import main
+from foliomart.ingest.documents import load_documents
 from foliomart.models import lineage
 from foliomart.models.catalog import Models
 from foliomart.plans import build, runs
+from foliomart.plans.updates import UPDATES
 from foliomart.plans.warehouse import Warehouse
-from foliomart.report.star import Star
+from foliomart.report.star import Slicers, Star
 from foliomart.report.visuals import PAGES
 from foliomart.sources import schemas
 from foliomart.sources.loads import RawTable
@@ -75,7 +78,8 @@ def warehouse(spark, root) -> Warehouse:
 
 def test_a_build_publishes_views_and_tables_and_logs_its_tests(spark, warehouse):
     for layer, kind in (("staging", "VIEW"), ("analytics", "EXTERNAL")):
-        listed = {table.name: table.tableType for table in spark.catalog.listTables(f"firm_{layer}")}
+        tables = spark.catalog.listTables(f"firm_{layer}")
+        listed = {table.name: table.tableType for table in tables}
         assert listed == {name: kind for name in lineage.INPUTS if lineage.layer(name) == layer}
     joined = spark.sql("""
         SELECT close_price, value_sar
@@ -91,10 +95,25 @@ def test_a_namespace_belongs_to_one_warehouse(root):
         run("--namespace", "firm", "build", root)
 
 
+def test_folders_with_other_content_are_not_written_to(root, tmp_path):
+    drop_file(tmp_path, "notes/analytics/dim_date/mine.txt", "keep this", "2024-01-10")
+    for command in (("build", tmp_path / "notes"), ("report", root, tmp_path / "notes")):
+        with pytest.raises(FileExistsError):
+            run(*command)
+
+
+def test_a_date_slicer_skips_the_partitions_of_other_weeks(warehouse):
+    day = date(2024, 1, 10)
+    rows = Star(warehouse.table).rows("fact_holdings", [], Slicers(day, day))
+    assert "PartitionFilters: [isnotnull(week" in rows._jdf.queryExecution().toString()
+    assert rows.count() == 1
+
+
 def test_a_partial_build_rewrites_only_what_depends_on_its_sources(root):
     before = stored_files(root)
     run("build", root, "--sources", schemas.CLIENTS)
-    assert rewritten(root, before) == {"dim_client", "fact_holdings", "fact_daily_portfolio_summary"}
+    dependents = {"dim_client", "fact_holdings", "fact_daily_portfolio_summary"}
+    assert rewritten(root, before) == dependents
 
 
 def test_a_strict_build_leaves_the_tables_below_a_failure_alone(spark, root, warehouse, capsys):
@@ -151,7 +170,27 @@ def test_the_market_run_loads_accepted_responses_once(root, warehouse, tmp_path)
     assert sorted(tuples(rejected)) == [("equity", "missing_ticker"), ("metals", "not_success")]
 
 
-def test_the_stored_report_equals_the_one_computed_from_raw_tables(spark, root, warehouse, tmp_path):
+def test_updates_take_in_documents_that_are_older_than_the_last_update(spark, root, warehouse):
+    run("update", root, "prices")
+    backlog = {
+        schemas.EQUITY_PRICES: equity("2024-01-09", AAPL={"2024-01-09": 90, "2024-01-10": 1}),
+        schemas.FX_RATES: fx("2024-01-10", 5.0, loaded="2024-01-11"),
+    }
+    for name, row in backlog.items():
+        arrived = frame(spark, name, [row]).withColumnRenamed("loaded_at", "modified_at")
+        load_documents(arrived, warehouse.raw_table(name))
+    rebuilt = Models(spark, warehouse.raw)
+    expected = {
+        "prices": rebuilt.fact_market_prices,
+        "rates": rebuilt.fact_holdings,
+        "summary": rebuilt.fact_daily_portfolio_summary,
+        "transactions": rebuilt.stg_ledger_transactions.select("transaction_id", "price"),
+    }
+    for name, update in UPDATES.items():
+        assert_same_tables(update(warehouse).read(), expected[name])
+
+
+def test_the_stored_report_equals_the_one_from_raw_tables(spark, root, warehouse, tmp_path):
     for _ in range(2):
         run("report", root, tmp_path / "report")
     live = Star.live(Models(spark, warehouse.raw).pin("keyed_trades", "quotes"))
@@ -164,7 +203,8 @@ def test_the_stored_report_equals_the_one_computed_from_raw_tables(spark, root,
 def test_questions_and_queries_from_the_command_line(spark, root, data_root, tmp_path, capsys):
     answer = tmp_path / "answer"
     slicers = ("--only", "sector=TECHNOLOGY", "--only", "year=2024", "--start", "2024-01-01")
-    run("ask", root, "buy_value_sar", "avg_price_sar", "--by", "ticker", *slicers, "--output", answer)
+    question = ("buy_value_sar", "avg_price_sar", "--by", "ticker")
+    run("ask", root, *question, *slicers, "--output", answer)
     assert tuples(spark.read.parquet(str(answer))) == [("AAPL", 4000.0, 440.0)]
     run("list")
     assert "fifo_realized_pnl" in capsys.readouterr().out
