@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from foliomart.analytics.positions import POSITION, position_trades
 from foliomart.domain import BUY
 from foliomart.functions.arithmetic import or_zero
-from foliomart.models.facts import in_sar, valued_trades
+from foliomart.models.facts import in_sar, signed, valued_trades
 from foliomart.operators.rows import filled, keep
 from foliomart.operators.sequences import LARGE_GROUP_ROWS, OrderedGroups
 
@@ -86,17 +86,16 @@ def average_cost(ordered_lots: DataFrame) -> DataFrame:
     share depends on the quantities alone: all of it when the position shrinks, none when it opens
     or changes sides, and the old part of the new position when it grows.
     """
-    signed = F.when(_is_purchase(), F.col("quantity")).otherwise(-F.col("quantity"))
-    before = F.col("change_before")
-    after = before + F.col("change")
+    before, change = F.col("change_before"), F.col("change")
+    after = F.try_add(before, change)
     kept_share = (
-        F.when(F.signum(before) != F.signum(after), 0.0)
-        .when(F.abs(after) < F.abs(before), 1.0)
+        F.when(F.signum(after) != F.signum(before), 0.0)
+        .when(F.signum(change) != F.signum(before), 1.0)
         .otherwise(before.cast("double") / after.cast("double"))
     )
     positions = _positions()
     steps = (
-        positions.running_totals(ordered_lots, {"change": signed})
+        positions.running_totals(ordered_lots, {"change": F.expr(signed("quantity"))})
         .withColumn("factor", kept_share)
         .withColumn("addend", (1 - F.col("factor")) * F.col("unit_value"))
     )

@@ -48,7 +48,8 @@ def published(rows: DataFrame, schema: str) -> DataFrame:
 
 def signed(amount: str) -> str:
     """SQL for an amount that counts up for a purchase, down for a sale, and is otherwise null."""
-    return f"CASE transaction_type WHEN '{BUY}' THEN {amount} WHEN '{SELL}' THEN -{amount} END"
+    # Spark's unary minus keeps only 34 digits of a decimal; subtraction keeps all.
+    return f"CASE transaction_type WHEN '{BUY}' THEN {amount} WHEN '{SELL}' THEN 0 - {amount} END"
 
 
 def with_trade_amounts(ledger: DataFrame) -> DataFrame:

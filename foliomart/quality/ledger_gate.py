@@ -26,7 +26,7 @@ def _expected_total() -> Column:
 
     def cash(factor_type: str, fee_type: str) -> Column:
         quantity, price = (F.col(name).try_cast(factor_type) for name in ("quantity", "price"))
-        signed = F.when(F.col("fields.transaction_type") == BUY, quantity).otherwise(-quantity)
+        signed = F.when(F.col("fields.transaction_type") == BUY, quantity).otherwise(0 - quantity)
         fee = F.col("fee_amount").try_cast(fee_type)
         return F.try_add(F.try_multiply(signed, price), fee).cast("decimal(38,2)")
 

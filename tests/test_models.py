@@ -48,6 +48,13 @@ def test_only_purchases_and_sales_have_a_sign_and_values_never_do(spark):
     assert set(tuples(amounts)) == {(10, 4000.0), (-10, 4000.0), (None, 4000.0)}
 
 
+def test_the_largest_quantity_keeps_all_its_digits_when_it_is_sold(spark):
+    largest = "9" * 34 + ".9999"
+    sale = trade(transaction_type="SELL", quantity=largest)
+    holdings = models_of(spark, ledger_transactions_raw=[sale]).fact_holdings
+    assert tuples(holdings.select("signed_quantity")) == [(Decimal(f"-{largest}"),)]
+
+
 def test_a_failed_metals_response_withdraws_only_its_own_quote_time(spark):
     responses = [
         metals("2024-01-10T08:00", 1900.0),
