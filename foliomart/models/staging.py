@@ -150,7 +150,7 @@ def _run(statement: Callable[[str], str], rows: DataFrame) -> DataFrame:
 
 def ledger(raw: DataFrame, passed_on: Sequence[str] = ("batch_id", "_loaded_at")) -> DataFrame:
     """Type a batch or stream of raw ledger rows, keeping the ``passed_on`` columns as they are."""
-    return _run(partial(ledger_sql, passed_on=passed_on), spread(raw, "transaction_ts"))
+    return _run(partial(ledger_sql, passed_on=passed_on), spread(raw))
 
 
 def exchange_rates(raw: DataFrame) -> DataFrame:
@@ -165,9 +165,9 @@ def precious_metals(raw: DataFrame) -> DataFrame:
 
 def equity_bars(raw: DataFrame, values: Sequence[str] = ALL_BAR_VALUES) -> DataFrame:
     """Flatten equity responses without choosing among overlapping pulls."""
-    return _run(partial(equity_bars_sql, values=values), spread(raw, "file_name", "loaded_at"))
+    return _run(partial(equity_bars_sql, values=values), spread(raw))
 
 
 def equity_prices(raw: DataFrame, values: Sequence[str] = ALL_BAR_VALUES) -> DataFrame:
     """Stage equity responses, with ``ALL_BAR_VALUES`` or ``CLOSE_ONLY``."""
-    return _run(partial(equity_prices_sql, values=values), spread(raw, "file_name", "loaded_at"))
+    return _run(partial(equity_prices_sql, values=values), spread(raw))

@@ -4,7 +4,8 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # Spark gives a scan task at least 4 MiB, so less than this per core leaves half the cores idle.
 _SMALL_BYTES_PER_CORE = 2 * 1024 * 1024
@@ -15,19 +16,21 @@ def has_small_input(rows: DataFrame) -> bool:
     """Whether the tables behind ``rows`` are too small to give every core a scan task."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
     largest = max(tables.apply(i).stats().sizeInBytes() for i in range(tables.size()))
-    return largest < _SMALL_BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return largest < _SMALL_BYTES_PER_CORE * _cores(rows)
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of heavy parsing. A large one is not shuffled."""
     if rows.isStreaming or not has_small_input(rows):
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+    return rows.repartition(_cores(rows), *_position_in_file(rows))
 
 
 def cluster_by(rows: DataFrame, *columns: str) -> DataFrame:
     """Bring rows with equal values together, but let Spark split a value too large for one task."""
-    return spread(rows, *columns) if has_small_input(rows) else rows.hint("rebalance", *columns)
+    if has_small_input(rows):
+        return rows.repartition(_cores(rows), *columns)
+    return rows.hint("rebalance", *columns)
 
 
 def concurrently[Item, Result](
@@ -37,3 +40,17 @@ def concurrently[Item, Result](
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _position_in_file(rows: DataFrame) -> list[Column]:
+    """The number of a Parquet row, if there is one. Dealing by it saves Spark a sort."""
+    try:
+        metadata = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return []
+    is_numbered = "row_index" in rows.select(metadata).schema[0].dataType.names
+    return [metadata.row_index] if is_numbered else []

@@ -63,7 +63,7 @@ def check_lines(lines: DataFrame, clients: DataFrame, instruments: DataFrame) ->
     listings = instruments.select("ticker", F.col("currency").alias("listed_currency"))
     numbers = [f"{parsing.to_amount(f'fields.{name}')} AS {name}" for name in (*_AMOUNTS, "total")]
     checked = (
-        spread(lines, "line_no")
+        spread(lines)
         .withColumn("fields", split_line(F.col("csv_line")))
         .selectExpr("*", "fields.client_id", "fields.client_name", "fields.ticker", *numbers)
     )

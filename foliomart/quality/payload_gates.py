@@ -70,7 +70,7 @@ def check_metals(responses: DataFrame) -> DataFrame:
 def check_equity(responses: DataFrame, instruments: DataFrame) -> DataFrame:
     """An equity response must cover its watchlist, with a series of complete bars per ticker."""
     schema = f"MAP<STRING, STRUCT<`{EQUITY_SERIES}`: MAP<STRING, MAP<STRING, STRING>>>>"
-    addressed = spread(responses, "file_name", "loaded_at").withColumns(
+    addressed = spread(responses).withColumns(
         {"watchlist": F.get(F.split("file_name", "/"), 1), "tickers": F.json_object_keys("raw")}
     )
     checked = _with_missing_tickers(addressed, instruments).withColumn(

@@ -19,6 +19,8 @@ from foliomart.operators.scratch import materialize, materialize_sized
 from foliomart.sources.files import Folder
 from foliomart.sources.schemas import FILE_VERSION
 
+_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 
 @dataclass(frozen=True)
 class LandingZone:
@@ -38,10 +40,27 @@ class LandingZone:
         root = Folder(self.spark, self.root).qualified_path
         paths = [f"{root}/{name}" for name in self.names] or [root]
         reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=self.pattern)
+        return self._identified(reader.load(list(map(_escape_glob, paths)), "binaryFile"), root)
+
+    def stream_lines(self) -> DataFrame:
+        """The numbered lines of each file that appears in the zone, as a stream.
+
+        A stream reads a file in one piece and a path only once. Where files can be huge or are
+        overwritten, load them in deliveries instead.
+        """
+        root = Folder(self.spark, self.root).qualified_path
+        reader = self.spark.readStream.schema(_BINARY_FILE)
+        reader.options(recursiveFileLookup=True, pathGlobFilter=self.pattern)
+        files = self._identified(reader.load(_escape_glob(root), "binaryFile"), root)
+        text = F.regexp_replace(F.col("content").cast("string"), r"\r?\n\z", "")
+        lines = files.select("*", F.posexplode(F.split(text, r"\r?\n")).alias("index", "csv_line"))
+        return lines.selectExpr(*FILE_VERSION, "index + 1L AS line_no", "expected_rows", "csv_line")
+
+    def _identified(self, files: DataFrame, root: str) -> DataFrame:
         name = F.substr("path", F.lit(len(root) + 2))
         written_at = on_utc_clock("modificationTime")
         batch_size = F.coalesce(_tag("expected_rows").cast("long"), F.lit(self.expected_rows))
-        return reader.load(list(map(_escape_glob, paths)), "binaryFile").select(
+        return files.select(
             F.col("_metadata.file_path").alias("uri"),
             F.coalesce(_tag("file_name"), name).alias("file_name"),
             F.coalesce(_tag("modified_at").cast("timestamp_ntz"), written_at).alias("modified_at"),

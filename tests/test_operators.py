@@ -105,10 +105,15 @@ def test_keep_does_not_repeat_the_expression_it_tests(spark):
     assert kept.count() == 10
 
 
-def test_only_small_inputs_are_spread(spark):
+def test_only_small_inputs_are_spread_and_copies_of_one_row_are_too(spark, tmp_path):
     large = spark.range(10**10)
-    assert spread(large, "id") is large
-    assert "Exchange" in final_plan(spread(spark.range(10, numPartitions=1), "id"))
+    assert spread(large) is large
+    copies = spark.range(4000, numPartitions=1).selectExpr("'same' AS text")
+    copies.write.parquet(str(tmp_path / "copies"))
+    for small in (copies, spark.read.parquet(str(tmp_path / "copies"))):
+        tasks = spread(small).select(F.spark_partition_id()).distinct()
+        assert tasks.count() == spark.sparkContext.defaultParallelism
+        assert spread(small).columns == ["text"]
 
 
 def test_a_group_is_split_and_still_totalled_in_order(spark):

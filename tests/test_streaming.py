@@ -5,10 +5,22 @@ from pyspark.sql import DataFrame
 
 from foliomart.cli import main
 from foliomart.sources import schemas
+from foliomart.sources.landing import LandingZone
 from foliomart.sources.tables import PartitionedTable
 from foliomart.specs import Specs
-from foliomart.streaming import queries
-from tests.builders import CLIENTS, add_rows, csv_line, equity, fx, landed, response, trade
+from foliomart.streaming import jobs, queries
+from tests.builders import (
+    CLIENTS,
+    add_rows,
+    csv_line,
+    drop_file,
+    equity,
+    fx,
+    landed,
+    ledger_file,
+    response,
+    trade,
+)
 from tests.compare import assert_matches_sql, tuples
 from tests.crashes import crash
 
@@ -68,3 +80,14 @@ def test_malformed_lines_are_kept_in_quarantine(spark, tmp_path):
     main(["stream", "stream_ledger_ingest", str(tmp_path), str(tmp_path / "target")])
     quarantined = spark.read.parquet(str(tmp_path / "target" / "table")).where("quarantined = true")
     assert tuples(quarantined.select("line_no", "csv_line")) == [(3, "made-up, cut-off line")]
+
+
+def test_lines_can_be_streamed_straight_from_csv_files(spark, tmp_path):
+    zone = LandingZone(spark, str(tmp_path / "landing"))
+    for name, ending in (("a", "\n"), ("b", "\r\n")):
+        text = ledger_file(csv_line(), csv_line(quantity="2"), ending=ending)
+        drop_file(tmp_path / "landing", f"desk/{name}.csv", text, "2024-01-10")
+        table = jobs.ingest_ledger_lines(zone.stream_lines(), str(tmp_path / "target")).catch_up()
+    assert sorted(tuples(table.select("batch_id", "line_no", "quantity", "quarantined"))) == [
+        (name, *line, False) for name in "ab" for line in ((2, 10), (3, 2))
+    ]
