@@ -55,7 +55,8 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of constant rows, built in the JVM so that no Python worker has to start."""
     row_type = StructType.fromDDL(schema)
-    text = json.dumps([dict(zip(row_type.names, row, strict=True)) for row in rows])
+    records = [dict(zip(row_type.names, row, strict=True)) for row in rows]
+    text = json.dumps(records, default=str)
     return spark.range(1, numPartitions=1).select(
         F.inline(F.from_json(F.lit(text), ArrayType(row_type)))
     )

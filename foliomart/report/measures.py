@@ -138,15 +138,18 @@ def _trading_with_share(star: Star, by: Sequence[str], slicers: Slicers) -> Data
     """Exposure as a share of what it would be if the currency were neither grouped nor sliced."""
     currency = ATTRIBUTES["currency_key"]
     others = [name for name in by if name not in currency]
+    rows = _trading(star, by, slicers)
+    if others and not any(map(slicers.values.get, currency)):
+        total = F.sum("exposure_sar").over(Window.partitionBy(*others))
+        return rows.withColumn("exposure_share", F.try_divide("exposure_sar", total))
     # Grouping by currency first lets both sides share one shuffle unless it is sliced.
     totals = (
         _trading(star, by, slicers.without(currency))
         .groupBy(*others)
-        .agg(F.sum("exposure_sar").alias("total_exposure"))
-    )
-    return with_totals(_trading(star, by, slicers), totals, others).withColumn(
-        "exposure_share", F.try_divide("exposure_sar", "total_exposure")
+        .agg(F.sum("exposure_sar").alias("total"))
     )
+    share = F.try_divide("exposure_sar", "total")
+    return with_totals(rows, totals, others).withColumn("exposure_share", share)
 
 
 def _market(star: Star, by: Sequence[str], slicers: Slicers) -> DataFrame:
@@ -197,26 +200,23 @@ def _quantities_held(holdings: DataFrame, holder: Sequence[str], periods: DataFr
     """Every non-zero position on each period's ``valuation_date``."""
     position = [*holder, "asset_key"]
     history = Window.partitionBy(*position).orderBy("full_date")
-    horizon = periods.agg(F.max("valuation_date").alias("horizon"))
+    # There is at most one period per calendar day, so all of them fit in one value.
+    calendar = periods.agg(F.collect_list(F.struct(*periods.columns)).alias("periods"))
+    covered = """filter(periods, period ->
+        period.valuation_date >= since AND (period.valuation_date < until OR until IS NULL))"""
     spans = (
         keep(holdings, filled("asset_key", "full_date", "signed_quantity"))
         .groupBy(*position, "full_date")
-        .agg(amount_sum("signed_quantity").alias("quantity"))
-        .withColumns(
-            {
-                "quantity": amount_sum("quantity").over(history),
-                "until": F.date_sub(F.lead("full_date").over(history), 1),
-            }
+        .agg(amount_sum("signed_quantity").alias("change"))
+        .select(
+            *position,
+            amount_sum("change").over(history).alias("quantity"),
+            F.col("full_date").alias("since"),
+            F.lead("full_date").over(history).alias("until"),
         )
+        .where("quantity != 0")
     )
-    return (
-        with_totals(spans, horizon, [])
-        .where("quantity != 0 AND full_date <= horizon")
-        .withColumn("until", F.least("until", "horizon"))
-        .withColumn("valuation_date", F.explode(F.sequence("full_date", "until")))
-        .select(*position, "valuation_date", "quantity")
-        .join(periods, "valuation_date")
-    )
+    return with_totals(spans, calendar, []).selectExpr(*position, "quantity", f"inline({covered})")
 
 
 @dataclass(frozen=True)

@@ -136,4 +136,4 @@ def report_adhoc_query(
 ) -> DataFrame:
     """Any measures by any attributes under any slicers; by default all, by month and sector."""
     models = Models.over(spark, data_dir).pin("equity_closes", "sar_rates")
-    return evaluate(Star.live(models), measures, by, slicers)
+    return evaluate(Star.live(models.pin("dim_date", "quotes")), measures, by, slicers)

@@ -18,7 +18,7 @@ from foliomart.sources.files import Folder
 from foliomart.sources.landing import Delivery, LandingZone
 from foliomart.sources.schemas import FILE_VERSION, LEDGER, LOAD_TIMES, SCHEMAS
 
-# ``reason`` says why a version was refused. A null in one of the first four columns matches any.
+# ``reason`` says why a version was refused. Adopted files have no ``modified_at``.
 HISTORY = """
     file_name STRING, modified_at TIMESTAMP_NTZ, uri STRING, content_md5 STRING,
     row_count BIGINT, reason STRING, first_bad_line BIGINT, loaded_at TIMESTAMP_NTZ"""
@@ -87,17 +87,16 @@ class RawTable:
             is_recent = F.col("loaded_at") >= time_literal(self._retry_refused_before)
             history = history.where(F.col("reason").isNull() | is_recent)
         seen = history.toDF(*(f"seen_{name}" for name in history.columns))
-        time = F.col("modified_at")
-        same = [
-            F.col("file_name") == F.col("seen_file_name"),
-            F.coalesce(time == F.col("seen_modified_at"), time <= F.col("seen_loaded_at")),
-            *(
-                F.coalesce(F.col(name) == F.col(f"seen_{name}"), F.lit(True))
-                for name in ("uri", "content_md5")
-                if name in versions.columns
-            ),
+        same_path = "file_name = seen_file_name"
+        same_version = [same_path, "modified_at = seen_modified_at"] + [
+            f"coalesce({name} = seen_{name}, true)"
+            for name in ("uri", "content_md5")
+            if name in versions.columns
         ]
-        return versions.join(seen, same, "left_anti")
+        adopted = seen.where("seen_modified_at IS NULL")
+        new = versions.join(seen, F.expr(" AND ".join(same_version)), "left_anti")
+        loaded_elsewhere = F.expr(f"{same_path} AND modified_at <= seen_loaded_at")
+        return new.join(adopted, loaded_elsewhere, "left_anti")
 
     def deliveries(self, zone: LandingZone, files_per_load: int) -> Iterator[Delivery]:
         """All unseen files of a zone, oldest first. Load each delivery before taking the next."""
