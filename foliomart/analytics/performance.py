@@ -13,7 +13,7 @@ from foliomart.functions.times import date_literal
 from foliomart.operators.joins import lookup
 from foliomart.operators.parallelism import cluster_by
 from foliomart.operators.rows import filled, keep
-from foliomart.operators.scratch import materialize
+from foliomart.operators.scratch import materialize, materialize_sized
 
 # The range in which a money-weighted return is sought; 38 halvings narrow it to 4e-11.
 LOWEST_RETURN, HIGHEST_RETURN = -0.99, 10.0
@@ -51,7 +51,7 @@ def money_weighted_returns(
 
     Flows are netted per day, so the equation has one term per trading day of the client.
     """
-    priced = lookup(position_trades(trades), latest_prices(closes), ["ticker"])
+    priced = lookup(position_trades(trades), materialize_sized(latest_prices(closes)), ["ticker"])
     age = F.datediff(date_literal(valuation_date), "transaction_date")
     clients = (
         keep(priced, filled("value_sar", "price_sar"))

@@ -28,7 +28,7 @@ _IMPORTABLE = (*SOURCES, INSTRUMENTS)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
+    """Run one command. The exit status is 1 for failed data tests and 2 for a wrong request."""
     options = _parser().parse_args(arguments)
     try:
         options.run(options)
@@ -36,6 +36,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         _show(failure.result.model_outcomes(), options)
         print(failure, file=sys.stderr)
         return 1
+    except (FileExistsError, FileNotFoundError, ValueError) as mistake:
+        print(mistake, file=sys.stderr)
+        return 2
     return 0
 
 

@@ -19,7 +19,7 @@ from foliomart.models import facts
 from foliomart.models.catalog import Models
 from foliomart.operators.scratch import scratch_path
 from foliomart.sources.raw import loaded_between, open_tables
-from foliomart.sources.schemas import FEED_TABLES, LEDGER
+from foliomart.sources.schemas import FEED_TABLES, LEDGER, LOAD_TIMES
 from foliomart.sources.tables import PartitionedTable
 
 _START = datetime(2024, 3, 1)
@@ -57,6 +57,17 @@ def summary_incremental_merge(
     )
 
 
+def summary_reprice_merge(
+    spark: SparkSession, data_dir: str, start: datetime = _START
+) -> DataFrame:
+    """The daily summary after merging in the trades, rates and prices loaded from ``start`` on."""
+    raw = open_tables(spark, data_dir)
+    summary = IncrementalSummary(spark, scratch_path(spark, "summary"))
+    for before in (start, end_of_loads(raw, *LOAD_TIMES)):
+        summary.advance_and_revalue(raw, before)
+    return facts.published(summary.table.read(), facts.DAILY_SUMMARY).drop("portfolio_summary_key")
+
+
 def market_prices_incremental_merge(
     spark: SparkSession, data_dir: str, start: datetime = _START
 ) -> DataFrame:

@@ -1,29 +1,29 @@
-"""The daily portfolio summary, kept current with the ledger."""
+"""The daily portfolio summary, kept current with the ledger and the feeds."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomart.functions.arithmetic import amount_sum
+from foliomart.functions.keys import date_key_of
 from foliomart.functions.times import time_literal, within
-from foliomart.incremental.progress import next_window
+from foliomart.incremental.progress import LoadWindow, next_window
 from foliomart.models import facts
 from foliomart.models.catalog import Models
-from foliomart.operators.rows import union_all, upsert
+from foliomart.operators.rows import keep, union_all, upsert
 from foliomart.operators.scratch import materialize
+from foliomart.sources.raw import Tables, loaded_between
 from foliomart.sources.tables import PartitionedTable
 
 # Rounded figures cannot be added to, so the exact ones are stored next to them.
 _SCHEMA = f"""{facts.DAILY_SUMMARY},
     exact_investment DOUBLE, exact_value DOUBLE, first_loaded_before TIMESTAMP_NTZ"""
+_TOTALS = ("exact_investment", "exact_value", "total_fees")
 
 
 class IncrementalSummary:
-    """The summary at ``path``. A row's ``first_loaded_before`` ends the step that created it.
-
-    Stored rows keep the rates, prices and register that they were valued with.
-    """
+    """The summary at ``path``. A row's ``first_loaded_before`` ends the step that created it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = PartitionedTable(spark, path, _SCHEMA, facts.PARTITIONING)
@@ -31,20 +31,56 @@ class IncrementalSummary:
     def advance(self, models: Models, before: datetime | None) -> None:
         """Add the ledger rows loaded since the last step and before the given time.
 
-        Earlier ledger rows are not read again, however far back a late trade is dated.
+        Earlier ledger rows are not read again, however far back a late trade is dated. They keep
+        the rates, prices and register that they were valued with.
+        """
+        if window := next_window(self.table, before):
+            self._merge(models, window, revalue_from=None)
+
+    def advance_and_revalue(self, raw: Tables, before: datetime | None) -> None:
+        """Like :meth:`advance`, but the feed documents loaded in that time count as well.
+
+        Rates and prices carry forward, so all days from the first changed one on are valued again.
         """
         if (window := next_window(self.table, before)) is None:
             return
-        arrived = models.keyed_trades.where(within("_loaded_at", window.since, window.before))
-        totals = facts.client_day_totals(arrived, models.quotes).withColumn(
+
+        def known_at(time: datetime) -> Models:
+            return Models(self.table.spark, loaded_between(raw, None, time))
+
+        now = known_at(window.before).pin("sar_rates").pin("quotes")
+        self._merge(now, window, window.since and _first_change(known_at(window.since), now))
+
+    def _merge(self, models: Models, window: LoadWindow, revalue_from: date | None) -> None:
+        trades, stored = models.keyed_trades, self.table.read()
+        is_new = within("_loaded_at", window.since, window.before)
+        if revalue_from is None:
+            trades = trades.where(is_new)
+        else:
+            is_revalued = F.col("date_key") >= date_key_of(revalue_from)
+            trades = keep(trades, is_new | is_revalued)
+            cleared = {name: F.when(is_revalued, None).otherwise(F.col(name)) for name in _TOTALS}
+            stored = stored.withColumns(cleared)
+        totals = facts.client_day_totals(trades, models.quotes).withColumn(
             "first_loaded_before", time_literal(window.before)
         )
         if window.since is None:
             self.table.replace(window.step, facts.daily_summary(totals))
             return
-        changed = materialize(_changed_rows(self.table.read(), materialize(totals)))
-        stored = self.table.read(self.table.partitions_of(changed))
-        self.table.replace(window.step, upsert(stored, changed, facts.CLIENT_DAY))
+        changed = materialize(_changed_rows(stored, materialize(totals)))
+        their_weeks = self.table.read(self.table.partitions_of(changed))
+        self.table.replace(window.step, upsert(their_weeks, changed, facts.CLIENT_DAY))
+
+
+def _first_change(old: Models, new: Models) -> date | None:
+    """The earliest date of a rate or a price that only one of the two states has."""
+
+    def market(models: Models) -> DataFrame:
+        prices = models.quotes.selectExpr("full_date", "ticker", "source_name", "price")
+        return union_all([prices, models.sar_rates.withColumnRenamed("rate_date", "full_date")])
+
+    both = market(old).unionByName(market(new))
+    return both.groupBy(both.columns).count().where("count = 1").agg(F.min("full_date")).first()[0]
 
 
 def _changed_rows(stored: DataFrame, totals: DataFrame) -> DataFrame:
@@ -57,9 +93,7 @@ def _changed_rows(stored: DataFrame, totals: DataFrame) -> DataFrame:
         union_all([history, totals.withColumn("is_touched", F.lit(True))])
         .groupBy(*facts.CLIENT_DAY)
         .agg(
-            F.sum("exact_investment").alias("exact_investment"),
-            F.sum("exact_value").alias("exact_value"),
-            amount_sum("total_fees").alias("total_fees"),
+            *(amount_sum(name).alias(name) for name in _TOTALS),
             F.min("first_loaded_before").alias("first_loaded_before"),
             F.max("is_touched").alias("is_touched"),
         )

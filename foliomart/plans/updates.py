@@ -10,7 +10,7 @@ from foliomart.incremental.repricing import reprice_holdings
 from foliomart.incremental.summary import IncrementalSummary
 from foliomart.models.catalog import Models
 from foliomart.plans.warehouse import Warehouse
-from foliomart.sources.schemas import FEED_TABLES, LEDGER
+from foliomart.sources.schemas import FEED_TABLES, LEDGER, LOAD_TIMES
 from foliomart.sources.tables import PartitionedTable
 
 
@@ -23,9 +23,9 @@ def update_transactions(warehouse: Warehouse) -> PartitionedTable:
 
 
 def update_summary(warehouse: Warehouse) -> PartitionedTable:
-    """Merge new ledger rows into the incremental daily summary."""
+    """Merge new ledger rows, rates and prices into the incremental daily summary."""
     summary = IncrementalSummary(warehouse.spark, _path(warehouse, "summary"))
-    summary.advance(Models(warehouse.spark, warehouse.raw), end_of_loads(warehouse.raw, LEDGER))
+    summary.advance_and_revalue(warehouse.raw, end_of_loads(warehouse.raw, *LOAD_TIMES))
     return summary.table
 
 

@@ -11,7 +11,7 @@ from foliomart.sources.loads import RawTable
 from foliomart.sources.schemas import LOAD_TIMES, SCHEMAS
 from foliomart.sources.tables import PartitionedTable
 
-_COMPLETE = "_complete"
+_COMPLETE = ".complete"
 
 
 class Warehouse:

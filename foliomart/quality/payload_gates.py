@@ -70,30 +70,31 @@ def check_metals(responses: DataFrame) -> DataFrame:
 def check_equity(responses: DataFrame, instruments: DataFrame) -> DataFrame:
     """An equity response must cover its watchlist, with a series of complete bars per ticker."""
     schema = f"MAP<STRING, STRUCT<`{EQUITY_SERIES}`: MAP<STRING, MAP<STRING, STRING>>>>"
-    addressed = spread(responses).withColumns(
-        {"watchlist": F.get(F.split("file_name", "/"), 1), "tickers": F.json_object_keys("raw")}
+    opened = spread(responses).withColumns(
+        {
+            "watchlist": F.get(F.split("file_name", "/"), 1),
+            "tickers": F.json_object_keys("raw"),
+            "series": F.map_values(F.expr(large_json_object("raw", schema)))[EQUITY_SERIES],
+        }
     )
-    checked = _with_missing_tickers(addressed, instruments).withColumn(
-        "series", F.map_values(F.expr(large_json_object("raw", schema)))[EQUITY_SERIES]
-    )
-    is_valid = F.col("series").isNotNull()
     empty = F.filter("series", lambda days: days.isNull() | (F.size(days) == 0))
     counts = {
-        "missing_tickers": F.when(is_valid, F.col("missing_tickers")),
         "empty_series": F.array_size(empty).cast("long"),
         "incomplete_days": F.aggregate(
             "series", F.lit(0).cast("long"), lambda count, days: count + _incomplete_bars(days)
         ),
     }
+    is_valid = F.col("empty_series").isNotNull()
+    counted = _with_missing_tickers(opened.withColumns(counts), instruments).select(
+        *responses.columns, F.when(is_valid, F.col("missing")).alias("missing_tickers"), *counts
+    )
     reason = (
         F.when(~is_valid, INVALID_JSON)
         .when(F.col("missing_tickers") > 0, "missing_ticker")
         .when(F.col("empty_series") > 0, "no_series")
         .when(F.col("incomplete_days") > 0, "missing_field")
     )
-    return _with_verdict(
-        checked.withColumns(counts).select(*responses.columns, *counts, reason.alias("reason"))
-    )
+    return _with_verdict(counted.withColumn("reason", reason))
 
 
 def _incomplete_bars(days: Column) -> Column:
@@ -105,7 +106,7 @@ def _incomplete_bars(days: Column) -> Column:
 
 
 def _with_missing_tickers(responses: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Count the tickers of each response's ``watchlist`` that are not among its ``tickers``.
+    """Count the tickers of each response's ``watchlist`` that are ``missing`` from ``tickers``.
 
     Pulls of one watchlist mostly list the same tickers, so each distinct list is matched once. A
     watchlist is only counted and joined, never gathered into one row.
@@ -113,7 +114,7 @@ def _with_missing_tickers(responses: DataFrame, instruments: DataFrame) -> DataF
     watched = instruments.select("watchlist", "ticker").dropna()
     required = watched.groupBy("watchlist").agg(F.count("*").alias("required"))
     listed = responses.withColumn("ticker_list", F.sha2(F.to_json("tickers"), 256))
-    found = (
+    found = materialize_sized(
         listed.select("watchlist", "ticker_list", F.explode_outer("tickers").alias("ticker"))
         .distinct()
         .join(watched, ["watchlist", "ticker"])
@@ -121,4 +122,4 @@ def _with_missing_tickers(responses: DataFrame, instruments: DataFrame) -> DataF
         .agg(F.count("*").alias("found"))
     )
     counted = lookup(lookup(listed, required, ["watchlist"]), found, ["watchlist", "ticker_list"])
-    return counted.withColumn("missing_tickers", or_zero("required") - or_zero("found"))
+    return counted.withColumn("missing", or_zero("required") - or_zero("found"))

@@ -127,6 +127,12 @@ def trading_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.trading_cube(_star(spark, data_dir))
 
 
+def holdings_value_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What all that is still held of each sector was worth on every date, at that date's prices."""
+    models = Models.over(spark, data_dir).pin("equity_closes", "sar_rates")
+    return evaluate(Star.live(models), ["holdings_value_sar"], by=["full_date", "sector"])
+
+
 def report_adhoc_query(
     spark: SparkSession,
     data_dir: str,

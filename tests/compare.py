@@ -34,7 +34,12 @@ DIFFERENCES = dict.fromkeys(
     1e-6,
 )
 
-_SUMMARIES = {"fact_daily_portfolio_summary", "summary_incremental_merge", "ledger_batch_run"}
+_SUMMARIES = {
+    "fact_daily_portfolio_summary",
+    "ledger_batch_run",
+    "summary_incremental_merge",
+    "summary_reprice_merge",
+}
 _SUMMARY_REPORTS = {*PAGES["overview"], "overview_page_sliced", "report_adhoc_query"}
 
 

@@ -45,6 +45,29 @@ def test_a_late_trade_changes_its_own_day_and_the_next_return(spark, tmp_path):
     assert set(tmp_path.glob("week=2024-01-22/*")) == unaffected != set()
 
 
+def test_a_revised_price_revalues_the_summary_from_its_date_on(spark, tmp_path):
+    closes = {"2024-01-01": 100, "2024-01-20": 110}
+    models = models_of(
+        spark,
+        ledger_transactions_raw=[
+            *(trade(day) for day in ("2024-01-10", "2024-01-20", "2024-01-30")),
+            trade("2024-01-17", LATE),
+            trade(transaction_ts=None),
+        ],
+        fx_rates_raw=[fx("2024-01-01")],
+        equity_prices_raw=[
+            equity("2024-01-21", AAPL=closes),
+            equity(LATE, AAPL=closes | {"2024-01-20": 0}),
+        ],
+    )
+    summary = IncrementalSummary(spark, str(tmp_path))
+    summary.advance_and_revalue(models.raw, FEBRUARY)
+    unaffected = set(tmp_path.glob("week=2024-01-08/*"))
+    summary.advance_and_revalue(models.raw, MARCH)
+    assert_same_tables(summary.table.read(), models.fact_daily_portfolio_summary)
+    assert set(tmp_path.glob("week=2024-01-08/*")) == unaffected != set()
+
+
 def test_repricing_follows_added_corrected_and_withdrawn_rates(spark, tmp_path):
     ledger = [trade(f"2024-01-{day}") for day in ("02", "11", "16", "21", "26")]
     ledger += [trade(currency=None), trade(transaction_ts=None)]

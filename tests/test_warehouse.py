@@ -90,16 +90,16 @@ def test_a_build_publishes_views_and_tables_and_logs_its_tests(spark, warehouse)
     assert tuples(warehouse.log(build.TEST_LOG).groupBy("failures").count()) == [(0, 61)]
 
 
-def test_a_namespace_belongs_to_one_warehouse(root):
-    with pytest.raises(ValueError, match="firm_raw belongs to"):
-        run("--namespace", "firm", "build", root)
+def test_a_namespace_belongs_to_one_warehouse(root, capsys):
+    assert run("--namespace", "firm", "build", root) == 2
+    assert "firm_raw belongs to" in capsys.readouterr().err
 
 
-def test_folders_with_other_content_are_not_written_to(root, tmp_path):
+def test_folders_with_other_content_are_not_written_to(root, tmp_path, capsys):
     drop_file(tmp_path, "notes/analytics/dim_date/mine.txt", "keep this", "2024-01-10")
     for command in (("build", tmp_path / "notes"), ("report", root, tmp_path / "notes")):
-        with pytest.raises(FileExistsError):
-            run(*command)
+        assert run(*command) == 2
+        assert "did not write" in capsys.readouterr().err
 
 
 def test_a_date_slicer_skips_the_partitions_of_other_weeks(warehouse):
@@ -171,7 +171,8 @@ def test_the_market_run_loads_accepted_responses_once(root, warehouse, tmp_path)
 
 
 def test_updates_take_in_documents_that_are_older_than_the_last_update(spark, root, warehouse):
-    run("update", root, "prices")
+    for table in ("prices", "summary"):
+        assert run("update", root, table) == 0
     backlog = {
         schemas.EQUITY_PRICES: equity("2024-01-09", AAPL={"2024-01-09": 90, "2024-01-10": 1}),
         schemas.FX_RATES: fx("2024-01-10", 5.0, loaded="2024-01-11"),
