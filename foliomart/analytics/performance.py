@@ -98,13 +98,13 @@ def _bisect(low_sign: Column) -> Column:
     return F.aggregate(steps, F.lit(LOWEST_RETURN + width / 2), closer)
 
 
-def value_at_risk(holdings: DataFrame, returns: DataFrame, one_day_in: int = 20) -> DataFrame:
-    """Replay every past day on the present holdings: the loss of the worst ``one_day_in`` days."""
+def value_at_risk(holdings: DataFrame, returns: DataFrame) -> DataFrame:
+    """Replay every past day on the present holdings: the losses on the worst 5% of them."""
     month = F.trunc("full_date", "month").alias("month")
     by_day = F.map_from_entries(F.collect_list(F.struct("full_date", "daily_return")))
     months = materialize(returns.groupBy("ticker", month).agg(by_day.alias("returns")))
     scenarios = months.select(F.explode(F.map_keys("returns"))).distinct().count()
-    tail = ceil(scenarios / one_day_in)
+    tail = ceil(scenarios / 20)
     holdings = materialize(holdings.where(F.lit(scenarios > 0)))
 
     # A month of returns travels as one value and is unrolled in the task that sums it by client.
