@@ -26,7 +26,10 @@ _VERSION = (*FILE_VERSION, "content_md5")
 
 
 def fetched_responses(spark: SparkSession, inbox: str) -> dict[str, DataFrame]:
-    """The JSON files that the fetchers left below ``inbox``, by feed, dated by their file times."""
+    """The JSON files that the fetchers left below ``inbox``, by feed, dated by their file times.
+
+    Files of earlier runs do no harm but are read again, so each day should have its own inbox.
+    """
     return {
         feed: LandingZone(spark, inbox, "*.json", names=[folder])
         .files()

@@ -140,4 +140,5 @@ def test_corrections_replace_and_count_earlier_copies(spark, tmp_path):
         ("resent", 1, 2, False),
         ("reverted", 1, 3, True),
     ]
+    assert (tmp_path / "transactions" / "shard=2024-01-08").is_dir()
     assert transactions.quarantine.read().count() == 2

@@ -43,8 +43,8 @@ CLEAN_TABLES = {
 }
 
 
-def run(*arguments: object) -> int:
-    return main([str(argument) for argument in arguments])
+def run(*arguments: object, status: int = 0) -> None:
+    assert main([str(argument) for argument in arguments]) == status
 
 
 def stored_files(root: Path) -> dict[str, set[Path]]:
@@ -61,8 +61,8 @@ def original(spark, tmp_path_factory) -> Path:
     data_dir, root = tmp_path_factory.mktemp("tables"), tmp_path_factory.mktemp("warehouse")
     for name, rows in CLEAN_TABLES.items():
         add_rows(data_dir, name, rows)
-    assert run("import", root, data_dir) == 0
-    assert run("--namespace", "firm", "build", root, "--strict") == 0
+    run("import", root, data_dir)
+    run("--namespace", "firm", "build", root, "--strict")
     return root
 
 
@@ -91,14 +91,14 @@ def test_a_build_publishes_views_and_tables_and_logs_its_tests(spark, warehouse)
 
 
 def test_a_namespace_belongs_to_one_warehouse(root, capsys):
-    assert run("--namespace", "firm", "build", root) == 2
+    run("--namespace", "firm", "build", root, status=2)
     assert "firm_raw belongs to" in capsys.readouterr().err
 
 
 def test_folders_with_other_content_are_not_written_to(root, tmp_path, capsys):
     drop_file(tmp_path, "notes/analytics/dim_date/mine.txt", "keep this", "2024-01-10")
     for command in (("build", tmp_path / "notes"), ("report", root, tmp_path / "notes")):
-        assert run(*command) == 2
+        run(*command, status=2)
         assert "did not write" in capsys.readouterr().err
 
 
@@ -109,6 +109,15 @@ def test_a_date_slicer_skips_the_partitions_of_other_weeks(warehouse):
     assert rows.count() == 1
 
 
+def test_the_catalog_follows_a_rebuild(spark, root, warehouse):
+    run("--namespace", "again", "build", root)
+    arrived = frame(spark, schemas.LEDGER, [trade("2024-02-10")])
+    warehouse.raw_table(schemas.LEDGER).append(arrived, arrived.select("file_name"))
+    run("--namespace", "again", "build", root, "--sources", schemas.LEDGER)
+    for name in ("again_staging.stg_ledger_transactions", "again_analytics.fact_holdings"):
+        assert spark.table(name).count() == 2
+
+
 def test_a_partial_build_rewrites_only_what_depends_on_its_sources(root):
     before = stored_files(root)
     run("build", root, "--sources", schemas.CLIENTS)
@@ -120,7 +129,7 @@ def test_a_strict_build_leaves_the_tables_below_a_failure_alone(spark, root, war
     arrived = frame(spark, schemas.LEDGER, [trade("2024-01-11", currency="usd")])
     warehouse.raw_table(schemas.LEDGER).append(arrived, arrived.select("file_name"))
     before = stored_files(root)
-    assert run("build", root, "--strict") == 1
+    run("build", root, "--strict", status=1)
     assert "accepted_values(dim_currency.currency_code)" in capsys.readouterr().err
     assert rewritten(root, before) == {name for name in before if name.startswith("dim_")}
 
@@ -172,7 +181,7 @@ def test_the_market_run_loads_accepted_responses_once(root, warehouse, tmp_path)
 
 def test_updates_take_in_documents_that_are_older_than_the_last_update(spark, root, warehouse):
     for table in ("prices", "summary"):
-        assert run("update", root, table) == 0
+        run("update", root, table)
     backlog = {
         schemas.EQUITY_PRICES: equity("2024-01-09", AAPL={"2024-01-09": 90, "2024-01-10": 1}),
         schemas.FX_RATES: fx("2024-01-10", 5.0, loaded="2024-01-11"),
