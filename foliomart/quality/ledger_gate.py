@@ -23,12 +23,12 @@ _AMOUNTS = ("quantity", "price", "fee_amount")
 
 def _expected_total() -> Column:
     """The cash that a line moves, in cents: positive for a purchase, negative for a sale."""
+    quantity = F.col("quantity")
+    signed = F.when(F.col("fields.transaction_type") == BUY, quantity).otherwise(0 - quantity)
 
     def cash(factor_type: str, fee_type: str) -> Column:
-        quantity, price = (F.col(name).try_cast(factor_type) for name in ("quantity", "price"))
-        signed = F.when(F.col("fields.transaction_type") == BUY, quantity).otherwise(0 - quantity)
-        fee = F.col("fee_amount").try_cast(fee_type)
-        return F.try_add(F.try_multiply(signed, price), fee).cast("decimal(38,2)")
+        gross = F.try_multiply(signed.try_cast(factor_type), F.col("price").try_cast(factor_type))
+        return F.try_add(gross, F.col("fee_amount").try_cast(fee_type)).cast("decimal(38,2)")
 
     # Spark keeps all eight decimals of a product only if the factors' types leave room for them.
     return F.coalesce(
