@@ -19,9 +19,13 @@ def has_small_input(rows: DataFrame) -> bool:
     return largest < _SMALL_BYTES_PER_CORE * _cores(rows)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of heavy parsing. A large one is not shuffled."""
-    if rows.isStreaming or not has_small_input(rows):
+def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Deal a small input out to all cores ahead of heavy parsing. A large one is not shuffled.
+
+    A stream has no size, but it can be taken to be ``sized_like`` a table.
+    """
+    measured = rows if sized_like is None else sized_like
+    if measured.isStreaming or not has_small_input(measured):
         return rows
     return rows.repartition(_cores(rows), *_position_in_file(rows))
 

@@ -7,17 +7,23 @@ starts from an empty table in the shared folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from foliomart.models.catalog import Models
+from foliomart.operators.parallelism import spread
 from foliomart.operators.scratch import scratch_path
-from foliomart.sources.raw import stream_table
+from foliomart.sources.raw import read_table, stream_table
 from foliomart.sources.schemas import EQUITY_PRICES, LEDGER, LEDGER_LINES
 from foliomart.streaming import jobs
 
 
+def _spread_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """For the appending jobs, which never get to see the size of a batch."""
+    return spread(stream_table(spark, data_dir, name), sized_like=read_table(spark, data_dir, name))
+
+
 def stream_ledger_ingest(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """The typed rows of all well-formed ledger lines that have arrived."""
-    lines = stream_table(spark, data_dir, LEDGER_LINES)
+    lines = _spread_stream(spark, data_dir, LEDGER_LINES)
     table = jobs.ingest_ledger_lines(lines, target or scratch_path(spark, "stream")).catch_up()
     return table.where("NOT quarantined").drop("quarantined", "csv_line")
 
@@ -26,7 +32,7 @@ def stream_holdings_enrich(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """The holdings fact, built by appending ledger rows as they arrive."""
-    ledger, models = stream_table(spark, data_dir, LEDGER), Models.over(spark, data_dir)
+    ledger, models = _spread_stream(spark, data_dir, LEDGER), Models.over(spark, data_dir)
     target = target or scratch_path(spark, "stream")
     return jobs.enrich_holdings(ledger, models.sar_rates, models.dim_client, target).catch_up()
 
