@@ -46,3 +46,5 @@ EQUITY_PROVIDER = "alpha_vantage_live"
 
 # Desks deliver one ledger file per interval; intervals are counted from midnight.
 LEDGER_INTERVAL_MINUTES = 45
+# The size of a batch for which none is declared.
+LEDGER_BATCH_ROWS = 50_000

@@ -1,26 +1,41 @@
 """Reading whole JSON responses.
 
-Spark's parsers stop after the first complete value and ignore what follows. To refuse such text,
-a document is parsed inside an envelope whose last member is reached only if nothing else follows
-the document.
+Spark's parsers stop after the first complete value and ignore what follows. So a document is parsed
+as the first of exactly two members of an envelope. Their names are drawn at random, so no text can
+add a member or close the envelope without it showing.
+
+Of a member that is named twice, the last value counts.
 """
 
-from pyspark.sql import Column
+from uuid import uuid4
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, MapType, StructType
 
-_STANDARD_JSON = """map(
+_OPENING, _CLOSING = (f"m{uuid4().hex}" for _ in range(2))
+_STANDARD_JSON = f"""map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
-    'columnNameOfCorruptRecord', 'misfit')"""
+    'columnNameOfCorruptRecord', '{_CLOSING}')"""
+
+
+def accept_repeated_members(spark: SparkSession) -> None:
+    """Make a session read documents as this module says, whoever created it."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def _envelope(text: str) -> str:
-    return f"""concat('{{"document":', {text}, ',"whole":true}}')"""
+    return f"""concat('{{"{_OPENING}":', {text}, ',"{_CLOSING}":null}}')"""
+
+
+def _is_intact(envelope: str) -> str:
+    return f"size({envelope}) = 2 AND map_contains_key({envelope}, '{_CLOSING}')"
 
 
-def _unwrap(envelope: str, condition: str) -> str:
+def _only_if(value: str, condition: str) -> str:
     # The one-element array binds the parsed value to a name, so the text is parsed only once.
-    return f"get(filter(array({envelope}), e -> {condition}), 0).document"
+    return f"get(filter(array({value}), e -> {condition}), 0)"
 
 
 def json_object(text: str, schema: str) -> str:
@@ -28,16 +43,36 @@ def json_object(text: str, schema: str) -> str:
 
     A member of another shape than the schema expects becomes null and leaves the rest intact.
     """
-    kind = f"STRUCT<document: {schema}, whole: BOOLEAN>"
-    return _unwrap(f"try_cast(try_parse_json({_envelope(text)}) AS {kind})", "e.whole")
+    envelope = f"try_cast(try_parse_json({_envelope(text)}) AS MAP<STRING, {schema}>)"
+    return f"{_only_if(envelope, _is_intact('e'))}['{_OPENING}']"
 
 
 def large_json_object(text: str, schema: str) -> str:
     """Like :func:`json_object`, but about three times faster for documents that fit the schema."""
-    kind = f"document {schema}, whole BOOLEAN, misfit STRING"
-    typed = f"from_json({_envelope(text)}, '{kind}', {_STANDARD_JSON})"
-    fitting = _unwrap(typed, "e.whole AND e.misfit IS NULL")
-    return f"coalesce({fitting}, {json_object(text, schema)})"
+    wrapped = f"""concat('{{"{_OPENING}":', {_envelope(text)}, '}}')"""
+    kind = f"{_OPENING} MAP<STRING, {schema}>, {_CLOSING} STRING"
+    document = f"{_OPENING}['{_OPENING}']"
+    fits = (
+        f"e.{_CLOSING} IS NULL",
+        _is_intact(f"e.{_OPENING}"),
+        *_keys_are_distinct(f"e.{document}", DataType.fromDDL(schema)),
+    )
+    typed = _only_if(f"from_json({wrapped}, '{kind}', {_STANDARD_JSON})", " AND ".join(fits))
+    return f"coalesce({typed}.{document}, {json_object(text, schema)})"
+
+
+def _keys_are_distinct(value: str, kind: DataType) -> list[str]:
+    """SQL conditions that no map within a value has a key twice, which ``from_json`` permits."""
+    if isinstance(kind, StructType):
+        fields = (_keys_are_distinct(f"{value}.`{field.name}`", field.dataType) for field in kind)
+        return [condition for conditions in fields for condition in conditions]
+    if not isinstance(kind, MapType):
+        return []
+    conditions = [f"size(array_distinct(map_keys({value}))) = size({value})"] + [
+        f"forall(map_values({value}), member -> {condition})"
+        for condition in _keys_are_distinct("member", kind.valueType)
+    ]
+    return [f"({value} IS NULL OR {' AND '.join(conditions)})"]
 
 
 def is_json_object(column: str) -> Column:

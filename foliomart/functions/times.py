@@ -1,18 +1,26 @@
 """Times on the UTC wall clock. None of these depends on the session's time zone."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from foliomart.domain import LEDGER_INTERVAL_MINUTES
 
+EPOCH = datetime(1970, 1, 1)
+MICROSECOND = timedelta(microseconds=1)
+
 
 def utc_now() -> datetime:
     """The current UTC time without a zone, as the tables store it."""
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def epoch_micros(moment: datetime) -> int:
+    """A zone-less UTC time as microseconds since 1970."""
+    return (moment - EPOCH) // MICROSECOND
+
+
 def time_literal(moment: datetime) -> Column:
     """A zone-less timestamp literal."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
@@ -25,8 +33,7 @@ def date_literal(day: date | None) -> Column:
 
 def on_utc_clock(instant: Column | str) -> Column:
     """A timestamp with a zone as the zone-less time that a UTC clock shows."""
-    epoch = time_literal(datetime(1970, 1, 1))
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(EPOCH))
 
 
 def within(time: Column | str, since: datetime | None, before: datetime | None) -> Column:

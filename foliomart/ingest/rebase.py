@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliomart.domain import QUOTE_CURRENCY
-from foliomart.functions.documents import json_number, json_object
+from foliomart.functions.documents import accept_repeated_members, json_number, json_object
 
 RATE = "DECIMAL(38, 6)"
 _MEMBERS = "MAP<STRING, VARIANT>"
@@ -16,6 +16,7 @@ def rebase_to_usd(responses: DataFrame) -> DataFrame:
     Each numeric rate is divided by the dollar's; other rates are dropped. All members but ``base``
     and ``rates`` keep their values.
     """
+    accept_repeated_members(responses.sparkSession)
     members = F.col("members")
     quoted = members["rates"].try_cast(_MEMBERS)
 

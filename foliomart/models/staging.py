@@ -19,7 +19,7 @@ from foliomart.domain import (
     QUOTE_CURRENCY,
 )
 from foliomart.functions import parsing
-from foliomart.functions.documents import json_object, large_json_object
+from foliomart.functions.documents import accept_repeated_members, json_object, large_json_object
 from foliomart.operators.parallelism import spread
 from foliomart.operators.rows import recency
 
@@ -141,6 +141,7 @@ VIEWS = {
 
 def _run(statement: Callable[[str], str], rows: DataFrame) -> DataFrame:
     spark, view = rows.sparkSession, f"staging_source_{uuid4().hex}"
+    accept_repeated_members(spark)
     rows.createTempView(view)
     try:
         return spark.sql(statement(view))

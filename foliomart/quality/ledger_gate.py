@@ -4,10 +4,13 @@ The functions take landed lines: ``file_name``, ``modified_at``, ``line_no``, ``
 ``csv_line``. Every version of a file is judged on its own.
 """
 
+from decimal import Decimal
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliomart.domain import BUY, PORTFOLIOS, SELL
+from foliomart.domain import BUY, LEDGER_BATCH_ROWS, PORTFOLIOS, SELL
 from foliomart.functions import parsing
 from foliomart.functions.ledger_lines import is_data_line, is_well_formed, split_line
 from foliomart.operators.joins import lookup
@@ -19,21 +22,24 @@ MALFORMED = "malformed"
 ROW_COUNT = "row_count"
 
 _AMOUNTS = ("quantity", "price", "fee_amount")
+_HALF_CENT = Decimal("0.005")
 
 
-def _expected_total() -> Column:
-    """The cash that a line moves, in cents: positive for a purchase, negative for a sale."""
-    quantity = F.col("quantity")
-    signed = F.when(F.col("fields.transaction_type") == BUY, quantity).otherwise(0 - quantity)
-
-    def cash(factor_type: str, fee_type: str) -> Column:
-        gross = F.try_multiply(signed.try_cast(factor_type), F.col("price").try_cast(factor_type))
-        return F.try_add(gross, F.col("fee_amount").try_cast(fee_type)).cast("decimal(38,2)")
+def _total_is_right() -> Column:
+    """Whether ``total`` is the cash that a line moves, rounded half away from zero to cents.
 
-    # Spark keeps all eight decimals of a product only if the factors' types leave room for them.
-    return F.coalesce(
-        cash("decimal(18,4)", "decimal(33,4)"), cash("decimal(38,4)", "decimal(38,4)")
-    )
+    A product of two amounts has more digits than Spark's decimals keep. Whole and fractional parts
+    are therefore multiplied apart, and the total is subtracted before the smallest part is added.
+    """
+    quantity, price, total = F.col("quantity"), F.col("price"), F.col("total")
+    signed = F.when(F.col("fields.transaction_type") == BUY, quantity).otherwise(0 - quantity)
+    fraction, cents = ((factor % 1).cast("decimal(4,4)") for factor in (signed, price))
+    units, dollars = ((factor - factor % 1).cast("decimal(34,0)") for factor in (signed, price))
+    terms = (F.col("fee_amount"), fraction * dollars, 0 - total)
+    coarse = reduce(F.try_add, terms, F.try_multiply(units, price))
+    excess = coarse.try_cast("decimal(6,4)") + fraction * cents
+    is_nearest = (F.abs(excess) < _HALF_CENT) | (excess * F.sign(total).cast("int") == -_HALF_CENT)
+    return is_nearest & (total % (2 * _HALF_CENT) == 0)
 
 
 def _first_fault() -> Column:
@@ -49,7 +55,7 @@ def _first_fault() -> Column:
         "currency_mismatch": fields.currency == F.col("listed_currency"),
         "unknown_type": fields.transaction_type.isin(BUY, SELL),
         "bad_amount": filled(*_AMOUNTS) & (F.least(*_AMOUNTS) > 0),
-        "total_mismatch": F.col("total") == _expected_total().try_cast("decimal(38,4)"),
+        "total_mismatch": _total_is_right(),
     }
     return F.coalesce(
         *(F.when(~met.eqNullSafe(True), fault) for fault, met in requirements.items())
@@ -80,8 +86,12 @@ def failing_lines(lines: DataFrame, clients: DataFrame, instruments: DataFrame)
 
 
 def check_files(lines: DataFrame, clients: DataFrame, instruments: DataFrame) -> DataFrame:
-    """A verdict per file version: it passes with the declared number of lines, all of them good."""
-    return _verdicts(check_lines(lines, clients, instruments))
+    """A verdict per file version: it passes with the expected number of lines, all of them good.
+
+    A file that declares no number is expected to be a batch of the usual size.
+    """
+    checked = check_lines(lines, clients, instruments)
+    return _verdicts(checked.fillna({"expected_rows": LEDGER_BATCH_ROWS}))
 
 
 def check_syntax(lines: DataFrame) -> DataFrame:

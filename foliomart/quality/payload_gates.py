@@ -4,14 +4,21 @@ Each takes responses (``raw``, ``file_name``, ``loaded_at``) and adds a ``reason
 behind it, and ``passed``. No row is added or removed.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliomart.domain import BAR_MEMBERS, EQUITY_SERIES, FX_SYMBOLS, METALS, QUOTE_CURRENCY
 from foliomart.functions.arithmetic import or_zero
-from foliomart.functions.documents import is_truthy, json_number, json_object, large_json_object
+from foliomart.functions.documents import (
+    accept_repeated_members,
+    is_truthy,
+    json_number,
+    json_object,
+    large_json_object,
+)
 from foliomart.operators.joins import lookup
 from foliomart.operators.parallelism import spread
 from foliomart.operators.scratch import materialize_sized
@@ -20,6 +27,7 @@ INVALID_JSON = "invalid_json"
 
 
 def _with_quotes(responses: DataFrame) -> DataFrame:
+    accept_repeated_members(responses.sparkSession)
     schema = "STRUCT<success: VARIANT, rates: MAP<STRING, VARIANT>>"
     return responses.withColumn("document", F.expr(json_object("raw", schema)))
 
@@ -70,6 +78,7 @@ def check_metals(responses: DataFrame) -> DataFrame:
 
 def check_equity(responses: DataFrame, instruments: DataFrame) -> DataFrame:
     """An equity response must cover its watchlist, with a series of complete bars per ticker."""
+    accept_repeated_members(responses.sparkSession)
     schema = f"MAP<STRING, STRUCT<`{EQUITY_SERIES}`: MAP<STRING, MAP<STRING, STRING>>>>"
     opened = spread(responses).withColumns(
         {
@@ -98,6 +107,12 @@ def check_equity(responses: DataFrame, instruments: DataFrame) -> DataFrame:
     return _with_verdict(counted.withColumn("reason", reason))
 
 
+def by_feed(instruments: DataFrame) -> dict[str, Callable[[DataFrame], DataFrame]]:
+    """Each feed's gate."""
+    equity = partial(check_equity, instruments=instruments)
+    return {"fx": check_fx, "metals": check_metals, "equity": equity}
+
+
 def _incomplete_bars(days: Column) -> Column:
     def is_incomplete(bar: Column) -> Column:
         present = [F.map_contains_key(bar, member) for member in BAR_MEMBERS.values()]

@@ -12,8 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Where a join's smaller side fits in memory partition by partition, do not sort the larger one.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # A JSON member that is named twice keeps its last value instead of voiding the document.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Rows that are about to be multiplied are worth spreading even while they are few.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One build compiles several hundred stages, most of which the next job needs again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

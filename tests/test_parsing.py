@@ -2,6 +2,8 @@
 
 import csv
 import io
+import json
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -13,17 +15,23 @@ from pyspark.sql import functions as F
 
 from foliomart.functions import parsing
 from foliomart.functions.arithmetic import to_places
-from foliomart.functions.documents import is_truthy, json_object, large_json_object
+from foliomart.functions.documents import (
+    accept_repeated_members,
+    is_truthy,
+    json_object,
+    large_json_object,
+)
 from foliomart.functions.keys import composite_key, file_stem
 from foliomart.functions.ledger_lines import split_line
 from foliomart.functions.times import interval_start
 from foliomart.operators.rows import literal_rows
-from tests.builders import at
+from tests.builders import at, equity, fx, models_of
 
 
 @pytest.fixture(scope="module")
 def check(spark):
     """Assert that an expression over the column ``x`` maps each text to the given value."""
+    accept_repeated_members(spark)
 
     def run(expression: str | Column, expected: dict) -> None:
         column = F.expr(expression) if isinstance(expression, str) else expression
@@ -91,6 +99,7 @@ def test_intervals_are_counted_from_midnight(check):
 def test_a_document_is_exactly_one_json_object(check, read):
     valid = ["{}", ' {"a": 1}\n', '{"a": {"b": []}}']
     invalid = [None, "", "null", "[{}]", "{} {}", "{}}", '{"a": 1', "{'a': 1}", '{"a": NaN}']
+    invalid += ['{},"x":1', '{},"x":null', '{},"whole":true} junk', "{}}}", '{"a": {}']
     expected = {**dict.fromkeys(valid, True), **dict.fromkeys(invalid, False)}
     check(f"{read('x', 'MAP<STRING, STRING>')} IS NOT NULL", expected)
 
@@ -101,6 +110,35 @@ def test_a_misshapen_member_does_not_spoil_its_neighbours(check, read):
     check(read("x", "MAP<STRING, MAP<STRING, STRING>>"), {document: {"a": None, "c": {"d": "4"}}})
 
 
+@pytest.mark.parametrize("read", [json_object, large_json_object])
+@settings(max_examples=4, deadline=None, derandomize=True, database=None)
+@given(seed=st.integers())
+def test_validity_agrees_with_a_strict_parser(check, read, seed):
+    draw, expected = random.Random(seed), {}
+    pieces = [*'{}[],:" \\1', '"a"', '"a":', "01", "null", "{}"]
+    for _ in range(2000):
+        cut = draw.choice([0, 1, 5, 11, 12, 13])
+        inserted = draw.choices(pieces, k=draw.randrange(5))
+        text = "".join(['{"a":{"b":1}}'[:cut], *inserted, '{"a":{"b":1}}'[cut:]])
+        try:
+            expected[text] = isinstance(json.loads(text), dict)
+        except ValueError:
+            expected[text] = False
+    check(f"{read('x', 'MAP<STRING, MAP<STRING, STRING>>')} IS NOT NULL", expected)
+
+
+def test_the_last_of_two_members_counts_in_any_session(spark):
+    session = spark.newSession()
+    rates = fx("2024-01-10")
+    rates["raw"] = rates["raw"].replace('"SAR": 4.0', '"SAR": 9, "SAR": 5')
+    pulls = [equity("2024-01-10", **{name: {"2024-01-09": 9, "again": 5}}) for name in "AB"]
+    for pull, start in zip(pulls, ("{", '{"Note": "does not fit", ')):
+        pull["raw"] = start + pull["raw"][1:].replace("again", "2024-01-09")
+    models = models_of(session, fx_rates_raw=[rates], equity_prices_raw=pulls)
+    assert models.stg_exchange_rates.where("target_currency = 'SAR'").first().exchange_rate == 5
+    assert [row.close_price for row in models.stg_equity_prices.collect()] == [5, 5]
+
+
 def test_truthiness(check):
     truthy = dict.fromkeys(["true", "-1", '"false"', '"0"', "[0]"], True)
     falsy = dict.fromkeys([None, "null", "false", "0", "0.0", "0e3", '""', "[ ]", "{ }"], False)

@@ -1,5 +1,9 @@
 """Gates and data tests. The faulty lines and responses are made up for the tests."""
 
+import random
+from decimal import ROUND_HALF_UP, Decimal, localcontext
+from itertools import product
+
 from foliomart.domain import EQUITY_SERIES
 from foliomart.operators.rows import literal_rows
 from foliomart.quality import data_tests, ledger_gate, payload_gates
@@ -54,6 +58,22 @@ def test_each_line_gets_its_first_fault(spark):
     assert_same_rows(tuples(found), faults.items())
 
 
+def test_totals_of_any_size_are_judged_exactly(spark):
+    draw, reasons = random.Random(1), {}
+    amounts = [("100000000000000.0001", "49.9999"), ("1", "1.005"), ("1", "0.995"), ("1", "1.004")]
+    amounts += [[f"{draw.randrange(1, 10**size)}e-4" for size in (n, 38 - n)] for n in range(1, 38)]
+    with localcontext(prec=80, rounding=ROUND_HALF_UP):
+        for (quantity, price), (kind, sign) in product(amounts, [("BUY", 1), ("SELL", -1)]):
+            right = round(sign * Decimal(quantity) * Decimal(price) + 1, 2)
+            for cents in (-1, 0, 1):
+                total = str(right + Decimal(cents) / 100)
+                line = csv_line(total, transaction_type=kind, quantity=quantity, price=price)
+                reasons[line] = "total_mismatch" if cents else None
+    lines = landed("a.csv", "2024-01-10", *reasons)
+    checked = ledger_gate.check_lines(*ledger_inputs(spark, lines)).where("line_no > 1")
+    assert dict(tuples(checked.select("csv_line", "reason"))) == reasons
+
+
 def test_each_version_of_a_file_is_judged_alone(spark):
     good, bad = csv_line(), csv_line(total="0")
     lines = [
