@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from foliomart.functions.arithmetic import or_zero
 from foliomart.functions.times import date_literal
-from foliomart.operators.joins import lookup
 from foliomart.operators.rows import filled, keep, literal_rows, union_all
 from foliomart.operators.scratch import materialize
 
@@ -32,24 +31,36 @@ _Z_80 = 1.2816
 
 
 def daily_volumes(trades: DataFrame) -> DataFrame:
-    """The ``volume`` in SAR and the number of ``trades`` per ticker and ``day`` with any."""
+    """The ``volume`` in SAR and the number of ``trades`` per ticker and ``day`` with any.
+
+    A day ``is_past`` if it had begun when one of its trades was loaded. Others are misdated.
+    """
     return (
         keep(trades, filled("ticker", "value_sar"))
         .groupBy("ticker", F.col("transaction_date").alias("day"))
-        .agg(F.sum(F.abs("value_sar")).alias("volume"), F.count("*").alias("trades"))
+        .agg(
+            F.sum(F.abs("value_sar")).alias("volume"),
+            F.count("*").alias("trades"),
+            F.expr("bool_or(transaction_date <= date(_loaded_at)) AS is_past"),
+        )
     )
 
 
-def forecast_week(volumes: DataFrame) -> DataFrame:
-    """Each asset's volume, with an 80% range, on the seven days after the last one with trades."""
-    volumes = materialize(volumes)
-    return _forecast(volumes, _last_day(volumes))
+def forecast_week(volumes: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Each asset's volume, with an 80% range, on the seven days after ``as_of``.
 
+    That is by default the last past day with trades. Trades dated later are ignored.
+    """
+    volumes, origin = _up_to(volumes, as_of)
+    return _forecast(volumes, origin)
 
-def backtest(volumes: DataFrame) -> DataFrame:
-    """Forecast the last week from the time before it, next to repeating the week before."""
-    volumes = materialize(volumes)
-    last_day = _last_day(volumes)
+
+def backtest(volumes: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Forecast the week up to ``as_of`` from the time before it, next to repeating the week before.
+
+    An asset that is first traded in that week was forecast not to trade at all.
+    """
+    volumes, last_day = _up_to(volumes, as_of)
     origin = last_day and last_day - timedelta(days=WEEK)
     age = F.datediff(date_literal(origin), "day")
     observed = union_all(
@@ -60,25 +71,34 @@ def backtest(volumes: DataFrame) -> DataFrame:
             ),
         ]
     )
-    outcomes = observed.groupBy("ticker", F.col("day").alias("forecast_date")).agg(
-        F.sum("actual").alias("actual"), F.sum("naive").alias("naive")
-    )
-    actual = or_zero("actual")
+    forecast = _forecast(volumes.where(age >= 0), origin).withColumnRenamed("forecast_date", "day")
+    figures = ("actual", "naive", "forecast_volume_sar", "low_sar", "high_sar")
+    actual = F.col("actual")
+
+    # A day without any row has no volume, as forecast: no error, and in range.
+    def error(estimate: str) -> Column:
+        return F.sqrt(F.sum((F.col(estimate) - actual) ** 2) / WEEK)
+
+    misses = F.count_if(~actual.between(F.col("low_sar"), F.col("high_sar")))
     return (
-        lookup(_forecast(volumes.where(age >= 0), origin), outcomes, ["ticker", "forecast_date"])
+        union_all([observed, forecast])
+        .groupBy("ticker", "day")
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in figures))
         .groupBy("ticker")
         .agg(
             F.sum(actual).alias("actual_volume_sar"),
             F.sum("forecast_volume_sar").alias("forecast_volume_sar"),
-            F.sqrt(F.avg((F.col("forecast_volume_sar") - actual) ** 2)).alias("rmse_sar"),
-            F.sqrt(F.avg((or_zero("naive") - actual) ** 2)).alias("naive_rmse_sar"),
-            F.count_if(actual.between(F.col("low_sar"), F.col("high_sar"))).alias("days_in_range"),
+            error("forecast_volume_sar").alias("rmse_sar"),
+            error("naive").alias("naive_rmse_sar"),
+            (WEEK - misses).alias("days_in_range"),
         )
     )
 
 
-def _last_day(volumes: DataFrame) -> date | None:
-    return volumes.agg(F.max("day")).first()[0]
+def _up_to(volumes: DataFrame, as_of: date | None) -> tuple[DataFrame, date | None]:
+    volumes = materialize(volumes)
+    as_of = as_of or volumes.where("is_past").agg(F.max("day")).first()[0]
+    return volumes.where(F.col("day") <= date_literal(as_of)), as_of
 
 
 def _weekday_weight(decay: float) -> Column:

@@ -238,6 +238,17 @@ def test_a_steady_week_is_forecast_to_repeat(spark):
     assert_same_rows(tuples(week), expected)
 
 
+def test_a_misdated_trade_moves_nothing_and_the_backtest_misses_no_asset(spark):
+    ledger = [*(trade(day(n)) for n in range(40)), trade(day(38), ticker="NEW")]
+    misdated = trade(day(400), loaded=day(39))
+    volumes = forecast.daily_volumes(models_with(spark, [*ledger, misdated]).trades)
+    week = forecast.forecast_week(volumes).where("ticker = 'AAPL'")
+    total = week.agg(F.min("forecast_date"), F.sum("forecast_volume_sar"))
+    assert_same_rows(tuples(total), [(START + timedelta(days=40), 28_000.0)])
+    scores = forecast.backtest(volumes).select("ticker", "actual_volume_sar", "forecast_volume_sar")
+    assert_same_rows(tuples(scores), [("AAPL", 28_000.0, 28_000.0), ("NEW", 4000.0, 0.0)])
+
+
 def test_the_forecast_beats_last_week_on_held_out_days(spark, data_root):
     scores = queries.traded_volume_backtest(spark, str(data_root / "sf0.1"))
     error, bias, coverage = scores.agg(
