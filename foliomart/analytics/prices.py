@@ -79,6 +79,29 @@ def market_beta(returns: DataFrame, benchmark: str) -> DataFrame:
     )
 
 
+def peer_correlations(returns: DataFrame, instruments: DataFrame) -> DataFrame:
+    """How each ticker's return correlates with the mean return of the rest of its watchlist.
+
+    Unlike the matrix of all pairs, this stays linear however long a watchlist is.
+    """
+    lists = instruments.select("ticker", "watchlist").dropna()
+    watched = materialize(returns.join(lists, "ticker"))
+    days = watched.groupBy("watchlist", "full_date").agg(
+        F.sum("daily_return").alias("total"), (F.count("*") - 1).alias("peers")
+    )
+    return (
+        lookup(watched, days, ["watchlist", "full_date"])
+        .where("peers > 0")
+        .withColumn("peer_return", F.expr("(total - daily_return) / peers"))
+        .groupBy("watchlist", "ticker")
+        .agg(
+            F.count("*").alias("common_days"),
+            _correlation("daily_return", "peer_return").alias("correlation"),
+        )
+        .where(F.col("common_days") >= MIN_COMMON_DAYS)
+    )
+
+
 def watchlist_correlations(
     returns: DataFrame, instruments: DataFrame, tile_size: int = 200
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Portfolio analytics over a folder of input tables."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,15 +13,16 @@ from foliomart.analytics import (
     performance,
     positions,
     prices,
+    restatement,
     segments,
     valuation,
 )
 from foliomart.models.catalog import Models
-from foliomart.models.facts import with_trade_amounts
+from foliomart.models.facts import published, with_trade_amounts
+from foliomart.operators.parallelism import cluster_by
 from foliomart.operators.scratch import materialize, scratch_path
-from foliomart.sources.raw import read_table
+from foliomart.sources.raw import open_tables, read_table
 from foliomart.sources.schemas import INSTRUMENTS, LEDGER
-from foliomart.sources.tables import PartitionedTable, Partitioning
 
 
 def _quantities(models: Models) -> DataFrame:
@@ -62,11 +63,21 @@ def monthly_client_statement(
     """Write every client's monthly statement, a partition per month, and read them back."""
     models = Models.over(spark, data_dir)
     output = output or scratch_path(spark, "statements")
-    table = PartitionedTable(spark, output, valuation.STATEMENTS, Partitioning.by_date("month"))
-    table.overwrite_partitions(
-        valuation.monthly_statements(models.trades, *_closes_and_valuation_date(models))
-    )
-    return table.read()
+    rows = valuation.monthly_statements(models.trades, *_closes_and_valuation_date(models))
+    writer = cluster_by(rows, "month").write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(output, mode="overwrite", partitionBy="month")
+    return published(spark.read.schema(valuation.STATEMENTS).parquet(output), valuation.STATEMENTS)
+
+
+def statement_restatement(
+    spark: SparkSession,
+    data_dir: str,
+    issued_at: datetime = datetime(2024, 3, 1),
+    output: str | None = None,
+) -> DataFrame:
+    """Which issued statements must be sent again, and what late trades and new quotes changed."""
+    output = output or scratch_path(spark, "statements")
+    return restatement.restate_statements(spark, open_tables(spark, data_dir), issued_at, output)
 
 
 def client_currency_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +140,12 @@ def watchlist_return_correlation(spark: SparkSession, data_dir: str) -> DataFram
     return prices.watchlist_correlations(returns, models.raw(INSTRUMENTS))
 
 
+def watchlist_peer_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each asset moves with the rest of its watchlist."""
+    models = Models.over(spark, data_dir)
+    return prices.peer_correlations(prices.daily_returns(_closes(models)), models.raw(INSTRUMENTS))
+
+
 def asset_market_beta(spark: SparkSession, data_dir: str, benchmark: str = "SPY") -> DataFrame:
     """How strongly each asset follows the benchmark from day to day."""
     returns = prices.daily_returns(_closes(Models.over(spark, data_dir)))
@@ -160,14 +177,19 @@ def client_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_clients(segments.client_profiles(Models.over(spark, data_dir).trades))
 
 
-def traded_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def traded_volume_forecast(
+    spark: SparkSession, data_dir: str, as_of: date | None = None
+) -> DataFrame:
     """Each asset's expected volume in SAR on each of the next seven days, with an 80% range."""
-    return forecast.forecast_week(forecast.daily_volumes(Models.over(spark, data_dir).trades))
+    volumes = forecast.daily_volumes(Models.over(spark, data_dir).trades)
+    return forecast.forecast_week(volumes, as_of)
 
 
-def traded_volume_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def traded_volume_backtest(
+    spark: SparkSession, data_dir: str, as_of: date | None = None
+) -> DataFrame:
     """How the volume forecast would have done on the ledger's last week, per asset."""
-    return forecast.backtest(forecast.daily_volumes(Models.over(spark, data_dir).trades))
+    return forecast.backtest(forecast.daily_volumes(Models.over(spark, data_dir).trades), as_of)
 
 
 def trade_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foliomart.domain import LEDGER_BATCH_ROWS
 from foliomart.ingest import documents, inventory
 from foliomart.models.lineage import SOURCES
-from foliomart.plans import runs
+from foliomart.plans import audits, runs
 from foliomart.plans.build import FailedTestsError, Testing, build
 from foliomart.plans.updates import UPDATES
 from foliomart.plans.warehouse import Warehouse
@@ -28,7 +29,7 @@ _IMPORTABLE = (*SOURCES, INSTRUMENTS)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 for failed data tests and 2 for a wrong request."""
+    """Run one command. The exit status is 1 for a failed strict job and 2 for a wrong request."""
     options = _parser().parse_args(arguments)
     try:
         options.run(options)
@@ -36,6 +37,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         _show(failure.result.model_outcomes(), options)
         print(failure, file=sys.stderr)
         return 1
+    except runs.FailedRunError as failure:
+        _show_run(failure.result, options)
+        print(failure, file=sys.stderr)
+        return 1
     except (FileExistsError, FileNotFoundError, ValueError) as mistake:
         print(mistake, file=sys.stderr)
         return 2
@@ -72,14 +77,15 @@ def _ledger_run(options: Namespace) -> None:
     zone = LandingZone(
         warehouse.spark, options.landing, "*.csv", options.files, options.expected_rows
     )
-    _show_run(runs.run_ledger_batch(zone, warehouse, options.retry_rejected), options)
+    result = runs.run_ledger_batch(zone, warehouse, options.retry_rejected, options.strict)
+    _show_run(result, options)
 
 
 def _market_run(options: Namespace) -> None:
     """Check, land and load fetched market responses, then rebuild what depends on them."""
     warehouse = _warehouse(options)
     responses = documents.fetched_responses(warehouse.spark, options.inbox)
-    _show_run(runs.run_market_daily(responses, options.landing, warehouse), options)
+    _show_run(runs.run_market_daily(responses, options.landing, warehouse, options.strict), options)
 
 
 def _update(options: Namespace) -> None:
@@ -99,6 +105,21 @@ def _inventory(options: Namespace) -> None:
     _deliver(inventory.of_zone(zone, warehouse.raw_table(LEDGER)).orderBy("file_name"), options)
 
 
+def _audit_feeds(options: Namespace) -> None:
+    """Reconcile the files in the feed folders with what has been loaded."""
+    _deliver(audits.audit_feed_folders(options.inbox, _warehouse(options), options.folder), options)
+
+
+def _failing_rows(options: Namespace) -> None:
+    """Store and show the rows that fail a data test."""
+    _deliver(audits.store_failing_rows(_warehouse(options)), options)
+
+
+def _superseded(options: Namespace) -> None:
+    """List the folders of earlier builds, which can go once no report reads them."""
+    print(*_warehouse(options).superseded(), sep="\n")
+
+
 def _report(options: Namespace) -> None:
     """Store the data of every card, chart and table of the report."""
     _show(runs.refresh_report(_warehouse(options), options.output, _slicers(options)), options)
@@ -106,7 +127,7 @@ def _report(options: Namespace) -> None:
 
 def _ask(options: Namespace) -> None:
     """Evaluate measures by any attributes."""
-    star = Star(_warehouse(options).table)
+    star = Star(_warehouse(options).release().table)
     answer = evaluate(star, options.measures, options.by, _slicers(options))
     _deliver(answer.orderBy(options.by) if options.by else answer, options)
 
@@ -135,14 +156,17 @@ def _parser() -> ArgumentParser:
 
     building = command("build", _build, "warehouse")
     building.add_argument("--sources", nargs="+", choices=SOURCES, default=())
-    building.add_argument("--strict", action="store_true", help="stop below a failed data test")
 
     ledger_run = command("ledger-run", _ledger_run, "warehouse", "landing")
     ledger_run.add_argument("--files", nargs="+", default=(), help="load only these files")
-    ledger_run.add_argument("--expected-rows", type=int, help="lines that a batch must have")
+    ledger_run.add_argument(
+        "--expected-rows", type=int, default=LEDGER_BATCH_ROWS, help="lines that a batch must have"
+    )
     ledger_run.add_argument("--retry-rejected", action="store_true", help="check them once more")
 
-    command("market-run", _market_run, "warehouse", "landing", "inbox")
+    market_run = command("market-run", _market_run, "warehouse", "landing", "inbox")
+    for job in (building, ledger_run, market_run):
+        job.add_argument("--strict", action="store_true", help="stop below a failed gate or test")
     command("update", _update, "warehouse").add_argument("table", choices=UPDATES)
 
     stream = command("stream", _stream)
@@ -151,6 +175,10 @@ def _parser() -> ArgumentParser:
     stream.add_argument("target")
 
     listing = command("inventory", _inventory, "warehouse", "landing")
+    feeds = command("audit-feeds", _audit_feeds, "warehouse", "inbox")
+    feeds.add_argument("--folder", default="", help="look only at this folder of the inbox")
+    failures = command("failing-rows", _failing_rows, "warehouse")
+    command("superseded", _superseded, "warehouse")
     report = command("report", _report, "warehouse", "output")
 
     ask = command("ask", _ask, "warehouse")
@@ -161,7 +189,7 @@ def _parser() -> ArgumentParser:
         sliced.add_argument("--start", type=date.fromisoformat, metavar="DATE")
         sliced.add_argument("--end", type=date.fromisoformat, metavar="DATE")
         sliced.add_argument("--only", action="append", default=[], metavar="ATTRIBUTE=VALUE")
-    for printing in (query, listing, ask):
+    for printing in (query, listing, feeds, failures, ask):
         printing.add_argument("--output", help="write Parquet to this new folder instead")
     return parser
 

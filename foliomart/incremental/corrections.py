@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliomart.functions.times import within
 from foliomart.incremental.progress import StepLog, next_window
 from foliomart.models import staging
+from foliomart.sources.raw import arrived_between
 from foliomart.sources.schemas import LEDGER, SCHEMAS
 from foliomart.sources.tables import PartitionedTable, Partitioning
 
@@ -58,7 +58,7 @@ class CurrentTransactions:
         """Merge in the raw rows loaded since the last step and before the given time."""
         if (window := next_window(self.table, before)) is None:
             return
-        arrived = raw_ledger.where(within("_loaded_at", window.since, window.before))
+        arrived = arrived_between(LEDGER, raw_ledger, window.since, window.before)
         has_id = F.coalesce("transaction_id", F.lit("")) != ""
         self.quarantine.write(window.step, arrived.where(~has_id))
         versions = staging.ledger(arrived.where(has_id)).withColumns(

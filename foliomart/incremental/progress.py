@@ -1,15 +1,16 @@
 """How far a table has got through its input, by the time at which rows were loaded."""
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from foliomart.functions.times import EPOCH, MICROSECOND, time_literal
 from foliomart.operators.rows import no_rows, union_all
 from foliomart.sources.files import Folder
-from foliomart.sources.raw import Tables, arrival_time
+from foliomart.sources.raw import ARRIVED_BY, Tables, arrival_time
 from foliomart.sources.tables import PartitionedTable
 
 _STEP_NAME = "before-%Y%m%dT%H%M%S.%f"
@@ -39,10 +40,15 @@ def next_window(table: PartitionedTable, before: datetime | None) -> LoadWindow
 
 def end_of_loads(tables: Tables, *names: str) -> datetime | None:
     """The first moment after the last load into the named raw tables, if they have any rows."""
-    opened = zip(names, map(tables, names))
-    times = union_all(rows.select(arrival_time(name, rows).alias("time")) for name, rows in opened)
-    last = times.agg(F.max("time")).first()[0]
-    return last and last + timedelta(microseconds=1)
+
+    def times(name: str) -> DataFrame:
+        rows = tables(name)
+        if ARRIVED_BY in rows.columns:
+            return rows.select(F.timestamp_add("MICROSECOND", ARRIVED_BY, time_literal(EPOCH)))
+        return rows.select(arrival_time(name, rows))
+
+    last = union_all(times(name).toDF("time") for name in names).agg(F.max("time")).first()[0]
+    return last and last + MICROSECOND
 
 
 class StepLog:

@@ -13,13 +13,16 @@ from foliomart.functions.times import time_literal
 from foliomart.incremental.corrections import CurrentTransactions
 from foliomart.incremental.prices import IncrementalPrices
 from foliomart.incremental.progress import end_of_loads
+from foliomart.incremental.register import ClientTables, with_trading_clients
 from foliomart.incremental.repricing import reprice_holdings, repricings
+from foliomart.incremental.revaluation import RevaluedSummary
 from foliomart.incremental.summary import IncrementalSummary
 from foliomart.models import facts
 from foliomart.models.catalog import Models
+from foliomart.operators.joins import lookup
 from foliomart.operators.scratch import scratch_path
 from foliomart.sources.raw import loaded_between, open_tables
-from foliomart.sources.schemas import FEED_TABLES, LEDGER, LOAD_TIMES
+from foliomart.sources.schemas import CLIENTS, FEED_TABLES, LEDGER, LOAD_TIMES
 from foliomart.sources.tables import PartitionedTable
 
 _START = datetime(2024, 3, 1)
@@ -62,9 +65,9 @@ def summary_reprice_merge(
 ) -> DataFrame:
     """The daily summary after merging in the trades, rates and prices loaded from ``start`` on."""
     raw = open_tables(spark, data_dir)
-    summary = IncrementalSummary(spark, scratch_path(spark, "summary"))
+    summary = RevaluedSummary(spark, scratch_path(spark, "summary"))
     for before in (start, end_of_loads(raw, *LOAD_TIMES)):
-        summary.advance_and_revalue(raw, before)
+        summary.advance(raw, before)
     return facts.published(summary.table.read(), facts.DAILY_SUMMARY).drop("portfolio_summary_key")
 
 
@@ -88,3 +91,15 @@ def ledger_corrections_merge(
     for before in (start, end_of_loads(raw, LEDGER)):
         transactions.advance(raw(LEDGER), before)
     return transactions.table.read()
+
+
+def client_register_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the clients whose trades came first; return the client-days that this changes."""
+    models = Models.over(spark, data_dir).pin("sar_rates").pin("fact_market_prices")
+    tables = ClientTables(spark, scratch_path(spark, "clients"))
+    tables.build(models)
+    register = with_trading_clients(models.raw(CLIENTS), models.raw(LEDGER))
+    tables.apply(register, models.fact_market_prices, step="mended")
+    figures = ("total_investment", "portfolio_value_sar", "total_fees", "daily_return", "pnl_sar")
+    summary = tables.summary.read().select(*facts.CLIENT_DAY, *figures)
+    return lookup(tables.moves.read().drop("step"), summary, facts.CLIENT_DAY, match_nulls=True)

@@ -1,105 +1,90 @@
-"""The daily portfolio summary, kept current with the ledger and the feeds."""
+"""The daily portfolio summary, kept current with the ledger."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomart.functions.arithmetic import amount_sum
 from foliomart.functions.keys import date_key_of
-from foliomart.functions.times import time_literal, within
-from foliomart.incremental.progress import LoadWindow, next_window
-from foliomart.models import facts
+from foliomart.functions.times import time_literal
+from foliomart.incremental.progress import next_window
+from foliomart.models import facts, staging
 from foliomart.models.catalog import Models
-from foliomart.operators.rows import keep, union_all, upsert
+from foliomart.models.facts import CLIENT_DAY, TOTALS
+from foliomart.operators.rows import matching, union_all, upsert
 from foliomart.operators.scratch import materialize
-from foliomart.sources.raw import Tables, loaded_between
-from foliomart.sources.tables import PartitionedTable
+from foliomart.sources.raw import arrived_between
+from foliomart.sources.schemas import LEDGER
+from foliomart.sources.tables import NULL_PARTITION, PartitionedTable
 
 # Rounded figures cannot be added to, so the exact ones are stored next to them.
-_SCHEMA = f"""{facts.DAILY_SUMMARY},
-    exact_investment DOUBLE, exact_value DOUBLE, first_loaded_before TIMESTAMP_NTZ"""
-_TOTALS = ("exact_investment", "exact_value", "total_fees")
+EXACT_SUMMARY = f"{facts.DAILY_SUMMARY}, exact_investment DOUBLE, exact_value DOUBLE"
 
 
 class IncrementalSummary:
     """The summary at ``path``. A row's ``first_loaded_before`` ends the step that created it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = PartitionedTable(spark, path, _SCHEMA, facts.PARTITIONING)
+        schema = f"{EXACT_SUMMARY}, first_loaded_before TIMESTAMP_NTZ"
+        self.table = PartitionedTable(spark, path, schema, facts.PARTITIONING)
 
     def advance(self, models: Models, before: datetime | None) -> None:
         """Add the ledger rows loaded since the last step and before the given time.
 
-        Earlier ledger rows are not read again, however far back a late trade is dated. They keep
-        the rates, prices and register that they were valued with.
-        """
-        if window := next_window(self.table, before):
-            self._merge(models, window, revalue_from=None)
-
-    def advance_and_revalue(self, raw: Tables, before: datetime | None) -> None:
-        """Like :meth:`advance`, but the feed documents loaded in that time count as well.
-
-        Rates and prices carry forward, so all days from the first changed one on are valued again.
+        Earlier loads are not read again, however far back a late trade is dated. They keep the
+        rates, prices and register that they were valued with.
         """
         if (window := next_window(self.table, before)) is None:
             return
-
-        def known_at(time: datetime) -> Models:
-            return Models(self.table.spark, loaded_between(raw, None, time))
-
-        now = known_at(window.before).pin("sar_rates").pin("quotes")
-        self._merge(now, window, window.since and _first_change(known_at(window.since), now))
-
-    def _merge(self, models: Models, window: LoadWindow, revalue_from: date | None) -> None:
-        trades, stored = models.keyed_trades, self.table.read()
-        is_new = within("_loaded_at", window.since, window.before)
-        if revalue_from is None:
-            trades = trades.where(is_new)
-        else:
-            is_revalued = F.col("date_key") >= date_key_of(revalue_from)
-            trades = keep(trades, is_new | is_revalued)
-            cleared = {name: F.when(is_revalued, None).otherwise(F.col(name)) for name in _TOTALS}
-            stored = stored.withColumns(cleared)
-        totals = facts.client_day_totals(trades, models.quotes).withColumn(
+        arrived = arrived_between(LEDGER, models.raw(LEDGER), window.since, window.before)
+        trades = facts.valued_trades(staging.ledger(arrived), models.sar_rates)
+        totals = facts.client_day_totals(trades, models.quotes, models.dim_client).withColumn(
             "first_loaded_before", time_literal(window.before)
         )
         if window.since is None:
             self.table.replace(window.step, facts.daily_summary(totals))
             return
-        changed = materialize(_changed_rows(stored, materialize(totals)))
-        their_weeks = self.table.read(self.table.partitions_of(changed))
-        self.table.replace(window.step, upsert(their_weeks, changed, facts.CLIENT_DAY))
-
-
-def _first_change(old: Models, new: Models) -> date | None:
-    """The earliest date of a rate or a price that only one of the two states has."""
-
-    def market(models: Models) -> DataFrame:
-        prices = models.quotes.selectExpr("full_date", "ticker", "source_name", "price")
-        return union_all([prices, models.sar_rates.withColumnRenamed("rate_date", "full_date")])
-
-    both = market(old).unionByName(market(new))
-    return both.groupBy(both.columns).count().where("count = 1").agg(F.min("full_date")).first()[0]
-
-
-def _changed_rows(stored: DataFrame, totals: DataFrame) -> DataFrame:
-    """The days that ``totals`` adds to, and the day after each, whose return depends on it."""
-    clients = totals.select(F.col("client_key").alias("trading_client"))
-    history = stored.select(totals.columns).join(
-        clients.distinct(), F.col("client_key").eqNullSafe(F.col("trading_client")), "left_semi"
-    )
-    merged = (
-        union_all([history, totals.withColumn("is_touched", F.lit(True))])
-        .groupBy(*facts.CLIENT_DAY)
-        .agg(
-            *(amount_sum(name).alias(name) for name in _TOTALS),
-            F.min("first_loaded_before").alias("first_loaded_before"),
-            F.max("is_touched").alias("is_touched"),
-        )
+        totals = materialize(totals)
+        stored = matching(self.table.read(self.table.partitions_of(totals)), totals, CLIENT_DAY)
+        sums = (amount_sum(name).alias(name) for name in TOTALS)
+        first = F.min("first_loaded_before").alias("first_loaded_before")
+        added = union_all([stored, totals]).groupBy(*CLIENT_DAY).agg(*sums, first)
+        restate(self.table, window.step, totals.select(*CLIENT_DAY), added)
+
+
+def restate(summary: PartitionedTable, step: str, days: DataFrame, totals: DataFrame) -> None:
+    """Give some client-``days`` of a stored summary new ``totals``, deleting those without any.
+
+    The day after each is restated too, since its return depends on it.
+    """
+    weeks = summary.partitions_of(days)
+    unchanged = matching(_surroundings(summary, days, weeks), days, CLIENT_DAY, "left_anti")
+    # Each of the days leaves a marker, after which come its new row, if any, and the next day's.
+    in_order = facts.client_history().orderBy(F.asc_nulls_last("date_key"), "kind")
+    kinds = {"marker": days, "new": totals, "unchanged": unchanged.select(totals.columns)}
+    history = (
+        union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
+        .withColumn("is_changed", F.lag("kind").over(in_order) != "unchanged")
+        .where("kind != 'marker'")
     )
-    return (
-        facts.daily_summary(merged)
-        .withColumn("follows_touched", F.lag("is_touched").over(facts.client_history()))
-        .where("is_touched OR follows_touched")
+    changed = materialize(facts.daily_summary(history).where("is_changed"))
+    weeks |= summary.partitions_of(changed)
+    kept = matching(summary.read(weeks), days, CLIENT_DAY, "left_anti")
+    summary.replace(step, upsert(kept, changed, CLIENT_DAY), weeks)
+
+
+def _surroundings(summary: PartitionedTable, days: DataFrame, weeks: set) -> DataFrame:
+    """The clients' rows in the ``weeks``, and their first and last in each gap between those."""
+    near = {NULL_PARTITION, *(str(week) for week in weeks if week)}
+    mondays = F.lit([date_key_of(week) for week in weeks if week]).cast("array<int>")
+    gap = F.size(F.filter(mondays, lambda monday: monday < F.col("date_key")))
+    row = F.struct("date_key", *(name for name in summary.columns if name != "date_key"))
+    outermost = (
+        summary.read(summary.layout().keys() - near)
+        .groupBy("client_key", gap)
+        .agg(F.array_distinct(F.array(F.min(row), F.max(row))).alias("rows"))
+        .select(F.inline("rows"))
     )
+    clients = days.select("client_key").distinct()
+    return matching(summary.read(near).unionByName(outermost), clients, ["client_key"])

@@ -1,12 +1,13 @@
 """Feed responses: landing them by feed and logical date, and loading them into the raw tables."""
 
+from dataclasses import replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomart.functions import parsing
-from foliomart.functions.documents import is_json_object
+from foliomart.functions.documents import accept_repeated_members, is_json_object
 from foliomart.functions.keys import file_stem
 from foliomart.functions.times import time_literal, utc_now
 from foliomart.ingest.refusals import require_no_refusals
@@ -14,8 +15,8 @@ from foliomart.operators.rows import latest
 from foliomart.operators.scratch import materialize
 from foliomart.quality.payload_gates import INVALID_JSON
 from foliomart.sources.files import Folder
-from foliomart.sources.landing import LandingZone
-from foliomart.sources.loads import FILES_PER_LOAD, RawTable
+from foliomart.sources.landing import Delivery, LandingZone
+from foliomart.sources.loads import RawTable
 from foliomart.sources.schemas import DOCUMENTS, FILE_VERSION
 from foliomart.sources.tables import PartitionedTable, Partitioning
 
@@ -25,17 +26,26 @@ FEED_FOLDERS = {"fx": "exchange_rates", "metals": "metal_prices", "equity": "equ
 _VERSION = (*FILE_VERSION, "content_md5")
 
 
+def feed_zones(spark: SparkSession, root: str, folder: str = "") -> dict[str, LandingZone]:
+    """The feeds that have files below ``root``; with a ``folder``, only what lies in that."""
+    zones = {}
+    for feed, top in FEED_FOLDERS.items():
+        start = folder.strip("/") or top
+        if start.partition("/")[0] == top and Folder(spark, root).has(start):
+            zones[feed] = LandingZone(spark, root, names=[start])
+    return zones
+
+
 def fetched_responses(spark: SparkSession, inbox: str) -> dict[str, DataFrame]:
     """The JSON files that the fetchers left below ``inbox``, by feed, dated by their file times.
 
     Files of earlier runs do no harm but are read again, so each day should have its own inbox.
     """
     return {
-        feed: LandingZone(spark, inbox, "*.json", names=[folder])
-        .files()
-        .selectExpr("string(content) AS raw", "file_name", "modified_at AS loaded_at")
-        for feed, folder in FEED_FOLDERS.items()
-        if Folder(spark, inbox).has(folder)
+        feed: Delivery(replace(zone, pattern="*.json").files())
+        .documents()
+        .selectExpr("raw", "file_name", "modified_at AS loaded_at")
+        for feed, zone in feed_zones(spark, inbox).items()
     }
 
 
@@ -76,29 +86,27 @@ def load_documents(documents: DataFrame, table: RawTable, fail_fast: bool = Fals
     Staging lets the greatest ``loaded_at`` win. It is set to the time of the version, so that the
     order in which a backlog is loaded does not matter; ``stored_at`` tells when that happened.
     """
+    accept_repeated_members(documents.sparkSession)
     reason = F.when(~is_json_object("raw"), INVALID_JSON)
     offered = materialize(documents.withColumns({"content_md5": F.md5("raw"), "reason": reason}))
     if fail_fast:
         require_no_refusals(offered)
-    now = time_literal(utc_now())
+    now = utc_now()
     new = table.unseen(offered.where("reason IS NULL").select("raw", *_VERSION))
     table.append(
         new.dropDuplicates(list(_VERSION)).withColumns(
-            {"loaded_at": F.col("modified_at"), "stored_at": now}
+            {"loaded_at": F.col("modified_at"), "stored_at": time_literal(now)}
         ),
-        offered.withColumns({"row_count": F.lit(1), "loaded_at": now}),
+        offered.withColumns({"row_count": F.lit(1), "loaded_at": time_literal(now)}),
+        now,
     )
 
 
-def load_document_files(
-    zone: LandingZone,
-    table: RawTable,
-    fail_fast: bool = False,
-    files_per_load: int = FILES_PER_LOAD,
-) -> DataFrame:
+def load_document_files(zone: LandingZone, table: RawTable, fail_fast: bool = False) -> DataFrame:
     """Load every new JSON file of a zone as one row; return this run's part of the history."""
     earlier_loads = table.last_load()
-    for delivery in table.deliveries(zone, files_per_load):
+    delivery = table.delivery(zone)
+    if not delivery.files.isEmpty():
         load_documents(delivery.documents(), table, fail_fast)
     return table.history().where(F.col("load_id") > earlier_loads)
 

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliomart.functions.arithmetic import or_zero
+from foliomart.functions.documents import accept_repeated_members, is_json_object
 from foliomart.operators.joins import lookup
-from foliomart.sources.landing import LandingZone
+from foliomart.operators.scratch import materialize_sized
+from foliomart.sources.landing import Delivery, LandingZone
 from foliomart.sources.loads import RawTable
 from foliomart.sources.schemas import FILE_VERSION
 
@@ -27,6 +29,33 @@ def of_zone(zone: LandingZone, table: RawTable) -> DataFrame:
     return lookup(paths, waiting, ["file_name"]).fillna({"pending": False})
 
 
+def audit_documents(zone: LandingZone, stored: DataFrame) -> DataFrame:
+    """Compare the content of each file in a feed's zone with the versions ``stored`` of its path.
+
+    The ``status`` is the first that applies of ``empty``, ``invalid``, ``new``, ``loaded`` and
+    ``overwritten``. Texts are reduced to digests where they are read, so none is shuffled.
+    """
+    accept_repeated_members(zone.spark)
+    digest = F.sha2("raw", 256).alias("digest")
+    versions = materialize_sized(stored.groupBy("file_name", digest).count())
+    paths = versions.groupBy("file_name").agg(F.sum("count").alias("loaded_versions"))
+    files = Delivery(zone.files()).documents()
+    files = files.select(*FILE_VERSION, "size_bytes", digest, is_json_object("raw").alias("valid"))
+    status = (
+        F.when(F.col("size_bytes") == 0, "empty")
+        .when(~F.col("valid"), "invalid")
+        .when(F.col("loaded_versions").isNull(), "new")
+        .when(F.col("count").isNotNull(), "loaded")
+        .otherwise("overwritten")
+    )
+    return lookup(lookup(files, paths, ["file_name"]), versions, ["file_name", "digest"]).select(
+        *FILE_VERSION,
+        "size_bytes",
+        or_zero("loaded_versions").alias("loaded_versions"),
+        status.alias("status"),
+    )
+
+
 def of_ledger_lines(lines: DataFrame, raw_ledger: DataFrame) -> DataFrame:
     """List the files that a table of landed lines holds against the raw ledger's load times."""
     size = F.sum(F.octet_length("csv_line") + 1).alias("size_bytes")

@@ -11,11 +11,13 @@ from foliomart.functions.times import time_literal, utc_now
 from foliomart.ingest.refusals import require_no_refusals
 from foliomart.operators.scratch import materialize_sized
 from foliomart.quality.ledger_gate import check_files, check_syntax
-from foliomart.sources.landing import LandingZone
-from foliomart.sources.loads import FILES_PER_LOAD, RawTable
+from foliomart.sources.landing import Delivery, LandingZone
+from foliomart.sources.loads import RawTable
 from foliomart.sources.schemas import FILE_VERSION, LEDGER_CSV, LEDGER_CSV_FIELDS
 
 _CSV_FILE = {**CSV_DIALECT, "header": "true", "encoding": "UTF-8", "lineSep": "\n"}
+# Makes the CSV writer copy one column of finished lines as they are.
+_VERBATIM = {**_CSV_FILE, "header": "false", "sep": "\0", "quote": ""}
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -29,50 +31,50 @@ def load_ledger_files(
     table: RawTable,
     gate: Callable[[DataFrame], DataFrame] = check_syntax,
     fail_fast: bool = False,
-    files_per_load: int = FILES_PER_LOAD,
 ) -> DataFrame:
     """Append every new CSV file that passes the ``gate``; return this run's part of the history.
 
-    A file is loaded whole or not at all. A refused one holds back no other, unless ``fail_fast``.
+    All new files are judged first and then stored in one load. A refused one holds back no other,
+    unless ``fail_fast``: then nothing is stored.
     """
     earlier_loads = table.last_load()
-    for delivery in table.deliveries(zone, files_per_load):
-        lines = delivery.lines()
-        verdicts = materialize_sized(gate(lines))
+    delivery = table.delivery(zone)
+    if not delivery.files.isEmpty():
+        verdicts = materialize_sized(gate(delivery.lines()))
         if fail_fast:
             require_no_refusals(verdicts)
-        now = time_literal(utc_now())
-        accepted = lines.join(verdicts.where("passed"), list(FILE_VERSION), "left_semi")
+        accepted = delivery.files.join(verdicts.where("passed"), list(FILE_VERSION), "left_semi")
+        now = utc_now()
         table.append(
-            with_fields(accepted).withColumn("_loaded_at", now),
-            verdicts.withColumns({"row_count": F.col("data_rows"), "loaded_at": now}),
+            with_fields(Delivery(accepted).lines()).withColumn("_loaded_at", time_literal(now)),
+            verdicts.withColumns({"row_count": F.col("data_rows"), "loaded_at": time_literal(now)}),
+            now,
         )
     return table.history().where(F.col("load_id") > earlier_loads)
 
 
 def publish_batches(
-    lines: DataFrame,
-    clients: DataFrame,
-    instruments: DataFrame,
-    target: str,
-    lines_per_file: int = 1_000_000,
+    lines: DataFrame, clients: DataFrame, instruments: DataFrame, target: str
 ) -> None:
     """Write the newest version of each batch that passes the gate, and leave other batches alone.
 
-    A batch becomes one CSV file in a folder of its own. Only a batch of more than
-    ``lines_per_file`` lines, which would tie up one task, is written as several with headers.
+    A batch of any length becomes one CSV file in a folder of its own. Its lines are parsed and
+    checked in parallel; the task that writes the file only sorts them, spilling, and copies them.
     """
     passed = check_files(lines, clients, instruments).where("passed")
     newest = passed.groupBy("file_name").agg(F.max("modified_at").alias("modified_at"))
-    part = F.floor((F.col("line_no") - 2) / lines_per_file)
-    chosen = lines.join(materialize_sized(newest), list(FILE_VERSION), "left_semi")
+    newest = materialize_sized(newest)
+    data = lines.where(is_data_line()).join(newest, list(FILE_VERSION), "left_semi")
+    headers = newest.select("file_name", F.lit(1), F.lit(",".join(LEDGER_CSV_FIELDS)))
     tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        with_fields(chosen.repartition(tasks, "file_name", part))
+        data.select("file_name", "line_no", "csv_line")
+        .union(headers)
+        .repartition(tasks, "file_name")
         .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", *LEDGER_CSV_FIELDS)
+        .drop("line_no")
         .write.partitionBy("file_name")
-        .options(**_CSV_FILE, partitionOverwriteMode="dynamic", maxRecordsPerFile=lines_per_file)
+        .options(**_VERBATIM, partitionOverwriteMode="dynamic")
         .csv(target, mode="overwrite")
     )
 

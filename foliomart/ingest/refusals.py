@@ -6,11 +6,21 @@ _EXAMPLES = 5
 
 
 class RefusedFilesError(Exception):
-    """A load that was told to stop at any bad file found one. Nothing of it was stored."""
+    """A load that had to stop at any bad file found the ``refused`` ones and stored nothing."""
+
+    def __init__(self, refused: DataFrame):
+        super().__init__(examples(refused))
+        self.refused = refused
+
+
+def examples(refused: DataFrame) -> str:
+    """Some of the files with their ``reason``, for a message."""
+    named = refused.select("file_name", "reason").orderBy("file_name").take(_EXAMPLES)
+    return "; ".join(f"{name}: {reason}" for name, reason in named)
 
 
 def require_no_refusals(verdicts: DataFrame) -> None:
     """Raise an error that names some of the files with a ``reason``, if there are any."""
-    refused = verdicts.where("reason IS NOT NULL").select("file_name", "reason").take(_EXAMPLES)
-    if refused:
-        raise RefusedFilesError("; ".join(f"{name}: {reason}" for name, reason in refused))
+    refused = verdicts.where("reason IS NOT NULL")
+    if not refused.isEmpty():
+        raise RefusedFilesError(refused)

@@ -4,11 +4,13 @@ from datetime import date
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliomart.functions.times import date_literal
 from foliomart.models import dimensions, facts, fx, staging
 from foliomart.operators.parallelism import concurrently
+from foliomart.operators.rows import keep, latest
 from foliomart.operators.scratch import materialize
 from foliomart.sources import schemas
 from foliomart.sources.raw import Tables, open_tables
@@ -45,6 +47,31 @@ class Models:
             self.substitute(name, rows)
         return self
 
+    def narrowed(
+        self, tickers: Column | None, clients: Column | None, start: date | None, end: date | None
+    ) -> "Models":
+        """Models that skip, as early as they can, the trades and equity bars outside a selection.
+
+        ``tickers`` is a condition on that column, and ``clients`` one on the client dimension.
+        """
+
+        def in_period(rows: DataFrame, day: str) -> DataFrame:
+            first, last = date_literal(start or date.min), date_literal(end or date.max)
+            return keep(rows, F.col(day).between(first, last)) if start or end else rows
+
+        ledger = self.raw(schemas.LEDGER)
+        bars = staging.equity_bars(self.raw(schemas.EQUITY_PRICES), staging.CLOSE_ONLY)
+        if tickers is not None:
+            ledger, bars = ledger.where(tickers), bars.where(tickers)
+        if clients is not None:
+            ledger = ledger.join(self.dim_client.where(clients), "client_id", "left_semi")
+        models = Models(self.spark, self.raw)
+        models.sar_rates = self.sar_rates
+        models.stg_ledger_transactions = in_period(staging.ledger(ledger), "transaction_date")
+        ranking = [name for name in staging.BAR_RANKING if name in bars.columns]
+        models.equity_closes = latest(in_period(bars, "trade_date"), staging.BAR_KEY, ranking)
+        return models
+
     @cached_property
     def stg_ledger_transactions(self) -> DataFrame:
         return staging.ledger(self.raw(schemas.LEDGER))
@@ -132,5 +159,5 @@ class Models:
         if self._substituted & {"fact_holdings", "fact_market_prices"}:
             totals = facts.client_day_totals_of_facts(self.fact_holdings, self.fact_market_prices)
         else:
-            totals = facts.client_day_totals(self.keyed_trades, self.quotes)
+            totals = facts.client_day_totals(self.trades, self.quotes, self.dim_client)
         return facts.published(facts.daily_summary(totals), facts.DAILY_SUMMARY)

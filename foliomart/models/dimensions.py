@@ -18,15 +18,28 @@ SCHEMAS = {
     "dim_date": "date_key INT, full_date DATE, year INT, month INT, day INT",
     "dim_source": "source_key STRING, source_name STRING, source_type STRING",
 }
+# For each attribute, the tickers of its classes and the class of all others.
+_ASSET_CLASSES = {
+    "asset_type": ({"METAL": tuple(METALS)}, "EQUITY"),
+    "sector": (SECTORS, DEFAULT_SECTOR),
+}
 
 
 def asset_attributes() -> dict[str, Column]:
     """What follows from a ``ticker`` column alone, so that any table can be classified in place."""
-    return {
-        "asset_name": F.col("ticker"),
-        "asset_type": _classified({"METAL": tuple(METALS)}, otherwise="EQUITY"),
-        "sector": _classified(SECTORS, otherwise=DEFAULT_SECTOR),
-    }
+    classes = {name: _classified(*rule) for name, rule in _ASSET_CLASSES.items()}
+    return {"asset_name": F.col("ticker"), **classes}
+
+
+def tickers_with(attribute: str, values: Sequence[str]) -> Column:
+    """Whether an asset attribute has one of the values, as a ticker list that a scan can use."""
+    ticker = F.col("ticker")
+    if attribute not in _ASSET_CLASSES:
+        return ticker.isin(*values)
+    classes, otherwise = _ASSET_CLASSES[attribute]
+    exceptions = (name for name in classes if (name in values) != (otherwise in values))
+    listed = ticker.isin([member for name in exceptions for member in classes[name]])
+    return ~listed if otherwise in values else listed
 
 
 def _classified(classes: Mapping[str, Sequence[str]], otherwise: str) -> Column:

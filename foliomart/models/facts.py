@@ -4,6 +4,8 @@ The functions return rows that still carry their natural keys. The published tab
 projections that the schemas below describe.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,6 +39,7 @@ SCHEMAS = {
 PARTITIONING = Partitioning.by_week(KEY_DATE)
 
 CLIENT_DAY = ("client_key", "date_key")
+TOTALS = ("exact_investment", "exact_value", "total_fees")
 
 _ASSET_AND_CURRENCY_KEYS = ("md5(ticker) AS asset_key", "md5(currency_code) AS currency_key")
 
@@ -128,11 +131,27 @@ def with_market_price(trades: DataFrame, quotes: DataFrame, asset: str = "ticker
     return priced.drop("_preferred")
 
 
-def client_day_totals(trades: DataFrame, quotes: DataFrame, asset: str = "ticker") -> DataFrame:
-    """What each client traded per day, at cost and at market. Totals of two batches add up."""
+def client_day_totals(trades: DataFrame, quotes: DataFrame, clients: DataFrame) -> DataFrame:
+    """What each client traded per day, at cost and at market. Totals of two batches add up.
+
+    Keys are looked up only for the totals, so the ledger itself is never shuffled by client.
+    """
+    by_id = _totals(trades, quotes, "ticker", ["client_id", "transaction_date"])
+    keyed = lookup(by_id, clients.select("client_id", "client_key"), ["client_id"])
+    keyed = keyed.withColumn("date_key", date_key("transaction_date"))
+    return keyed.groupBy(*CLIENT_DAY).agg(*(amount_sum(name).alias(name) for name in TOTALS))
+
+
+def client_day_totals_of_facts(holdings: DataFrame, prices: DataFrame) -> DataFrame:
+    """:func:`client_day_totals` of the published facts, which have surrogate keys only."""
+    trades = holdings.withColumn("transaction_date", key_date())
+    return _totals(trades, prices.withColumn("full_date", key_date()), "asset_key", CLIENT_DAY)
+
+
+def _totals(trades: DataFrame, quotes: DataFrame, asset: str, keys: Sequence[str]) -> DataFrame:
     return (
         with_market_price(trades.selectExpr("*", "double(quantity) AS units"), quotes, asset)
-        .groupBy(*CLIENT_DAY)
+        .groupBy(*keys)
         .agg(
             F.expr("sum(value_sar) AS exact_investment"),
             F.expr("sum(units * coalesce(price_sar, 0)) AS exact_value"),
@@ -141,12 +160,6 @@ def client_day_totals(trades: DataFrame, quotes: DataFrame, asset: str = "ticker
     )
 
 
-def client_day_totals_of_facts(holdings: DataFrame, prices: DataFrame) -> DataFrame:
-    """:func:`client_day_totals` of the published facts, which have surrogate keys only."""
-    trades = holdings.withColumn("transaction_date", key_date())
-    return client_day_totals(trades, prices.withColumn("full_date", key_date()), "asset_key")
-
-
 def client_history() -> WindowSpec:
     """A client's days in order. It holds one row per day, however much the client trades."""
     return Window.partitionBy("client_key").orderBy(F.asc_nulls_last("date_key"))

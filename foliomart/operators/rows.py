@@ -27,10 +27,20 @@ def recency(keys: Sequence[str], ranking: Sequence[str]) -> str:
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``changes``, and the ``stored`` rows whose key they do not have; null is a key too."""
-    changed_keys = changes.select(*(F.col(key).alias(f"_{key}") for key in keys))
-    same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
-    unchanged = stored.join(changed_keys, same_key, "left_anti")
-    return unchanged.unionByName(changes.select(stored.columns))
+    return matching(stored, changes, keys, "left_anti").unionByName(changes.select(stored.columns))
+
+
+def matching(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "left_semi"
+) -> DataFrame:
+    """The rows whose key occurs in ``others``, or with ``left_anti`` does not; null is a key."""
+    other_keys = others.select(*(F.col(key).alias(f"_{key}") for key in keys))
+    return rows.join(other_keys, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], how)
+
+
+def in_only_one(some: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows that just one of two tables without repeats has."""
+    return some.unionByName(others).groupBy(some.columns).count().where("count = 1").drop("count")
 
 
 def keep(rows: DataFrame, condition: Column) -> DataFrame:

@@ -1,9 +1,10 @@
 """Building the models into a warehouse, and testing them."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from enum import StrEnum
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,8 +15,9 @@ from foliomart.models import lineage, staging
 from foliomart.models.catalog import Models
 from foliomart.operators.parallelism import concurrently
 from foliomart.operators.rows import literal_rows, union_all
-from foliomart.plans.warehouse import Warehouse
+from foliomart.plans.warehouse import Release, Warehouse
 from foliomart.quality import data_tests
+from foliomart.sources.raw import loaded_between
 
 MODEL_LOG = "model_outcomes"
 TEST_LOG = "test_outcomes"
@@ -43,6 +45,7 @@ class BuildResult:
     warehouse: Warehouse
     models: Sequence[str]
     started_at: datetime = field(default_factory=utc_now)
+    built: list[str] = field(default_factory=list)
     row_counts: dict[str, int] = field(default_factory=dict)
     tests: list[Outcome] = field(default_factory=list)
 
@@ -80,62 +83,83 @@ class FailedTestsError(Exception):
 
 
 def build(
-    warehouse: Warehouse, sources: Collection[str] = (), tests: Testing = Testing.RECORD
+    warehouse: Warehouse,
+    sources: Collection[str] = (),
+    tests: Testing = Testing.RECORD,
+    loaded_before: datetime | None = None,
 ) -> BuildResult:
     """Rebuild all models, or those that depend on the given ``sources`` or were never built.
 
+    The new tables become visible together at the end; until then, readers get the last release.
+    With ``loaded_before``, they show the state as of that time.
+
     Outcomes go to the warehouse's logs. Under ``Testing.GATE``, a model is tested before
     anything is built from it; what depends on a failure keeps its stored table, and the build ends
     with a :class:`FailedTestsError`.
     """
-    result = BuildResult(warehouse, _select(warehouse, sources))
-    models = Models(warehouse.spark, warehouse.raw)
+    *_, result = build_in_levels(warehouse, sources, tests, loaded_before)
+    return result
+
+
+def build_in_levels(
+    warehouse: Warehouse,
+    sources: Collection[str] = (),
+    tests: Testing = Testing.RECORD,
+    loaded_before: datetime | None = None,
+) -> Iterator[BuildResult]:
+    """:func:`build`, pausing after each level of models. If it is not resumed, nothing changes."""
+    release = warehouse.release()
+    result = BuildResult(warehouse, _select(release, sources))
+    models = Models(warehouse.spark, cache(loaded_between(warehouse.raw, None, loaded_before)))
     warehouse.create_databases()
 
     def provide(name: str) -> None:
         if name in result.models:
-            _build_model(warehouse, models, name)
+            _build_model(release, models, name)
         else:
-            _reuse_model(warehouse, models, name)
+            _reuse_model(release, models, name)
 
     for level in lineage.LEVELS:
         blocked = lineage.downstream(test.model for test in result.failed_tests)
         ready = [name for name in level if name not in blocked]
         concurrently(warehouse.spark, provide, ready)
+        built = [name for name in ready if name in result.models]
+        result.built += built
         if tests is Testing.GATE:
-            _examine(models, [name for name in ready if name in result.models], tests, result)
+            _examine(models, built, tests, result)
+        yield result
     if tests is not Testing.GATE:
-        _examine(models, result.models, tests, result)
+        _examine(models, result.built, tests, result)
+    warehouse.publish(release)
+    warehouse.update_catalog(result.built)
 
     stamp = {"build_started_at": time_literal(result.started_at)}
     warehouse.record(MODEL_LOG, result.model_outcomes().withColumns(stamp))
     warehouse.record(TEST_LOG, result.test_outcomes().withColumns(stamp))
     if tests is Testing.GATE and result.failed_tests:
         raise FailedTestsError(result)
-    return result
 
 
-def _select(warehouse: Warehouse, sources: Collection[str]) -> list[str]:
+def _select(release: Release, sources: Collection[str]) -> list[str]:
     if unknown := set(sources).difference(lineage.SOURCES):
         raise ValueError(f"Unknown sources {sorted(unknown)}; choose from {lineage.SOURCES}.")
-    missing = [name for name in lineage.PRIMARY_KEYS if not warehouse.has(name)]
+    missing = lineage.PRIMARY_KEYS.keys() - release.versions.keys()
     chosen = lineage.downstream([*sources, *missing]) if sources else lineage.INPUTS
     return [name for name in lineage.INPUTS if name in chosen]
 
 
-def _build_model(warehouse: Warehouse, models: Models, name: str) -> None:
+def _build_model(release: Release, models: Models, name: str) -> None:
     if name not in staging.VIEWS:
-        warehouse.write(name, models.table(name))
-        models.substitute(name, warehouse.table(name))
+        release.write(name, models.table(name))
+        models.substitute(name, release.table(name))
     elif name != "stg_ledger_transactions":
         # Feeds are parsed once per build. The ledger is cheaper to read again, column by column.
         models.pin(name)
-    warehouse.publish(name)
 
 
-def _reuse_model(warehouse: Warehouse, models: Models, name: str) -> None:
+def _reuse_model(release: Release, models: Models, name: str) -> None:
     if name not in staging.VIEWS:
-        models.substitute(name, warehouse.table(name))
+        models.substitute(name, release.table(name))
     elif name == "stg_equity_prices":
         models.pin("equity_closes")
 

@@ -1,18 +1,27 @@
 """The warehouse jobs over a folder of input tables, each into a new scratch warehouse."""
 
 from collections.abc import Iterable
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foliomart.models.lineage import SOURCES
+from foliomart.models.lineage import PRIMARY_KEYS, SOURCES
+from foliomart.operators.rows import union_all
 from foliomart.operators.scratch import scratch_path
-from foliomart.plans.build import FailedTestsError, Testing, build
+from foliomart.plans.audits import store_failing_rows
+from foliomart.plans.build import FailedTestsError, Testing, build, build_in_levels
 from foliomart.plans.runs import refresh_report, run_market_daily
-from foliomart.plans.warehouse import Warehouse
+from foliomart.plans.warehouse import Release, Warehouse
 from foliomart.sources.raw import read_table, table_path
 from foliomart.sources.schemas import CLIENTS, FEED_TABLES, INSTRUMENTS, LEDGER
 
+_SAR_AMOUNTS = {
+    "fact_holdings": "value_sar",
+    "fact_market_prices": "price_sar",
+    "fact_daily_portfolio_summary": "portfolio_value_sar",
+}
+
 
 def _new_warehouse(
     spark: SparkSession, data_dir: str, external: Iterable[str], namespace: str | None = None
@@ -41,7 +50,7 @@ def market_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _new_warehouse(spark, data_dir, [LEDGER, CLIENTS, INSTRUMENTS])
     responses = {feed: read_table(spark, data_dir, name) for feed, name in FEED_TABLES.items()}
     run_market_daily(responses, scratch_path(spark, "landing"), warehouse)
-    return warehouse.fact_table("fact_market_prices").read()
+    return warehouse.release().fact_table("fact_market_prices").read()
 
 
 def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +58,37 @@ def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _new_warehouse(spark, data_dir, SOURCES)
     build(warehouse, tests=Testing.SKIP)
     return refresh_report(warehouse, scratch_path(spark, "report"))
+
+
+def dq_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, then store and name every row that fails one of the data tests."""
+    warehouse = _new_warehouse(spark, data_dir, SOURCES)
+    build(warehouse, tests=Testing.SKIP)
+    return store_failing_rows(warehouse)
+
+
+def warehouse_atomic_publish(
+    spark: SparkSession, data_dir: str, first_build_at: datetime = datetime(2024, 3, 1)
+) -> DataFrame:
+    """What readers see after a rebuild stops halfway, while the next one runs, and after it."""
+    warehouse = _new_warehouse(spark, data_dir, SOURCES)
+    build(warehouse, tests=Testing.SKIP, loaded_before=first_build_at)
+    for progress in build_in_levels(warehouse):
+        if "fact_holdings" in progress.built:
+            break
+    interrupted, held = _control_totals("interrupted", warehouse.release()), warehouse.release()
+    build(warehouse, tests=Testing.SKIP)
+    published = _control_totals("published", warehouse.release())
+    return union_all([interrupted, _control_totals("held", held), published])
+
+
+def _control_totals(phase: str, release: Release) -> DataFrame:
+    return union_all(
+        release.table(model).selectExpr(
+            f"'{phase}' AS phase",
+            f"'{model}' AS model",
+            "count(*) AS row_count",
+            f"sum(double({_SAR_AMOUNTS.get(model, 'NULL')})) AS total_sar",
+        )
+        for model in PRIMARY_KEYS
+    )

@@ -2,33 +2,40 @@
 
 Every step is safe to repeat, so a run that stopped anywhere is simply started again. Run one job
 at a time on a warehouse.
+
+By default a run sets bad input aside and only records failed tests. A *strict* run loads nothing of
+a feed whose gate rejects anything, builds nothing below such a feed or a failed test, and ends with
+a :class:`FailedRunError`.
 """
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Collection, Mapping, Sequence
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliomart.functions.times import utc_now
+from foliomart.functions.times import time_literal, utc_now
 from foliomart.ingest import documents
 from foliomart.ingest.ledger import load_ledger_files
 from foliomart.ingest.rebase import rebase_to_usd
-from foliomart.models.lineage import PRIMARY_KEYS
+from foliomart.ingest.refusals import RefusedFilesError, examples
+from foliomart.models import lineage
 from foliomart.operators.parallelism import concurrently
-from foliomart.operators.rows import union_all
+from foliomart.operators.rows import literal_rows, union_all
 from foliomart.operators.scratch import materialize
-from foliomart.plans.build import BuildResult, build
+from foliomart.plans.build import BuildResult, FailedTestsError, Testing, build
 from foliomart.plans.warehouse import Warehouse
 from foliomart.quality import ledger_gate, payload_gates
 from foliomart.report.star import NO_SLICERS, Slicers, Star
 from foliomart.report.visuals import PAGES
 from foliomart.sources.files import Folder
 from foliomart.sources.landing import LandingZone
-from foliomart.sources.schemas import CLIENTS, FEED_TABLES, INSTRUMENTS, LEDGER
+from foliomart.sources.loads import RawTable
+from foliomart.sources.schemas import CLIENTS, FEED_TABLES, FILE_VERSION, INSTRUMENTS, LEDGER
 
 REJECTION_LOG = "rejected_responses"
+RUN_LOG = "run_steps"
 
 
 class RunResult(NamedTuple):
@@ -38,8 +45,24 @@ class RunResult(NamedTuple):
     build: BuildResult
 
 
+class FailedRunError(Exception):
+    """A strict run met rejected input or a failed test. The run log tells what was skipped."""
+
+    def __init__(self, message: str, result: RunResult):
+        super().__init__(message)
+        self.result = result
+
+
+class _Intake(NamedTuple):
+    """What became of a feed's input. ``loaded`` counts rows, or is None for a skipped load."""
+
+    feed: str
+    rejected: DataFrame
+    loaded: int | None
+
+
 def run_ledger_batch(
-    landing: LandingZone, warehouse: Warehouse, retry_rejected: bool = False
+    landing: LandingZone, warehouse: Warehouse, retry_rejected: bool = False, strict: bool = False
 ) -> RunResult:
     """Check the new ledger files, load the good ones, and rebuild and test what depends on them."""
     gate = partial(
@@ -48,15 +71,18 @@ def run_ledger_batch(
         instruments=warehouse.raw(INSTRUMENTS),
     )
     ledger = warehouse.raw_table(LEDGER, utc_now() if retry_rejected else None)
-    history = load_ledger_files(landing, ledger, gate)
-    rejected = history.where("reason IS NOT NULL").select(
-        "file_name", "modified_at", "reason", "first_bad_line"
-    )
-    return RunResult(rejected, build(warehouse, [LEDGER, CLIENTS]))
+    earlier_loads = ledger.last_load()
+    try:
+        rejected = load_ledger_files(landing, ledger, gate, strict).where("reason IS NOT NULL")
+        loaded = _rows_after(ledger, earlier_loads)
+    except RefusedFilesError as error:
+        rejected, loaded = error.refused, None
+    intake = _Intake("ledger", rejected.select(*FILE_VERSION, "reason", "first_bad_line"), loaded)
+    return _conclude("ledger", warehouse, [intake], [LEDGER, CLIENTS], strict)
 
 
 def run_market_daily(
-    responses: Mapping[str, DataFrame], landing: str, warehouse: Warehouse
+    responses: Mapping[str, DataFrame], landing: str, warehouse: Warehouse, strict: bool = False
 ) -> RunResult:
     """Check, land and load each feed's responses, then rebuild and test what depends on them.
 
@@ -65,38 +91,76 @@ def run_market_daily(
     if not responses:
         raise ValueError("There are no responses of any feed.")
     spark = warehouse.spark
-    gates = {
-        "fx": payload_gates.check_fx,
-        "metals": payload_gates.check_metals,
-        "equity": partial(payload_gates.check_equity, instruments=warehouse.raw(INSTRUMENTS)),
-    }
+    gates = payload_gates.by_feed(warehouse.raw(INSTRUMENTS))
 
-    def take_in(feed: str) -> DataFrame:
+    def take_in(feed: str) -> _Intake:
         judged = materialize(gates[feed](responses[feed]))
+        rejected = judged.where("NOT passed").select(
+            F.lit(feed).alias("feed"), "file_name", "loaded_at", "reason"
+        )
+        if strict and not rejected.isEmpty():
+            return _Intake(feed, rejected, None)
         accepted = judged.where("passed")
         if feed == "fx":
             accepted = rebase_to_usd(accepted)
         landed = documents.landed_responses(spark, landing, feed)
         documents.land(accepted, landed, keep_versions=True)
-        documents.load_landed(landed, warehouse.raw_table(FEED_TABLES[feed]))
-        return judged.where("NOT passed").select(
-            F.lit(feed).alias("feed"), "file_name", "loaded_at", "reason"
-        )
+        table = warehouse.raw_table(FEED_TABLES[feed])
+        earlier_loads = table.last_load()
+        documents.load_landed(landed, table)
+        return _Intake(feed, rejected, _rows_after(table, earlier_loads))
+
+    intakes = concurrently(spark, take_in, responses)
+    warehouse.record(REJECTION_LOG, union_all(intake.rejected for intake in intakes), once=True)
+    sources = [FEED_TABLES[feed] for feed in responses]
+    return _conclude("market", warehouse, intakes, sources, strict)
 
-    rejected = union_all(concurrently(spark, take_in, responses))
-    warehouse.record(REJECTION_LOG, rejected, once=True)
-    return RunResult(rejected, build(warehouse, [FEED_TABLES[feed] for feed in responses]))
+
+def _rows_after(table: RawTable, load: int) -> int:
+    return table.read().where(F.col("load_id") > load).count()
+
+
+def _conclude(
+    job: str,
+    warehouse: Warehouse,
+    intakes: Sequence[_Intake],
+    sources: Collection[str],
+    strict: bool,
+) -> RunResult:
+    """Build unless a load was skipped, log every step, and report a failure."""
+    rejected, complaint = union_all(intake.rejected for intake in intakes), None
+    below = lineage.downstream(FEED_TABLES.get(intake.feed, LEDGER) for intake in intakes)
+    dependents = [name for name in lineage.INPUTS if name in below]
+    if any(intake.loaded is None for intake in intakes):
+        built, complaint = BuildResult(warehouse, dependents), f"Rejected: {examples(rejected)}"
+    else:
+        try:
+            built = build(warehouse, sources, Testing.GATE if strict else Testing.RECORD)
+        except FailedTestsError as error:
+            built, complaint = error.result, str(error)
+
+    steps = []
+    for feed, refused, loaded in intakes:
+        gate, load = ("failed", "skipped") if loaded is None else ("passed", "passed")
+        steps += (f"gate_{feed}", gate, refused.count()), (f"load_{feed}", load, loaded)
+    log = literal_rows(warehouse.spark, steps, "step STRING, status STRING, row_count BIGINT")
+    models = built.model_outcomes().where(F.col("model").isin(dependents))
+    log = log.union(models.select("model", "status", "row_count"))
+    stamp = {"job": F.lit(job), "ended_at": time_literal(utc_now())}
+    warehouse.record(RUN_LOG, log.withColumns(stamp))
+    if complaint:
+        raise FailedRunError(complaint, RunResult(rejected, built))
+    return RunResult(rejected, built)
 
 
 def refresh_report(warehouse: Warehouse, output: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """Write every visual's data to ``<output>/<page>/<dataset>`` and count the rows stored.
 
-    All tables are opened before the first visual is computed, so all visuals read the same files.
+    All visuals read the same release, even if a build publishes another meanwhile.
     """
     spark = warehouse.spark
     Folder(spark, output).claim()
-    tables = dict(zip(PRIMARY_KEYS, concurrently(spark, warehouse.table, PRIMARY_KEYS)))
-    star = Star(tables.__getitem__)
+    star = Star(cache(warehouse.release().table))
 
     def store(place: tuple[str, str]) -> DataFrame:
         page, dataset = place

@@ -1,20 +1,9 @@
 -- The status of each model when failed tests block everything downstream.
-WITH RECURSIVE edges AS (
-    SELECT model, unnest(string_split(parents, ' ')) AS parent
-    FROM (VALUES
-        ('dim_asset', 'stg_ledger_transactions stg_equity_prices'),
-        ('dim_currency', 'stg_ledger_transactions stg_exchange_rates'),
-        ('dim_date', 'stg_ledger_transactions stg_exchange_rates'),
-        ('dim_date', 'stg_precious_metals stg_equity_prices'),
-        ('fact_holdings', 'dim_asset dim_client dim_currency dim_date'),
-        ('fact_market_prices', 'dim_asset dim_currency dim_date dim_source'),
-        ('fact_daily_portfolio_summary', 'fact_holdings fact_market_prices')
-    ) lineage(model, parents)
-), skipped AS (
-    SELECT model FROM edges
+WITH RECURSIVE skipped AS (
+    SELECT model FROM model_parents edges
     WHERE parent IN (SELECT model FROM warehouse_full_build WHERE tests_failed > 0)
     UNION
-    SELECT edges.model FROM edges JOIN skipped ON edges.parent = skipped.model
+    SELECT edges.model FROM model_parents edges JOIN skipped ON edges.parent = skipped.model
 )
 SELECT model, if(tests_failed > 0, 'failed', 'passed') AS status, row_count, tests_failed
 FROM warehouse_full_build

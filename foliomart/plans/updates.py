@@ -3,14 +3,15 @@
 from collections.abc import Callable
 from uuid import uuid4
 
+from foliomart.functions.times import utc_now
 from foliomart.incremental.corrections import CurrentTransactions
 from foliomart.incremental.prices import IncrementalPrices
 from foliomart.incremental.progress import end_of_loads
 from foliomart.incremental.repricing import reprice_holdings
-from foliomart.incremental.summary import IncrementalSummary
+from foliomart.incremental.revaluation import RevaluedSummary
 from foliomart.models.catalog import Models
 from foliomart.plans.warehouse import Warehouse
-from foliomart.sources.schemas import FEED_TABLES, LEDGER, LOAD_TIMES
+from foliomart.sources.schemas import FEED_TABLES, LEDGER
 from foliomart.sources.tables import PartitionedTable
 
 
@@ -23,9 +24,9 @@ def update_transactions(warehouse: Warehouse) -> PartitionedTable:
 
 
 def update_summary(warehouse: Warehouse) -> PartitionedTable:
-    """Merge new ledger rows, rates and prices into the incremental daily summary."""
-    summary = IncrementalSummary(warehouse.spark, _path(warehouse, "summary"))
-    summary.advance_and_revalue(warehouse.raw, end_of_loads(warehouse.raw, *LOAD_TIMES))
+    """Merge new ledger rows, rates, prices and clients into the incremental daily summary."""
+    summary = RevaluedSummary(warehouse.spark, _path(warehouse, "summary"))
+    summary.advance(warehouse.raw, utc_now())
     return summary.table
 
 
@@ -38,9 +39,10 @@ def update_prices(warehouse: Warehouse) -> PartitionedTable:
 
 def update_rates(warehouse: Warehouse) -> PartitionedTable:
     """Apply the current exchange rates to the holdings fact that the last build wrote."""
-    holdings = warehouse.fact_table("fact_holdings")
+    holdings = warehouse.release().fact_table("fact_holdings")
     rates = Models(warehouse.spark, warehouse.raw).pin("sar_rates").sar_rates
     reprice_holdings(holdings, rates, step=uuid4().hex)
+    warehouse.update_catalog(["fact_holdings"])
     return holdings
 
 

@@ -1,17 +1,54 @@
 """A warehouse: raw tables, analytics tables and logs below one folder."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterable, Mapping
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foliomart.functions.documents import accept_repeated_members
 from foliomart.models import dimensions, facts, lineage, staging
 from foliomart.sources.files import Folder
-from foliomart.sources.loads import RawTable
+from foliomart.sources.loads import LOAD_COLUMNS, RawTable
 from foliomart.sources.schemas import LOAD_TIMES, SCHEMAS
-from foliomart.sources.tables import PartitionedTable
+from foliomart.sources.tables import NULL_PARTITION, PartitionedTable
 
-_COMPLETE = ".complete"
+_RELEASES = "releases"
+
+
+class Release:
+    """The dimensions and facts as one build left them. Later builds do not affect it."""
+
+    def __init__(self, spark: SparkSession, root: str, versions: Mapping[str, str]):
+        self._spark = spark
+        self._root = root
+        self.versions = dict(versions)
+
+    def path(self, name: str) -> str:
+        """The folder of a dimension or fact."""
+        if name not in self.versions:
+            raise FileNotFoundError(f"{name} has not been built in {self._root}.")
+        return f"{self._root}/analytics/{name}/{self.versions[name]}"
+
+    def fact_table(self, name: str) -> PartitionedTable:
+        """A fact, as the table that incremental jobs can update."""
+        schema = facts.SCHEMAS[name]
+        return PartitionedTable(self._spark, self.path(name), schema, facts.PARTITIONING)
+
+    def table(self, name: str) -> DataFrame:
+        """The rows of a dimension or fact; a fact also has its partition column."""
+        if name in facts.SCHEMAS:
+            return self.fact_table(name).scan()
+        return self._spark.read.schema(dimensions.SCHEMAS[name]).parquet(self.path(name))
+
+    def write(self, name: str, rows: DataFrame) -> None:
+        """Write a dimension or fact to a new folder, which no one else sees before publication."""
+        self.versions[name] = uuid4().hex
+        if name in facts.SCHEMAS:
+            self.fact_table(name).overwrite(rows)
+        else:
+            rows.write.parquet(self.path(name))
 
 
 class Warehouse:
@@ -57,30 +94,22 @@ class Warehouse:
         else:
             rows.write.mode("overwrite").parquet(f"{self.root}/raw/{name}")
 
-    def fact_table(self, name: str) -> PartitionedTable:
-        """A stored fact, as the table that incremental jobs can update."""
-        path = self._model_path(name)
-        return PartitionedTable(self.spark, path, facts.SCHEMAS[name], facts.PARTITIONING)
+    def release(self) -> Release:
+        """The dimensions and facts that were published last."""
+        names = self._folder.names(_RELEASES)
+        versions = json.loads(self._folder.read_text(f"{_RELEASES}/{names[-1]}")) if names else {}
+        return Release(self.spark, self.root, versions)
 
-    def has(self, name: str) -> bool:
-        """Whether a dimension or fact has been written completely."""
-        return self._folder.has(f"analytics/{name}/{_COMPLETE}")
+    def publish(self, release: Release) -> None:
+        """Make all tables of a release the current ones, in a single step."""
+        number = len(self._folder.names(_RELEASES)) + 1
+        self._folder.write_text(f"{_RELEASES}/{number:012d}", json.dumps(release.versions))
 
-    def table(self, name: str) -> DataFrame:
-        """The rows of a stored dimension or fact; a fact also has its partition column."""
-        if not self.has(name):
-            raise FileNotFoundError(f"{name} has not been built in {self.root}.")
-        if name in facts.SCHEMAS:
-            return self.fact_table(name).scan()
-        return self.spark.read.schema(dimensions.SCHEMAS[name]).parquet(self._model_path(name))
-
-    def write(self, name: str, rows: DataFrame) -> None:
-        """Replace a dimension or fact in full."""
-        if name in facts.SCHEMAS:
-            self.fact_table(name).overwrite(rows)
-        else:
-            rows.write.mode("overwrite").parquet(self._model_path(name))
-        self._folder.write_text(f"analytics/{name}/{_COMPLETE}")
+    def superseded(self) -> list[str]:
+        """The folders that only earlier releases or stopped builds use, for a retention job."""
+        release = self.release()
+        written = {f"{self.root}/{name}" for name in self._folder.matches("analytics/*/*")}
+        return sorted(written.difference(map(release.path, release.versions)))
 
     def record(self, log: str, entries: DataFrame, once: bool = False) -> None:
         """Add entries to one of the logs; with ``once``, only those that it does not have yet."""
@@ -101,40 +130,62 @@ class Warehouse:
             if described["Location"] != location:
                 raise ValueError(f"The database {name} belongs to {described['Location']}.")
 
-    def publish(self, model: str) -> None:
-        """List a built model in the catalog: staging as a view, any other as a table."""
-        if self.namespace is None:
-            return
-        name = f"{self.namespace}_{lineage.layer(model)}.{model}"
-        if model in staging.VIEWS:
-            (source,) = lineage.INPUTS[model]
-            raw = f"{self.namespace}_raw.{source}"
-            every_load = "OPTIONS (recursiveFileLookup true)"
-            self._declare(raw, SCHEMAS[source], self._raw_path(source), every_load)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {staging.VIEWS[model](raw)}")
-        elif model in facts.SCHEMAS:
-            table = self.fact_table(model)
-            layout = f"PARTITIONED BY ({table.partitioning.column})"
-            self._declare(name, table.stored_schema, table.path, layout)
+    def update_catalog(self, models: Iterable[str]) -> None:
+        """Point the catalog to what is published: staging as views, the other models as tables."""
+        release = self.release()
+        for model in models if self.namespace else ():
+            name = f"{self.namespace}_{lineage.layer(model)}.{model}"
+            if model in staging.VIEWS:
+                accept_repeated_members(self.spark)
+                source = self._declare_raw(*lineage.INPUTS[model])
+                self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {staging.VIEWS[model](source)}")
+            elif model in facts.SCHEMAS:
+                self._declare_fact(name, release.fact_table(model))
+            else:
+                self._declare(name, dimensions.SCHEMAS[model], release.path(model))
+
+    def _declare_raw(self, source: str) -> str:
+        """Declare an input table and return SQL for the rows of its completed loads."""
+        name, path = f"{self.namespace}_raw.{source}", self._raw_path(source)
+        if source in self._external:
+            self._declare(name, SCHEMAS[source], path)
+            return name
+        self._declare(name, SCHEMAS[source], path, f"PARTITIONED BY ({LOAD_COLUMNS})")
+        if last_load := self.raw_table(source).last_load():
             self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
-        else:
-            self._declare(name, dimensions.SCHEMAS[model], self._model_path(model))
+        return f"(SELECT * FROM {name} WHERE load_id <= {last_load})"
+
+    def _declare_fact(self, name: str, table: PartitionedTable) -> None:
+        """Declare the partitions under another name first, so that no query sees some of them."""
+        column, draft = table.partitioning.column, f"{name}_{uuid4().hex}"
+        self._declare(draft, table.stored_schema, table.path, f"PARTITIONED BY ({column})")
+        partitions = [
+            f"PARTITION ({column} = {_quoted(value)}) LOCATION {_quoted(folder)}"
+            for value, writes in table.layout().items()
+            for folder in table.folders({value: writes})
+        ]
+        if partitions:
+            added = " ".join(partitions).replace(f"= {_quoted(NULL_PARTITION)}", "= NULL")
+            self.spark.sql(f"ALTER TABLE {draft} ADD {added}")
+        if self.spark.catalog.tableExists(name):
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"The table {name} was not declared by foliomart.")
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
 
     def _declare(self, name: str, schema: str, path: str, layout: str = "") -> None:
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet {layout} "
-            f"LOCATION {_quoted(path)}"
-        )
-        self.spark.catalog.refreshTable(name)
+        location = f"LOCATION {_quoted(path)}"
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET {location}")
+            self.spark.catalog.refreshTable(name)
+        else:
+            self.spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} {location}")
 
     def _raw_path(self, name: str) -> str:
         if name in self._external:
             return Folder(self.spark, self._external[name]).qualified_path
         return self.raw_table(name).rows_path if name in LOAD_TIMES else f"{self.root}/raw/{name}"
 
-    def _model_path(self, name: str) -> str:
-        return f"{self.root}/analytics/{name}"
-
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -6,7 +6,7 @@ the number of its tests, and values are counted in each task before anything is
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomart.functions.arithmetic import or_zero
@@ -61,6 +61,7 @@ ACCEPTED_VALUES = {
 TEST = ("model", "column_name")
 
 type Suite = Mapping[str, Collection[str]]
+type Lists = Mapping[str, Mapping[str, Sequence[str]]]
 
 
 def not_null(tables: Tables, suite: Suite = NOT_NULL) -> DataFrame:
@@ -89,21 +90,24 @@ def unique(tables: Tables, suite: Suite = UNIQUE) -> DataFrame:
     )
 
 
-def accepted_values(
-    tables: Tables, suite: Mapping[str, Mapping[str, Sequence[str]]] = ACCEPTED_VALUES
-) -> DataFrame:
+def accepted_values(tables: Tables, suite: Lists = ACCEPTED_VALUES) -> DataFrame:
     """Per test, the ``failures``: distinct values outside the list. Null is always accepted."""
-    lists = F.array(*(F.lit(list(suite[model][column])) for model, column in _tests(suite)))
-    counts = _value_counts(tables, suite)
     return _results(
         suite,
-        counts.where(~F.array_contains(F.get(lists, "test"), F.col("value"))),
+        _unaccepted(tables, suite),
         failures=F.count("*"),
         failing_rows=F.sum("rows"),
         bad_values=F.array_join(F.array_sort(F.collect_list("value")), "|"),
     )
 
 
+def unaccepted_values(tables: Tables, suite: Lists = ACCEPTED_VALUES) -> DataFrame:
+    """One row per test and ``bad_value``, which suits any number of them."""
+    found = _unaccepted(tables, suite)
+    named = lookup(found, _numbered_tests(found.sparkSession, suite), ["test"])
+    return named.selectExpr(*TEST, "value AS bad_value", "rows AS failing_rows")
+
+
 def relationships(tables: Tables, suite: Suite = FOREIGN_KEYS, **also: Tables) -> DataFrame:
     """Per test, the ``failures``: rows with a key that its dimension lacks. Null keys pass.
 
@@ -123,9 +127,9 @@ def relationships(tables: Tables, suite: Suite = FOREIGN_KEYS, **also: Tables) -
     # Dimension keys are grouped together with the fact's keys, so no join is needed.
     known = [members(state, dimension) for state in states for dimension in dict.fromkeys(owners)]
     keys = (
-        union_all([_values(tables, suite).withColumn("in_fact", F.lit(True)), *known])
+        union_all([_values(tables, suite), *known])
         .groupBy("test", "value")
-        .agg(F.count("in_fact").alias("rows"), *(F.max(state).alias(state) for state in states))
+        .agg(F.sum("rows").alias("rows"), *(F.max(state).alias(state) for state in states))
     )
     orphans = {state: F.sum(F.when(F.col(state).isNull(), F.col("rows"))) for state in states}
     owner = F.create_map(*(F.lit(name) for pair in KEY_OWNERS.items() for name in pair))
@@ -163,7 +167,10 @@ def _as_text(column_name: str) -> str:
 
 
 def _values(tables: Tables, suite: Suite) -> DataFrame:
-    """Every non-null ``value`` of every tested column, labelled with the number of its ``test``."""
+    """Every non-null ``value`` of every tested column, labelled with the number of its ``test``.
+
+    Each stands for one of the model's ``rows``, unless the model comes reduced with such a column.
+    """
     tests = _tests(suite)
 
     def stacked(model: str, columns: Iterable[str]) -> DataFrame:
@@ -171,22 +178,31 @@ def _values(tables: Tables, suite: Suite) -> DataFrame:
             f"({tests.index((model, column))} AS test, {_as_text(column)} AS value)"
             for column in columns
         )
-        return tables(model).selectExpr(f"inline(array({cells}))")
+        rows = tables(model)
+        weight = "rows" if "rows" in rows.columns else "1L AS rows"
+        return rows.selectExpr(f"inline(array({cells}))", weight)
 
     return union_all(stacked(*entry) for entry in suite.items()).where("value IS NOT NULL")
 
 
 def _value_counts(tables: Tables, suite: Suite) -> DataFrame:
-    return _values(tables, suite).groupBy("test", "value").agg(F.count("*").alias("rows"))
+    return _values(tables, suite).groupBy("test", "value").agg(F.sum("rows").alias("rows"))
+
+
+def _unaccepted(tables: Tables, suite: Lists) -> DataFrame:
+    lists = F.array(*(F.lit(list(suite[model][column])) for model, column in _tests(suite)))
+    is_accepted = F.array_contains(F.get(lists, "test"), F.col("value"))
+    return _value_counts(tables, suite).where(~is_accepted)
+
+
+def _numbered_tests(spark: SparkSession, suite: Suite) -> DataFrame:
+    tests = [(number, *test) for number, test in enumerate(_tests(suite))]
+    return literal_rows(spark, tests, "test INT, model STRING, column_name STRING")
 
 
 def _results(suite: Suite, values: DataFrame, **aggregates: Column) -> DataFrame:
     """One row per test of the suite; a test without any values has counts of 0."""
-    tests = literal_rows(
-        values.sparkSession,
-        [(number, *test) for number, test in enumerate(_tests(suite))],
-        "test INT, model STRING, column_name STRING",
-    )
+    tests = _numbered_tests(values.sparkSession, suite)
     totals = values.groupBy("test").agg(*(value.alias(name) for name, value in aggregates.items()))
     counts = {name: or_zero(name) for name, kind in totals.dtypes if kind == "bigint"}
     return lookup(tests, totals, ["test"]).withColumns(counts).drop("test")

@@ -1,6 +1,6 @@
 """Facts seen through their dimensions."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import reduce
@@ -74,23 +74,14 @@ NO_SLICERS = Slicers()
 class Star:
     """Access to the dimensions and facts that ``tables`` returns by name."""
 
-    def __init__(self, tables: Tables, is_stored: bool = True):
+    def __init__(self, tables: Tables, models: Models | None = None):
         self._tables = tables
-        self._is_stored = is_stored
+        self._models = models
 
     @classmethod
     def live(cls, models: Models) -> Self:
         """A star over the raw tables. Its facts keep their natural keys, which saves most joins."""
-        unpublished = {HOLDINGS: "keyed_trades", PRICES: "quotes"}
-
-        def table(name: str) -> DataFrame:
-            if name not in unpublished:
-                return models.table(name)
-            # Clients are described by the register, not by what the desk wrote.
-            rows = models.table(unpublished[name]).drop(*ATTRIBUTES["client_key"])
-            return rows.withColumns(dimensions.asset_attributes())
-
-        return cls(table, is_stored=False)
+        return cls(models.table, models)
 
     def rows(self, fact: str, attributes: Iterable[str], slicers: Slicers) -> DataFrame:
         """A fact's sliced rows, with at least the named attributes.
@@ -100,7 +91,7 @@ class Star:
         related = attributes_of(fact)
         slicers = slicers.without(set(slicers.values) - related)
         wanted = {*attributes, *(name for name, chosen in slicers.values.items() if chosen)}
-        rows = self._tables(fact).withColumns(dimensions.date_attributes(key_date()))
+        rows = self._fact(fact, slicers).withColumns(dimensions.date_attributes(key_date()))
         for key in FOREIGN_KEYS[fact]:
             if lacking := sorted(wanted.intersection(ATTRIBUTES[key]).difference(rows.columns)):
                 rows = lookup(rows, self._tables(KEY_OWNERS[key]).select(key, *lacking), [key])
@@ -111,6 +102,22 @@ class Star:
         others = set(slicers.values).difference(DATE_ATTRIBUTES)
         return self._sliced(self._tables("dim_date"), slicers.without(others))
 
+    def _fact(self, name: str, slicers: Slicers) -> DataFrame:
+        """A stored fact, or a live one built only from the rows that the slicers may keep."""
+        if (models := self._models) is None:
+            return self._tables(name)
+        if slicers.conditions():
+            tickers = _all_of(slicers, "asset_key", dimensions.tickers_with)
+            clients = _all_of(slicers, "client_key", lambda name, chosen: F.col(name).isin(*chosen))
+            # A day's return refers to the client's previous day, however long ago.
+            start = None if name == SUMMARY else slicers.start
+            models = models.narrowed(tickers, clients, start, slicers.end)
+        if name == SUMMARY:
+            return models.table(name)
+        rows = models.keyed_trades if name == HOLDINGS else models.quotes
+        # Clients are described by the register, not by what the desk wrote.
+        return rows.drop(*ATTRIBUTES["client_key"]).withColumns(dimensions.asset_attributes())
+
     def _sliced(self, rows: DataFrame, slicers: Slicers) -> DataFrame:
         """Slicers reach the scan of a stored table, where they skip other weeks' files."""
         if not (conditions := slicers.conditions()):
@@ -120,4 +127,13 @@ class Star:
         if "week" in rows.columns and slicers.end is not None:
             conditions.append(F.col("week") <= date_literal(slicers.end))
         condition = reduce(and_, conditions)
-        return rows.where(condition) if self._is_stored else keep(rows, condition)
+        return rows.where(condition) if self._models is None else keep(rows, condition)
+
+
+def _all_of(
+    slicers: Slicers, key: str, condition: Callable[[str, Sequence], Column]
+) -> Column | None:
+    """The conditions for all sliced attributes of one dimension together, if there are any."""
+    sliced = [name for name in ATTRIBUTES[key] if slicers.values.get(name)]
+    conditions = (condition(name, slicers.values[name]) for name in sliced)
+    return reduce(and_, conditions) if sliced else None

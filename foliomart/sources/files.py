@@ -1,7 +1,5 @@
 """Small bookkeeping files, on whichever Hadoop file system holds the tables."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -45,6 +43,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._at(subfolder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below the folder that match a glob pattern."""
+        entries, root = self._files.globStatus(self._at(pattern)) or (), self.qualified_path
+        return [entry.getPath().toString().removeprefix(f"{root}/") for entry in entries]
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._at(name))
@@ -61,17 +64,6 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, name)
-
-    def move(self, name: str, new_name: str) -> None:
-        """Give a file a name that is not yet taken."""
-        self._files.mkdirs(self._at(new_name).getParent())
-        if self.has(new_name) or not self._files.rename(self._at(name), self._at(new_name)):
-            raise OSError(f"Cannot create {self.path}/{new_name}; is another job writing there?")
-
-    @contextmanager
-    def staging(self) -> Iterator[str]:
-        """The name of a new, hidden subfolder to write to. It is removed after success only."""
-        name = f"_staging/{uuid4().hex}"
-        yield name
-        self._files.delete(self._at(name), True)
+        self._files.mkdirs(self._at(name).getParent())
+        if self.has(name) or not self._files.rename(self._at(draft), self._at(name)):
+            raise OSError(f"Cannot create {self.path}/{name}; is another job writing there?")

@@ -9,14 +9,13 @@ keeps several versions of one path spells these out in folder names instead, the
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomart.functions.times import on_utc_clock
-from foliomart.operators.scratch import materialize, materialize_sized
 from foliomart.sources.files import Folder
+from foliomart.sources.listing import SPLIT_BYTES, list_files, read_lines, read_whole
 from foliomart.sources.schemas import FILE_VERSION
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -36,11 +35,10 @@ class LandingZone:
     expected_rows: int | None = None
 
     def files(self) -> DataFrame:
-        """One row per non-empty file. Its ``content`` is read only if that column is used."""
+        """List the zone: a row for every file, empty or not, whose path has no hidden part."""
         root = Folder(self.spark, self.root).qualified_path
         paths = [f"{root}/{name}" for name in self.names] or [root]
-        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=self.pattern)
-        return self._identified(reader.load(list(map(_escape_glob, paths)), "binaryFile"), root)
+        return self._identified(list_files(self.spark, paths, self.pattern), root)
 
     def stream_lines(self) -> DataFrame:
         """The numbered lines of each file that appears in the zone, as a stream.
@@ -51,70 +49,45 @@ class LandingZone:
         root = Folder(self.spark, self.root).qualified_path
         reader = self.spark.readStream.schema(_BINARY_FILE)
         reader.options(recursiveFileLookup=True, pathGlobFilter=self.pattern)
-        files = self._identified(reader.load(_escape_glob(root), "binaryFile"), root)
+        listed = reader.load(_escape_glob(root), "binaryFile").withColumns(
+            {"uri": F.col("path"), "written_at": on_utc_clock("modificationTime")}
+        )
+        files = self._identified(listed, root)
         text = F.regexp_replace(F.col("content").cast("string"), r"\r?\n\z", "")
         lines = files.select("*", F.posexplode(F.split(text, r"\r?\n")).alias("index", "csv_line"))
         return lines.selectExpr(*FILE_VERSION, "index + 1L AS line_no", "expected_rows", "csv_line")
 
     def _identified(self, files: DataFrame, root: str) -> DataFrame:
-        name = F.substr("path", F.lit(len(root) + 2))
-        written_at = on_utc_clock("modificationTime")
+        name = F.substr("uri", F.lit(len(root) + 2))
         batch_size = F.coalesce(_tag("expected_rows").cast("long"), F.lit(self.expected_rows))
-        return files.select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.coalesce(_tag("file_name"), name).alias("file_name"),
-            F.coalesce(_tag("modified_at").cast("timestamp_ntz"), written_at).alias("modified_at"),
-            batch_size.alias("expected_rows"),
-            F.col("length").alias("size_bytes"),
-            written_at.alias("written_at"),
-            "content",
+        return files.withColumns(
+            {
+                "file_name": F.coalesce(_tag("file_name"), name),
+                "modified_at": F.coalesce(_tag("modified_at").cast("timestamp_ntz"), "written_at"),
+                "expected_rows": batch_size,
+            }
         )
 
 
+@dataclass(frozen=True)
 class Delivery:
-    """Some of a zone's ``files``, chosen by their ``uris``, that are loaded together."""
+    """Some of a zone's listed ``files``. Reading one that has changed since is an error."""
 
-    def __init__(self, files: DataFrame, uris: Sequence[str]):
-        quoted = ", ".join("'" + uri.replace("'", r"\'") + "'" for uri in uris)
-        self._files = files.where(f"uri IN ({quoted})")
-        self._paths = [_escape_glob(unquote(uri)) for uri in uris]
+    files: DataFrame
 
     def documents(self) -> DataFrame:
         """Each file as one ``raw`` text."""
-        return self._files.selectExpr("uri", *FILE_VERSION, "string(content) AS raw")
-
-    def lines(self) -> DataFrame:
-        """Each line with its ``line_no``. The files are read once, so later overwrites are unseen.
+        return read_whole(self.files).withColumnRenamed("text", "raw")
 
-        Large files are read in splits. A line's number is its place within its split plus the
-        lengths of the splits before it, which takes no shuffle of the lines.
-        """
-        split = ["uri", "written_at", "split_start"]
-        lines = materialize(
-            self._files.sparkSession.read.text(self._paths, lineSep="\n").select(
-                F.col("_metadata.file_path").alias("uri"),
-                on_utc_clock("_metadata.file_modification_time").alias("written_at"),
-                F.col("_metadata.file_block_start").alias("split_start"),
-                F.monotonically_increasing_id().alias("position"),
-                F.regexp_replace("value", r"\r\z", "").alias("csv_line"),
-            )
-        )
-        so_far = Window.partitionBy("uri").orderBy("split_start")
-        earlier_lines = F.sum("lines").over(so_far) - F.col("lines")
-        # A file overwritten since it was listed drops out here and waits for the next load.
-        splits = materialize_sized(
-            lines.groupBy(split)
-            .agg(F.min("position").alias("first"), F.count("*").alias("lines"))
-            .withColumn("shift", earlier_lines + 1 - F.col("first"))
-            .join(self._files.drop("content"), ["uri", "written_at"])
-        )
-        line_no = (F.col("position") + F.col("shift")).alias("line_no")
-        return lines.join(splits, split).select(*FILE_VERSION, line_no, "expected_rows", "csv_line")
+    def lines(self, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+        """Each line with its ``line_no``. An empty file has an empty first line."""
+        lines = read_lines(self.files, [*FILE_VERSION, "expected_rows"], split_bytes)
+        return lines.selectExpr(*FILE_VERSION, "line_no", "expected_rows", "text AS csv_line")
 
 
 def _tag(name: str) -> Column:
     """The value of a ``name=value`` folder in the file's path, or null."""
-    escaped = F.get(F.regexp_extract_all("path", F.lit(f"/{name}=([^/]*)/")), 0)
+    escaped = F.get(F.regexp_extract_all("uri", F.lit(f"/{name}=([^/]*)/")), 0)
     return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
 

@@ -5,25 +5,26 @@ marker. Readers see only loads with a marker, and a load that was interrupted is
 same number. So rows and history always agree, and no file is lost or loaded twice.
 """
 
-from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foliomart.functions.times import time_literal
+from foliomart.functions.times import epoch_micros, time_literal, utc_now
 from foliomart.operators.rows import no_rows
+from foliomart.operators.scratch import materialize_sized
 from foliomart.sources.files import Folder
 from foliomart.sources.landing import Delivery, LandingZone
-from foliomart.sources.schemas import FILE_VERSION, LEDGER, LOAD_TIMES, SCHEMAS
+from foliomart.sources.raw import ARRIVED_BY, arrival_time
+from foliomart.sources.schemas import LEDGER, LOAD_TIMES, SCHEMAS
 
 # ``reason`` says why a version was refused. Adopted files have no ``modified_at``.
 HISTORY = """
     file_name STRING, modified_at TIMESTAMP_NTZ, uri STRING, content_md5 STRING,
     row_count BIGINT, reason STRING, first_bad_line BIGINT, loaded_at TIMESTAMP_NTZ"""
-
-FILES_PER_LOAD = 20_000
+# The partition columns of the rows.
+LOAD_COLUMNS = f"load_id INT, {ARRIVED_BY} BIGINT"
 
 
 class RawTable:
@@ -54,19 +55,27 @@ class RawTable:
         return int(max(self._folder.names("loads"), default=0))
 
     def read(self) -> DataFrame:
-        """All rows, with the ``load_id`` that brought them."""
-        return self._committed("rows", self.schema)
+        """All rows, with the ``load_id`` that brought them and that load's ``arrived_by``."""
+        return self._committed("rows", f"{self.schema}, {LOAD_COLUMNS}")
 
     def history(self) -> DataFrame:
         """One row per file version and ``load_id`` that dealt with it."""
-        return self._committed("history", HISTORY)
+        return self._committed("history", f"{HISTORY}, load_id INT")
+
+    def append(self, rows: DataFrame, history: DataFrame, arrived: datetime | None = None) -> None:
+        """Add rows together with the history entries that account for them.
 
-    def append(self, rows: DataFrame, history: DataFrame) -> None:
-        """Add rows together with the history entries that account for them."""
+        ``arrived`` is the time with which the rows are stamped, if the caller knows it.
+        """
         load = self.last_load() + 1
-        for part, content, schema in (("rows", rows, self.schema), ("history", history, HISTORY)):
-            path = f"{self._folder.path}/{part}/load_id={load}"
-            content.to(StructType.fromDDL(schema)).write.mode("overwrite").parquet(path)
+        rows = rows.to(StructType.fromDDL(self.schema))
+        arrived = arrived or rows.agg(F.max(arrival_time(self.name, rows))).first()[0] or utc_now()
+        rows.withColumn(ARRIVED_BY, F.lit(epoch_micros(arrived))).write.parquet(
+            f"{self.rows_path}/load_id={load}", mode="overwrite", partitionBy=ARRIVED_BY
+        )
+        history.to(StructType.fromDDL(HISTORY)).write.parquet(
+            f"{self._folder.path}/history/load_id={load}", mode="overwrite"
+        )
         self._folder.write_text(f"loads/{load:012d}")
 
     def adopt(self, rows: DataFrame) -> None:
@@ -98,24 +107,12 @@ class RawTable:
         loaded_elsewhere = F.expr(f"{same_path} AND modified_at <= seen_loaded_at")
         return new.join(adopted, loaded_elsewhere, "left_anti")
 
-    def deliveries(self, zone: LandingZone, files_per_load: int) -> Iterator[Delivery]:
-        """All unseen files of a zone, oldest first. Load each delivery before taking the next."""
-        while True:
-            files = zone.files()
-            versions = (
-                self.unseen(files.select("uri", *FILE_VERSION))
-                .groupBy(*FILE_VERSION)
-                .agg(F.collect_list("uri").alias("parts"))
-                .orderBy("modified_at", "file_name")
-                .take(files_per_load)
-            )
-            if versions:
-                yield Delivery(files, [uri for version in versions for uri in version.parts])
-            if len(versions) < files_per_load:
-                return
+    def delivery(self, zone: LandingZone) -> Delivery:
+        """All files of a zone that have not been dealt with, from one listing."""
+        return Delivery(materialize_sized(self.unseen(zone.files())))
 
     def _committed(self, part: str, schema: str) -> DataFrame:
-        schema, last = f"{schema}, load_id INT", self.last_load()
+        last = self.last_load()
         if last == 0:
             return no_rows(self.spark, schema)
         rows = self.spark.read.schema(schema).parquet(f"{self._folder.path}/{part}")

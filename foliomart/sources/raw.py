@@ -7,11 +7,14 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliomart.functions.times import within
+from foliomart.functions.times import epoch_micros, within
 from foliomart.sources.schemas import LOAD_TIMES, SCHEMAS
 
 type Tables = Callable[[str], DataFrame]
 
+# A warehouse partitions its raw tables by this: a load's last arrival time in microseconds.
+ARRIVED_BY = "arrived_by"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table, as one file or as a folder of files."""
@@ -33,14 +36,21 @@ def arrival_time(name: str, rows: DataFrame) -> Column:
     return F.coalesce(*(time for time in ("stored_at", LOAD_TIMES[name]) if time in rows.columns))
 
 
+def arrived_between(
+    name: str, rows: DataFrame, since: datetime | None, before: datetime | None
+) -> DataFrame:
+    """The rows that entered the named raw table in a period. Earlier loads are not even opened."""
+    if since is not None and ARRIVED_BY in rows.columns:
+        rows = rows.where(F.col(ARRIVED_BY) >= epoch_micros(since))
+    return rows.where(within(arrival_time(name, rows), since, before))
+
+
 def loaded_between(tables: Tables, since: datetime | None, before: datetime | None) -> Tables:
     """The tables with only the rows loaded in a period. The registers stay whole."""
 
     def table(name: str) -> DataFrame:
         rows = tables(name)
-        if name not in LOAD_TIMES:
-            return rows
-        return rows.where(within(arrival_time(name, rows), since, before))
+        return arrived_between(name, rows, since, before) if name in LOAD_TIMES else rows
 
     return table
 

@@ -1,16 +1,16 @@
 """Partitioned Parquet tables that jobs change step by step.
 
-A table is an ordinary partitioned folder that any Parquet reader can open. Parquet has no
-transactions, so a step first writes the new content of the partitions it touches to a staging
-folder, notes that in the table's journal, and only then overwrites those partitions. A step that
-was interrupted is finished from its staged copy, and a step that was finished is never repeated.
-Only one job may write to a table at a time.
+A step writes its rows once, to new folders ``<column>=<value>/write=<id>``, and then adds one entry
+to the table's log that names all folders now in force. Readers go by the last entry. So they never
+see half a step, keep the state that they opened, and a step that was stopped has left no trace.
+Nothing is overwritten or deleted. Only one job may write to a table at a time.
 """
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +21,11 @@ from foliomart.operators.rows import no_rows
 from foliomart.operators.scratch import materialize
 from foliomart.sources.files import Folder
 
-_STAGED = "_journal/staged"
-_APPLIED = "_journal/applied"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LOG = "_log"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# The writes that make up each partition, by the partition's name.
+type Layout = Mapping[str, Sequence[str]]
 
 
 @dataclass(frozen=True)
@@ -62,22 +64,30 @@ class PartitionedTable:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
-    def is_empty(self) -> bool:
-        """Whether no partition has been written yet."""
-        return not self._folder.names()
+    def layout(self) -> Layout:
+        """What the table consists of now."""
+        entries = self._folder.names(_LOG)
+        return json.loads(self._folder.read_text(f"{_LOG}/{entries[-1]}")) if entries else {}
+
+    def folders(self, layout: Layout) -> list[str]:
+        """Where the rows of a layout lie. Any Parquet reader can open these."""
+        partition = f"{self.path}/{self.partitioning.column}"
+        return [f"{partition}={name}/write={id_}" for name in layout for id_ in layout[name]]
+
+    def superseded(self) -> list[str]:
+        """The folders that only readers of earlier states need, for a retention job to remove."""
+        written = (f"{self.path}/{name}" for name in self._folder.matches("*/write=*"))
+        return sorted(set(written).difference(self.folders(self.layout())))
 
     def scan(self) -> DataFrame:
         """The table together with its partition column, by which a filter can skip partitions."""
-        if self.is_empty():
-            return no_rows(self.spark, self.stored_schema)
-        return self.spark.read.schema(self.stored_schema).parquet(self.path)
+        return self._open(self.layout())
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The table, or only the given partitions of it, of which null can be one."""
-        rows = self.scan()
-        if partitions is not None:
-            rows = rows.where(_is_in(F.col(self.partitioning.column), partitions))
-        return rows.selectExpr(*self.columns)
+        layout = self.layout()
+        names = layout if partitions is None else _names(partitions) & layout.keys()
+        return self._open({name: layout[name] for name in names}).selectExpr(*self.columns)
 
     def falls_into(self, partitions: Collection) -> Column:
         """Whether a row that has not been stored yet belongs to one of the partitions."""
@@ -88,79 +98,108 @@ class PartitionedTable:
         values = rows.selectExpr(self.partitioning.expression).distinct()
         return {value for (value,) in values.collect()}
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table, which also starts its journal afresh."""
-        self._write(rows, "overwrite", "static")
-
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``, which must not be read from this table."""
-        self._write(rows, "overwrite", "dynamic")
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. If the caller is retried they are added again, so readers must allow that."""
-        self._write(rows, "append", "static")
-
     def has_applied(self, step: str) -> bool:
-        """Whether the step is done, after finishing one that was interrupted."""
-        self._recover()
-        return self._folder.has(f"{_APPLIED}/{step}")
+        """Whether the step is done."""
+        return step in self._steps()
 
     def last_step(self) -> str | None:
-        """The greatest name of a step that is done, after finishing one that was interrupted."""
-        self._recover()
-        return max(self._folder.names(_APPLIED), default=None)
+        """The name of the step that was done last."""
+        return next(reversed(self._steps()), None)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        self._commit("overwrite", self._write(rows))
+
+    def append(self, step: str, rows: DataFrame) -> None:
+        """Once per ``step``, add rows without touching the stored ones."""
+        if not self.has_applied(step):
+            layout = self.layout()
+            added = {name: [*layout.get(name, ()), *new] for name, new in self._write(rows).items()}
+            self._commit(step, {**layout, **added})
 
     def merge(
         self, step: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Once per ``step``, make the partitions of ``changes`` hold ``combine(stored, changes)``.
 
-        ``stored`` is the present content of just those partitions. None of them may end up empty.
+        ``stored`` is the present content of just those partitions.
         """
         if self.has_applied(step):
             return
-        if self.is_empty():
-            stored = self.read()
-        else:
+        partitions = set()
+        if self.layout():
             changes = materialize(changes)
-            stored = self.read(self.partitions_of(changes))
-        self.replace(step, combine(stored, changes))
+            partitions = self.partitions_of(changes)
+        self.replace(step, combine(self.read(partitions), changes), partitions)
 
-    def replace(self, step: str, rows: DataFrame, emptied: Collection = ()) -> None:
-        """Once per ``step``, replace the partitions in ``rows`` and clear the ``emptied`` ones.
+    def replace(self, step: str, rows: DataFrame, partitions: Collection = ()) -> None:
+        """Once per ``step``, put ``rows`` in place of their own partitions and the given ones."""
+        if not self.has_applied(step):
+            layout = self.layout()
+            kept = {name: layout[name] for name in layout.keys() - _names(partitions)}
+            self._commit(step, {**kept, **self._write(rows)})
 
-        ``rows`` may come from this table, if it was read after asking which steps are done.
-        """
-        if self.has_applied(step):
-            return
-        with self._folder.staging() as staging:
-            rows.selectExpr(*self.columns).write.parquet(f"{self.path}/{staging}")
-            names = [_NULL_PARTITION if value is None else str(value) for value in emptied]
-            note = json.dumps({"staging": staging, "emptied": names})
-            self._folder.write_text(f"{_STAGED}/{step}", note)
-            self._publish(step)
-
-    def _recover(self) -> None:
-        for step in self._folder.names(_STAGED):
-            self._publish(step)
-
-    def _publish(self, step: str) -> None:
-        note = json.loads(self._folder.read_text(f"{_STAGED}/{step}"))
-        staged = self.spark.read.schema(self.schema).parquet(f"{self.path}/{note['staging']}")
-        self.overwrite_partitions(staged)
-        for name in note["emptied"]:
-            column = self.partitioning.column
-            nothing = staged.drop(column).limit(0)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{column}={name}")
-        self._folder.move(f"{_STAGED}/{step}", f"{_APPLIED}/{step}")
-
-    def _write(self, rows: DataFrame, mode: str, scope: str) -> None:
-        column = self.partitioning.column
+    def _steps(self) -> list[str]:
+        return [entry.partition("-")[2] for entry in self._folder.names(_LOG)]
+
+    def _open(self, layout: Layout) -> DataFrame:
+        if not layout:
+            return no_rows(self.spark, self.stored_schema)
+        reader = self.spark.read.schema(f"{self.stored_schema}, write STRING")
+        return reader.option("basePath", self.path).parquet(*self.folders(layout)).drop("write")
+
+    def _write(self, rows: DataFrame) -> Layout:
+        column, write = self.partitioning.column, uuid4().hex
         placed = rows.selectExpr(*self.columns).withColumn(
             column, F.expr(self.partitioning.expression)
         )
-        writer = cluster_by(placed, column).write.option("partitionOverwriteMode", scope)
-        writer.parquet(self.path, mode=mode, partitionBy=column)
+        writer = cluster_by(placed, column).withColumn("write", F.lit(write)).write
+        writer.parquet(self.path, mode="append", partitionBy=[column, "write"])
+        folders = self._folder.matches(f"{column}=*/write={write}")
+        return {folder.removeprefix(f"{column}=").partition("/")[0]: [write] for folder in folders}
+
+    def _commit(self, step: str, layout: Layout) -> None:
+        entry = f"{_LOG}/{len(self._steps()) + 1:012d}-{step}"
+        self._folder.write_text(entry, json.dumps(layout, sort_keys=True))
+
+
+class AccumulatingTable(PartitionedTable):
+    """A table to which frequent small steps only append, and which is merged when it is read.
+
+    ``reduce`` merges rows into one per key, must give the same when applied in parts, and may not
+    move a row to another partition. A partition is rewritten once it has more than ``max_parts``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partitioning: Partitioning,
+        reduce: Callable[[DataFrame], DataFrame],
+        max_parts: int = 32,
+    ):
+        super().__init__(spark, path, schema, partitioning)
+        self._reduce = reduce
+        self._max_parts = max_parts
+
+    def append(self, step: str, rows: DataFrame) -> None:
+        super().append(step, self._reduce(rows))
+        if full := [name for name, parts in self.layout().items() if len(parts) > self._max_parts]:
+            self.replace(f"{step}-compacted", self.read(full), full)
+
+    def _open(self, layout: Layout) -> DataFrame:
+        in_parts = {name: parts for name, parts in layout.items() if len(parts) > 1}
+        whole = super()._open({name: layout[name] for name in layout if name not in in_parts})
+        if not in_parts:
+            return whole
+        merged = self._reduce(super()._open(in_parts).selectExpr(*self.columns))
+        column, expression = self.partitioning.column, self.partitioning.expression
+        return whole.unionByName(merged.withColumn(column, F.expr(expression)))
+
+
+def _names(partitions: Iterable) -> set[str]:
+    return {NULL_PARTITION if value is None else str(value) for value in partitions}
 
 
 def _is_in(value: Column, values: Collection) -> Column:

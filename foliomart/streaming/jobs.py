@@ -1,5 +1,8 @@
 """The streaming jobs. They use the same transformations as the batch models."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from foliomart.models import facts, staging
 from foliomart.operators.rows import filled, keep, latest
 from foliomart.operators.scratch import materialize, materialize_sized
 from foliomart.sources.schemas import FILE_VERSION
-from foliomart.sources.tables import PartitionedTable, Partitioning
+from foliomart.sources.tables import AccumulatingTable, Partitioning
 from foliomart.streaming.sinks import StreamJob, appending, updating
 
 _POSITION_DAY = ("client_id", "transaction_date", "ticker")
@@ -29,7 +32,7 @@ _DISTINCT_TRADES = """
     interval_start TIMESTAMP_NTZ"""
 _INTERVALS = """
     interval_start TIMESTAMP_NTZ, ticker STRING, currency_code STRING, trades BIGINT,
-    buy_quantity DECIMAL(38,4), sell_quantity DECIMAL(38,4), average_price DOUBLE"""
+    buy_quantity DECIMAL(38,4), sell_quantity DECIMAL(38,4), units DOUBLE, turnover DOUBLE"""
 
 
 def ingest_ledger_lines(lines: DataFrame, target: str) -> StreamJob:
@@ -58,13 +61,14 @@ def enrich_holdings(
 
 
 def daily_positions(raw_ledger: DataFrame, rates: DataFrame, target: str) -> StreamJob:
-    """Add each batch's totals per client, day and ticker to the stored ones of those days."""
-    table = _table(raw_ledger, f"{target}/table", _POSITIONS, "transaction_date")
-    totals = [name for name in table.columns if name not in _POSITION_DAY]
+    """Append each batch's totals per client, day and ticker; they are added up on reading."""
 
     def add_up(rows: DataFrame) -> DataFrame:
+        totals = (name for name in rows.columns if name not in _POSITION_DAY)
         return rows.groupBy(*_POSITION_DAY).agg(*(amount_sum(name).alias(name) for name in totals))
 
+    table = _table(raw_ledger, f"{target}/table", _POSITIONS, "transaction_date", add_up)
+
     def apply(step: str, batch: DataFrame) -> None:
         amounts = facts.valued_trades(staging.ledger(batch), rates).select(
             *_POSITION_DAY,
@@ -74,71 +78,76 @@ def daily_positions(raw_ledger: DataFrame, rates: DataFrame, target: str) -> Str
             F.col("value_sar").alias("total_investment"),
             F.col("fees").alias("total_fees"),
         )
-        table.merge(step, amounts, lambda stored, new: add_up(stored.unionByName(new)))
+        table.append(step, amounts)
 
-    return updating(raw_ledger, target, table, apply)
+    return updating(raw_ledger, target, table.read, apply)
 
 
 def equity_bars(responses: DataFrame, target: str) -> StreamJob:
     """Upsert the bars of arriving documents; a bar never replaces one that outranks it."""
-    table = _table(responses, f"{target}/table", _BARS, "trade_date")
-
-    def best(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return latest(stored.unionByName(new), staging.BAR_KEY, staging.BAR_RANKING)
+    best = partial(latest, keys=staging.BAR_KEY, ranking=staging.BAR_RANKING)
+    table = _table(responses, f"{target}/table", _BARS, "trade_date", best)
 
     def apply(step: str, batch: DataFrame) -> None:
-        table.merge(step, staging.equity_bars(batch), best)
+        table.append(step, staging.equity_bars(batch))
 
-    return updating(responses, target, table, apply)
+    return updating(responses, target, table.read, apply)
 
 
 def interval_activity(raw_ledger: DataFrame, target: str) -> StreamJob:
     """Keep trade counts, quantities and average prices per ledger interval and asset.
 
-    A line can be resent at any time, so the trades seen are kept, and the intervals that a batch
-    touches are totalled afresh from their distinct trades. A replayed batch is just more resends.
+    A line can be resent at any time, so the trades seen are kept, and a batch adds the totals of
+    its unseen ones. The totals are stored first, so a replayed batch finds the same trades unseen.
     """
-    seen = _table(raw_ledger, f"{target}/trades", _DISTINCT_TRADES, "date(interval_start)")
-    table = _table(raw_ledger, f"{target}/table", _INTERVALS, "date(interval_start)")
+    day = "date(interval_start)"
+    seen = _table(raw_ledger, f"{target}/trades", _DISTINCT_TRADES, day, lambda rows: rows)
+    table = _table(raw_ledger, f"{target}/table", _INTERVALS, day, _interval_totals)
+    quantity, is_purchase = F.col("quantity"), F.col("transaction_type") == BUY
     is_complete = (
         F.col("transaction_type").isin(BUY, SELL)
-        & (F.col("quantity") > 0)
+        & (quantity > 0)
         & (F.col("price") > 0)
         & filled("transaction_id", "ticker", "currency_code", "transaction_ts")
     )
+    amounts = {
+        "trades": F.lit(1),
+        "buy_quantity": or_zero(F.when(is_purchase, quantity)),
+        "sell_quantity": or_zero(F.when(~is_purchase, quantity)),
+        "units": quantity.cast("double"),
+        "turnover": quantity.cast("double") * F.col("price").cast("double"),
+    }
 
     def apply(step: str, batch: DataFrame) -> None:
-        if table.has_applied(step):
-            return
         trades = materialize(
             keep(staging.ledger(batch), is_complete)
             .withColumn("interval_start", interval_start(F.col("transaction_ts")))
             .select(seen.columns)
+            .distinct()
         )
-        intervals = materialize_sized(trades.select("interval_start").distinct())
-        weeks = seen.partitions_of(intervals)
-        earlier = seen.read(weeks).join(intervals, "interval_start", "left_semi")
-        untouched = table.read(weeks).join(intervals, "interval_start", "left_anti")
-        seen.append(trades)
-        table.replace(step, untouched.unionByName(_interval_totals(earlier.unionByName(trades))))
+        if seen.layout():
+            intervals = materialize_sized(trades.select("interval_start").distinct())
+            earlier = seen.read(seen.partitions_of(intervals))
+            earlier = earlier.join(intervals, "interval_start", "left_semi")
+            trades = materialize(trades.join(earlier, seen.columns, "left_anti"))
+        table.append(step, trades.withColumns(amounts))
+        seen.append(step, trades)
 
-    return updating(raw_ledger, target, table, apply)
+    def read() -> DataFrame:
+        priced = table.read().withColumn("average_price", F.col("turnover") / F.col("units"))
+        return priced.drop("turnover", "units")
 
+    return updating(raw_ledger, target, read, apply)
 
-def _interval_totals(trades: DataFrame) -> DataFrame:
-    quantity, is_purchase = F.col("quantity"), F.col("transaction_type") == BUY
-    turnover = F.sum(quantity.cast("double") * F.col("price").cast("double"))
-    return (
-        trades.distinct()
-        .groupBy("interval_start", "ticker", "currency_code")
-        .agg(
-            F.count("*").alias("trades"),
-            amount_sum(or_zero(F.when(is_purchase, quantity))).alias("buy_quantity"),
-            amount_sum(or_zero(F.when(~is_purchase, quantity))).alias("sell_quantity"),
-            (turnover / F.sum(quantity.cast("double"))).alias("average_price"),
-        )
+
+def _interval_totals(rows: DataFrame) -> DataFrame:
+    totals = ("trades", "buy_quantity", "sell_quantity", "units", "turnover")
+    return rows.groupBy("interval_start", "ticker", "currency_code").agg(
+        *(amount_sum(name).alias(name) for name in totals)
     )
 
 
-def _table(stream: DataFrame, path: str, schema: str, day: str) -> PartitionedTable:
-    return PartitionedTable(stream.sparkSession, path, schema, Partitioning.by_week(day))
+def _table(
+    stream: DataFrame, path: str, schema: str, day: str, reduce: Callable[[DataFrame], DataFrame]
+) -> AccumulatingTable:
+    return AccumulatingTable(stream.sparkSession, path, schema, Partitioning.by_week(day), reduce)

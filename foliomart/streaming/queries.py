@@ -7,8 +7,8 @@ starts from an empty table in the shared folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from foliomart.models.catalog import Models
-from foliomart.operators.parallelism import spread
-from foliomart.operators.scratch import scratch_path
+from foliomart.operators.parallelism import concurrently, spread
+from foliomart.operators.scratch import materialize_sized, scratch_path
 from foliomart.sources.raw import read_table, stream_table
 from foliomart.sources.schemas import EQUITY_PRICES, LEDGER, LEDGER_LINES
 from foliomart.streaming import jobs
@@ -34,7 +34,8 @@ def stream_holdings_enrich(
     """The holdings fact, built by appending ledger rows as they arrive."""
     ledger, models = _spread_stream(spark, data_dir, LEDGER), Models.over(spark, data_dir)
     target = target or scratch_path(spark, "stream")
-    return jobs.enrich_holdings(ledger, models.sar_rates, models.dim_client, target).catch_up()
+    rates, clients = concurrently(spark, materialize_sized, [models.sar_rates, models.dim_client])
+    return jobs.enrich_holdings(ledger, rates, clients, target).catch_up()
 
 
 def stream_daily_positions(
@@ -43,7 +44,7 @@ def stream_daily_positions(
     """Running totals per client, trade date and asset, to which late rows still add."""
     ledger, models = stream_table(spark, data_dir, LEDGER), Models.over(spark, data_dir)
     target = target or scratch_path(spark, "stream")
-    return jobs.daily_positions(ledger, models.sar_rates, target).catch_up()
+    return jobs.daily_positions(ledger, materialize_sized(models.sar_rates), target).catch_up()
 
 
 def stream_equity_price_upsert(

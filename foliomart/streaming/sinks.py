@@ -11,8 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from foliomart.sources.tables import PartitionedTable
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -40,13 +38,16 @@ def appending(rows: DataFrame, target: str, partition_by: Sequence[str] = ()) ->
 
 
 def updating(
-    rows: DataFrame, target: str, table: PartitionedTable, apply: Callable[[str, DataFrame], None]
+    rows: DataFrame,
+    target: str,
+    read: Callable[[], DataFrame],
+    apply: Callable[[str, DataFrame], None],
 ) -> StreamJob:
     """Call ``apply(step, batch)`` per micro-batch. A batch that is replayed keeps its step name."""
     writer = _writer(rows, target).foreachBatch(
         lambda batch, number: apply(f"batch-{number:012d}", batch)
     )
-    return StreamJob(writer, table.read)
+    return StreamJob(writer, read)
 
 
 def _writer(rows: DataFrame, target: str) -> DataStreamWriter:

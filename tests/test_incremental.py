@@ -2,12 +2,17 @@
 
 from foliomart.incremental.corrections import CurrentTransactions
 from foliomart.incremental.prices import IncrementalPrices
+from foliomart.incremental.register import ClientTables
 from foliomart.incremental.repricing import reprice_holdings, repricings
+from foliomart.incremental.revaluation import RevaluedSummary
 from foliomart.incremental.summary import IncrementalSummary
 from foliomart.models import facts
+from foliomart.models.catalog import Models
 from foliomart.sources import schemas
+from foliomart.sources.files import Folder
+from foliomart.sources.loads import RawTable
 from foliomart.sources.tables import PartitionedTable
-from tests.builders import at, equity, frame, fx, metals, models_of, trade
+from tests.builders import CLIENTS, at, equity, frame, fx, metals, models_of, trade
 from tests.compare import assert_same_tables, tuples
 from tests.crashes import crash
 
@@ -16,7 +21,7 @@ LATE = "2024-02-15"
 
 
 def stopping_after_the_write():
-    return crash(PartitionedTable, "overwrite_partitions", after=True)
+    return crash(Folder, "write_text")
 
 
 def test_a_late_trade_changes_its_own_day_and_the_next_return(spark, tmp_path):
@@ -33,7 +38,7 @@ def test_a_late_trade_changes_its_own_day_and_the_next_return(spark, tmp_path):
         ledger_transactions_raw=ledger,
         fx_rates_raw=[fx("2024-01-01")],
         equity_prices_raw=[equity("2024-01-01", AAPL={"2024-01-01": 100.00001})],
-    ).pin("keyed_trades", "quotes")
+    ).pin("sar_rates", "quotes")
     summary = IncrementalSummary(spark, str(tmp_path))
     summary.advance(models, FEBRUARY)
     unaffected = set(tmp_path.glob("week=2024-01-22/*"))
@@ -45,27 +50,90 @@ def test_a_late_trade_changes_its_own_day_and_the_next_return(spark, tmp_path):
     assert set(tmp_path.glob("week=2024-01-22/*")) == unaffected != set()
 
 
-def test_a_revised_price_revalues_the_summary_from_its_date_on(spark, tmp_path):
-    closes = {"2024-01-01": 100, "2024-01-20": 110}
+def test_a_revised_quote_revalues_only_the_client_days_that_rest_on_it(spark, tmp_path):
+    closes = {"2024-01-01": 100, "2024-01-20": 110, "2024-01-29": 120}
     models = models_of(
         spark,
         ledger_transactions_raw=[
-            *(trade(day) for day in ("2024-01-10", "2024-01-20", "2024-01-30")),
+            *(trade(f"2024-01-{day:02}") for day in (3, 6, 10, 22, 30)),
+            trade("2024-01-23", client_id="C2", ticker="IBM"),
             trade("2024-01-17", LATE),
             trade(transaction_ts=None),
         ],
-        fx_rates_raw=[fx("2024-01-01")],
+        fx_rates_raw=[fx("2024-01-01"), fx("2024-01-05"), fx("2024-01-02", 5.0, LATE)],
         equity_prices_raw=[
-            equity("2024-01-21", AAPL=closes),
-            equity(LATE, AAPL=closes | {"2024-01-20": 0}),
+            equity("2024-01-30", AAPL=closes, IBM=closes),
+            equity(LATE, AAPL=closes | {"2024-01-20": 0}, IBM=closes),
         ],
     )
-    summary = IncrementalSummary(spark, str(tmp_path))
-    summary.advance_and_revalue(models.raw, FEBRUARY)
-    unaffected = set(tmp_path.glob("week=2024-01-08/*"))
-    summary.advance_and_revalue(models.raw, MARCH)
+    summary = RevaluedSummary(spark, str(tmp_path / "summary"))
+    summary.advance(models.raw, FEBRUARY)
+    unaffected = summary.table.layout()["2024-01-08"]
+    with crash(Folder, "write_text", after=True):
+        summary.advance(models.raw, at("2024-02-20"))
+    summary.advance(models.raw, MARCH)
     assert_same_tables(summary.table.read(), models.fact_daily_portfolio_summary)
-    assert set(tmp_path.glob("week=2024-01-08/*")) == unaffected != set()
+    restated = sorted(row.date_key for row in summary.restated.read().collect())
+    assert restated == [20240103, 20240117, 20240122]
+    assert summary.table.layout()["2024-01-08"] == unaffected
+
+
+def register_change(spark) -> tuple[Models, Models]:
+    """The models before and after C3 is registered, C2 is removed and C1 is renamed."""
+    days = {"C1": [10], "C2": [11, 22], "C3": [3, 11, 15], None: [15, 30]}
+    ledger = [
+        trade(f"2024-01-{day:02}", client_id=client, quantity=str(day))
+        for client, traded in days.items()
+        for day in traded
+    ]
+    tables = {
+        schemas.LEDGER: [*ledger, trade(client_id="C3", transaction_ts=None)],
+        schemas.FX_RATES: [fx("2024-01-01")],
+        schemas.EQUITY_PRICES: [equity("2024-01-01", AAPL={"2024-01-01": 100})],
+    }
+    changed = [{"client_id": id_, "client_name": "Cedar Trust"} for id_ in ("C1", "C3")]
+    return tuple(models_of(spark, **tables, name_ref=names) for names in (CLIENTS, changed))
+
+
+def test_a_register_change_doubles_nothing_in_the_summary(spark, tmp_path):
+    old, new = register_change(spark)
+    summary = RevaluedSummary(spark, str(tmp_path / "summary"))
+    summary.advance(old.raw, FEBRUARY)
+    summary.advance(new.raw, MARCH)
+    assert_same_tables(summary.table.read(), new.fact_daily_portfolio_summary)
+
+
+def test_the_client_tables_follow_the_register_through_a_stop(spark, tmp_path):
+    old, new = register_change(spark)
+    tables = ClientTables(spark, str(tmp_path))
+    tables.build(old.pin("fact_market_prices"))
+    change = new.raw(schemas.CLIENTS), old.fact_market_prices
+    with crash(Folder, "write_text", after=True):
+        tables.apply(*change, "first")
+    for step in ("first", "again"):
+        tables.apply(*change, step)
+    assert_same_tables(tables.clients.read(), new.dim_client)
+    assert_same_tables(tables.holdings.read(), new.fact_holdings)
+    assert_same_tables(tables.summary.read(), new.fact_daily_portfolio_summary)
+    moves = tables.moves.read().groupBy("step").sum("old_transactions", "new_transactions")
+    assert tuples(moves) == [("first", 6, 6)]
+
+
+def test_a_step_opens_only_the_new_loads(spark, tmp_path):
+    table = RawTable(spark, str(tmp_path / "raw"), schemas.LEDGER)
+    others = models_of(spark).raw
+    models = Models(spark, lambda name: table.read() if name == schemas.LEDGER else others(name))
+    transactions = CurrentTransactions(spark, str(tmp_path / "transactions"))
+    summary = IncrementalSummary(spark, str(tmp_path / "summary"))
+    for row, before in ((trade(), FEBRUARY), (trade("2024-01-11", LATE), MARCH)):
+        # The earlier loads are deliberately corrupted, so that opening them would fail.
+        for file in (tmp_path / "raw" / "rows").rglob("*.parquet"):
+            file.write_bytes(b"unreadable")
+        arrived = frame(spark, schemas.LEDGER, [row])
+        table.append(arrived, arrived.select("file_name"))
+        transactions.advance(table.read(), before)
+        summary.advance(models, before)
+    assert transactions.table.read().count() == summary.table.read().count() == 2
 
 
 def test_repricing_follows_added_corrected_and_withdrawn_rates(spark, tmp_path):

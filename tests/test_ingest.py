@@ -12,6 +12,7 @@ from foliomart.ingest.refusals import RefusedFilesError
 from foliomart.sources import schemas
 from foliomart.sources.files import Folder
 from foliomart.sources.landing import LandingZone
+from foliomart.sources.listing import list_files
 from foliomart.sources.loads import RawTable
 from tests.builders import (
     CLIENTS,
@@ -80,8 +81,8 @@ def test_an_interrupted_load_is_invisible_and_redone(root, zone, table):
         ledger.load_ledger_files(zone, table)
     assert loaded_ids(table) == []
     drop_file(root, "b.csv", batch("b"), "2024-01-11")
-    ledger.load_ledger_files(zone, table, files_per_load=1)
-    assert (loaded_ids(table), table.last_load()) == (["a", "b"], 2)
+    ledger.load_ledger_files(zone, table)
+    assert (loaded_ids(table), table.last_load()) == (["a", "b"], 1)
 
 
 def test_adopted_rows_count_as_loaded_up_to_their_load_time(spark, root, zone, table):
@@ -105,14 +106,47 @@ def test_a_file_list_limits_the_load_and_fail_fast_stops_it(spark, root, zone, t
     assert loaded_ids(table) == ["a"]
 
 
-def test_lines_are_numbered_across_splits(spark, root, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "300")
-    drop_file(root, "long.csv", "".join(f"{n}\n" for n in range(1, 501)), "2024-01-10")
-    table = RawTable(session, str(tmp_path / "raw"), schemas.LEDGER)
-    (delivery,) = table.deliveries(LandingZone(session, str(root)), files_per_load=10)
-    lines = delivery.lines().select("line_no", "csv_line")
-    assert sorted(tuples(lines)) == [(n, str(n)) for n in range(1, 501)]
+@pytest.mark.parametrize("split_bytes", [1, 7, 10_000])
+def test_lines_are_numbered_across_splits(root, zone, table, split_bytes):
+    texts = {
+        "ended": "".join(f"é{n}\r\n" for n in range(60)),
+        "open": "\n\n" + "long" * 20 + "\n\nlast",
+        "empty": "",
+    }
+    for name, text in texts.items():
+        drop_file(root, name, text, "2024-01-10")
+    lines = table.delivery(zone).lines(split_bytes).select("file_name", "line_no", "csv_line")
+    assert sorted(tuples(lines)) == [
+        (name, *line)
+        for name, text in sorted(texts.items())
+        for line in enumerate(text.splitlines() or [""], start=1)
+    ]
+
+
+def test_empty_and_underscored_files_are_listed_and_recorded(root, zone, table):
+    files = {"_desk/_a.csv": batch("a"), "empty.csv": "", ".upload/b.csv": batch("b")}
+    for name, text in files.items():
+        drop_file(root, name, text, "2024-01-10")
+    listed = inventory.of_zone(zone, table).select("file_name", "size_bytes")
+    assert dict(tuples(listed)) == {"_desk/_a.csv": len(batch("a")), "empty.csv": 0}
+    history = ledger.load_ledger_files(zone, table).select("file_name", "row_count")
+    assert dict(tuples(history)) == {"_desk/_a.csv": 1, "empty.csv": 0}
+
+
+def test_a_large_listing_is_handed_on_to_more_tasks(spark, root):
+    names = sorted(f"{a}/{b}/{c}.csv" for a in "xyz" for b in "123" for c in "pq")
+    for name in [*names, "x/other.txt"]:
+        drop_file(root, name, "", "2024-01-10")
+    listed = list_files(spark, [f"file:{root}"], "*.csv", entries_per_task=2)
+    assert sorted(row.uri for row in listed.collect()) == [f"file:{root}/{name}" for name in names]
+
+
+def test_a_file_that_changes_after_the_listing_is_not_read(root, zone, table):
+    drop_file(root, "a.csv", batch("a"), "2024-01-10")
+    delivery = table.delivery(zone)
+    drop_file(root, "a.csv", batch("b"), "2024-01-11")
+    with pytest.raises(Exception, match="has changed since it was listed"):
+        delivery.lines().collect()
 
 
 def test_documents_load_verbatim_and_an_overwrite_is_a_new_version(spark, root, zone, tmp_path):
@@ -132,13 +166,12 @@ def test_documents_load_verbatim_and_an_overwrite_is_a_new_version(spark, root,
 
 
 def test_publishing_replaces_only_the_rewritten_batch(spark, root):
-    def publish(*lines, **options):
+    def publish(*lines):
         ledger.publish_batches(
             frame(spark, schemas.LEDGER_LINES, lines),
             frame(spark, schemas.CLIENTS, CLIENTS),
             frame(spark, schemas.INSTRUMENTS, INSTRUMENTS),
             str(root),
-            **options,
         )
 
     def files(name):
@@ -150,9 +183,8 @@ def test_publishing_replaces_only_the_rewritten_batch(spark, root):
     publish(
         *landed("a", "2024-01-11", first, second, third),
         *landed("b", "2024-01-11", csv_line(total="0")),
-        lines_per_file=2,
     )
-    assert files("a") == [ledger_file(first, second), ledger_file(third)]
+    assert files("a") == [ledger_file(first, second, third)]
     (text,) = files("b")
     assert list(csv.reader(text.splitlines())) == list(csv.reader([HEADER, tricky, first]))
 

@@ -1,12 +1,14 @@
 """Streams give the same table whatever the order of arrival, the batches and the restarts."""
 
+import shutil
+
 import pytest
 from pyspark.sql import DataFrame
 
 from foliomart.cli import main
 from foliomart.sources import schemas
+from foliomart.sources.files import Folder
 from foliomart.sources.landing import LandingZone
-from foliomart.sources.tables import PartitionedTable
 from foliomart.specs import Specs
 from foliomart.streaming import jobs, queries
 from tests.builders import (
@@ -65,13 +67,20 @@ def test_a_restarted_stream_loses_and_doubles_nothing(spark, tmp_path, query, up
 
     for name in schemas.SCHEMAS:
         add_rows(data_dir, name, FIRST.get(name, []))
-    catch_up()
+    first_files = set(catch_up().inputFiles())
     for name, rows in LATER.items():
         add_rows(data_dir, name, rows)
     if updates_in_place:
-        with crash(PartitionedTable, "overwrite_partitions", after=True):
-            catch_up()
-    catch_up()
+        for is_logged in (False, True):
+            with crash(Folder, "write_text", after=is_logged):
+                catch_up()
+    else:
+        # The batch reaches the table, but the checkpoint is of the moment before it was noted.
+        shutil.copytree(tmp_path / "target", tmp_path / "earlier")
+        catch_up()
+        (tmp_path / "target" / "checkpoint" / "commits").rename(tmp_path / "commits")
+        shutil.copytree(*(tmp_path / at / "checkpoint" / "commits" for at in ("earlier", "target")))
+    assert first_files < set(catch_up().inputFiles())
     assert_matches_sql(catch_up(), Specs().sql(query.__name__), str(data_dir))
 
 

@@ -3,60 +3,66 @@ from pyspark.sql import functions as F
 
 from foliomart.operators.rows import literal_rows
 from foliomart.sources.files import Folder
-from foliomart.sources.tables import PartitionedTable, Partitioning
+from foliomart.sources.tables import AccumulatingTable, PartitionedTable, Partitioning
 from tests.compare import tuples
 from tests.crashes import crash
 
 SCHEMA = "day INT, n BIGINT"
+BY_DAY = Partitioning("day", "day")
 
 
-def add(table: PartitionedTable, step: str, counts: dict) -> None:
-    def add_up(stored, changes):
-        return stored.unionByName(changes).groupBy("day").agg(F.sum("n").alias("n"))
+def add_up(rows):
+    return rows.groupBy("day").agg(F.sum("n").alias("n"))
+
 
-    table.merge(step, literal_rows(table.spark, counts.items(), SCHEMA), add_up)
+def add(table: PartitionedTable, step: str, counts: dict) -> None:
+    changes = literal_rows(table.spark, counts.items(), SCHEMA)
+    table.merge(step, changes, lambda stored, new: add_up(stored.unionByName(new)))
 
 
 @pytest.fixture
 def table(spark, tmp_path) -> PartitionedTable:
-    counts = PartitionedTable(spark, str(tmp_path), SCHEMA, Partitioning("day", "day"))
+    counts = PartitionedTable(spark, str(tmp_path), SCHEMA, BY_DAY)
     add(counts, "first", {1: 10, 2: 20, None: 30})
     return counts
 
 
-def test_a_step_counts_once_and_rewrites_only_its_partitions(table, tmp_path):
-    untouched = set((tmp_path / "day=2").iterdir())
+def test_a_step_counts_once_and_writes_its_partitions_once(table, tmp_path):
+    before = set(tmp_path.rglob("*.parquet"))
     for _ in range(2):
         add(table, "second", {1: 1, 3: 3, None: 4})
     assert dict(tuples(table.read())) == {1: 11, 2: 20, 3: 3, None: 34}
-    assert set((tmp_path / "day=2").iterdir()) == untouched
+    assert len(set(tmp_path.rglob("*.parquet")) - before) == 3
     assert table.last_step() == "second"
-    assert not list((tmp_path / "_staging").iterdir())
-
-
-@pytest.mark.parametrize(
-    "point",
-    [
-        (Folder, "write_text", False),
-        (PartitionedTable, "overwrite_partitions", False),
-        (PartitionedTable, "overwrite_partitions", True),
-    ],
-    ids=["before the journal entry", "before publishing", "after publishing"],
-)
-def test_an_interrupted_step_is_neither_lost_nor_doubled(table, point):
-    with crash(*point):
-        add(table, "second", {1: 1})
+    assert len(table.superseded()) == 2
+
+
+@pytest.mark.parametrize("is_logged", [False, True])
+def test_an_interrupted_step_is_neither_lost_nor_doubled(table, is_logged):
+    with crash(Folder, "write_text", after=is_logged):
+        add(table, "second", {1: 1, 2: 1})
+    assert dict(tuples(table.read({1, 2}))) == {1: 10 + is_logged, 2: 20 + is_logged}
+    add(table, "second", {1: 1, 2: 1})
+    assert dict(tuples(table.read())) == {1: 11, 2: 21, None: 30}
+
+
+def test_a_reader_keeps_the_state_that_it_opened(table):
+    opened = table.read({1})
     add(table, "second", {1: 1})
-    assert dict(tuples(table.read())) == {1: 11, 2: 20, None: 30}
+    assert (tuples(opened), tuples(table.read({1}))) == ([(1, 10)], [(1, 11)])
 
 
-def test_the_next_step_first_finishes_an_interrupted_one(table):
-    with crash(PartitionedTable, "overwrite_partitions"):
-        add(table, "second", {1: 1})
-    add(table, "third", {1: 100})
-    assert tuples(table.read({1})) == [(1, 111)]
+def test_partitions_can_be_emptied_and_the_folders_are_plain_parquet(table, spark):
+    table.replace("second", literal_rows(spark, [(2, 5)], SCHEMA), partitions={1, None})
+    assert tuples(spark.read.parquet(*table.folders(table.layout()))) == [(5,)]
 
 
-def test_partitions_can_be_emptied_and_the_table_stays_plain_parquet(table, spark):
-    table.replace("second", literal_rows(spark, [(2, 5)], SCHEMA), emptied={1, None})
-    assert tuples(spark.read.parquet(table.path).select("day", "n")) == [(2, 5)]
+def test_small_steps_only_append_until_a_partition_is_compacted(spark, tmp_path):
+    table = AccumulatingTable(spark, str(tmp_path), SCHEMA, BY_DAY, add_up, max_parts=2)
+    parts = []
+    for step, counts in enumerate([{1: 10, 2: 20}, {1: 1}, {1: 1}, {1: 1, None: 5}]):
+        for _ in range(2):
+            table.append(str(step), literal_rows(spark, counts.items(), SCHEMA))
+        parts.append(len(table.layout()["1"]))
+    assert parts == [1, 2, 1, 2]
+    assert dict(tuples(table.read())) == {1: 13, 2: 20, None: 5}

@@ -12,10 +12,11 @@ from foliomart.models import lineage
 from foliomart.models.catalog import Models
 from foliomart.plans import build, runs
 from foliomart.plans.updates import UPDATES
-from foliomart.plans.warehouse import Warehouse
+from foliomart.plans.warehouse import Release, Warehouse
 from foliomart.report.star import Slicers, Star
 from foliomart.report.visuals import PAGES
 from foliomart.sources import schemas
+from foliomart.sources.files import Folder
 from foliomart.sources.loads import RawTable
 from tests.builders import (
     CLIENTS,
@@ -104,18 +105,35 @@ def test_folders_with_other_content_are_not_written_to(root, tmp_path, capsys):
 
 def test_a_date_slicer_skips_the_partitions_of_other_weeks(warehouse):
     day = date(2024, 1, 10)
-    rows = Star(warehouse.table).rows("fact_holdings", [], Slicers(day, day))
+    rows = Star(warehouse.release().table).rows("fact_holdings", [], Slicers(day, day))
     assert "PartitionFilters: [isnotnull(week" in rows._jdf.queryExecution().toString()
     assert rows.count() == 1
 
 
-def test_the_catalog_follows_a_rebuild(spark, root, warehouse):
+def test_readers_see_only_completed_loads_and_builds(spark, root, warehouse):
     run("--namespace", "again", "build", root)
-    arrived = frame(spark, schemas.LEDGER, [trade("2024-02-10")])
+    arrived = frame(spark, schemas.LEDGER, [trade("2024-02-10"), trade(transaction_ts=None)])
+    rebuild = ("--namespace", "again", "build", root, "--sources", schemas.LEDGER)
+    held = warehouse.release()
+
+    def counts() -> list[int]:
+        spark.sql("REPAIR TABLE again_raw.ledger_transactions_raw")
+        names = ("again_staging.stg_ledger_transactions", "again_analytics.fact_holdings")
+        tables = [*map(spark.table, names), warehouse.release().table("fact_holdings")]
+        return [table.count() for table in tables]
+
+    with crash(Folder, "write_text"):
+        warehouse.raw_table(schemas.LEDGER).append(arrived, arrived.select("file_name"))
+    assert counts() == [1, 1, 1]
     warehouse.raw_table(schemas.LEDGER).append(arrived, arrived.select("file_name"))
-    run("--namespace", "again", "build", root, "--sources", schemas.LEDGER)
-    for name in ("again_staging.stg_ledger_transactions", "again_analytics.fact_holdings"):
-        assert spark.table(name).count() == 2
+    with crash(Warehouse, "publish"):
+        run(*rebuild)
+    assert counts() == [1, 1, 1]
+    run(*rebuild)
+    assert counts() == [3, 3, 3]
+    assert held.table("fact_holdings").count() == 1
+    assert held.path("fact_holdings") in warehouse.superseded()
+    assert held.path("dim_client") not in warehouse.superseded()
 
 
 def test_a_partial_build_rewrites_only_what_depends_on_its_sources(root):
@@ -140,7 +158,7 @@ def test_the_ledger_run_survives_a_stop_and_can_retry_rejections(spark, root, wa
     drop_file(landing, "short.csv", ledger_file(), "2024-01-11")
     drop_file(landing, "new.csv", ledger_file(csv_line(day="2024-01-12", **newcomer)), "2024-01-12")
     command = ("ledger-run", root, landing, "--expected-rows", 1)
-    with crash(Warehouse, "write", after=True):
+    with crash(Release, "write", after=True):
         run(*command)
     verdicts = warehouse.raw_table(schemas.LEDGER).history().where("load_id > 1")
     assert dict(tuples(verdicts.select("file_name", "reason"))) == {
@@ -151,7 +169,8 @@ def test_the_ledger_run_survives_a_stop_and_can_retry_rejections(spark, root, wa
 
     warehouse.import_table(schemas.CLIENTS, frame(spark, schemas.CLIENTS, [*CLIENTS, newcomer]))
     run(*command, "--retry-rejected")
-    summary = warehouse.table("fact_daily_portfolio_summary").select("date_key", "total_investment")
+    summary = warehouse.release().table("fact_daily_portfolio_summary")
+    summary = summary.select("date_key", "total_investment")
     assert sorted(tuples(summary)) == [(20240110, 4000.0), (20240111, 4000.0), (20240112, 4000.0)]
 
 
@@ -173,12 +192,60 @@ def test_the_market_run_loads_accepted_responses_once(root, warehouse, tmp_path)
     run(*command)
 
     assert [warehouse.raw(name).count() for name in schemas.FEED_TABLES.values()] == [2, 1, 2]
-    new_prices = warehouse.table("fact_market_prices").where("date_key > 20240110")
+    new_prices = warehouse.release().table("fact_market_prices").where("date_key > 20240110")
     assert tuples(new_prices.select("price_sar")) == [(600.0,)]
     rejected = warehouse.log(runs.REJECTION_LOG).select("feed", "reason")
     assert sorted(tuples(rejected)) == [("equity", "missing_ticker"), ("metals", "not_success")]
 
 
+def test_a_strict_ledger_run_stops_at_a_bad_file_and_expects_a_full_batch(
+    root, warehouse, tmp_path, capsys
+):
+    landing, before = tmp_path / "landing", stored_files(root)
+    drop_file(landing, "good.csv", ledger_file(csv_line(day="2024-01-11")), "2024-01-11")
+    drop_file(landing, "empty.csv", "", "2024-01-12")
+    command = ("ledger-run", root, landing, "--strict")
+    run(*command, status=1)
+    assert "good.csv: row_count" in capsys.readouterr().err
+    run(*command, "--expected-rows", 1, status=1)
+    assert "Rejected: empty.csv: row_count\n" in capsys.readouterr().err
+    assert (warehouse.raw(schemas.LEDGER).count(), rewritten(root, before)) == (1, set())
+    run(*command, "--expected-rows", 1, "--files", "good.csv")
+    log = warehouse.log(runs.RUN_LOG).where("step IN ('gate_ledger', 'fact_holdings')")
+    assert tuples(log.orderBy("step", "ended_at").select("status", "row_count")) == [
+        *[("skipped", None), ("skipped", None), ("passed", 2)],
+        *[("failed", 2), ("failed", 1), ("passed", 0)],
+    ]
+
+
+def test_a_strict_market_run_loads_only_the_feeds_that_pass(root, warehouse, tmp_path):
+    inbox, before = tmp_path / "inbox", stored_files(root)
+    for row in (fx("2024-01-11", success=False), metals("2024-01-11T12:00")):
+        drop_file(inbox, row["file_name"], row["raw"], str(row["loaded_at"]))
+    run("market-run", root, tmp_path / "landing", inbox, "--strict", status=1)
+    assert [warehouse.raw(name).count() for name in schemas.FEED_TABLES.values()] == [1, 2, 1]
+    assert rewritten(root, before) == set()
+
+    others = {"metal_prices/2024-01-10.json": "{}", "_old/a.json": "", "b.json": "[]", "c": "{}"}
+    for name, text in others.items():
+        drop_file(inbox, f"metal_prices/{name}", text, "2024-01-12")
+    run("audit-feeds", root, inbox, "--folder", "metal_prices")
+    listing = warehouse.spark.read.parquet(f"{root}/audits/feed_folders").orderBy("file_name")
+    statuses = [row.status for row in listing.collect()]
+    assert statuses == ["empty", "invalid", "new", "overwritten", "loaded"]
+
+
+def test_failing_rows_include_those_of_a_stale_dimension(spark, root, warehouse):
+    release = warehouse.release()
+    release.write("dim_asset", release.table("dim_asset").where("ticker != 'AAPL'"))
+    warehouse.publish(release)
+    run("failing-rows", root)
+    stored = spark.read.parquet(f"{root}/audits/failing_rows/fact_holdings")
+    assert tuples(stored.select("test", "column_name", "value_sar")) == [
+        ("relationships", "asset_key", 4000.0)
+    ]
+
+
 def test_updates_take_in_documents_that_are_older_than_the_last_update(spark, root, warehouse):
     for table in ("prices", "summary"):
         run("update", root, table)
