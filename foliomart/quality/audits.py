@@ -112,6 +112,7 @@ def _intervals_between_first_and_last(loaded: DataFrame) -> DataFrame:
     return (
         loaded.agg(F.min("interval_start").alias("first"), F.max("interval_start").alias("last"))
         .withColumn("day", F.explode(F.sequence(first.cast("date"), last.cast("date"))))
+        .repartition("day")
         .withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(_INTERVALS_PER_DAY - 1))))
         .withColumn("interval_start", interval_of_day(F.col("day"), F.col("number")))
         .where(F.col("interval_start").between(first, last))

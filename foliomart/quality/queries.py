@@ -4,11 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foliomart.models import staging
+from foliomart.models import facts, staging
 from foliomart.models.catalog import Models
 from foliomart.operators.rows import union_all
-from foliomart.quality import audits, data_tests, ledger_gate, payload_gates
-from foliomart.sources.raw import loaded_between, open_tables, read_table
+from foliomart.quality import audits, data_tests, ledger_gate, payload_gates, registers
+from foliomart.quality.ledger_keys import LedgerKeys
+from foliomart.sources.raw import open_tables, read_table
 from foliomart.sources.schemas import (
     CLIENTS,
     EQUITY_PRICES,
@@ -48,16 +49,22 @@ def equity_payload_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return payload_gates.check_equity(tables(EQUITY_PRICES), tables(INSTRUMENTS)).drop("raw")
 
 
+def _tested_columns(spark: SparkSession, data_dir: str) -> Models:
+    """Models that read the ledger twice: once for the holdings, once for all other keys."""
+    whole = Models.over(spark, data_dir)
+    models = LedgerKeys(whole).models().pin("stg_equity_prices", "sar_rates")
+    models.fact_holdings = facts.with_holding_keys(whole.stg_ledger_transactions, whole.dim_client)
+    return models
+
+
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows lack a value in each column that must have one."""
-    models = Models.over(spark, data_dir).pin("stg_equity_prices", "sar_rates")
-    return data_tests.not_null(models.table)
+    return data_tests.not_null(_tested_columns(spark, data_dir).table)
 
 
 def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each model's key occur more than once."""
-    models = Models.over(spark, data_dir).pin("stg_equity_prices", "sar_rates")
-    return data_tests.unique(models.table)
+    return data_tests.unique(_tested_columns(spark, data_dir).table)
 
 
 def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +72,18 @@ def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_tests.accepted_values(Models.over(spark, data_dir).table)
 
 
+def dq_bad_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unexpected code in a column with a fixed list, and how many rows hold it."""
+    return data_tests.unaccepted_values(Models.over(spark, data_dir).table)
+
+
 def dq_relationships(
     spark: SparkSession, data_dir: str, stale_since: datetime = datetime(2024, 3, 1)
 ) -> DataFrame:
     """Fact rows without a dimension row: now, and had the dimensions stood still since a time."""
-    models = Models.over(spark, data_dir).pin("equity_closes", "sar_rates")
-    stale = Models(spark, loaded_between(models.raw, None, stale_since)).pin("equity_closes")
+    keys = LedgerKeys(Models.over(spark, data_dir))
+    models = keys.models().pin("equity_closes", "sar_rates")
+    stale = keys.models(stale_since).pin("equity_closes")
     return data_tests.relationships(models.table, stale_failures=stale.table)
 
 
@@ -114,3 +127,17 @@ def off_market_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dollar trades booked below the day's low or above its high."""
     models = Models.over(spark, data_dir)
     return audits.off_market_trades(models.stg_ledger_transactions, models.stg_equity_prices)
+
+
+def client_register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger's clients that the register lacks or knows under another name."""
+    models = Models.over(spark, data_dir)
+    return registers.audit_clients(models.trades, models.raw(CLIENTS))
+
+
+def instrument_register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each asset is listed, traded in its listed currency and quoted by a feed."""
+    models = Models.over(spark, data_dir).pin("equity_closes")
+    return registers.audit_instruments(
+        models.trades, models.quotes, models.equity_closes, models.raw(INSTRUMENTS)
+    )
