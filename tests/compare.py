@@ -35,6 +35,7 @@ DIFFERENCES = dict.fromkeys(
 )
 
 _SUMMARIES = {
+    "client_register_merge",
     "fact_daily_portfolio_summary",
     "ledger_batch_run",
     "summary_incremental_merge",
