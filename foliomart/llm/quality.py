@@ -6,6 +6,7 @@ the dictionaries have not seen turns the advantage into the probability of the g
 """
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -23,6 +24,7 @@ _PIECE_BYTES = 1024
 # Each text counts as if this many typical bytes were added, so that a few words decide nothing.
 _PRIOR_BYTES = 100
 _FEWEST_TRAINING_PIECES = 16
+_BOILERPLATE_TEXTS = 3
 _FOLDS = 3
 
 
@@ -60,15 +62,15 @@ def fit_quality(
     weights = np.where(good, totals[1] / good.sum(), totals[0] / (~good).sum())
     # Folds go by content, so that no text is judged by a dictionary that has seen a copy of it.
     folds = np.array([zlib.crc32(text) % _FOLDS for text in texts])
-    saved = np.zeros(len(texts))
+    lessons, saved = _without_boilerplate(texts, good), np.zeros(len(texts))
     for fold in range(_FOLDS):
         unseen = folds == fold
-        dictionaries = _train(texts[~unseen], good[~unseen], dictionary_bytes)
+        dictionaries = _train(lessons[~unseen], good[~unseen], dictionary_bytes)
         saved[unseen] = _bytes_saved(_compressors(dictionaries), texts[unseen])
     sizes = np.array([len(text) for text in texts])
     typical = float(np.quantile(saved / sizes, 0.5, weights=weights, method="inverted_cdf"))
     curve = _isotonic_curve(_advantage(saved, sizes, typical), good, weights)
-    return QualityModel(_train(texts, good, dictionary_bytes), typical, *curve)
+    return QualityModel(_train(lessons, good, dictionary_bytes), typical, *curve)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
@@ -119,6 +121,18 @@ def _sample(
     return texts, np.array([row.quality == 1 for row in rows], bool)
 
 
+def _without_boilerplate(texts: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Drop the lines that many texts share, unless only bad texts do.
+
+    Both dictionaries would learn them by heart, and a good text made of them would gain nothing.
+    """
+    holders = Counter(line for text in set(texts) for line in set(text.splitlines()))
+    in_good = {line for text in texts[good] for line in text.splitlines()}
+    common = {line for line in in_good if holders[line] >= _BOILERPLATE_TEXTS}
+    kept = ([line for line in text.splitlines() if line not in common] for text in texts)
+    return np.array([b"\n".join(lines) for lines in kept], object)
+
+
 def _pieces(text: bytes) -> list[bytes]:
     return [text[start : start + _PIECE_BYTES] for start in range(0, len(text), _PIECE_BYTES)]
 

@@ -66,3 +66,12 @@ def test_a_few_tiny_or_monotonous_examples_are_enough_to_fit(spark):
     docs = documents(spark, enumerate(["a", "b", "c" * 5000, "d" * 5000, "e f"]))
     model = fit_quality(docs, labels(spark, [(n, n % 2) for n in range(5)]))
     assert all(0 <= row.score <= 1 for row in score_quality(docs, model).collect())
+
+
+def test_a_line_that_good_and_bad_texts_share_counts_as_ordinary_prose(spark):
+    footer = prose(999, 40)
+    rows = [(n, f"{prose(n, 99) if n % 3 else shouting(n, 99)}\n{footer}") for n in range(90)]
+    rows += [(n, f"{prose(n, 1)} " * 200) for n in range(90, 120, 3)]
+    marks = labels(spark, [(n, int(n % 3 > 0)) for n, _ in rows])
+    model = fit_quality(documents(spark, rows), marks)
+    assert score_quality(documents(spark, [(1, footer)]), model).first().score > 0.9
