@@ -1,7 +1,7 @@
 """Finding benchmark items in training text: BM25 retrieval, then a check of the word order.
 
-Questions and answers are indexed in pieces of at most 32 words. Documents are read as passages of
-64 words that overlap by half, so any piece that they quote lies wholly within one. Every passage is
+Questions and answers are indexed in pieces of at most 16 words. Documents are read as passages of
+32 words that overlap by half, so any piece that they quote lies wholly within one. Every passage is
 a query, and every item that it retrieves is compared with the text around the passage.
 """
 
@@ -23,7 +23,7 @@ from foliomart.llm.bm25 import Bm25Index
 from foliomart.llm.corpus import stored
 from foliomart.llm.hashing import bundles, hash_ngrams, hash_words, unroll, word_table
 
-_PIECE_WORDS = 32
+_PIECE_WORDS = 16
 _WORDS = word_table(bytes(range(33)) + string.punctuation.encode())
 _LEAKS = "array<struct<item_id: long, score: double, question: double, answer: double>>"
 
@@ -34,13 +34,15 @@ class Evidence:
 
     A passage must reach ``score``, as a share of a piece's own BM25 score. Words of the item then
     count if they lie in a run of ``ngram`` words that the text has too. They must make up
-    ``overlap`` of the question or of the answer, and number ``words`` or be the whole item.
+    ``overlap`` of the question or of the answer, and number ``words`` or be the whole item. An
+    excerpt of ``excerpt`` such words in a row is enough in any case.
     """
 
-    score: float = 0.6
+    score: float = 0.5
     ngram: int = 5
     overlap: float = 0.6
     words: int = 10
+    excerpt: int = 13
 
 
 def as_completions(items: DataFrame) -> DataFrame:
@@ -178,4 +180,5 @@ class _Benchmark:
             float(part.sum() / max(len(part), 1)) for part in np.split(is_found, [question_words])
         )
         is_enough = is_found.sum() >= min(evidence.words, len(is_found))
-        return overlaps if is_enough and max(overlaps) >= evidence.overlap else None
+        is_excerpt = b"\1" * evidence.excerpt in is_found.tobytes()
+        return overlaps if is_excerpt or (is_enough and max(overlaps) >= evidence.overlap) else None

@@ -64,6 +64,8 @@ def test_quotes_are_found_anywhere_but_shuffled_words_are_not(spark, index_bytes
         f"{prose(201, 80_000)} {question}": [(0, 1, 0)],
         f"«{answer.upper().replace(' ', '—')}»": [(0, 0, 1)],
         " ".join(reversed(question.split())): [],
+        " ".join([*question.split()[-10:], *answer.split()[:6]]): [(0, 0.4, 0.4)],
+        " ".join(question.split()[:8]): [],
         prose(50, 300): [(50, 1, 0)],
         prose(51, 7): [(None, 1, 0)],
         "ba ce": [],
