@@ -31,12 +31,11 @@ _FURNITURE_NAME = re.compile(
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
-    """An element, with the traits that it has or inherits."""
+    """An element, the ``block`` around it, and the traits that it has or inherits."""
 
     tag: str = ""
-    number: int = 0
     block: "Element | None" = None
     is_unseen: bool = False
     is_furniture: bool = False
@@ -76,7 +75,6 @@ class _Reader(HTMLParser):
         self.containers: set[str] = set()
         self._open = [Element()]
         self._open_tags = Counter()
-        self._elements = 0
         self._pieces: list[str] = []
         self._link_chars = 0
 
@@ -87,8 +85,7 @@ class _Reader(HTMLParser):
             return
         if tag not in _INLINE and self._block.tag in ("p", tag in _ITEMS and tag):
             self.handle_endtag(self._block.tag)
-        self._elements += 1
-        element = replace(self._open[-1], tag=tag, number=self._elements, block=self._block)
+        element = replace(self._open[-1], tag=tag, block=self._block)
         self._classify(element, {name: (value or "").lower() for name, value in attrs})
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -146,10 +143,24 @@ class _Reader(HTMLParser):
         if tag == "main" or attributes.get("role") == "main":
             element.in_main, element.is_furniture = True, False
             self.containers.add("main")
+        if tag == "h1" and not element.is_unseen:
+            self._acquit(element)
         if tag == "article" and not (element.is_furniture or element.is_unseen):
             element.in_article = True
             self.containers.add("article")
 
+    def _acquit(self, headline: Element) -> None:
+        """What wraps an article's headline is no furniture, whatever its class names suggest."""
+        if not self._open_tags["article"] or "article" in self.containers:
+            return
+        if any(self._open_tags[tag] for tag in _FURNITURE - {"form", "header"}):
+            return
+        self.containers.add("article")
+        in_article = False
+        for element in (*self._open, headline):
+            in_article |= element.tag == "article"
+            element.is_furniture, element.in_article = False, in_article
+
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self.lines.append(Line(text, self._block, 3 * self._link_chars > 2 * len(text)))

@@ -6,6 +6,7 @@ that differencing cannot see: adverts, menus and comments that change from page
 paragraphs that two articles really have in common.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import batched, chain
 from os.path import commonprefix
@@ -17,11 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from foliomart.llm.html_lines import Line, Page, read_page
+from foliomart.llm.html_lines import Element, Line, Page, read_page
 from foliomart.llm.ranges import KeyRanges
 from foliomart.llm.urls import url_host, url_path
 
 _PROSE = frozenset("article blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+_FLOW = _PROSE | {"dl", "figure", "ol", "section", "table", "ul"}
+# A headline with no more lines than this, such as author and date, has its text somewhere else.
+_HEADING_LINES = 4
+# An opening with less than this share of the largest one's text is not part of the article.
+_MINOR_OPENING = 0.3
 # A neighbour that shares more than this of a page's text may be a copy of it.
 _LIKELY_COPY = 0.5
 _PAGES_AT_ONCE = 256
@@ -66,8 +72,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for after in chain(rows, [None]):
         if row and not row.fields["is_guest"]:
             template = _template_lines(row.page, _shared_lines(row, before, after))
-            own = (line for place, line in enumerate(row.page.lines) if place not in template)
-            text = "\n".join(line.text for line in own if _may_be_content(line, row.page))
+            text = "\n".join(line.text for line in _article(row.page, template))
             yield {**row.fields, "text": text, "template_lines": len(template)}
         before, row = row, after
 
@@ -92,8 +97,8 @@ def _shared_lines(row: _Row, *neighbours: _Row | None) -> set[int]:
 def _template_lines(page: Page, shared: set[int]) -> set[int]:
     """The shared lines, but for paragraphs of the article that the other page happens to quote."""
 
-    def slot(line: Line) -> tuple[int, str]:
-        return (line.block.block or line.block).number, line.block.tag
+    def slot(line: Line) -> tuple[Element | None, str]:
+        return line.block.block, line.block.tag
 
     lines = page.lines
     own = [place for place, line in enumerate(lines) if _may_be_content(line, page)]
@@ -112,6 +117,44 @@ def _template_lines(page: Page, shared: set[int]) -> set[int]:
     return {place for place in shared if not is_quoted(place)}
 
 
+def _article(page: Page, template: set[int]) -> list[Line]:
+    """The page's own lines. Where the markup names no article, only those in its main openings.
+
+    An opening is a largest element without any line of the template. Teasers, adverts and comments
+    fill openings of their own, as a rule with much less text than the article.
+    """
+    own = [line for place, line in enumerate(page.lines) if place not in template]
+    own = [line for line in own if _may_be_content(line, page)]
+    if page.has_article or not template:
+        return own
+    frame: set[Element | None] = {None}
+    for place in template:
+        element = page.lines[place].block
+        while element not in frame:
+            frame.add(element)
+            element = element.block
+    outermost: dict[Element, Element] = {}
+
+    def opening(element: Element) -> Element:
+        path = []
+        while element not in outermost and element.block not in frame:
+            path.append(element)
+            element = element.block
+        element = outermost.get(element, element)
+        outermost.update(dict.fromkeys(path, element))
+        # Paragraphs that stand side by side within the frame belong together.
+        return element.block if element.tag in _FLOW else element
+
+    openings, sizes = [opening(line.block) for line in own], Counter()
+    for line, element in zip(own, openings):
+        sizes[element] += len(line.text)
+    headed = [element for line, element in zip(own, openings) if line.block.tag == "h1"]
+    is_alone = len(headed) == 1 and openings.count(headed[0]) > _HEADING_LINES
+    least = _MINOR_OPENING * max(sizes.values(), default=0)
+    main = {*headed, *(element for element in sizes if sizes[element] >= least and not is_alone)}
+    return [line for line, element in zip(own, openings) if element in main]
+
+
 def _may_be_content(line: Line, page: Page) -> bool:
     block = line.block
     if block.is_furniture:

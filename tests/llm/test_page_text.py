@@ -51,6 +51,23 @@ def test_copies_and_quotes_do_not_erase_each_other(spark):
     assert [tuple(result[n].text.split("\n")) for n in range(5)] == bodies
 
 
+def test_unmarked_teasers_and_comments_that_change_are_told_from_the_article(spark):
+    def page(n: int, body: str, comments: int) -> tuple:
+        teaser = f"<div><h3>Also read</h3><div>{prose(100 + n, 8)}</div></div>"
+        remarks = f"<div><h3>Opinions</h3><div><p>{prose(200 + n, comments)}</div></div>"
+        return n, f"http://x.org/{n}", f"<body>{teaser}<div>{body}</div>{remarks}"
+
+    texts = {n: [prose(10 * n + line, 20) for line in range(6)] for n in range(3)}
+    rows = [
+        page(0, "<h1>{}</h1><p>{}<p>{}<ul><li>{}<li>{}</ul><p>{}".format(*texts[0]), 500),
+        page(1, "<p>{}<p>{}<p>{}<div>Share</div><ul><li>{}</ul><p>{}<p>{}".format(*texts[1]), 9),
+        page(2, "<p>{}<p>{}<p>{}<div>Share</div><ul><li>{}</ul><p>{}<p>{}".format(*texts[2]), 9),
+    ]
+    rows[0] = 0, "http://x.org", rows[0][2]
+    result = by_id(extract_text(pages(spark, rows)))
+    assert {n: row.text.split("\n") for n, row in result.items()} == texts
+
+
 def test_odd_pages_are_cleaned_by_their_markup(spark):
     marked = """<head><title>t</title><script>a="</p>"</script><header>Site</header><nav>menu</nav>
         <div class="cookie-notice">ok?</div><article><header><h1>A &amp;amp;&#233;</h1></header>
@@ -58,6 +75,7 @@ def test_odd_pages_are_cleaned_by_their_markup(spark):
         <section id="comments"><article><p>first!</article></section></article><aside>more"""
     expected = {
         marked: "A &amp;é\noneword two\nthree",
+        '<form><article class="comments-open"><h1>Title</h1><p>Text</form>': "Title\nText",
         None: "",
         "": "",
         "plain &lt; text <![x]> <a href='": "plain < text",
