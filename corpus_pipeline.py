@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of co
 works on all that the stage before it kept.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from foliomart.llm.near_duplicates import drop_near_duplicates
 from foliomart.llm.quality import keep_good
 from foliomart.llm.queries import QUALITY_THRESHOLD, quality_model, source_rates
 from foliomart.llm.secrets import redact_secrets
+from foliomart.session import get_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data_dir", help="folder with documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the mix, as Parquet")
+    options = parser.parse_args()
+    run(get_session(), options.data_dir).write.parquet(options.output)
