@@ -1,15 +1,15 @@
 """Comparing a Spark result with what DuckDB or plain Python says it should be."""
 
 import math
+import tomllib
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from foliomart.report.visuals import PAGES
-from foliomart.sources.raw import table_path
-from foliomart.sources.schemas import SCHEMAS
 
 # These summary columns keep a fixed number of decimals, and two engines may break a tie either way.
 ROUNDED = {
@@ -34,6 +34,7 @@ DIFFERENCES = dict.fromkeys(
     1e-6,
 )
 
+_RESULT_COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())
 _SUMMARIES = {
     "client_register_merge",
     "fact_daily_portfolio_summary",
@@ -54,10 +55,9 @@ def slack_for(query: str) -> Mapping[str, float]:
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each input table."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(table_path(data_dir, name))
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(name)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
@@ -98,6 +98,12 @@ def assert_same_tables(
     assert_same_rows(tuples(actual.select(columns)), tuples(expected), columns, slack)
 
 
+def assert_declared_columns(query: str, actual: DataFrame) -> None:
+    """The result has the names and types on which the query's users rely, if any are declared."""
+    if declared := _RESULT_COLUMNS.get(query):
+        assert actual.schema.simpleString() == StructType.fromDDL(declared).simpleString()
+
+
 def assert_matches_sql(
     actual: DataFrame, sql: str, data_dir: str, slack: Mapping[str, float] | None = None
 ) -> None:

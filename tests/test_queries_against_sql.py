@@ -4,7 +4,7 @@ import pytest
 
 from foliomart.registry import all_queries
 from foliomart.specs import Specs
-from tests.compare import assert_matches_sql, slack_for
+from tests.compare import assert_declared_columns, assert_matches_sql, slack_for
 from tests.odd_rows import write_mixed_tables
 
 SPECS = Specs()
@@ -21,6 +21,7 @@ def data_dir(data_root, tmp_path_factory) -> str:
 def comparisons(spark, data_dir, in_parallel):
     def compare(name: str) -> None:
         result = QUERIES[name](spark, data_dir)
+        assert_declared_columns(name, result)
         if name == "fact_daily_portfolio_summary":
             result = result.drop("portfolio_summary_key")
         assert_matches_sql(result, SPECS.sql(name), data_dir, slack_for(name))
