@@ -12,6 +12,7 @@ from foliomart.plans.warehouse import Warehouse
 from foliomart.quality import data_tests
 from foliomart.quality.failing_rows import DESCRIPTION, failing_rows
 from foliomart.sources.schemas import FEED_TABLES
+from foliomart.sources.tables import PartitionedTable, Partitioning
 
 
 def store_failing_rows(warehouse: Warehouse) -> DataFrame:
@@ -25,7 +26,8 @@ def store_failing_rows(warehouse: Warehouse) -> DataFrame:
         models.substitute(name, release.table(name))
 
     def store(model: str) -> DataFrame:
-        stored = _store(warehouse, f"failing_rows/{model}", failing_rows(models.table, model))
+        rows = failing_rows(models.table, model)
+        stored = _store(warehouse, f"failing_rows/{model}", rows, by="test")
         return stored.select(F.lit(model).alias("model"), *DESCRIPTION)
 
     return union_all(concurrently(warehouse.spark, store, sorted(data_tests.TESTED_MODELS)))
@@ -41,10 +43,13 @@ def audit_feed_folders(landing: str, warehouse: Warehouse, folder: str = "") ->
         files = inventory.audit_documents(zones[feed], warehouse.raw(FEED_TABLES[feed]))
         return files.select(F.lit(feed).alias("feed"), "*")
 
-    return _store(warehouse, "feed_folders", union_all(concurrently(warehouse.spark, audit, zones)))
+    listing = union_all(concurrently(warehouse.spark, audit, zones))
+    return _store(warehouse, "feed_folders", listing, by="feed")
 
 
-def _store(warehouse: Warehouse, name: str, findings: DataFrame) -> DataFrame:
+def _store(warehouse: Warehouse, name: str, findings: DataFrame, by: str) -> DataFrame:
+    schema = ", ".join(f"{column} {kind}" for column, kind in findings.dtypes)
     path = f"{warehouse.root}/audits/{name}"
-    findings.write.mode("overwrite").parquet(path)
-    return warehouse.spark.read.schema(findings.schema).parquet(path)
+    table = PartitionedTable(warehouse.spark, path, schema, Partitioning(by, by, "STRING"))
+    table.overwrite(findings)
+    return table.read()

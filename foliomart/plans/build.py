@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from enum import StrEnum
 from functools import cache
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -166,11 +167,14 @@ def _reuse_model(release: Release, models: Models, name: str) -> None:
 
 def _examine(models: Models, names: Sequence[str], tests: Testing, result: BuildResult) -> None:
     """Count the models' rows and run their tests. Either yields one row per model or test."""
-    if not names:
-        return
-    labelled = union_all(models.table(name).select(F.lit(name).alias("model")) for name in names)
-    counts = labelled.groupBy("model").count()
     suites = [] if tests is Testing.SKIP else data_tests.outcomes_by_kind(models.table, names)
-    counted, *tested = concurrently(models.spark, lambda rows: rows.collect(), [counts, *suites])
-    result.row_counts |= dict.fromkeys(names, 0) | dict(counted)
-    result.tests += [Outcome(*row) for rows in tested for row in rows]
+    # The not-null tests count the rows of every tested model as they go.
+    if uncounted := set(names) - (data_tests.TESTED_MODELS if suites else set()):
+        labelled = (models.table(name).select(F.lit(name).alias("model")) for name in uncounted)
+        suites.append(union_all(labelled).groupBy("model").agg(F.count("*").alias("model_rows")))
+    result.row_counts |= dict.fromkeys(names, 0)
+    for row in chain(*concurrently(models.spark, lambda rows: rows.collect(), suites)):
+        if "model_rows" in row:
+            result.row_counts[row.model] = row.model_rows
+        if "test" in row:
+            result.tests.append(Outcome(*(row[name] for name in Outcome._fields)))

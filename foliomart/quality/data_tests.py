@@ -148,12 +148,16 @@ TESTED_MODELS = frozenset(model for _, suite in KINDS.values() for model in suit
 
 
 def outcomes_by_kind(tables: Tables, models: Collection[str] = TESTED_MODELS) -> list[DataFrame]:
-    """The ``failures`` of every test on the given models, as one table per kind of test."""
+    """The ``failures`` of every test on the given models, as one table per kind of test.
+
+    That of the not-null tests also has the number of ``model_rows``.
+    """
     outcomes = []
     for kind, (run, suite) in KINDS.items():
         if chosen := {model: tests for model, tests in suite.items() if model in models}:
             results = run(tables, chosen).withColumn("test", F.lit(kind))
-            outcomes.append(results.select("model", "test", "column_name", "failures"))
+            size = ["checked_rows AS model_rows"] if run is not_null else []
+            outcomes.append(results.selectExpr("model", "test", "column_name", "failures", *size))
     return outcomes
 
 

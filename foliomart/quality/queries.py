@@ -91,7 +91,8 @@ def data_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All data tests in one list, without writing a warehouse: a dry run before a strict build."""
     models = Models.over(spark, data_dir).pin("stg_equity_prices", "sar_rates")
     models.pin("dim_asset", "dim_currency", "dim_date", "fact_holdings", "fact_market_prices")
-    return union_all(data_tests.outcomes_by_kind(models.pin("fact_daily_portfolio_summary").table))
+    models.pin("fact_daily_portfolio_summary")
+    return union_all(data_tests.outcomes_by_kind(models.table)).drop("model_rows")
 
 
 def source_to_target_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
