@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from foliomart.llm.components import connected_components, relabel, unordered_pairs
 from foliomart.llm.corpus import one_per_id, stored
+from foliomart.llm.id_filter import with_ids, without_ids
 from foliomart.llm.lsh_forest import Forest
 from foliomart.llm.minhash import shingles, sketch
 from foliomart.operators.joins import lookup
@@ -38,7 +39,7 @@ def drop_near_duplicates(
     """The documents that :func:`near_duplicate_groups` keeps, once each, with all their columns."""
     docs = one_per_id(docs)
     dropped = _groups(docs, percent, width, forest).where("NOT kept").select("doc_id")
-    return docs.join(stored(dropped), "doc_id", "left_anti").to(docs.schema)
+    return without_ids(docs, dropped)
 
 
 def _groups(docs: DataFrame, percent: int, width: int, forest: Forest) -> DataFrame:
@@ -50,8 +51,8 @@ def _groups(docs: DataFrame, percent: int, width: int, forest: Forest) -> DataFr
         equal_sets.agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
     )
     involved = neighbours.select(F.explode(F.array("a", "b"))).union(crowds.select("doc_id"))
-    candidates = docs.join(involved.toDF("doc_id").distinct(), "doc_id", "left_semi")
-    sets = stored(candidates.select("doc_id", shingles(docs.text, width).alias("shingles")))
+    candidates = with_ids(docs, involved.toDF("doc_id").distinct())
+    sets = stored(candidates.select("doc_id", shingles(F.col("text"), width).alias("shingles")))
 
     likely = unordered_pairs(_closest(neighbours).union(_centres(crowds)))
     groups = connected_components(_confirmed(likely, sets, percent))
