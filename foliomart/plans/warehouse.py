@@ -1,6 +1,5 @@
 """A warehouse: raw tables, analytics tables and logs below one folder."""
 
-import json
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 from uuid import uuid4
@@ -96,14 +95,11 @@ class Warehouse:
 
     def release(self) -> Release:
         """The dimensions and facts that were published last."""
-        names = self._folder.names(_RELEASES)
-        versions = json.loads(self._folder.read_text(f"{_RELEASES}/{names[-1]}")) if names else {}
-        return Release(self.spark, self.root, versions)
+        return Release(self.spark, self.root, self._folder.last_entry(_RELEASES))
 
     def publish(self, release: Release) -> None:
         """Make all tables of a release the current ones, in a single step."""
-        number = len(self._folder.names(_RELEASES)) + 1
-        self._folder.write_text(f"{_RELEASES}/{number:012d}", json.dumps(release.versions))
+        self._folder.add_entry(_RELEASES, release.versions)
 
     def superseded(self) -> list[str]:
         """The folders that only earlier releases or stopped builds use, for a retention job."""

@@ -1,5 +1,9 @@
 """Small bookkeeping files, on whichever Hadoop file system holds the tables."""
 
+import json
+from bisect import bisect_left
+from collections.abc import Mapping
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -67,3 +71,21 @@ class Folder:
         self._files.mkdirs(self._at(name).getParent())
         if self.has(name) or not self._files.rename(self._at(draft), self._at(name)):
             raise OSError(f"Cannot create {self.path}/{name}; is another job writing there?")
+
+    def entries(self, log: str) -> int:
+        """The length of a log of numbered files, found by bisection since it only ever grows."""
+
+        def is_missing(number: int) -> bool:
+            return not self.has(f"{log}/{number:012d}")
+
+        bound = next(2**power for power in count() if is_missing(2**power))
+        return bisect_left(range(1, bound), True, bound // 2, key=is_missing)
+
+    def last_entry(self, log: str) -> dict:
+        """The newest entry of a log; empty if there is none."""
+        number = self.entries(log)
+        return json.loads(self.read_text(f"{log}/{number:012d}")) if number else {}
+
+    def add_entry(self, log: str, entry: Mapping) -> None:
+        """Append to a log, in one step."""
+        self.write_text(f"{log}/{self.entries(log) + 1:012d}", json.dumps(entry, sort_keys=True))

@@ -52,7 +52,7 @@ class RawTable:
 
     def last_load(self) -> int:
         """The number of the last complete load, counted from 1; 0 for a new table."""
-        return int(max(self._folder.names("loads"), default=0))
+        return self._folder.entries("loads")
 
     def read(self) -> DataFrame:
         """All rows, with the ``load_id`` that brought them and that load's ``arrived_by``."""
@@ -76,7 +76,7 @@ class RawTable:
         history.to(StructType.fromDDL(HISTORY)).write.parquet(
             f"{self._folder.path}/history/load_id={load}", mode="overwrite"
         )
-        self._folder.write_text(f"loads/{load:012d}")
+        self._folder.add_entry("loads", {"arrived": arrived.isoformat()})
 
     def adopt(self, rows: DataFrame) -> None:
         """Start a new table from rows that were loaded elsewhere; an old table is left as it is.

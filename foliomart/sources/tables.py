@@ -6,7 +6,6 @@ see half a step, keep the state that they opened, and a step that was stopped ha
 Nothing is overwritten or deleted. Only one job may write to a table at a time.
 """
 
-import json
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -22,6 +21,7 @@ from foliomart.operators.scratch import materialize
 from foliomart.sources.files import Folder
 
 _LOG = "_log"
+_EARLIER_STEPS = "_steps"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # The writes that make up each partition, by the partition's name.
@@ -66,8 +66,7 @@ class PartitionedTable:
 
     def layout(self) -> Layout:
         """What the table consists of now."""
-        entries = self._folder.names(_LOG)
-        return json.loads(self._folder.read_text(f"{_LOG}/{entries[-1]}")) if entries else {}
+        return self._folder.last_entry(_LOG).get("layout", {})
 
     def folders(self, layout: Layout) -> list[str]:
         """Where the rows of a layout lie. Any Parquet reader can open these."""
@@ -100,11 +99,11 @@ class PartitionedTable:
 
     def has_applied(self, step: str) -> bool:
         """Whether the step is done."""
-        return step in self._steps()
+        return step == self.last_step() or self._folder.has(f"{_EARLIER_STEPS}/{step}")
 
     def last_step(self) -> str | None:
         """The name of the step that was done last."""
-        return next(reversed(self._steps()), None)
+        return self._folder.last_entry(_LOG).get("step")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -139,9 +138,6 @@ class PartitionedTable:
             kept = {name: layout[name] for name in layout.keys() - _names(partitions)}
             self._commit(step, {**kept, **self._write(rows)})
 
-    def _steps(self) -> list[str]:
-        return [entry.partition("-")[2] for entry in self._folder.names(_LOG)]
-
     def _open(self, layout: Layout) -> DataFrame:
         if not layout:
             return no_rows(self.spark, self.stored_schema)
@@ -159,8 +155,10 @@ class PartitionedTable:
         return {folder.removeprefix(f"{column}=").partition("/")[0]: [write] for folder in folders}
 
     def _commit(self, step: str, layout: Layout) -> None:
-        entry = f"{_LOG}/{len(self._steps()) + 1:012d}-{step}"
-        self._folder.write_text(entry, json.dumps(layout, sort_keys=True))
+        last = self.last_step()
+        if last is not None and not self._folder.has(f"{_EARLIER_STEPS}/{last}"):
+            self._folder.write_text(f"{_EARLIER_STEPS}/{last}")
+        self._folder.add_entry(_LOG, {"step": step, "layout": layout})
 
 
 class AccumulatingTable(PartitionedTable):

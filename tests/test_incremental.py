@@ -21,7 +21,7 @@ LATE = "2024-02-15"
 
 
 def stopping_after_the_write():
-    return crash(Folder, "write_text")
+    return crash(Folder, "add_entry")
 
 
 def test_a_late_trade_changes_its_own_day_and_the_next_return(spark, tmp_path):
@@ -69,7 +69,7 @@ def test_a_revised_quote_revalues_only_the_client_days_that_rest_on_it(spark, tm
     summary = RevaluedSummary(spark, str(tmp_path / "summary"))
     summary.advance(models.raw, FEBRUARY)
     unaffected = summary.table.layout()["2024-01-08"]
-    with crash(Folder, "write_text", after=True):
+    with crash(Folder, "add_entry", after=True):
         summary.advance(models.raw, at("2024-02-20"))
     summary.advance(models.raw, MARCH)
     assert_same_tables(summary.table.read(), models.fact_daily_portfolio_summary)
@@ -108,7 +108,7 @@ def test_the_client_tables_follow_the_register_through_a_stop(spark, tmp_path):
     tables = ClientTables(spark, str(tmp_path))
     tables.build(old.pin("fact_market_prices"))
     change = new.raw(schemas.CLIENTS), old.fact_market_prices
-    with crash(Folder, "write_text", after=True):
+    with crash(Folder, "add_entry", after=True):
         tables.apply(*change, "first")
     for step in ("first", "again"):
         tables.apply(*change, step)

@@ -77,7 +77,7 @@ def test_files_load_whole_and_once_per_version(root, zone, table):
 
 def test_an_interrupted_load_is_invisible_and_redone(root, zone, table):
     drop_file(root, "a.csv", batch("a"), "2024-01-10")
-    with crash(Folder, "write_text"):
+    with crash(Folder, "add_entry"):
         ledger.load_ledger_files(zone, table)
     assert loaded_ids(table) == []
     drop_file(root, "b.csv", batch("b"), "2024-01-11")

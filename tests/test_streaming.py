@@ -72,7 +72,7 @@ def test_a_restarted_stream_loses_and_doubles_nothing(spark, tmp_path, query, up
         add_rows(data_dir, name, rows)
     if updates_in_place:
         for is_logged in (False, True):
-            with crash(Folder, "write_text", after=is_logged):
+            with crash(Folder, "add_entry", after=is_logged):
                 catch_up()
     else:
         # The batch reaches the table, but the checkpoint is of the moment before it was noted.

@@ -39,7 +39,7 @@ def test_a_step_counts_once_and_writes_its_partitions_once(table, tmp_path):
 
 @pytest.mark.parametrize("is_logged", [False, True])
 def test_an_interrupted_step_is_neither_lost_nor_doubled(table, is_logged):
-    with crash(Folder, "write_text", after=is_logged):
+    with crash(Folder, "add_entry", after=is_logged):
         add(table, "second", {1: 1, 2: 1})
     assert dict(tuples(table.read({1, 2}))) == {1: 10 + is_logged, 2: 20 + is_logged}
     add(table, "second", {1: 1, 2: 1})

@@ -122,7 +122,7 @@ def test_readers_see_only_completed_loads_and_builds(spark, root, warehouse):
         tables = [*map(spark.table, names), warehouse.release().table("fact_holdings")]
         return [table.count() for table in tables]
 
-    with crash(Folder, "write_text"):
+    with crash(Folder, "add_entry"):
         warehouse.raw_table(schemas.LEDGER).append(arrived, arrived.select("file_name"))
     assert counts() == [1, 1, 1]
     warehouse.raw_table(schemas.LEDGER).append(arrived, arrived.select("file_name"))
