@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -41,7 +42,14 @@ class Element:
     is_furniture: bool = False
     is_link: bool = False
     in_main: bool = False
-    in_article: bool = False
+    article: "Element | None" = None
+
+    def outwards(self) -> Iterator["Element"]:
+        """This element and the blocks around it."""
+        element = self
+        while element:
+            yield element
+            element = element.block
 
 
 class Line(NamedTuple):
@@ -135,7 +143,7 @@ class _Reader(HTMLParser):
                 or attributes.get("aria-hidden") == "true"
                 or bool(_HIDING_STYLE.search(attributes.get("style", "")))
             )
-        if element.in_article:
+        if element.article:
             marks.discard("header")
         element.is_unseen |= tag in _UNSEEN
         element.is_link |= tag == "a" and "href" in attributes
@@ -146,7 +154,7 @@ class _Reader(HTMLParser):
         if tag == "h1" and not element.is_unseen:
             self._acquit(element)
         if tag == "article" and not (element.is_furniture or element.is_unseen):
-            element.in_article = True
+            element.article = element.article or element
             self.containers.add("article")
 
     def _acquit(self, headline: Element) -> None:
@@ -156,10 +164,10 @@ class _Reader(HTMLParser):
         if any(self._open_tags[tag] for tag in _FURNITURE - {"form", "header"}):
             return
         self.containers.add("article")
-        in_article = False
+        article = None
         for element in (*self._open, headline):
-            in_article |= element.tag == "article"
-            element.is_furniture, element.in_article = False, in_article
+            article = article or (element if element.tag == "article" else None)
+            element.is_furniture, element.article = False, article
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):

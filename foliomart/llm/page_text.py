@@ -8,7 +8,7 @@ paragraphs that two articles really have in common.
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import batched, chain
+from itertools import batched, chain, takewhile
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -96,6 +96,8 @@ def _shared_lines(row: _Row, *neighbours: _Row | None) -> set[int]:
 
 def _template_lines(page: Page, shared: set[int]) -> set[int]:
     """The shared lines, but for paragraphs of the article that the other page happens to quote."""
+    if not shared:
+        return shared
 
     def slot(line: Line) -> tuple[Element | None, str]:
         return line.block.block, line.block.tag
@@ -103,36 +105,47 @@ def _template_lines(page: Page, shared: set[int]) -> set[int]:
     lines = page.lines
     own = [place for place, line in enumerate(lines) if _may_be_content(line, page)]
     own = [place for place in own if place not in shared]
-    is_flat = len({slot(line)[0] for line in lines}) == 1
     own_slots = {slot(lines[place]) for place in own}
+    wrappers = {None, *lines[0].block.outwards()} & {None, *lines[-1].block.outwards()}
 
     def is_quoted(place: int) -> bool:
         block = lines[place].block
-        if block.in_article and block.tag in _PROSE and not block.is_furniture:
+        if block.article and block.tag in _PROSE and not block.is_furniture:
             return True
         if slot(lines[place]) not in own_slots:
             return False
-        return own[0] < place < own[-1] or (block.tag in _PROSE and not is_flat)
+        return own[0] < place < own[-1] or block.block not in wrappers
 
     return {place for place in shared if not is_quoted(place)}
 
 
 def _article(page: Page, template: set[int]) -> list[Line]:
-    """The page's own lines. Where the markup names no article, only those in its main openings.
+    """The page's own lines, without those in the minor openings of its template.
 
-    An opening is a largest element without any line of the template. Teasers, adverts and comments
-    fill openings of their own, as a rule with much less text than the article.
+    Teasers, adverts and comments fill openings of their own, which have no headline and as a rule
+    much less text than the article's. Where the markup names articles, those are the openings.
     """
     own = [line for place, line in enumerate(page.lines) if place not in template]
     own = [line for line in own if _may_be_content(line, page)]
     if page.has_article or not template:
-        return own
+        openings = [line.block.article for line in own]
+    else:
+        openings = _openings(own, [page.lines[place] for place in template])
+    sizes = Counter()
+    for line, element in zip(own, openings):
+        sizes[element] += len(line.text)
+    headed = [element for line, element in zip(own, openings) if line.block.tag == "h1"]
+    is_alone = len(headed) == 1 and openings.count(headed[0]) > _HEADING_LINES
+    least = _MINOR_OPENING * max(sizes.values(), default=0)
+    main = {*headed, *(element for element in sizes if sizes[element] >= least and not is_alone)}
+    return [line for line, element in zip(own, openings) if element in main]
+
+
+def _openings(own: Sequence[Line], template: Sequence[Line]) -> list[Element]:
+    """For each own line, the largest element around it that holds no line of the template."""
     frame: set[Element | None] = {None}
-    for place in template:
-        element = page.lines[place].block
-        while element not in frame:
-            frame.add(element)
-            element = element.block
+    for line in template:
+        frame.update(takewhile(lambda element: element not in frame, line.block.outwards()))
     outermost: dict[Element, Element] = {}
 
     def opening(element: Element) -> Element:
@@ -145,14 +158,7 @@ def _article(page: Page, template: set[int]) -> list[Line]:
         # Paragraphs that stand side by side within the frame belong together.
         return element.block if element.tag in _FLOW else element
 
-    openings, sizes = [opening(line.block) for line in own], Counter()
-    for line, element in zip(own, openings):
-        sizes[element] += len(line.text)
-    headed = [element for line, element in zip(own, openings) if line.block.tag == "h1"]
-    is_alone = len(headed) == 1 and openings.count(headed[0]) > _HEADING_LINES
-    least = _MINOR_OPENING * max(sizes.values(), default=0)
-    main = {*headed, *(element for element in sizes if sizes[element] >= least and not is_alone)}
-    return [line for line, element in zip(own, openings) if element in main]
+    return [opening(line.block) for line in own]
 
 
 def _may_be_content(line: Line, page: Page) -> bool:
@@ -160,7 +166,7 @@ def _may_be_content(line: Line, page: Page) -> bool:
     if block.is_furniture:
         return False
     if page.has_article:
-        return block.in_article
+        return block.article is not None
     return (block.in_main or not page.has_main) and not line.is_mostly_links
 
 

@@ -76,6 +76,7 @@ def test_odd_pages_are_cleaned_by_their_markup(spark):
     expected = {
         marked: "A &amp;é\noneword two\nthree",
         '<form><article class="comments-open"><h1>Title</h1><p>Text</form>': "Title\nText",
+        "<article><p>teaser</article><article><p>the much longer story": "the much longer story",
         None: "",
         "": "",
         "plain &lt; text <![x]> <a href='": "plain < text",
