@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType
 from foliomart.llm.corpus import shuffle_partitions
 
 _SAMPLES_PER_RANGE = 30
+_FEWEST_SAMPLES = 10_000
 
 
 class KeyRanges:
@@ -22,7 +23,7 @@ class KeyRanges:
     def __init__(self, rows: DataFrame):
         self._keys = rows.select("key").where(F.col("key").isNotNull())
         ranges = shuffle_partitions(rows)
-        wanted = ranges * _SAMPLES_PER_RANGE
+        wanted = max(ranges * _SAMPLES_PER_RANGE, _FEWEST_SAMPLES)
         is_drawn = F.pmod(F.xxhash64("key"), F.lit(self._keys.count() + 1)) < wanted
         sample = sorted(row.key for row in self._keys.where(is_drawn).distinct().collect())
         step = len(sample) // ranges + 1
