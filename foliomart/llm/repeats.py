@@ -33,7 +33,7 @@ _SHARD_PHRASES = 2000
 _HASHED_AT_ONCE = 1 << 16
 
 
-def remove_repeats(docs: DataFrame, window: int = 100, crowd: int = 10_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 100, crowd: int = 1000) -> DataFrame:
     """Remove each UTF-8 byte covered by a string of ``window`` bytes that also starts earlier.
 
     Earlier is in a document with a smaller ``doc_id`` or before in the same one; overlaps count.
