@@ -8,21 +8,25 @@ from pyspark.sql import functions as F
 from foliomart.llm.corpus import stored
 from foliomart.operators.joins import lookup
 
+# A star collapses only if its lowest node stays the lowest for two steps. Chains like a new order.
+_STEPS_PER_ORDER = 3
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``doc_id`` among the links ``(a, b)``, the smallest id reachable: ``component_id``.
 
-    In each step every node moves to the lowest of its neighbourhood in a fresh hashed order, and
-    nodes that meet are merged. That takes one step for a clique and a logarithmic number for a
-    chain. A hub's neighbours are reduced before the shuffle, and each step is stored.
+    In each step every node moves to the lowest of its neighbourhood in a hashed order, and nodes
+    that meet are merged. That takes one step for a clique, two for a star and a logarithmic number
+    for a chain. A hub's neighbours are reduced before the shuffle, and each step is stored.
     """
     links = stored(links.select("a", "b"))
     labels = links.select(F.col("a").alias("doc_id"), F.col("b").alias("component_id")).limit(0)
     for step in count():
         if links.isEmpty():
             break
+        order = F.lit(step // _STEPS_PER_ORDER)
         lowest = F.least(
-            *(F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("id")) for end in "ab")
+            *(F.struct(F.xxhash64(end, order), F.col(end).alias("id")) for end in "ab")
         )
         moves = stored(
             links.select(F.explode(F.array("a", "b")).alias("doc_id"), lowest.alias("lowest"))

@@ -99,7 +99,7 @@ def _findings(
     for batch in batches:
         block = batch if tail is None else pa.concat_batches([tail, batch])
         if head is None or len(head) < leaf_size:
-            head = block[: leaf_size]
+            head = block[:leaf_size]
         tail = block[max(len(block) - leaf_size, 0) :]
         ids = block["doc_id"].to_numpy()
         paths = np.frombuffer(b"".join(block["path"].to_numpy(False)), np.uint16)
