@@ -44,9 +44,9 @@ def load_ledger_files(
         if fail_fast:
             require_no_refusals(verdicts)
         accepted = delivery.files.join(verdicts.where("passed"), list(FILE_VERSION), "left_semi")
-        now = utc_now()
+        lines, now = Delivery(materialize_sized(accepted)).lines(), utc_now()
         table.append(
-            with_fields(Delivery(accepted).lines()).withColumn("_loaded_at", time_literal(now)),
+            with_fields(lines).withColumn("_loaded_at", time_literal(now)),
             verdicts.withColumns({"row_count": F.col("data_rows"), "loaded_at": time_literal(now)}),
             now,
         )

@@ -13,8 +13,14 @@ _CONCURRENT_JOBS = 6
 
 
 def has_small_input(rows: DataFrame) -> bool:
-    """Whether the tables behind ``rows`` are too small to give every core a scan task."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    """Whether the tables behind ``rows`` are too small to give every core a scan task.
+
+    Rows that tasks read from listed files never count as small, however short the listing is.
+    """
+    plan = rows._jdf.queryExecution().analyzed()
+    if "MapInArrow" in plan.toString():
+        return False
+    tables = plan.collectLeaves()
     largest = max(tables.apply(i).stats().sizeInBytes() for i in range(tables.size()))
     return largest < _SMALL_BYTES_PER_CORE * _cores(rows)
 

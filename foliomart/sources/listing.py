@@ -67,7 +67,8 @@ def read_whole(files: DataFrame) -> DataFrame:
                     contents, size, done = [], 0, number
 
     schema = files.withColumn("text", F.lit(None).cast("binary")).schema
-    dealt = files.repartition(_tasks(files), "uri")
+    tasks, _ = _tasks_and_largest(files)
+    dealt = files.repartition(tasks, "uri")
     return dealt.mapInArrow(read, schema).withColumn("text", F.col("text").cast("string"))
 
 
@@ -79,7 +80,8 @@ def read_lines(files: DataFrame, passed_on: Sequence[str], split_bytes: int) ->
     """
     last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
     starts = F.sequence(F.lit(0), last_byte, F.lit(split_bytes))
-    splits, tasks = files.withColumn("start", F.explode(starts)), _tasks(files)
+    splits = files.withColumn("start", F.explode(starts))
+    tasks, largest = _tasks_and_largest(files)
 
     def count_breaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def breaks(row: dict) -> int:
@@ -98,21 +100,24 @@ def read_lines(files: DataFrame, passed_on: Sequence[str], split_bytes: int) ->
                 rows = rows.append_column("line_no", pa.arange(first, first + len(lines)))
                 yield rows.append_column("text", pa.array(lines, pa.binary()))
 
-    first_splits = splits.where("start = 0").withColumn("breaks", F.lit(None).cast("long"))
-    later_splits = (
-        splits.where("start > 0")
-        .repartition(tasks, "uri", "start")
-        .mapInArrow(count_breaks, first_splits.schema)
-        .withColumn("breaks", F.sum("breaks").over(Window.partitionBy("uri").orderBy("start")))
-    )
+    placed = splits.where("start = 0").withColumn("breaks", F.lit(None).cast("long"))
+    if largest > split_bytes:
+        placed = placed.union(
+            splits.where("start > 0")
+            .repartition(tasks, "uri", "start")
+            .mapInArrow(count_breaks, placed.schema)
+            .withColumn("breaks", F.sum("breaks").over(Window.partitionBy("uri").orderBy("start")))
+        )
     schema = files.selectExpr(*passed_on, "0L AS line_no", "X'' AS text").schema
-    lines = first_splits.union(later_splits).repartition(tasks, "uri", "start")
+    lines = placed.repartition(tasks, "uri", "start")
     return lines.mapInArrow(read, schema).withColumn("text", F.col("text").cast("string"))
 
 
-def _tasks(files: DataFrame) -> int:
-    work = files.agg(F.sum(F.col("size_bytes") + _OPENING_BYTES)).first()[0] or 0
-    return max(work // _TASK_BYTES, files.sparkSession.sparkContext.defaultParallelism)
+def _tasks_and_largest(files: DataFrame) -> tuple[int, int]:
+    """How many tasks should read the files, and the size of the largest."""
+    size, cores = F.col("size_bytes"), files.sparkSession.sparkContext.defaultParallelism
+    work, largest = files.agg(F.sum(size + _OPENING_BYTES), F.max(size)).fillna(0).first()
+    return max(work // _TASK_BYTES, cores), largest
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:

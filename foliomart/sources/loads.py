@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foliomart.functions.times import epoch_micros, time_literal, utc_now
+from foliomart.operators.parallelism import concurrently
 from foliomart.operators.rows import no_rows
 from foliomart.operators.scratch import materialize_sized
 from foliomart.sources.files import Folder
@@ -70,12 +71,16 @@ class RawTable:
         load = self.last_load() + 1
         rows = rows.to(StructType.fromDDL(self.schema))
         arrived = arrived or rows.agg(F.max(arrival_time(self.name, rows))).first()[0] or utc_now()
-        rows.withColumn(ARRIVED_BY, F.lit(epoch_micros(arrived))).write.parquet(
-            f"{self.rows_path}/load_id={load}", mode="overwrite", partitionBy=ARRIVED_BY
-        )
-        history.to(StructType.fromDDL(HISTORY)).write.parquet(
-            f"{self._folder.path}/history/load_id={load}", mode="overwrite"
-        )
+        rows = rows.withColumn(ARRIVED_BY, F.lit(epoch_micros(arrived)))
+        writers = {
+            "rows": rows.write.partitionBy(ARRIVED_BY),
+            "history": history.to(StructType.fromDDL(HISTORY)).write,
+        }
+
+        def write(part: str) -> None:
+            writers[part].parquet(f"{self._folder.path}/{part}/load_id={load}", mode="overwrite")
+
+        concurrently(self.spark, write, writers)
         self._folder.add_entry("loads", {"arrived": arrived.isoformat()})
 
     def adopt(self, rows: DataFrame) -> None:

@@ -9,6 +9,7 @@ from foliomart.functions.times import utc_now
 from foliomart.ingest import documents, inventory, ledger
 from foliomart.ingest.rebase import rebase_to_usd
 from foliomart.ingest.refusals import RefusedFilesError
+from foliomart.operators.parallelism import spread
 from foliomart.sources import schemas
 from foliomart.sources.files import Folder
 from foliomart.sources.landing import LandingZone
@@ -116,6 +117,7 @@ def test_lines_are_numbered_across_splits(root, zone, table, split_bytes):
     for name, text in texts.items():
         drop_file(root, name, text, "2024-01-10")
     lines = table.delivery(zone).lines(split_bytes).select("file_name", "line_no", "csv_line")
+    assert spread(lines) is lines
     assert sorted(tuples(lines)) == [
         (name, *line)
         for name, text in sorted(texts.items())
