@@ -10,7 +10,12 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One table of a corpus folder, with all the columns it has."""
+    """One table of a corpus folder, with all the columns it has.
+
+    Spark hands Python up to 64 MB of text at once, and both sides then keep buffers of that size.
+    The operators gain nothing from it, so this also makes the session's batches smaller.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
     return spark.read.parquet(table_path(data_dir, name))
 
 
