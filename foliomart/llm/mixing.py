@@ -15,6 +15,11 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """Each row's ``doc_id``, ``source`` and ``size`` in words, stored so as to count only once."""
+    return stored(docs.select("doc_id", "source", word_count("text").alias("size")))
+
+
 def source_sizes(docs: DataFrame, tokens: Column) -> DataFrame:
     """Each ``source`` with the sum of its documents' ``tokens`` as ``source_size``.
 
@@ -31,8 +36,10 @@ def weigh_in_turn(sources: DataFrame, weights: Sequence[float]) -> DataFrame:
     return KeyRanges(keyed).numbered(keyed).select(*sources.columns, weight.alias("weight"))
 
 
-def repetition_rates(sources: DataFrame, budget: float = 1.0, max_rate: float = 3.0) -> DataFrame:
-    """Add each source's ``target`` in tokens, and the ``rate`` at which that repeats it.
+def repetition_rates(
+    sources: DataFrame, budget: float = 1.0, max_rate: float = 3.0, seed: int = 0
+) -> DataFrame:
+    """Add each source's ``target`` in tokens, the ``rate`` at which that repeats it, and ``seed``.
 
     ``budget`` times the sum of ``source_size`` is shared by ``weight``. A target stops at
     ``max_rate`` times its source's size, and the excess is shared among the others until none is
@@ -55,29 +62,51 @@ def repetition_rates(sources: DataFrame, budget: float = 1.0, max_rate: float =
         per_weight = max(per_weight, (budget * totals.size - totals.taken) / totals.weight)
     target = F.least(ceiling, per_weight * weight)
     rate = F.least(F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0)), F.lit(max_rate))
-    return sources.withColumns({"target": target, "rate": rate})
+    return sources.withColumns({"target": target, "rate": rate, "seed": F.lit(seed)})
 
 
-def with_copies(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+def with_closest_seeds(
+    rates: DataFrame, docs: DataFrame, tokens: Column, tries: int = 32
+) -> DataFrame:
+    """Give each source, of ``tries`` seeds, the one whose draw comes closest to its target.
+
+    One draw can miss widely where a few long documents hold much of a source. The best of *n*
+    misses about *n* times less. All are weighed in one pass, and only their sums are shuffled.
+    """
+    first = F.col("seed") * tries
+    candidates = rates.withColumn("seed", F.explode(F.sequence(first, first + tries - 1)))
+    miss = F.abs(F.sum(F.col("row.tokens") * F.col("copies")) - F.max("target"))
+    closest = (
+        _drawn(docs.select("doc_id", "source", tokens.alias("tokens")), candidates)
+        .groupBy("source", "seed")
+        .agg(miss.alias("miss"))
+        .groupBy("source")
+        .agg(F.min(F.struct("miss", "seed")).seed.alias("closest"))
+    )
+    chosen = lookup(rates, closest, ["source"], match_nulls=True)
+    return stored(chosen.withColumn("seed", F.coalesce("closest", "seed")).drop("closest"))
+
+
+def with_copies(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """Add or replace the columns of ``rates``, and the number of ``copies`` of each document.
 
     That is the whole part of the rate, and one more with the probability of its fraction. The draw
-    is a hash of ``seed`` and ``doc_id``, so reruns agree, and so do rows with the same or no id. A
-    source that ``rates`` lacks gets no copies.
+    is a hash of the source's ``seed`` and ``doc_id``, so reruns agree, and so do rows with the same
+    or no id. A source that ``rates`` lacks gets no copies.
     """
     added = [name for name in rates.columns if name != "source"] + ["copies"]
-    return _drawn(docs.drop(*added), rates, seed).select("row.*", *added)
+    return _drawn(docs.drop(*added), rates).select("row.*", *added)
 
 
-def mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """Each row as often as :func:`with_copies` says, numbered from 0 in a new column ``copy``."""
     numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1))
-    return _drawn(docs.drop("copy"), rates, seed).select("row.*", F.explode(numbers).alias("copy"))
+    return _drawn(docs.drop("copy"), rates).select("row.*", F.explode(numbers).alias("copy"))
 
 
-def _drawn(docs: DataFrame, rates: DataFrame, seed: int) -> DataFrame:
+def _drawn(docs: DataFrame, rates: DataFrame) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), "source")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id"), 11) / float(2**53)
+    draw = F.shiftrightunsigned(F.xxhash64("seed", "row.doc_id"), 11) / float(2**53)
     rate = F.coalesce("rate", F.lit(0.0))
     copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
     return lookup(rows, rates, ["source"], match_nulls=True).withColumn("copies", copies)

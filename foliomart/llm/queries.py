@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomart.llm import mixing
-from foliomart.llm.corpus import read_corpus, stored
+from foliomart.llm.corpus import read_corpus
 from foliomart.llm.decontamination import as_completions, find_leaks
 from foliomart.llm.near_duplicates import near_duplicate_groups
 from foliomart.llm.page_text import extract_text
@@ -34,7 +34,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 def source_rates(docs: DataFrame, tokens: Column) -> DataFrame:
     """Rates that keep the corpus's size, weigh its sources in turn and at most triple any."""
     sources = mixing.weigh_in_turn(mixing.source_sizes(docs, tokens), SOURCE_WEIGHTS)
-    return mixing.repetition_rates(sources)
+    return mixing.with_closest_seeds(mixing.repetition_rates(sources), docs, tokens)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +80,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix takes of each document, beside its source's size and target."""
-    docs = read_corpus(spark, data_dir)
-    sized = stored(docs.select("doc_id", "source", mixing.word_count("text").alias("size")))
+    sized = mixing.document_sizes(read_corpus(spark, data_dir))
     return mixing.with_copies(sized, source_rates(sized, F.col("size"))).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
     )

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from foliomart.llm.mixing import mix, with_copies, word_count
 from foliomart.llm.queries import source_mix, source_rates
@@ -58,6 +59,25 @@ def test_emitted_copies_meet_the_targets_and_reruns_agree(spark):
     assert "Python" not in mixed._jdf.queryExecution().executedPlan().toString()
 
 
+def test_small_sources_with_long_documents_come_close_to_their_targets(spark):
+    docs = spark.range(1500).selectExpr(
+        "id AS doc_id", "string(id % 30) AS source", "1 + 2000 DIV (4 + id DIV 30) AS size"
+    )
+    drawn = with_copies(docs, source_rates(docs, docs.size))
+    taken = drawn.groupBy("source", "target").agg(F.sum(drawn.size * drawn.copies).alias("words"))
+    assert all(row.words == pytest.approx(row.target, rel=0.03) for row in taken.collect())
+
+
+def test_the_extra_copy_comes_with_the_probability_of_the_fraction(spark):
+    docs = spark.range(60_000).selectExpr(
+        "id AS doc_id", "if(id % 5 < 2, 'a', 'b') AS source", "if(id % 2 = 0, 1, 99) AS size"
+    )
+    drawn = with_copies(docs, source_rates(docs, docs.size))
+    means = drawn.groupBy("rate", "size").agg(F.avg("copies").alias("copies")).collect()
+    assert len(means) == 4
+    assert all(row.copies == pytest.approx(row.rate, abs=0.015) for row in means)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, "a"), (2, " ", None)]])
 def test_without_words_nothing_is_taken(spark, rows):
     docs = sourced(spark, rows)
