@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from foliomart.llm.corpus import read_corpus, stored
 from foliomart.llm.decontamination import as_completions, drop_contaminated
-from foliomart.llm.mixing import mix, word_count
+from foliomart.llm.mixing import document_sizes, mix
 from foliomart.llm.near_duplicates import drop_near_duplicates
 from foliomart.llm.quality import keep_good
 from foliomart.llm.queries import QUALITY_THRESHOLD, quality_model, source_rates
@@ -41,7 +41,7 @@ def scrub_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin the sources to their weights; ``copy`` numbers a document's repeats."""
-    return mix(docs, source_rates(docs, word_count("text")))
+    return mix(docs, source_rates(document_sizes(docs), F.col("size")))
 
 
 STAGES = [
