@@ -26,6 +26,8 @@ _COMPLEMENTS = {
 # A blank line or a section heading such as "[staging]" begins a new scope.
 _SCOPE_BREAK = re.compile(r"\n[ \t\r]*(?=\n|\[[^\[\]\n]+\][ \t\r]*\n)")
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
+# Only for use after "://": it stops at the next slash, so no stretch of text is searched twice.
+_LOGIN = r"[^\s/@]+@"
 
 
 @dataclass(frozen=True)
@@ -68,9 +70,10 @@ _PATTERNS = (
         "endpoint",
         "endpoint",
         False,
-        r"(?i)((postgres(ql)?|mysql|mongodb(\+srv)?|rediss?|amqps?|s?ftp|ssh|s3)://|https?://api\."
-        rf"|https?://[^\s/@]+@|(host(name)?|server|endpoint(_url)?){_ASSIGNED}(https?://)?)"
-        r"([^\s/@]+@)?[a-z0-9.-]+(:[0-9]+)?",
+        rf"(?i)((postgres(ql)?|mysql|mongodb(\+srv)?|rediss?|amqps?|s?ftp|ssh|s3)://({_LOGIN})?"
+        rf"|https?://({_LOGIN}|api\.)"
+        rf"|(host(name)?|server|endpoint(_url)?){_ASSIGNED}(https?://({_LOGIN})?|[a-z0-9_.-]+@)?)"
+        r"[a-z0-9.-]+(:[0-9]+)?",
     ),
 )
 CERTAIN_KINDS = tuple(pattern.kind for pattern in _PATTERNS if pattern.is_certain)

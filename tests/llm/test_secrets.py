@@ -59,6 +59,13 @@ def test_weak_parts_count_only_beside_a_complement_in_scope(spark):
     assert {row.text: [span.kind for span in row.secrets] for row in result.values()} == expected
 
 
+def test_a_long_text_without_spaces_is_scanned_in_one_pass(spark):
+    minified = '{"host":"db"},' * 100_000 + '{"token":"abcdefg","mail":"sam@example.org"}'
+    (row,) = find_secrets(documents(spark, [(1, minified)]), reach=10).collect()
+    found = [(span.kind, minified[span.start : span.end]) for span in row.secrets]
+    assert found == [("endpoint", 'host":"db'), ("assign", 'token":"abcdefg')]
+
+
 def test_redaction_leaves_nothing_to_find(spark):
     expected = {
         f"é token = {'ab12' * 10} end": "é [REDACTED] end",
