@@ -14,7 +14,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -48,10 +49,14 @@ def extract_text(pages: DataFrame) -> DataFrame:
     a mere copy, is cleaned by its markup alone. Repeated rows stay; other columns are ignored.
     """
     rows = pages.select(
-        "page_id", "url", "html", url_host("url").alias("host"), url_path("url").alias("path")
+        "page_id",
+        "url",
+        _compressed("html").alias("html"),
+        url_host("url").alias("host"),
+        url_path("url").alias("path"),
     ).withColumn("key", F.concat_ws("?", "host", "path", "page_id"))
     in_order = KeyRanges(rows).deal_with_neighbours(rows).sortWithinPartitions("key", "url", "html")
-    schema = rows.selectExpr("page_id", "url", "html AS text", "0 AS template_lines").schema
+    schema = rows.selectExpr("page_id", "url", "'' AS text", "0 AS template_lines").schema
     arrow_schema = to_arrow_schema(schema)
 
     def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,9 +66,21 @@ def extract_text(pages: DataFrame) -> DataFrame:
     return in_order.drop("key", "range").mapInArrow(difference, schema)
 
 
+def _compressed(html: str) -> Column:
+    """Pages wait for their neighbours at less than half their size; null becomes empty."""
+
+    @F.arrow_udf("binary")
+    def compress(pages: pa.Array) -> pa.Array:
+        packer = zstandard.ZstdCompressor()
+        return pa.array([packer.compress(page.as_py() or b"") for page in pages], pa.binary())
+
+    return compress(F.col(html).cast("binary"))
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    decompress = zstandard.ZstdDecompressor().decompress
     rows = (
-        _Row(fields, read_page(fields.pop("html")))
+        _Row(fields, read_page(decompress(fields.pop("html")).decode(errors="replace")))
         for batch in batches
         for start in range(0, len(batch), _PAGES_AT_ONCE)
         for fields in batch.slice(start, _PAGES_AT_ONCE).to_pylist()
