@@ -14,10 +14,9 @@ from foliomart.quality.ledger_gate import check_files, check_syntax
 from foliomart.sources.landing import Delivery, LandingZone
 from foliomart.sources.loads import RawTable
 from foliomart.sources.schemas import FILE_VERSION, LEDGER_CSV, LEDGER_CSV_FIELDS
+from foliomart.sources.whole_files import write_whole_files
 
 _CSV_FILE = {**CSV_DIALECT, "header": "true", "encoding": "UTF-8", "lineSep": "\n"}
-# Makes the CSV writer copy one column of finished lines as they are.
-_VERBATIM = {**_CSV_FILE, "header": "false", "sep": "\0", "quote": ""}
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -58,25 +57,16 @@ def publish_batches(
 ) -> None:
     """Write the newest version of each batch that passes the gate, and leave other batches alone.
 
-    A batch of any length becomes one CSV file in a folder of its own. Its lines are parsed and
-    checked in parallel; the task that writes the file only sorts them, spilling, and copies them.
+    A batch of any length becomes one CSV file in a folder of its own. Its lines are checked,
+    sorted and written by many tasks, and only the finished parts are joined.
     """
     passed = check_files(lines, clients, instruments).where("passed")
     newest = passed.groupBy("file_name").agg(F.max("modified_at").alias("modified_at"))
     newest = materialize_sized(newest)
     data = lines.where(is_data_line()).join(newest, list(FILE_VERSION), "left_semi")
     headers = newest.select("file_name", F.lit(1), F.lit(",".join(LEDGER_CSV_FIELDS)))
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        data.select("file_name", "line_no", "csv_line")
-        .union(headers)
-        .repartition(tasks, "file_name")
-        .sortWithinPartitions("file_name", "line_no")
-        .drop("line_no")
-        .write.partitionBy("file_name")
-        .options(**_VERBATIM, partitionOverwriteMode="dynamic")
-        .csv(target, mode="overwrite")
-    )
+    texts = data.selectExpr("file_name", "line_no", "csv_line AS text").union(headers)
+    write_whole_files(texts, "file_name", target, "batch.csv")
 
 
 def read_batches(spark: SparkSession, target: str) -> DataFrame:

@@ -28,6 +28,10 @@ class Folder:
         """The absolute path with its scheme, as Spark reports it."""
         return self._files.makeQualified(self._root).toString()
 
+    def create(self) -> None:
+        """Make the folder unless it exists."""
+        self._files.mkdirs(self._root)
+
     def claim(self) -> None:
         """Create the folder for jobs to replace tables in. One with other content is refused."""
         if self.has(_OWNER_MARK):

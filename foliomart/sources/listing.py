@@ -120,7 +120,8 @@ def _tasks_and_largest(files: DataFrame) -> tuple[int, int]:
     return max(work // _TASK_BYTES, cores), largest
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
+def locate(uri: str) -> tuple[FileSystem, str]:
+    """The file system of a path as Spark writes it, and the path within it."""
     return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="/:@"))
 
 
@@ -132,7 +133,7 @@ def _walk(batches: Iterator[pa.RecordBatch], pattern: str, budget: int) -> Itera
     """List depth first. Folders that are left for later come without a size."""
     fields = {"uri": pa.string(), "size_bytes": pa.int64(), "written_at": pa.timestamp("us")}
     for start in (uri for batch in batches for uri in batch["uri"].to_pylist()):
-        file_system, path = _locate(start)
+        file_system, path = locate(start)
         rows, entries = [], [(start, file_system.get_file_info(path))]
         while entries:
             uri, entry = entries.pop()
@@ -151,7 +152,7 @@ def _walk(batches: Iterator[pa.RecordBatch], pattern: str, budget: int) -> Itera
 
 @contextmanager
 def _opened(listed: dict) -> Iterator[pa.NativeFile]:
-    file_system, path = _locate(listed["uri"])
+    file_system, path = locate(listed["uri"])
     with file_system.open_input_file(path) as file:
         yield file
     entry = file_system.get_file_info(path)
