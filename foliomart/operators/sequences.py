@@ -36,8 +36,11 @@ class OrderedGroups:
 
         No cut can part rows that sort alike, so those that differ only in the ``sums`` columns are
         merged first. Spark sizes the blocks unless their number is given. It takes the cuts from a
-        sample, so the blocks are stored for every reader to see the same.
+        sample, so the blocks are stored for all readers to see the same. ``rows`` is read once.
         """
+        if large.isEmpty():
+            return rows.withColumn("block", F.lit(0))
+        rows = materialize_sized(rows)
         count = [] if blocks is None else [blocks]
         cut = (
             rows.join(large, self.keys, "left_semi")
@@ -47,7 +50,7 @@ class OrderedGroups:
             .withColumn("block", F.spark_partition_id() + 1)
         )
         whole = rows.join(large, self.keys, "left_anti").withColumn("block", F.lit(0))
-        return whole if large.isEmpty() else whole.unionByName(materialize(cut))
+        return whole.unionByName(materialize(cut))
 
     def running_totals(self, rows: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
         """Sum each non-null amount over its group: ``<name>_before`` the row, and ``_total``."""
