@@ -3,6 +3,10 @@
 Blocks are fixed ranges of entry numbers, the same in every posting list. A query skips each block
 in which its terms' block maxima stay below the threshold. Within the other blocks, WAND moves one
 cursor per term from pivot to pivot. All queries take their steps together, as array operations.
+
+The long lists of common terms are never read through. A first bound grants every query the score of
+each entry's commonest terms and adds the maxima of the rarer ones, the *leads*. Only blocks that
+pass it are looked up in all of the query's lists.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,6 +18,7 @@ import numpy as np
 from foliomart.llm.hashing import opens_run, sorted_set, unroll
 
 _BLOCKS_AT_ONCE = 1 << 18
+_CELLS_AT_ONCE = 1 << 13
 _ROUNDING = 1e-9
 
 
@@ -29,11 +34,17 @@ class Bm25Index:
     """An index of non-empty ``entries``, each an array of word hashes.
 
     An entry's scores are divided by the score that its own words get, so that one threshold from 0
-    to 1 serves entries of any length.
+    to 1 serves entries of any length. The commonest terms make up the share ``granted`` of that
+    score. It changes no result; searches are fast when it is a little over half the threshold.
     """
 
     def __init__(
-        self, entries: Sequence[np.ndarray], block_size: int = 4, k1: float = 1.2, b: float = 0.75
+        self,
+        entries: Sequence[np.ndarray],
+        block_size: int = 4,
+        k1: float = 1.2,
+        b: float = 0.75,
+        granted: float = 0.3,
     ):
         lengths = np.array([len(words) for words in entries])
         self._terms, terms = np.unique(np.concatenate(entries), return_inverse=True)
@@ -50,40 +61,71 @@ class Bm25Index:
         self._blocks_per_list = -(-len(entries) // block_size)
         starts = np.flatnonzero(opens_run(terms) | opens_run(self._entries // block_size))
         self._block_bounds = np.r_[starts, len(terms)]
-        self._block_numbers = self._entries[starts] // block_size
+        numbers = self._entries[starts] // block_size
+        self._block_keys = terms[starts] * self._blocks_per_list + numbers
         self._block_maxima = np.maximum.reduceat(self._impacts, starts)
-        self._block_counts = np.bincount(terms[starts])
-        self._first_blocks = np.cumsum(self._block_counts) - self._block_counts
+
+        is_common = self._shares_so_far(holders) <= granted
+        grants = np.bincount(self._entries, self._impacts * is_common)
+        self._block_grants = np.maximum.reduceat(grants, np.arange(0, len(entries), block_size))
+        maxima = np.maximum.reduceat(self._impacts * ~is_common, starts)
+        leads = np.flatnonzero(maxima)
+        self._lead_numbers, self._lead_maxima = numbers[leads], maxima[leads]
+        self._lead_counts = np.bincount(terms[starts[leads]], minlength=len(self._terms))
+        self._first_leads = np.cumsum(self._lead_counts) - self._lead_counts
+
+    def _shares_so_far(self, holders: np.ndarray) -> np.ndarray:
+        """Each posting's impact plus that of its entry's commoner terms. An entry's add up to 1."""
+        order = np.lexsort((-holders, self._entries))
+        shares = np.empty(len(order))
+        shares[order] = np.cumsum(self._impacts[order]) - self._entries[order]
+        return shares
 
     def terms_of(self, words: np.ndarray) -> np.ndarray:
         """The number of each word in the index, or -1."""
-        places = np.minimum(np.searchsorted(self._terms, words), len(self._terms) - 1)
-        return np.where(self._terms[places] == words, places, -1)
+        return _places(self._terms, words)
 
     def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> Iterator[Hits]:
         """Every entry that scores at least ``threshold``; queries come as (query, term) pairs."""
         queries, terms = np.divmod(sorted_set(queries * len(self._terms) + terms), len(self._terms))
         opens = opens_run(queries)
-        work = np.cumsum(self._block_counts[terms] + opens * self._blocks_per_list)
+        work = np.cumsum(self._lead_counts[terms] + opens * self._blocks_per_list)
         firsts = np.flatnonzero(opens)
         cuts = firsts[opens_run(work[firsts] // _BLOCKS_AT_ONCE)]
         for start, end in pairwise([*cuts, len(terms)]):
-            names = queries[start:end][opens[start:end]]
+            names, words = queries[start:end][opens[start:end]], terms[start:end]
             numbers = np.cumsum(opens[start:end]) - 1
-            cursors = self._live_blocks(numbers, terms[start:end], threshold)
-            for cells, entries, scores in self._wand(*cursors, threshold):
-                yield Hits(names[cells // self._blocks_per_list], entries, scores)
+            hopeful = self._hopeful_cells(numbers, words, threshold)
+            for first in range(0, len(hopeful), _CELLS_AT_ONCE):
+                some = hopeful[first : first + _CELLS_AT_ONCE]
+                cursors = self._live_blocks(some, numbers, words, threshold)
+                for cells, entries, scores in self._wand(*cursors, threshold):
+                    yield Hits(names[cells // self._blocks_per_list], entries, scores)
+
+    def _hopeful_cells(
+        self, queries: np.ndarray, terms: np.ndarray, threshold: float
+    ) -> np.ndarray:
+        """The cells (query, block number) in which the leads and the grant reach the threshold."""
+        counts, width = self._lead_counts[terms], self._blocks_per_list
+        leads = unroll(self._first_leads[terms], counts)
+        cells = np.repeat(queries * width, counts) + self._lead_numbers[leads]
+        bounds = np.bincount(cells, self._lead_maxima[leads], (queries[-1] + 1) * width)
+        needed = threshold - _ROUNDING - self._block_grants
+        return np.flatnonzero(bounds.reshape(-1, width) >= needed)
 
     def _live_blocks(
-        self, queries: np.ndarray, terms: np.ndarray, threshold: float
+        self, cells: np.ndarray, queries: np.ndarray, terms: np.ndarray, threshold: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The terms' blocks in the cells (query, block number) that can reach the threshold."""
-        counts = self._block_counts[terms]
-        blocks = unroll(self._first_blocks[terms], counts)
-        cells = np.repeat(queries * self._blocks_per_list, counts) + self._block_numbers[blocks]
-        is_live = np.bincount(cells, self._block_maxima[blocks]) >= threshold - _ROUNDING
-        live = np.flatnonzero(is_live[cells])
-        return cells[live], blocks[live]
+        """The terms' blocks in those ``cells`` whose block maxima reach the threshold."""
+        askers, numbers = np.divmod(cells, self._blocks_per_list)
+        firsts = np.searchsorted(queries, askers)
+        counts = np.searchsorted(queries, askers, "right") - firsts
+        owners = np.repeat(np.arange(len(cells)), counts)
+        keys = terms[unroll(firsts, counts)] * self._blocks_per_list + numbers[owners]
+        blocks = _places(self._block_keys, keys)
+        owners, blocks = owners[blocks >= 0], blocks[blocks >= 0]
+        is_live = np.bincount(owners, self._block_maxima[blocks])[owners] >= threshold - _ROUNDING
+        return cells[owners[is_live]], blocks[is_live]
 
     def _wand(self, cells: np.ndarray, blocks: np.ndarray, threshold: float) -> Iterator[Hits]:
         cursors = self._block_bounds[blocks]
@@ -110,3 +152,9 @@ class Bm25Index:
             yield Hits(cells[starts[found]], pivots[found], scores[found])
             goes_on = has_pivot[groups] & (cursors < ends)
             cells, blocks, cursors = cells[goes_on], blocks[goes_on], cursors[goes_on]
+
+
+def _places(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The place of each value in a sorted array, or -1."""
+    places = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
+    return np.where(ordered[places] == values, places, -1)

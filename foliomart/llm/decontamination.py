@@ -130,7 +130,7 @@ class _Benchmark:
             ngrams = hash_ngrams(words[start:end], evidence.ngram)
             self._items.append((row["item_id"], ngrams, int(middle - start)))
         self._owners = np.array(owners)
-        self._index = Bm25Index(pieces) if pieces else None
+        self._index = Bm25Index(pieces, granted=0.6 * evidence.score) if pieces else None
 
     def packed(self) -> bytes:
         """This object together with its code, for executors that lack the package."""

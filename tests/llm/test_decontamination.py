@@ -18,8 +18,9 @@ def items(spark, rows):
     return literal_rows(spark, rows, "item_id long, question string, answer string")
 
 
+@pytest.mark.parametrize("granted", [0, 0.3, 0.9, 2])
 @pytest.mark.parametrize("block_size, threshold", [(1, 0.5), (4, 0.3), (16, 0.6), (1000, 0.45)])
-def test_block_max_wand_retrieves_what_scoring_everything_does(block_size, threshold):
+def test_block_max_wand_retrieves_what_scoring_everything_does(block_size, threshold, granted):
     draw = np.random.default_rng(1)
     entries = [draw.zipf(1.4, draw.integers(3, 20)).astype(np.uint64) for _ in range(150)]
     queries = draw.zipf(1.4, (200, 25)).astype(np.uint64)
@@ -36,7 +37,7 @@ def test_block_max_wand_retrieves_what_scoring_everything_does(block_size, thres
             if score >= threshold:
                 expected[query, entry] = score
 
-    index = Bm25Index(entries, block_size)
+    index = Bm25Index(entries, block_size, granted=granted)
     terms, numbers = index.terms_of(queries.ravel()), np.repeat(np.arange(200), 25)
     found = index.search(numbers[terms >= 0], terms[terms >= 0], threshold)
     scores = {(query, entry): score for hits in found for query, entry, score in zip(*hits)}
