@@ -22,6 +22,8 @@ from pyspark.sql.types import DataType
 from foliomart.llm.bm25 import Bm25Index
 from foliomart.llm.corpus import stored
 from foliomart.llm.hashing import bundles, hash_ngrams, hash_words, unroll, word_table
+from foliomart.operators.joins import lookup
+from foliomart.operators.rows import union_all
 
 _PIECE_WORDS = 16
 _WORDS = word_table(bytes(range(33)) + string.punctuation.encode())
@@ -62,22 +64,23 @@ def find_leaks(
     """Add or replace ``leaks``: the items (``item_id, question, answer``) that ``text`` quotes.
 
     Each has its ``item_id``, its best ``score``, and the shares of its ``question`` and ``answer``
-    that were found. Case and punctuation do not matter. The corpus is never shuffled. The items are
-    broadcast in indexes of about ``index_bytes`` of text, each of which costs one pass.
+    that were found. Case and punctuation do not matter. The items are broadcast in indexes of about
+    ``index_bytes`` of text, and texts are searched where they are read. Each index after the first
+    costs one more reading, of which only the findings are stored and joined back.
 
     Null texts are empty and leak nothing. An item of fewer than ``evidence.ngram`` words is no
     evidence and is never reported. Items that share an id, null included, are reported once.
     """
-    items = items.select(F.col("item_id").cast("long"), "question", "answer")
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)) + 1)).first()[0] or 0
-    shards = size // index_bytes + 1
-    docs = docs.withColumn("leaks", F.array().cast(_LEAKS))
-    for shard in range(shards):
-        rows = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(shards)) == shard).distinct()
-        benchmark = _Benchmark(rows.toArrow(), evidence)
-        docs = stored(docs) if shard else docs
-        docs = docs.withColumn("leaks", F.array_union("leaks", _search(docs, benchmark)))
-    return docs
+    indexes = _indexes(items, evidence, index_bytes)
+    searched = docs.withColumn("leaks", _search(docs, next(indexes)))
+    further = [_findings(docs, benchmark) for benchmark in indexes]
+    if not further:
+        return searched
+    by_text = union_all(further).groupBy("digest").agg(F.collect_list("leaks").alias("more"))
+    rows = searched.select(F.struct("*").alias("row"), _digest())
+    leaks = _best_per_item(F.concat("row.leaks", F.flatten(F.coalesce("more", F.array(F.array())))))
+    joined = lookup(rows, stored(by_text), ["digest"])
+    return joined.select(F.col("row").withField("leaks", leaks).alias("row")).select("row.*")
 
 
 def drop_contaminated(
@@ -88,6 +91,37 @@ def drop_contaminated(
     return searched.where(F.size("leaks") == 0).select("row.*")
 
 
+def _indexes(items: DataFrame, evidence: Evidence, index_bytes: int) -> Iterator["_Benchmark"]:
+    """One index after the other, and at least one."""
+    items = items.select(F.col("item_id").cast("long"), "question", "answer")
+    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)) + 1)).first()[0] or 0
+    shards = size // index_bytes + 1
+    for shard in range(shards):
+        rows = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(shards)) == shard).distinct()
+        yield _Benchmark(rows.toArrow(), evidence)
+
+
+def _digest() -> Column:
+    return F.sha2("text", 256).alias("digest")
+
+
+def _findings(docs: DataFrame, benchmark: "_Benchmark") -> DataFrame:
+    """The ``leaks`` of each distinct text that has any, by its ``digest``."""
+    searched = docs.select(_digest(), _search(docs, benchmark).alias("leaks"))
+    return stored(searched.where(F.size("leaks") > 0).distinct())
+
+
+def _best_per_item(leaks: Column) -> Column:
+    """Merge the leaks of items that share an id and lie in different indexes."""
+
+    def merged(item_id: Column) -> Column:
+        own = F.filter(leaks, lambda leak: leak.item_id.eqNullSafe(item_id))
+        best = (F.array_max(own[name]).alias(name) for name in ("score", "question", "answer"))
+        return F.struct(item_id.alias("item_id"), *best)
+
+    return F.transform(F.array_sort(F.array_distinct(leaks.item_id)), merged)
+
+
 def _search(docs: DataFrame, benchmark: "_Benchmark") -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(benchmark.packed())
     leak_type = to_arrow_type(DataType.fromDDL(_LEAKS))

@@ -81,6 +81,17 @@ def test_quotes_are_found_anywhere_but_shuffled_words_are_not(spark, index_bytes
     } == expected
 
 
+@pytest.mark.parametrize("index_bytes", [1 << 20, 800])
+def test_items_that_share_an_id_are_one_leak_in_any_number_of_indexes(spark, index_bytes):
+    rows = [(7, prose(n, 12), prose(100 + n, 12)) for n in range(12)]
+    text = " ".join(row[1 + n % 2] for n, row in enumerate(rows[:5]))
+    docs = documents(spark, [(1, text), (1, text), (2, None)]).selectExpr("*", "3 digest", "4 row")
+    result = find_leaks(docs, items(spark, rows), index_bytes=index_bytes)
+    assert result.columns == [*docs.columns, "leaks"]
+    found = result.selectExpr("doc_id", "leaks.item_id", "leaks.question", "leaks.answer", "digest")
+    assert sorted(found.collect()) == [(1, [7], [1], [1], 3)] * 2 + [(2, [], [], [], 3)]
+
+
 def test_dropping_keeps_clean_rows_as_they_are(spark):
     texts = literal_rows(spark, enumerate([prose(1, 30), None, ""]), "item_id long, text string")
     rows = [(1, prose(1, 40)), (None, "clean"), (None, "clean")]
