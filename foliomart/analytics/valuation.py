@@ -207,7 +207,7 @@ def monthly_statements(
     in_own_month = F.col("idle_months") == 0
     previous = F.lag("closing_value_sar").over(Window.partitionBy("client_id").orderBy("month"))
     return (
-        asof_join(held, closes, ["ticker"], "month_end", since="full_date")
+        asof_join(held, closes, ["ticker"], "month_end", since="full_date", horizon=valuation_date)
         .groupBy("client_id", "month")
         .agg(
             or_zero(F.sum(at_market("quantity"))).alias("closing_value_sar"),

@@ -126,6 +126,11 @@ class Models:
         """The last day of the date dimension. Asking for it runs a Spark job."""
         return self._days_seen.agg(F.max("full_date")).first()[0]
 
+    @cached_property
+    def price_horizon(self) -> date | None:
+        """The day of the last equity load. Asking for it runs a Spark job that parses nothing."""
+        return self.raw(schemas.EQUITY_PRICES).agg(F.max("loaded_at").cast("date")).first()[0]
+
     @cached_property
     def dim_asset(self) -> DataFrame:
         return dimensions.assets(self.equity_closes, self.raw(schemas.LEDGER))
@@ -156,8 +161,10 @@ class Models:
 
     @cached_property
     def fact_daily_portfolio_summary(self) -> DataFrame:
+        horizon = self.price_horizon
         if self._substituted & {"fact_holdings", "fact_market_prices"}:
-            totals = facts.client_day_totals_of_facts(self.fact_holdings, self.fact_market_prices)
+            holdings, prices = self.fact_holdings, self.fact_market_prices
+            totals = facts.client_day_totals_of_facts(holdings, prices, horizon)
         else:
-            totals = facts.client_day_totals(self.trades, self.quotes, self.dim_client)
+            totals = facts.client_day_totals(self.trades, self.quotes, self.dim_client, horizon)
         return facts.published(facts.daily_summary(totals), facts.DAILY_SUMMARY)

@@ -5,6 +5,7 @@ projections that the schemas below describe.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -115,11 +116,14 @@ def _daily_metal_prices(metals: DataFrame) -> DataFrame:
     )
 
 
-def with_market_price(trades: DataFrame, quotes: DataFrame, asset: str = "ticker") -> DataFrame:
+def with_market_price(
+    trades: DataFrame, quotes: DataFrame, asset: str = "ticker", horizon: date | None = None
+) -> DataFrame:
     """Add ``price_sar`` and ``price_date`` of the asset's latest quote by the transaction's date.
 
     A null in that quote stays null; an older price does not stand in. Where both feeds quote an
-    asset on that date, the metals feed counts.
+    asset on that date, the metals feed counts. Knowing the quotes' last day as ``horizon`` makes
+    the join smaller.
     """
     history = quotes.selectExpr(
         asset,
@@ -127,30 +131,40 @@ def with_market_price(trades: DataFrame, quotes: DataFrame, asset: str = "ticker
         "price_sar",
         f"source_key = md5('{METAL_SOURCE}') AS _preferred",
     )
-    priced = asof_join(trades, history, [asset], "transaction_date", "price_date", ["_preferred"])
+    priced = asof_join(
+        trades, history, [asset], "transaction_date", "price_date", ["_preferred"], horizon
+    )
     return priced.drop("_preferred")
 
 
-def client_day_totals(trades: DataFrame, quotes: DataFrame, clients: DataFrame) -> DataFrame:
+def client_day_totals(
+    trades: DataFrame, quotes: DataFrame, clients: DataFrame, horizon: date | None = None
+) -> DataFrame:
     """What each client traded per day, at cost and at market. Totals of two batches add up.
 
     Keys are looked up only for the totals, so the ledger itself is never shuffled by client.
     """
-    by_id = _totals(trades, quotes, "ticker", ["client_id", "transaction_date"])
+    by_id = _totals(trades, quotes, "ticker", ["client_id", "transaction_date"], horizon)
     keyed = lookup(by_id, clients.select("client_id", "client_key"), ["client_id"])
     keyed = keyed.withColumn("date_key", date_key("transaction_date"))
     return keyed.groupBy(*CLIENT_DAY).agg(*(amount_sum(name).alias(name) for name in TOTALS))
 
 
-def client_day_totals_of_facts(holdings: DataFrame, prices: DataFrame) -> DataFrame:
+def client_day_totals_of_facts(
+    holdings: DataFrame, prices: DataFrame, horizon: date | None = None
+) -> DataFrame:
     """:func:`client_day_totals` of the published facts, which have surrogate keys only."""
     trades = holdings.withColumn("transaction_date", key_date())
-    return _totals(trades, prices.withColumn("full_date", key_date()), "asset_key", CLIENT_DAY)
+    quotes = prices.withColumn("full_date", key_date())
+    return _totals(trades, quotes, "asset_key", CLIENT_DAY, horizon)
 
 
-def _totals(trades: DataFrame, quotes: DataFrame, asset: str, keys: Sequence[str]) -> DataFrame:
+def _totals(
+    trades: DataFrame, quotes: DataFrame, asset: str, keys: Sequence[str], horizon: date | None
+) -> DataFrame:
+    trades = trades.selectExpr("*", "double(quantity) AS units")
     return (
-        with_market_price(trades.selectExpr("*", "double(quantity) AS units"), quotes, asset)
+        with_market_price(trades, quotes, asset, horizon)
         .groupBy(*keys)
         .agg(
             F.expr("sum(value_sar) AS exact_investment"),

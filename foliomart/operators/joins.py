@@ -40,6 +40,7 @@ def asof_join(
     day: str,
     since: str,
     ranking: Sequence[str] = (),
+    horizon: date | None = None,
 ) -> DataFrame:
     """Add to each row the ``history`` row of its key with the latest ``since`` not after ``day``.
 
@@ -49,31 +50,34 @@ def asof_join(
     Each history row is valid until the next one and is copied into every week it covers. That
     makes this one equi-join on key and week: ``rows`` is read once and never sorted by date, may
     be a stream, and meets at most seven candidates however long the history is.
+
+    A key's last row is copied only up to ``horizon``, the day on which the history ends, or else up
+    to today. Any horizon gives the same result; too early a one only adds candidates.
     """
     twins = {key: f"_{key}" for key in keys}
-    today = date.today()
+    horizon = min(horizon or date.max, date.today())
     in_order = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join([since, *ranking])}"
     spans = (
         history.selectExpr("*", f"lead({since}) OVER ({in_order}) - 1 AS _last_day")
         .selectExpr(
             "*",
             f"""explode(CASE WHEN {since} <= coalesce(_last_day, {since})
-                THEN sequence({_week(since, today)}, {_week("_last_day", today)})
+                THEN sequence({_week(since, horizon)}, {_week("_last_day", horizon)})
             END) AS _week""",
         )
         .withColumnsRenamed(twins)
     )
     condition = f"""
         {" AND ".join(f"{key} = {twin}" for key, twin in twins.items())}
-        AND {_week(day, today)} = _week
+        AND {_week(day, horizon)} = _week
         AND {day} >= {since} AND {day} <= coalesce(_last_day, {day})"""
     return rows.join(spans, F.expr(condition), "left").drop("_last_day", "_week", *twins.values())
 
 
-def _week(day: str, today: date) -> str:
-    """SQL for the week number of a date; null, the open end of a span, counts as today.
+def _week(day: str, horizon: date) -> str:
+    """SQL for the week number of a date; null, the open end of a span, counts as the horizon.
 
-    All days before 1970 share one week and so do all future days. That bounds the copies of a span
-    even for absurd dates, and it cannot change a result, as the dates themselves are compared too.
+    All days before 1970 share one week and so do all after the horizon. That bounds the copies of a
+    span even for absurd dates, and it changes no result, as the dates themselves are compared too.
     """
-    return f"greatest(unix_date(least({day}, DATE '{today}')), 0) DIV 7"
+    return f"greatest(unix_date(least({day}, DATE '{horizon}')), 0) DIV 7"

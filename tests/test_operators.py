@@ -39,7 +39,8 @@ def with_hot_key(session) -> DataFrame:
     )
 
 
-def test_asof_join_matches_a_search_per_row(spark):
+@pytest.mark.parametrize("horizon", [None, date(1900, 1, 1), date(2024, 1, 20), date.max])
+def test_asof_join_matches_a_search_per_row(spark, horizon):
     chance = random.Random(1)
     days = [str(date(2024, 1, 1) + timedelta(days=n)) for n in range(60)]
     days += [None, "0001-01-01", "1969-12-31", str(date.today()), "9999-12-30", "9999-12-31"]
@@ -60,6 +61,7 @@ def test_asof_join_matches_a_search_per_row(spark):
         "day",
         "since",
         ranking=["n"],
+        horizon=horizon,
     )
     expected = [(key, day, search(key, day)) for key, day in rows]
     assert_same_rows(tuples(joined.selectExpr("key", "string(day)", "n")), expected)
