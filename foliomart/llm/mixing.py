@@ -74,10 +74,10 @@ def with_closest_seeds(
     misses about *n* times less. All are weighed in one pass, and only their sums are shuffled.
     """
     first = F.col("seed") * tries
-    candidates = rates.withColumn("seed", F.explode(F.sequence(first, first + tries - 1)))
-    miss = F.abs(F.sum(F.col("row.tokens") * F.col("copies")) - F.max("target"))
+    miss = F.abs(F.sum(F.col("row.tokens") * _copies()) - F.max("target"))
     closest = (
-        _drawn(docs.select("doc_id", "source", tokens.alias("tokens")), candidates)
+        _with_rates(docs.select("doc_id", "source", tokens.alias("tokens")), rates)
+        .withColumn("seed", F.explode(F.sequence(first, first + tries - 1)))
         .groupBy("source", "seed")
         .agg(miss.alias("miss"))
         .groupBy("source")
@@ -94,19 +94,24 @@ def with_copies(docs: DataFrame, rates: DataFrame) -> DataFrame:
     is a hash of the source's ``seed`` and ``doc_id``, so reruns agree, and so do rows with the same
     or no id. A source that ``rates`` lacks gets no copies.
     """
-    added = [name for name in rates.columns if name != "source"] + ["copies"]
-    return _drawn(docs.drop(*added), rates).select("row.*", *added)
+    added = [name for name in rates.columns if name != "source"]
+    rows = _with_rates(docs.drop(*added, "copies"), rates)
+    return rows.select("row.*", *added, _copies().alias("copies"))
 
 
 def mix(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """Each row as often as :func:`with_copies` says, numbered from 0 in a new column ``copy``."""
     numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1))
-    return _drawn(docs.drop("copy"), rates).select("row.*", F.explode(numbers).alias("copy"))
+    drawn = _with_rates(docs.drop("copy"), rates).withColumn("copies", _copies())
+    return drawn.select("row.*", F.explode(numbers).alias("copy"))
 
 
-def _drawn(docs: DataFrame, rates: DataFrame) -> DataFrame:
+def _with_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), "source")
+    return lookup(rows, rates, ["source"], match_nulls=True)
+
+
+def _copies() -> Column:
     draw = F.shiftrightunsigned(F.xxhash64("seed", "row.doc_id"), 11) / float(2**53)
     rate = F.coalesce("rate", F.lit(0.0))
-    copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
-    return lookup(rows, rates, ["source"], match_nulls=True).withColumn("copies", copies)
+    return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
