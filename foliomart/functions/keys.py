@@ -5,7 +5,7 @@ Every key is a function of the natural key, so a fact gets its keys without join
 
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # What stands in for a null part of a composite key.
@@ -25,6 +25,16 @@ def numeric_key(*columns: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 1)
 
 
+def packed(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows with their MD5 ``keys`` as 16 bytes each, half of what the text costs a shuffle."""
+    return rows.withColumns({key: F.unhex(key) for key in keys})
+
+
+def unpacked(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows with their :func:`packed` keys as text again."""
+    return rows.withColumns({key: F.lower(F.hex(key)) for key in keys})
+
+
 def date_key(day: str) -> Column:
     """A date column as the number yyyyMMdd."""
     return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")

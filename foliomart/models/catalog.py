@@ -47,6 +47,13 @@ class Models:
             self.substitute(name, rows)
         return self
 
+    def resolve_clients(self) -> Self:
+        """Find the unregistered clients now, so that the holdings need not join all the others."""
+        unregistered = facts.unregistered_clients(self.stg_ledger_transactions, self.dim_client)
+        keyed = facts.with_client_key(self.trades, unregistered)
+        self.substitute("keyed_trades", facts.with_derived_keys(keyed))
+        return self
+
     def narrowed(
         self, tickers: Column | None, clients: Column | None, start: date | None, end: date | None
     ) -> "Models":

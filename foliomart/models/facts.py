@@ -13,10 +13,19 @@ from pyspark.sql.types import StructType
 
 from foliomart.domain import BUY, EQUITY_SOURCE, METAL_SOURCE, METALS, QUOTE_CURRENCY, SELL
 from foliomart.functions.arithmetic import amount_sum, relative_change, to_places
-from foliomart.functions.keys import KEY_DATE, composite_key, date_key, key_date, numeric_key
+from foliomart.functions.keys import (
+    KEY_DATE,
+    composite_key,
+    date_key,
+    key_date,
+    numeric_key,
+    packed,
+    unpacked,
+)
 from foliomart.models.fx import with_sar_rate
 from foliomart.operators.joins import asof_join, lookup
 from foliomart.operators.rows import filled, keep, latest
+from foliomart.operators.scratch import materialize_sized
 from foliomart.sources.tables import Partitioning
 
 HOLDINGS = """
@@ -79,7 +88,28 @@ def valued_trades(ledger: DataFrame, rates: DataFrame) -> DataFrame:
 def with_holding_keys(trades: DataFrame, clients: DataFrame) -> DataFrame:
     """Add the dimension keys. Only the client is looked up, as it alone can be unknown."""
     keyed = lookup(trades, clients.select("client_id", "client_key"), ["client_id"])
-    return keyed.selectExpr(
+    return with_derived_keys(keyed)
+
+
+def unregistered_clients(trades: DataFrame, clients: DataFrame) -> DataFrame:
+    """Find, now, the ids that trade although the client dimension lacks them."""
+    trading = trades.select("client_id").dropna().distinct()
+    return materialize_sized(trading.join(clients, "client_id", "left_anti"))
+
+
+def with_client_key(rows: DataFrame, unregistered: DataFrame) -> DataFrame:
+    """Add the ``client_key``, which is null for the :func:`unregistered_clients`.
+
+    They can be broadcast long after the dimension has outgrown that, sparing the rows a shuffle.
+    """
+    marked = lookup(rows, unregistered.withColumn("_unregistered", F.lit(True)), ["client_id"])
+    key = F.when(F.col("_unregistered").isNull(), F.md5("client_id"))
+    return marked.withColumn("client_key", key).drop("_unregistered")
+
+
+def with_derived_keys(trades: DataFrame) -> DataFrame:
+    """Add the keys that follow from a trade alone: all but the client's."""
+    return trades.selectExpr(
         "*", "md5(transaction_id) AS holding_key", *_ASSET_AND_CURRENCY_KEYS
     ).withColumn("date_key", date_key("transaction_date"))
 
@@ -154,9 +184,13 @@ def client_day_totals_of_facts(
     holdings: DataFrame, prices: DataFrame, horizon: date | None = None
 ) -> DataFrame:
     """:func:`client_day_totals` of the published facts, which have surrogate keys only."""
-    trades = holdings.withColumn("transaction_date", key_date())
-    quotes = prices.withColumn("full_date", key_date())
-    return _totals(trades, quotes, "asset_key", CLIENT_DAY, horizon)
+    trades = packed(holdings, "asset_key", "client_key").withColumn("transaction_date", key_date())
+    quotes = packed(prices, "asset_key").withColumn("full_date", key_date())
+    # Hashing each partition's prices saves sorting the trades, which would spill.
+    quotes = quotes.hint("shuffle_hash")
+    totals = _totals(trades, quotes, "asset_key", ["client_key", "transaction_date"], horizon)
+    totals = unpacked(totals, "client_key").withColumn("date_key", date_key("transaction_date"))
+    return totals.select(*CLIENT_DAY, *TOTALS)
 
 
 def _totals(
@@ -185,9 +219,15 @@ def daily_summary(totals: DataFrame) -> DataFrame:
     Value and investment cover the day's own trades, purchases and sales alike. The return compares
     that value with the one on the client's previous trading day.
     """
+    return daily_summary_of_packed(packed(totals, "client_key"))
+
+
+def daily_summary_of_packed(totals: DataFrame) -> DataFrame:
+    """:func:`daily_summary` of totals whose ``client_key`` is packed already."""
     value = F.col("exact_value")
     previous_value = F.lag(value).over(client_history())
-    return totals.withColumn("daily_return", relative_change(value, previous_value)).withColumns(
+    compared = totals.withColumn("daily_return", relative_change(value, previous_value))
+    return unpacked(compared, "client_key").withColumns(
         {
             "portfolio_summary_key": numeric_key(*CLIENT_DAY),
             "total_investment": to_places("exact_investment", 4),

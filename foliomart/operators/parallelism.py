@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
@@ -10,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 # Spark gives a scan task at least 4 MiB, so less than this per core leaves half the cores idle.
 _SMALL_BYTES_PER_CORE = 2 * 1024 * 1024
 _CONCURRENT_JOBS = 6
+# Over a year of weeks. A task that meets more partitions sorts the rest of its rows.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
 
 
 def has_small_input(rows: DataFrame) -> bool:
@@ -41,6 +44,26 @@ def cluster_by(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
+def fan_out(rows: DataFrame, column: str) -> DataFrame:
+    """Prepare a write partitioned by ``column`` that neither shuffles nor sorts a large input.
+
+    Each task keeps a file open per partition. That is a setting of the session, so the rows move to
+    one of their own and other writes stay as they are. A small input is gathered into few files.
+    """
+    if has_small_input(rows):
+        return cluster_by(rows, column)
+    session, view = rows.sparkSession.newSession(), f"fan_out_{uuid4().hex}"
+    settings = rows.sparkSession.conf.getAll | _OPEN_FILES
+    for name, value in settings.items() - session.conf.getAll.items():
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
+
+
 def concurrently[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -150,6 +150,8 @@ def _select(release: Release, sources: Collection[str]) -> list[str]:
 
 
 def _build_model(release: Release, models: Models, name: str) -> None:
+    if name == "fact_holdings":
+        models.resolve_clients()
     if name not in staging.VIEWS:
         release.write(name, models.table(name))
         models.substitute(name, release.table(name))

@@ -45,7 +45,7 @@ class Release:
         """Write a dimension or fact to a new folder, which no one else sees before publication."""
         self.versions[name] = uuid4().hex
         if name in facts.SCHEMAS:
-            self.fact_table(name).overwrite(rows)
+            self.fact_table(name).overwrite(rows, gather=False)
         else:
             rows.write.parquet(self.path(name))
 

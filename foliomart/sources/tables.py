@@ -4,6 +4,9 @@ A step writes its rows once, to new folders ``<column>=<value>/write=<id>``, and
 to the table's log that names all folders now in force. Readers go by the last entry. So they never
 see half a step, keep the state that they opened, and a step that was stopped has left no trace.
 Nothing is overwritten or deleted. Only one job may write to a table at a time.
+
+A step first gathers each partition's rows, which gives the fewest files. Steps that write much of a
+large table pass ``gather=False`` to save that shuffle, for up to one file per task and partition.
 """
 
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
@@ -15,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foliomart.operators.parallelism import cluster_by
+from foliomart.operators.parallelism import cluster_by, fan_out
 from foliomart.operators.rows import no_rows
 from foliomart.operators.scratch import materialize
 from foliomart.sources.files import Folder
@@ -23,6 +26,10 @@ from foliomart.sources.files import Folder
 _LOG = "_log"
 _EARLIER_STEPS = "_steps"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Halves hexadecimal keys, which Snappy leaves at their full size.
+COMPRESSION = "zstd"
+# Parquet's default dictionary is full at 29,000 keys and then writes every further one out.
+_FILE_OPTIONS = {"compression": COMPRESSION, "parquet.dictionary.page.size": 8 * 1024 * 1024}
 
 # The writes that make up each partition, by the partition's name.
 type Layout = Mapping[str, Sequence[str]]
@@ -105,15 +112,15 @@ class PartitionedTable:
         """The name of the step that was done last."""
         return self._folder.last_entry(_LOG).get("step")
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, gather: bool = True) -> None:
         """Replace the whole table."""
-        self._commit("overwrite", self._write(rows))
+        self._commit("overwrite", self._write(rows, gather))
 
-    def append(self, step: str, rows: DataFrame) -> None:
+    def append(self, step: str, rows: DataFrame, gather: bool = True) -> None:
         """Once per ``step``, add rows without touching the stored ones."""
         if not self.has_applied(step):
-            layout = self.layout()
-            added = {name: [*layout.get(name, ()), *new] for name, new in self._write(rows).items()}
+            layout, written = self.layout(), self._write(rows, gather)
+            added = {name: [*layout.get(name, ()), *new] for name, new in written.items()}
             self._commit(step, {**layout, **added})
 
     def merge(
@@ -131,12 +138,14 @@ class PartitionedTable:
             partitions = self.partitions_of(changes)
         self.replace(step, combine(self.read(partitions), changes), partitions)
 
-    def replace(self, step: str, rows: DataFrame, partitions: Collection = ()) -> None:
+    def replace(
+        self, step: str, rows: DataFrame, partitions: Collection = (), gather: bool = True
+    ) -> None:
         """Once per ``step``, put ``rows`` in place of their own partitions and the given ones."""
         if not self.has_applied(step):
             layout = self.layout()
             kept = {name: layout[name] for name in layout.keys() - _names(partitions)}
-            self._commit(step, {**kept, **self._write(rows)})
+            self._commit(step, {**kept, **self._write(rows, gather)})
 
     def _open(self, layout: Layout) -> DataFrame:
         if not layout:
@@ -144,12 +153,13 @@ class PartitionedTable:
         reader = self.spark.read.schema(f"{self.stored_schema}, write STRING")
         return reader.option("basePath", self.path).parquet(*self.folders(layout)).drop("write")
 
-    def _write(self, rows: DataFrame) -> Layout:
+    def _write(self, rows: DataFrame, gather: bool) -> Layout:
         column, write = self.partitioning.column, uuid4().hex
         placed = rows.selectExpr(*self.columns).withColumn(
             column, F.expr(self.partitioning.expression)
         )
-        writer = cluster_by(placed, column).withColumn("write", F.lit(write)).write
+        placed = cluster_by(placed, column) if gather else fan_out(placed, column)
+        writer = placed.withColumn("write", F.lit(write)).write.options(**_FILE_OPTIONS)
         writer.parquet(self.path, mode="append", partitionBy=[column, "write"])
         folders = self._folder.matches(f"{column}=*/write={write}")
         return {folder.removeprefix(f"{column}=").partition("/")[0]: [write] for folder in folders}
@@ -181,8 +191,8 @@ class AccumulatingTable(PartitionedTable):
         self._reduce = reduce
         self._max_parts = max_parts
 
-    def append(self, step: str, rows: DataFrame) -> None:
-        super().append(step, self._reduce(rows))
+    def append(self, step: str, rows: DataFrame, gather: bool = True) -> None:
+        super().append(step, self._reduce(rows), gather)
         if full := [name for name, parts in self.layout().items() if len(parts) > self._max_parts]:
             self.replace(f"{step}-compacted", self.read(full), full)
 
