@@ -20,6 +20,7 @@ from foliomart.incremental.summary import IncrementalSummary
 from foliomart.models import facts
 from foliomart.models.catalog import Models
 from foliomart.operators.joins import lookup
+from foliomart.operators.rows import sieve
 from foliomart.operators.scratch import scratch_path
 from foliomart.sources.raw import loaded_between, open_tables
 from foliomart.sources.schemas import CLIENTS, FEED_TABLES, LEDGER, LOAD_TIMES
@@ -101,5 +102,7 @@ def client_register_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     register = with_trading_clients(models.raw(CLIENTS), models.raw(LEDGER))
     tables.apply(register, models.fact_market_prices, step="mended")
     figures = ("total_investment", "portfolio_value_sar", "total_fees", "daily_return", "pnl_sar")
+    moves = tables.moves.read().drop("step")
     summary = tables.summary.read().select(*facts.CLIENT_DAY, *figures)
-    return lookup(tables.moves.read().drop("step"), summary, facts.CLIENT_DAY, match_nulls=True)
+    summary = sieve(summary, moves, facts.CLIENT_DAY)
+    return lookup(moves, summary, facts.CLIENT_DAY, match_nulls=True)

@@ -9,7 +9,7 @@ from foliomart.models import dimensions, facts
 from foliomart.models.catalog import Models
 from foliomart.models.facts import CLIENT_DAY, PARTITIONING
 from foliomart.operators.joins import lookup
-from foliomart.operators.rows import in_only_one, matching, union_all
+from foliomart.operators.rows import in_only_one, matching, sieve, union_all
 from foliomart.operators.scratch import materialize_sized
 from foliomart.sources.tables import PartitionedTable, Partitioning
 
@@ -44,9 +44,10 @@ class ClientTables:
     def build(self, models: Models) -> None:
         """Write all three in full."""
         self.clients.overwrite(models.dim_client)
-        self.holdings.overwrite(models.keyed_trades)
-        totals = facts.client_day_totals_of_facts(self.holdings.read(), models.fact_market_prices)
-        self.summary.overwrite(facts.daily_summary(totals))
+        self.holdings.overwrite(models.resolve_clients().keyed_trades, gather=False)
+        prices, horizon = models.fact_market_prices, models.price_horizon
+        totals = facts.client_day_totals_of_facts(self.holdings.read(), prices, horizon)
+        self.summary.overwrite(facts.daily_summary(totals), gather=False)
 
     def apply(self, register: DataFrame, prices: DataFrame, step: str) -> None:
         """Make them agree with ``register``; ``prices`` is the fact that they were built with.
@@ -56,33 +57,40 @@ class ClientTables:
         clients = materialize_sized(dimensions.clients(register))
         changed = materialize_sized(in_only_one(self.clients.read(), clients))
         if not self.holdings.has_applied(step):
-            self._move_trades(changed, clients.select("client_id", "client_key"), prices, step)
+            ids = changed.select("client_id").distinct()
+            keys = lookup(ids, clients.select("client_id", "client_key"), ["client_id"])
+            statuses = keys.selectExpr("client_id", "client_key IS NOT NULL AS is_registered")
+            self._move_trades(materialize_sized(statuses), prices, step)
         shards = self.clients.partitions_of(changed)
         self.clients.replace(step, clients.where(self.clients.falls_into(shards)), shards)
 
-    def _move_trades(
-        self, changed: DataFrame, keys: DataFrame, prices: DataFrame, step: str
-    ) -> None:
+    def _move_trades(self, changed: DataFrame, prices: DataFrame, step: str) -> None:
+        """Only the ``changed`` clients are joined, and only the days that they bear on shuffled."""
+
         def rekeyed(holdings: DataFrame) -> DataFrame:
-            return lookup(holdings.withColumnRenamed("client_key", "old_key"), keys, ["client_id"])
+            key = "if(is_registered IS NULL, old_key, if(is_registered, md5(client_id), NULL))"
+            stored = holdings.withColumnRenamed("client_key", "old_key")
+            return lookup(stored, changed, ["client_id"]).withColumn("client_key", F.expr(key))
+
+        def on_days(rows: DataFrame) -> DataFrame:
+            return matching(sieve(rows, days, CLIENT_DAY), days, CLIENT_DAY)
 
         def under_both_keys(holdings: DataFrame) -> DataFrame:
             both = "stack(2, old_key, true, client_key, false) AS (client_key, is_old)"
             return holdings.selectExpr(both, "date_key")
 
-        moved = rekeyed(self.holdings.read().join(changed, "client_id", "left_semi"))
-        moved = moved.where("NOT old_key <=> client_key")
+        moved = rekeyed(self.holdings.read()).where("NOT old_key <=> client_key")
         days = materialize_sized(under_both_keys(moved).select(*CLIENT_DAY).distinct())
         holdings = rekeyed(self.holdings.read(self.holdings.partitions_of(days)))
 
         old, new = F.count_if("is_old"), F.count_if(~F.col("is_old"))
-        counts = matching(under_both_keys(holdings), days, CLIENT_DAY).groupBy(*CLIENT_DAY)
+        counts = on_days(under_both_keys(holdings)).groupBy(*CLIENT_DAY)
         counts = counts.agg(
             F.when(old == 0, "insert").when(new == 0, "delete").otherwise("update").alias("action"),
             old.alias("old_transactions"),
             new.alias("new_transactions"),
         )
         self.moves.write(step, counts.where("old_transactions != new_transactions"))
-        totals = facts.client_day_totals_of_facts(matching(holdings, days, CLIENT_DAY), prices)
+        totals = facts.client_day_totals_of_facts(on_days(holdings), prices)
         restate(self.summary, step, days, totals)
-        self.holdings.replace(step, holdings)
+        self.holdings.replace(step, holdings, gather=False)

@@ -2,17 +2,17 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foliomart.functions.arithmetic import amount_sum
-from foliomart.functions.keys import date_key_of
+from foliomart.functions.keys import date_key_of, packed
 from foliomart.functions.times import time_literal
 from foliomart.incremental.progress import next_window
 from foliomart.models import facts, staging
 from foliomart.models.catalog import Models
 from foliomart.models.facts import CLIENT_DAY, TOTALS
-from foliomart.operators.rows import matching, union_all, upsert
+from foliomart.operators.rows import matching, sieve, union_all, upsert
 from foliomart.operators.scratch import materialize
 from foliomart.sources.raw import arrived_between
 from foliomart.sources.schemas import LEDGER
@@ -56,35 +56,57 @@ class IncrementalSummary:
 def restate(summary: PartitionedTable, step: str, days: DataFrame, totals: DataFrame) -> None:
     """Give some client-``days`` of a stored summary new ``totals``, deleting those without any.
 
-    The day after each is restated too, since its return depends on it.
+    The day after each is restated too, since its return depends on it. Totals of other days are
+    ignored.
     """
     weeks = summary.partitions_of(days)
-    unchanged = matching(_surroundings(summary, days, weeks), days, CLIENT_DAY, "left_anti")
-    # Each of the days leaves a marker, after which come its new row, if any, and the next day's.
+    stored = _surroundings(summary, days, weeks, totals.columns)
+    # Each of the days leaves a marker, after which come its new row and its stored one, if any, and
+    # the next day's. So one shuffle by client both drops the old rows and finds the changed ones.
     in_order = facts.client_history().orderBy(F.asc_nulls_last("date_key"), "kind")
-    kinds = {"marker": days, "new": totals, "unchanged": unchanged.select(totals.columns)}
+    kinds = {"marker": days, "new": totals, "stored": stored}
+    labelled = union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
+    follows_change = F.lag("kind", default="stored").over(in_order) != "stored"
+    day = F.struct("date_key")
+    marked_day = F.last(F.when(F.col("kind") == "marker", day), ignorenulls=True)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     history = (
-        union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
-        .withColumn("is_changed", F.lag("kind").over(in_order) != "unchanged")
+        packed(labelled, "client_key")
+        .withColumn("is_restated", marked_day.over(so_far).eqNullSafe(day))
+        .where("if(is_restated, kind != 'stored', kind = 'stored')")
+        .withColumn("is_changed", follows_change)
         .where("kind != 'marker'")
     )
-    changed = materialize(facts.daily_summary(history).where("is_changed"))
+    changed = facts.daily_summary_of_packed(history).where("is_changed")
+    changed = materialize(changed.select(summary.columns))
     weeks |= summary.partitions_of(changed)
-    kept = matching(summary.read(weeks), days, CLIENT_DAY, "left_anti")
-    summary.replace(step, upsert(kept, changed, CLIENT_DAY), weeks)
+    outdated = union_all(rows.select(*CLIENT_DAY) for rows in (days, changed))
+    rewritten = summary.read(weeks)
+    copied = sieve(rewritten, outdated, CLIENT_DAY, "left_anti")
+    kept = matching(sieve(rewritten, outdated, CLIENT_DAY), days, CLIENT_DAY, "left_anti")
+    merged = copied.unionByName(upsert(kept, changed, CLIENT_DAY))
+    summary.replace(step, merged, weeks, gather=False)
 
 
-def _surroundings(summary: PartitionedTable, days: DataFrame, weeks: set) -> DataFrame:
-    """The clients' rows in the ``weeks``, and their first and last in each gap between those."""
+def _surroundings(
+    summary: PartitionedTable, days: DataFrame, weeks: set, columns: list[str]
+) -> DataFrame:
+    """The clients' rows in the ``weeks``, and their first and last in each gap between those.
+
+    A few other clients may come along; having none of the ``days``, they are left as they are.
+    """
+
+    def of_clients(partitions: set) -> DataFrame:
+        return sieve(summary.read(partitions).select(columns), days, ["client_key"])
+
     near = {NULL_PARTITION, *(str(week) for week in weeks if week)}
     mondays = F.lit([date_key_of(week) for week in weeks if week]).cast("array<int>")
     gap = F.size(F.filter(mondays, lambda monday: monday < F.col("date_key")))
-    row = F.struct("date_key", *(name for name in summary.columns if name != "date_key"))
+    row = F.struct("date_key", *(name for name in columns if name != "date_key"))
     outermost = (
-        summary.read(summary.layout().keys() - near)
+        of_clients(summary.layout().keys() - near)
         .groupBy("client_key", gap)
         .agg(F.array_distinct(F.array(F.min(row), F.max(row))).alias("rows"))
         .select(F.inline("rows"))
     )
-    clients = days.select("client_key").distinct()
-    return matching(summary.read(near).unionByName(outermost), clients, ["client_key"])
+    return of_clients(near).unionByName(outermost)

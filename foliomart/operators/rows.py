@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+# The most 64-bit words that a sieve has, however many keys go into it.
+_SIEVE_WORDS = 2**20
+
 
 def latest(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by the ``ranking`` columns, with nulls losing.
@@ -38,6 +41,22 @@ def matching(
     return rows.join(other_keys, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], how)
 
 
+def sieve(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "left_semi"
+) -> DataFrame:
+    """The rows whose key may occur in ``others``, or with ``left_anti`` certainly does not.
+
+    This is a Bloom filter of bounded size, so ``rows`` is never shuffled. Rows of one key all go
+    the same way. Null is a key, and the keys must have the same types on both sides.
+    """
+    code = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({code} >> 12, {_SIEVE_WORDS})")
+    bits = F.expr(f"shiftleft(1L, int({code} & 63)) | shiftleft(1L, int(({code} >> 6) & 63))")
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), is_set, how)
+
+
 def in_only_one(some: DataFrame, others: DataFrame) -> DataFrame:
     """The rows that just one of two tables without repeats has."""
     return some.unionByName(others).groupBy(some.columns).count().where("count = 1").drop("count")
