@@ -48,7 +48,7 @@ class IncrementalPrices:
         known = Models(table.spark, loaded_between(raw, None, window.before))
         new = Models(table.spark, loaded_between(raw, window.since, window.before))
         if window.since is None:
-            table.replace(window.step, known.quotes)
+            table.replace(window.step, known.quotes, gather=False)
             return
 
         known.substitute("equity_closes", new.equity_closes)
@@ -70,7 +70,7 @@ class IncrementalPrices:
         merged = materialize(winners.select(table.columns))
         self.changes.write(window.step, _changes(stored, merged))
         emptied = table.partitions_of(stored) - table.partitions_of(merged)
-        table.replace(window.step, merged, emptied)
+        table.replace(window.step, merged, emptied, gather=False)
 
 
 def _changes(old: DataFrame, new: DataFrame) -> DataFrame:

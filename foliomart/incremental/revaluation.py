@@ -1,6 +1,6 @@
 """The daily portfolio summary, kept equal to a rebuild as trades, quotes and clients change."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,9 +13,9 @@ from foliomart.models import facts, staging
 from foliomart.models.catalog import Models
 from foliomart.models.facts import CLIENT_DAY
 from foliomart.models.fx import with_sar_rate
-from foliomart.operators.joins import asof_join, lookup
+from foliomart.operators.joins import asof_join
 from foliomart.operators.parallelism import concurrently
-from foliomart.operators.rows import in_only_one, matching, union_all
+from foliomart.operators.rows import in_only_one, sieve, union_all
 from foliomart.operators.scratch import materialize, materialize_sized
 from foliomart.sources.raw import Tables, arrived_between, loaded_between
 from foliomart.sources.schemas import LEDGER
@@ -52,40 +52,46 @@ class RevaluedSummary:
             lambda: self._client_ids.write(window.step, known.dim_client),
         ]
         concurrently(self.table.spark, lambda step: step(), steps)
+        unregistered = facts.unregistered_clients(self._trades.read(), known.dim_client)
         if window.since is None:
-            totals = self._totals(_keyed(self._trades.read(), known), known)
-            self.table.replace(window.step, facts.daily_summary(totals))
+            trades = facts.with_client_key(self._trades.read(), unregistered)
+            totals = self._totals(trades, window, known)
+            self.table.replace(window.step, facts.daily_summary(totals), gather=False)
             return
-        self.restated.write(window.step, self._affected_days(raw, window, known))
+        self.restated.write(window.step, self._affected_days(raw, window, known, unregistered))
         days = self.restated.read().where(F.col("step") == window.step).drop("step")
-        trades = _keyed(self._trades.read(self.table.partitions_of(days)), known)
-        totals = self._totals(matching(trades, days, CLIENT_DAY), known)
+        trades = self._trades.read(self.table.partitions_of(days))
+        trades = sieve(facts.with_client_key(trades, unregistered), days, CLIENT_DAY)
+        totals = self._totals(trades, window, known)
         restate(self.table, window.step, days, totals)
 
     def _add_trades(self, raw: Tables, before: datetime) -> None:
         if window := next_window(self._trades, before):
-            self._trades.append(window.step, _arrived_trades(raw, window))
+            self._trades.append(window.step, _arrived_trades(raw, window), gather=False)
 
-    def _totals(self, trades: DataFrame, known: Models) -> DataFrame:
+    def _totals(self, trades: DataFrame, window: LoadWindow, known: Models) -> DataFrame:
         rated = with_sar_rate(trades.withColumn("day", key_date()), known.sar_rates, "day")
         valued = rated.withColumn("value_sar", facts.in_sar("transaction_value"))
-        return facts.client_day_totals_of_facts(valued, self._prices.table.read())
+        prices = self._prices.table.read()
+        return facts.client_day_totals_of_facts(valued, prices, window.before.date())
 
-    def _affected_days(self, raw: Tables, window: LoadWindow, known: Models) -> DataFrame:
-        last_step = self.table.last_step()
+    def _affected_days(
+        self, raw: Tables, window: LoadWindow, known: Models, unregistered: DataFrame
+    ) -> DataFrame:
+        last_step, horizon, rates = self.table.last_step(), window.before.date(), known.sar_rates
         prices, price_changes = self._prices.table.read(), self._prices.changes.read()
         price_changes = price_changes.where(F.col("step") > last_step).where(
             "action != 'update' OR NOT old_price_sar <=> new_price_sar"
         )
         old_rates = Models(known.spark, loaded_between(raw, None, window.since)).sar_rates
-        rate_changes = in_only_one(old_rates, known.sar_rates)
+        rate_changes = in_only_one(old_rates, rates)
         touched = [
             _arrived_trades(raw, window),
-            self._trades_under(price_changes, prices, "asset_key", key_date()),
-            self._trades_under(rate_changes, known.sar_rates, "currency_code", F.col("rate_date")),
+            self._trades_under(price_changes, prices, "asset_key", key_date(), horizon),
+            self._trades_under(rate_changes, rates, "currency_code", F.col("rate_date"), horizon),
         ]
         days = union_all(rows.select("client_id", "date_key") for rows in touched).distinct()
-        days = _keyed(days, known).select(*CLIENT_DAY)
+        days = facts.with_client_key(days, unregistered).select(*CLIENT_DAY)
 
         old_ids = self._client_ids.read().where(F.col("step") == last_step).drop("step")
         rekeyed = materialize_sized(in_only_one(old_ids, known.dim_client.select("client_id")))
@@ -95,11 +101,11 @@ class RevaluedSummary:
         return days.distinct()
 
     def _trades_under(
-        self, changes: DataFrame, quotes: DataFrame, key: str, day: Column
+        self, changes: DataFrame, quotes: DataFrame, key: str, day: Column, horizon: date
     ) -> DataFrame:
         """The trades from the day of a changed quote up to the next quote with the same ``key``."""
         changes = changes.select(key, day.alias("since"), F.lit(True).alias("is_changed"))
-        quotes = matching(quotes.select(key, day.alias("since")), changes, [key])
+        quotes = sieve(quotes.select(key, day.alias("since")), changes, [key])
         until = F.lead("since").over(Window.partitionBy(key).orderBy("since", "is_changed"))
         spans = materialize(union_all([quotes, changes]).withColumn("until", until))
         ends = (f"string(trunc({end}, 'week'))" for end in ("since", "until"))
@@ -109,8 +115,9 @@ class RevaluedSummary:
             for week in self._trades.layout()
             if any(first <= week <= (last or week) for first, last in periods)
         ]
-        trades = self._trades.read(weeks).withColumn("day", key_date())
-        return asof_join(trades, spans, [key], "day", "since", ["is_changed"]).where("is_changed")
+        trades = sieve(self._trades.read(weeks), spans, [key]).withColumn("day", key_date())
+        dated = asof_join(trades, spans, [key], "day", "since", ["is_changed"], horizon)
+        return dated.where("is_changed")
 
 
 def _arrived_trades(raw: Tables, window: LoadWindow) -> DataFrame:
@@ -122,7 +129,3 @@ def _arrived_trades(raw: Tables, window: LoadWindow) -> DataFrame:
             "quantity": F.col("quantity").cast("double"),
         }
     )
-
-
-def _keyed(rows: DataFrame, known: Models) -> DataFrame:
-    return lookup(rows, known.dim_client.select("client_id", "client_key"), ["client_id"])
