@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from foliomart.models.facts import CLIENT_DAY
 from foliomart.models.lineage import FOREIGN_KEYS, KEY_OWNERS
 from foliomart.operators.joins import lookup
+from foliomart.operators.rows import matching, sieve
+from foliomart.operators.scratch import materialize_sized
 from foliomart.quality.data_tests import ACCEPTED_VALUES, NOT_NULL, UNIQUE
 from foliomart.sources.raw import Tables
 
@@ -15,19 +17,23 @@ DESCRIPTION = ("test", "column_name", "row_key", "bad_value")
 
 
 def failing_rows(tables: Tables, model: str) -> DataFrame:
-    """Each row of a model once per test that it fails, with the ``DESCRIPTION`` columns added."""
+    """Each row of a model once per test that it fails, with the ``DESCRIPTION`` columns added.
+
+    The offending keys are found first, from the key columns alone, so sound rows are not shuffled.
+    """
     rows, checks = tables(model), []
     (key,) = UNIQUE[model]
     parts = key.split(",")
-    repeated = rows.groupBy(*parts).count().where("count > 1")
-    marked = lookup(rows, repeated, parts, match_nulls=len(parts) > 1)
-    checks.append(("unique", key, F.col("count").isNotNull()))
+    keyed = rows if len(parts) > 1 else rows.where(F.col(key).isNotNull())
+    repeated = materialize_sized(keyed.groupBy(*parts).count().where("count > 1").select(*parts))
+    marked, copies = rows, matching(sieve(keyed, repeated, parts), repeated, parts)
     checks += (("not_null", name, F.col(name).isNull()) for name in NOT_NULL[model])
     for name, accepted in ACCEPTED_VALUES.get(model, {}).items():
         checks.append(("accepted_values", name, ~F.col(name).isin(*accepted)))
     for name in FOREIGN_KEYS.get(model, ()):
         # Only the unknown keys are joined. They are few as a rule, which spares the fact a shuffle.
         unknown = rows.select(name).distinct().join(tables(KEY_OWNERS[name]), name, "left_anti")
+        unknown = materialize_sized(unknown)
         marked = lookup(marked, unknown.withColumn(f"lacks_{name}", F.lit(True)), [name])
         checks.append(("relationships", name, F.col(f"lacks_{name}")))
 
@@ -39,7 +45,8 @@ def failing_rows(tables: Tables, model: str) -> DataFrame:
         return F.when(fails, F.struct(*(field.alias(label) for field, label in fields)))
 
     failures = F.array_compact(F.array(*(described(*check) for check in checks)))
-    return marked.select(*rows.columns, F.inline(failures))
+    copies = copies.select(*rows.columns, F.inline(F.array(described("unique", key, F.lit(True)))))
+    return marked.select(*rows.columns, F.inline(failures)).unionByName(copies)
 
 
 def _as_text(columns: Iterable[str]) -> Column:
