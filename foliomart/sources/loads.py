@@ -19,6 +19,7 @@ from foliomart.sources.files import Folder
 from foliomart.sources.landing import Delivery, LandingZone
 from foliomart.sources.raw import ARRIVED_BY, arrival_time
 from foliomart.sources.schemas import LEDGER, LOAD_TIMES, SCHEMAS
+from foliomart.sources.tables import COMPRESSION
 
 # ``reason`` says why a version was refused. Adopted files have no ``modified_at``.
 HISTORY = """
@@ -73,7 +74,7 @@ class RawTable:
         arrived = arrived or rows.agg(F.max(arrival_time(self.name, rows))).first()[0] or utc_now()
         rows = rows.withColumn(ARRIVED_BY, F.lit(epoch_micros(arrived)))
         writers = {
-            "rows": rows.write.partitionBy(ARRIVED_BY),
+            "rows": rows.write.partitionBy(ARRIVED_BY).option("compression", COMPRESSION),
             "history": history.to(StructType.fromDDL(HISTORY)).write,
         }
 
