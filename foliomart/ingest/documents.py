@@ -80,11 +80,14 @@ def land(responses: DataFrame, landed: PartitionedTable, keep_versions: bool = F
     landed.merge(uuid4().hex, arriving, newest)
 
 
-def load_documents(documents: DataFrame, table: RawTable, fail_fast: bool = False) -> None:
+def load_documents(
+    documents: DataFrame, table: RawTable, fail_fast: bool = False, may_repeat: bool = True
+) -> None:
     """Append each version (``raw``, ``file_name``, ``modified_at``) that is new and a JSON object.
 
     Staging lets the greatest ``loaded_at`` win. It is set to the time of the version, so that the
     order in which a backlog is loaded does not matter; ``stored_at`` tells when that happened.
+    The texts are shuffled only if a version ``may_repeat`` among them.
     """
     accept_repeated_members(documents.sparkSession)
     reason = F.when(~is_json_object("raw"), INVALID_JSON)
@@ -93,10 +96,10 @@ def load_documents(documents: DataFrame, table: RawTable, fail_fast: bool = Fals
         require_no_refusals(offered)
     now = utc_now()
     new = table.unseen(offered.where("reason IS NULL").select("raw", *_VERSION))
+    if may_repeat:
+        new = new.dropDuplicates(list(_VERSION))
     table.append(
-        new.dropDuplicates(list(_VERSION)).withColumns(
-            {"loaded_at": F.col("modified_at"), "stored_at": time_literal(now)}
-        ),
+        new.withColumns({"loaded_at": F.col("modified_at"), "stored_at": time_literal(now)}),
         offered.withColumns({"row_count": F.lit(1), "loaded_at": time_literal(now)}),
         now,
     )
@@ -117,7 +120,8 @@ def load_landed(landed: PartitionedTable, table: RawTable) -> None:
     def unseen(dates: set | None) -> DataFrame:
         return table.unseen(landed.read(dates).withColumnRenamed("loaded_at", "modified_at"))
 
+    # Landing keeps each version once.
     if table.last_load() == 0:
-        load_documents(unseen(None), table)
+        load_documents(unseen(None), table, may_repeat=False)
     elif pending_dates := landed.partitions_of(unseen(None)):
-        load_documents(unseen(pending_dates), table)
+        load_documents(unseen(pending_dates), table, may_repeat=False)
