@@ -39,14 +39,15 @@ class IncrementalSummary:
             return
         arrived = arrived_between(LEDGER, models.raw(LEDGER), window.since, window.before)
         trades = facts.valued_trades(staging.ledger(arrived), models.sar_rates)
-        totals = facts.client_day_totals(trades, models.quotes, models.dim_client).withColumn(
+        quotes, horizon = models.quotes.hint("shuffle_hash"), window.before.date()
+        totals = facts.client_day_totals(trades, quotes, models.dim_client, horizon).withColumn(
             "first_loaded_before", time_literal(window.before)
         )
         if window.since is None:
-            self.table.replace(window.step, facts.daily_summary(totals))
+            self.table.replace(window.step, facts.daily_summary(totals), gather=False)
             return
         totals = materialize(totals)
-        stored = matching(self.table.read(self.table.partitions_of(totals)), totals, CLIENT_DAY)
+        stored = sieve(self.table.read(self.table.partitions_of(totals)), totals, CLIENT_DAY)
         sums = (amount_sum(name).alias(name) for name in TOTALS)
         first = F.min("first_loaded_before").alias("first_loaded_before")
         added = union_all([stored, totals]).groupBy(*CLIENT_DAY).agg(*sums, first)
