@@ -35,6 +35,14 @@ def unpacked(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.withColumns({key: F.lower(F.hex(key)) for key in keys})
 
 
+def compact(text: str) -> Column:
+    """Bytes that are equal just where a text column is; half as many for digests and numbers."""
+    # The first byte tells the two forms apart and preserves leading zeros.
+    digits = F.unhex(F.concat(F.lit("1"), text))
+    other = F.concat(F.lit(b"\0"), F.col(text).cast("binary"))
+    return F.when(F.col(text).rlike(r"\A[0-9a-f]++\z"), digits).otherwise(other)
+
+
 def date_key(day: str) -> Column:
     """A date column as the number yyyyMMdd."""
     return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")

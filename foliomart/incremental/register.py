@@ -42,11 +42,13 @@ class ClientTables:
         self.moves = StepLog(self.summary, "moves", _MOVES)
 
     def build(self, models: Models) -> None:
-        """Write all three in full."""
+        """Write all three in full. The price fact is read repeatedly and is best pinned."""
         self.clients.overwrite(models.dim_client)
         self.holdings.overwrite(models.resolve_clients().keyed_trades, gather=False)
         prices, horizon = models.fact_market_prices, models.price_horizon
-        totals = facts.client_day_totals_of_facts(self.holdings.read(), prices, horizon)
+        holdings = self.holdings.read()
+        busiest = facts.busiest_assets(holdings, prices, horizon)
+        totals = facts.client_day_totals_of_facts(holdings, prices, horizon, busiest)
         self.summary.overwrite(facts.daily_summary(totals), gather=False)
 
     def apply(self, register: DataFrame, prices: DataFrame, step: str) -> None:

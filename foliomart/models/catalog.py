@@ -169,9 +169,11 @@ class Models:
     @cached_property
     def fact_daily_portfolio_summary(self) -> DataFrame:
         horizon = self.price_horizon
-        if self._substituted & {"fact_holdings", "fact_market_prices"}:
+        stored = [name in self._substituted for name in ("fact_holdings", "fact_market_prices")]
+        if any(stored):
             holdings, prices = self.fact_holdings, self.fact_market_prices
-            totals = facts.client_day_totals_of_facts(holdings, prices, horizon)
+            busiest = facts.busiest_assets(holdings, prices, horizon) if all(stored) else None
+            totals = facts.client_day_totals_of_facts(holdings, prices, horizon, busiest)
         else:
             totals = facts.client_day_totals(self.trades, self.quotes, self.dim_client, horizon)
         return facts.published(facts.daily_summary(totals), facts.DAILY_SUMMARY)

@@ -22,9 +22,10 @@ from foliomart.functions.keys import (
     packed,
     unpacked,
 )
+from foliomart.functions.times import date_literal
 from foliomart.models.fx import with_sar_rate
 from foliomart.operators.joins import asof_join, lookup
-from foliomart.operators.rows import filled, keep, latest
+from foliomart.operators.rows import filled, keep, latest, union_all
 from foliomart.operators.scratch import materialize_sized
 from foliomart.sources.tables import Partitioning
 
@@ -52,6 +53,9 @@ CLIENT_DAY = ("client_key", "date_key")
 TOTALS = ("exact_investment", "exact_value", "total_fees")
 
 _ASSET_AND_CURRENCY_KEYS = ("md5(ticker) AS asset_key", "md5(currency_code) AS currency_key")
+# The most assets and price rows that are broadcast. Trades in all others are joined by a shuffle.
+_BROADCAST_ASSETS = 5_000
+_BROADCAST_PRICES = 200_000
 
 
 def published(rows: DataFrame, schema: str) -> DataFrame:
@@ -174,37 +178,78 @@ def client_day_totals(
 
     Keys are looked up only for the totals, so the ledger itself is never shuffled by client.
     """
-    by_id = _totals(trades, quotes, "ticker", ["client_id", "transaction_date"], horizon)
+    by_id = _totals(_with_market_value(trades, quotes, "ticker", horizon), "client_id")
     keyed = lookup(by_id, clients.select("client_id", "client_key"), ["client_id"])
     keyed = keyed.withColumn("date_key", date_key("transaction_date"))
     return keyed.groupBy(*CLIENT_DAY).agg(*(amount_sum(name).alias(name) for name in TOTALS))
 
 
-def client_day_totals_of_facts(
+def busiest_assets(
     holdings: DataFrame, prices: DataFrame, horizon: date | None = None
 ) -> DataFrame:
-    """:func:`client_day_totals` of the published facts, which have surrogate keys only."""
+    """Find, now, the most traded assets whose prices are together few enough to broadcast."""
+    traded = holdings.selectExpr("asset_key", "1 AS trade")
+    quoted = prices.select("asset_key", key_date().alias("day"))
+    last_day = date_literal(horizon or date.today())
+    # The as-of join adds up to one copy of a price for each week.
+    weeks = F.greatest(F.datediff(last_day, F.min("day")), F.lit(0)) / 7
+    sizes = (
+        packed(union_all([traded, quoted]), "asset_key")
+        .groupBy("asset_key")
+        .agg(F.count("trade").alias("trades"), (F.count("day") + weeks).alias("prices"))
+    )
+    order = F.desc("trades"), "asset_key"
+    ranked = sizes.where("trades > 0").orderBy(*order).limit(_BROADCAST_ASSETS)
+    so_far = ranked.withColumn("prices", F.sum("prices").over(Window.orderBy(*order)))
+    chosen = so_far.where(F.col("prices") <= _BROADCAST_PRICES).select("asset_key")
+    return materialize_sized(unpacked(chosen, "asset_key"))
+
+
+def client_day_totals_of_facts(
+    holdings: DataFrame,
+    prices: DataFrame,
+    horizon: date | None = None,
+    busiest: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`client_day_totals` of the published facts, which have surrogate keys only.
+
+    Trades in the :func:`busiest_assets` are priced where they are read, and only the others are
+    shuffled to their prices. That reads both facts twice; any choice of assets gives the same rows.
+    """
     trades = packed(holdings, "asset_key", "client_key").withColumn("transaction_date", key_date())
     quotes = packed(prices, "asset_key").withColumn("full_date", key_date())
+
+    def part(how: str) -> list[DataFrame]:
+        assets = F.broadcast(packed(busiest, "asset_key"))
+        return [rows.join(assets, "asset_key", how) for rows in (trades, quotes)]
+
+    def priced(rows: DataFrame, history: DataFrame, strategy: str) -> DataFrame:
+        return _with_market_value(rows, history.hint(strategy), "asset_key", horizon)
+
     # Hashing each partition's prices saves sorting the trades, which would spill.
-    quotes = quotes.hint("shuffle_hash")
-    totals = _totals(trades, quotes, "asset_key", ["client_key", "transaction_date"], horizon)
+    if busiest is None:
+        valued = priced(trades, quotes, "shuffle_hash")
+    else:
+        others = priced(*part("left_anti"), "shuffle_hash")
+        valued = priced(*part("left_semi"), "broadcast").unionByName(others)
+    totals = _totals(valued, "client_key")
     totals = unpacked(totals, "client_key").withColumn("date_key", date_key("transaction_date"))
     return totals.select(*CLIENT_DAY, *TOTALS)
 
 
-def _totals(
-    trades: DataFrame, quotes: DataFrame, asset: str, keys: Sequence[str], horizon: date | None
+def _with_market_value(
+    trades: DataFrame, quotes: DataFrame, asset: str, horizon: date | None
 ) -> DataFrame:
     trades = trades.selectExpr("*", "double(quantity) AS units")
-    return (
-        with_market_price(trades, quotes, asset, horizon)
-        .groupBy(*keys)
-        .agg(
-            F.expr("sum(value_sar) AS exact_investment"),
-            F.expr("sum(units * coalesce(price_sar, 0)) AS exact_value"),
-            amount_sum("fees").alias("total_fees"),
-        )
+    priced = with_market_price(trades, quotes, asset, horizon)
+    return priced.selectExpr("*", "units * coalesce(price_sar, 0) AS market_value")
+
+
+def _totals(valued: DataFrame, client: str) -> DataFrame:
+    return valued.groupBy(client, "transaction_date").agg(
+        F.sum("value_sar").alias("exact_investment"),
+        F.sum("market_value").alias("exact_value"),
+        amount_sum("fees").alias("total_fees"),
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomart.functions.arithmetic import or_zero
+from foliomart.functions.keys import compact
 from foliomart.models.lineage import FOREIGN_KEYS, KEY_OWNERS, PRIMARY_KEYS
 from foliomart.operators.joins import lookup
 from foliomart.operators.rows import literal_rows, union_all
@@ -83,7 +84,7 @@ def unique(tables: Tables, suite: Suite = UNIQUE) -> DataFrame:
     repeated = F.col("rows") > 1
     return _results(
         suite,
-        _value_counts(tables, suite),
+        _value_counts(_values(tables, suite).withColumn("value", compact("value"))),
         distinct_values=F.count("*"),
         failures=F.count_if(repeated),
         failing_rows=F.sum(F.when(repeated, F.col("rows"))),
@@ -128,6 +129,7 @@ def relationships(tables: Tables, suite: Suite = FOREIGN_KEYS, **also: Tables) -
     known = [members(state, dimension) for state in states for dimension in dict.fromkeys(owners)]
     keys = (
         union_all([_values(tables, suite), *known])
+        .withColumn("value", compact("value"))
         .groupBy("test", "value")
         .agg(F.sum("rows").alias("rows"), *(F.max(state).alias(state) for state in states))
     )
@@ -189,14 +191,14 @@ def _values(tables: Tables, suite: Suite) -> DataFrame:
     return union_all(stacked(*entry) for entry in suite.items()).where("value IS NOT NULL")
 
 
-def _value_counts(tables: Tables, suite: Suite) -> DataFrame:
-    return _values(tables, suite).groupBy("test", "value").agg(F.sum("rows").alias("rows"))
+def _value_counts(values: DataFrame) -> DataFrame:
+    return values.groupBy("test", "value").agg(F.sum("rows").alias("rows"))
 
 
 def _unaccepted(tables: Tables, suite: Lists) -> DataFrame:
     lists = F.array(*(F.lit(list(suite[model][column])) for model, column in _tests(suite)))
     is_accepted = F.array_contains(F.get(lists, "test"), F.col("value"))
-    return _value_counts(tables, suite).where(~is_accepted)
+    return _value_counts(_values(tables, suite)).where(~is_accepted)
 
 
 def _numbered_tests(spark: SparkSession, suite: Suite) -> DataFrame:
