@@ -28,28 +28,45 @@ from foliomart.report.star import (
     attributes_of,
 )
 
+# The portfolio measures that hold on one date, and their columns in the summary.
+_BALANCES = {
+    "portfolio_value_sar": "portfolio_value_sar",
+    "total_investment_sar": "total_investment",
+    "currency_exposure_sar": "currency_exposure_sar",
+}
+_SUMS = ("buy_value_sar", "sell_value_sar", "traded_volume_sar", "transactions", "exposure_sar")
+
 
 def _colors(**measures: str) -> dict[str, Column]:
     return {color: sign_color(measure) for color, measure in measures.items()}
 
 
+def last_client_days(client_days: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each client's last day in each group, with the sum and the number of its daily returns."""
+    return client_days.groupBy(*dict.fromkeys([*by, "client_key"])).agg(
+        F.max("date_key").alias("date_key"),
+        *(F.max_by(column, "date_key").alias(column) for column in _BALANCES.values()),
+        F.sum("daily_return").alias("daily_return"),
+        F.count("daily_return").alias("returns"),
+    )
+
+
 def portfolio_measures(client_days: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Value, investment and profit on each group's own last date, and its mean daily return."""
-    balances = {
-        "portfolio_value_sar": "portfolio_value_sar",
-        "total_investment_sar": "total_investment",
-        "currency_exposure_sar": "currency_exposure_sar",
-    }
+    """Value, investment and profit on each group's own last date, and its mean daily return.
+
+    :func:`last_client_days` give the same result as all days.
+    """
+    returns = F.sum("returns") if "returns" in client_days.columns else F.count("daily_return")
     days = client_days.groupBy(*by, "date_key").agg(
-        *(F.sum(column).alias(name) for name, column in balances.items()),
+        *(F.sum(column).alias(name) for name, column in _BALANCES.items()),
         F.sum("daily_return").alias("return_sum"),
-        F.count("daily_return").alias("returns"),
+        returns.alias("returns"),
     )
     return (
         days.groupBy(*by)
         .agg(
             F.max(key_date()).alias("as_of_date"),
-            *(F.max_by(name, "date_key").alias(name) for name in balances),
+            *(F.max_by(name, "date_key").alias(name) for name in _BALANCES),
             F.try_divide(F.sum("return_sum"), F.sum("returns")).alias("avg_daily_return"),
         )
         .withColumn("pnl_sar", net("portfolio_value_sar", "total_investment_sar"))
@@ -78,15 +95,30 @@ def trade_amounts(holdings: DataFrame) -> DataFrame:
     )
 
 
+def summed_trade_amounts(holdings: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's :func:`trade_amounts` as one row, which tells if its fees were too large."""
+    fees = amount_sum("fees")
+    return (
+        trade_amounts(holdings)
+        .groupBy(*by)
+        .agg(
+            *(F.sum(name).alias(name) for name in _SUMS),
+            fees.alias("transaction_fees"),
+            (fees.isNull() & (F.count("fees") > 0)).alias("fees_overflowed"),
+        )
+    )
+
+
 def trading_measures(amounts: DataFrame, by: Sequence[str], subtotals: bool = False) -> DataFrame:
     """Total :func:`trade_amounts` by groups. A result can be totalled again by coarser groups.
 
     With ``subtotals``, every subset of ``by`` is totalled too, and the bits of ``level`` tell which
     attributes a row leaves out. Fees are added in the currency in which they were charged.
     """
-    sums = ("buy_value_sar", "sell_value_sar", "traded_volume_sar", "transactions", "exposure_sar")
-    totals = [F.sum(name).alias(name) for name in sums]
-    totals.append(amount_sum("transaction_fees").alias("transaction_fees"))
+    fees = amount_sum("transaction_fees")
+    if "fees_overflowed" in amounts.columns:
+        fees = F.when(~F.bool_or("fees_overflowed"), fees)
+    totals = [*(F.sum(name).alias(name) for name in _SUMS), fees.alias("transaction_fees")]
     if subtotals:
         clients = F.count_distinct("client_key").alias("active_clients")
         groups = amounts.cube(*by).agg(*totals, clients, F.grouping_id().cast("int").alias("level"))
@@ -127,11 +159,13 @@ def price_index(price: str, start_price: str) -> Column:
 
 
 def _portfolio(star: Star, by: Sequence[str], slicers: Slicers) -> DataFrame:
-    return portfolio_measures(star.rows(SUMMARY, by, slicers), by)
+    if set(by).isdisjoint(ATTRIBUTES["client_key"]):
+        return portfolio_measures(star.rows(SUMMARY, by, slicers), by)
+    return portfolio_measures(star.subtotals(SUMMARY, by, slicers, last_client_days), by)
 
 
 def _trading(star: Star, by: Sequence[str], slicers: Slicers) -> DataFrame:
-    return trading_measures(trade_amounts(star.rows(HOLDINGS, by, slicers)), by)
+    return trading_measures(star.subtotals(HOLDINGS, by, slicers, summed_trade_amounts), by)
 
 
 def _trading_with_share(star: Star, by: Sequence[str], slicers: Slicers) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliomart.functions.keys import date_key_of, key_date
+from foliomart.functions.keys import date_key_of, key_date, packed, unpacked
 from foliomart.functions.times import date_literal
 from foliomart.models import dimensions
 from foliomart.models.catalog import Models
@@ -33,6 +33,9 @@ ATTRIBUTES = {
 }
 DATE_ATTRIBUTES = ATTRIBUTES["date_key"]
 
+# Turns a fact's rows into one per combination of the given columns.
+type Subtotals = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 def attributes_of(*facts: str) -> set[str]:
     """The attributes that describe the rows of any of the facts."""
@@ -92,10 +95,21 @@ class Star:
         slicers = slicers.without(set(slicers.values) - related)
         wanted = {*attributes, *(name for name, chosen in slicers.values.items() if chosen)}
         rows = self._fact(fact, slicers).withColumns(dimensions.date_attributes(key_date()))
-        for key in FOREIGN_KEYS[fact]:
-            if lacking := sorted(wanted.intersection(ATTRIBUTES[key]).difference(rows.columns)):
-                rows = lookup(rows, self._tables(KEY_OWNERS[key]).select(key, *lacking), [key])
-        return self._sliced(rows, slicers)
+        return self._sliced(self._described(fact, rows, wanted), slicers)
+
+    def subtotals(
+        self, fact: str, attributes: Sequence[str], slicers: Slicers, total: Subtotals
+    ) -> DataFrame:
+        """:meth:`rows`, reduced by ``total`` before the attributes are looked up.
+
+        Only a row per key meets a dimension that is not sliced, however large that one is.
+        """
+        rows = self.rows(fact, [], slicers)
+        present = [name for name in attributes if name in rows.columns]
+        lacking = set(attributes).difference(present)
+        keys = [key for key in FOREIGN_KEYS[fact] if lacking.intersection(ATTRIBUTES[key])]
+        totals = unpacked(total(packed(rows, *keys), [*present, *keys]), *keys)
+        return self._described(fact, totals, lacking)
 
     def dates(self, slicers: Slicers) -> DataFrame:
         """The sliced date dimension."""
@@ -118,6 +132,13 @@ class Star:
         # Clients are described by the register, not by what the desk wrote.
         return rows.drop(*ATTRIBUTES["client_key"]).withColumns(dimensions.asset_attributes())
 
+    def _described(self, fact: str, rows: DataFrame, wanted: set[str]) -> DataFrame:
+        """Look up those of the wanted attributes that the rows do not have yet."""
+        for key in FOREIGN_KEYS[fact]:
+            if lacking := sorted(wanted.intersection(ATTRIBUTES[key]).difference(rows.columns)):
+                rows = lookup(rows, self._tables(KEY_OWNERS[key]).select(key, *lacking), [key])
+        return rows
+
     def _sliced(self, rows: DataFrame, slicers: Slicers) -> DataFrame:
         """Slicers reach the scan of a stored table, where they skip other weeks' files."""
         if not (conditions := slicers.conditions()):
